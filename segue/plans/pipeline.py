@@ -1,0 +1,91 @@
+"""The staged run from folders of JSON files to the exported text, which can resume after a stop."""
+
+import hashlib
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from segue.operators.scores import Blend, tally
+from segue.plans.recommender import Recommender, corpus_factors, rank_signals
+from segue.settings import Settings
+from segue.sources import deliveries, folders
+from segue.sources.submission import DEFAULT_HEADER, write_submission
+from segue.sources.tables import store_table
+
+
+class Stages:
+    """Named Parquet tables in one folder. A finished one is reused; any other is built anew."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self.folder = folder
+
+    def get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        if folders.is_finished(self._spark, path):
+            return self._spark.read.parquet(path)
+        return store_table(build(), path)
+
+
+def run_pipeline(
+    spark: SparkSession,
+    corpus_folder: str,
+    query_folder: str,
+    work_folder: str,
+    output_path: str,
+    header: str = DEFAULT_HEADER,
+    settings: Settings | None = None,
+) -> str:
+    """Ingest both folders, store the factors and every signal's scores, and export the blend.
+
+    Unreadable files and playlists without id stay behind in the stages ``corpus_delivered`` and
+    ``queries_delivered``; :func:`segue.sources.deliveries.set_aside` lists them.
+
+    Returns the folder that holds the stages. It lies in ``work_folder`` and is named after the input files
+    and the settings, so a run only ever resumes from stages that it would have computed itself. The divisors
+    are no part of that name: trying others repeats nothing but the export.
+    """
+    settings = settings or Settings()
+    stages = Stages(spark, f"{work_folder}/{_fingerprint(spark, corpus_folder, query_folder, settings)}")
+
+    def load(role: str, folder: str) -> DataFrame:
+        def deliver() -> DataFrame:
+            return deliveries.unpack(deliveries.read_files(spark, folder))
+
+        def choose_copies() -> DataFrame:
+            return deliveries.last_copies(deliveries.accepted(stages.get(f"{role}_delivered", deliver)))
+
+        return stages.get(role, choose_copies)
+
+    playlists, queries = load("corpus", corpus_folder), load("queries", query_folder)
+    factors = stages.get("factors", lambda: corpus_factors(playlists, settings))
+    recommender = Recommender(playlists, settings, factors=factors)
+    scores = {
+        signal: stages.get(f"{signal}_scores", lambda signal=signal: tally(recommender.votes(signal, queries)))
+        for signal in settings.divisors
+    }
+    export_scores(scores, queries, output_path, header, settings)
+    return stages.folder
+
+
+def export_scores(
+    scores: Mapping[str, DataFrame],
+    queries: DataFrame,
+    output_path: str,
+    header: str = DEFAULT_HEADER,
+    settings: Settings | None = None,
+) -> None:
+    """Blend one score table per signal, without touching the corpus, and export the best unseen tracks."""
+    settings = settings or Settings()
+    ranked = rank_signals(scores, Blend(settings.divisors), queries, settings.list_length)
+    write_submission(ranked, output_path, header)
+
+
+def _fingerprint(spark: SparkSession, corpus_folder: str, query_folder: str, settings: Settings) -> str:
+    corpus_files, query_files = (
+        deliveries.list_files(spark, folder).selectExpr(f"xxhash64({side}, *) AS digest")
+        for side, folder in enumerate((corpus_folder, query_folder))
+    )
+    listing = corpus_files.union(query_files).selectExpr("count(*)", "bit_xor(digest)").first()
+    shaping = (settings.numerator, settings.pool_size, settings.list_length, settings.clean_titles)
+    return hashlib.sha256(repr((corpus_folder, query_folder, *listing, *shaping)).encode()).hexdigest()[:16]
