@@ -9,6 +9,7 @@ generated code. Words are lower case, which leaves capitals free as markers:
 """
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,8 +44,10 @@ _HAS_VOWEL = f"{_OTHER}*+{_VOWEL}.*"
 _ENDS_SHORT = f"(?:{_VOWEL}{_OTHER}|.*{_OTHER}{_VOWEL}[^aeiouywxY])"
 
 
-def stem(word: Column | str) -> Column:
-    """The stem of a lower-case token. Characters outside ``a`` to ``z`` count as consonants."""
+@cache
+def stem(column: str) -> Column:
+    """The stem of the lower-case token in the named column. Characters outside a to z count as consonants."""
+    word = F.col(column)
     for pattern, replacement in _rules():
         word = F.regexp_replace(word, f"(?s){pattern}", replacement)
     return word

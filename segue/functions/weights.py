@@ -4,8 +4,9 @@ A sum of doubles depends on the order of its terms, and a ranking turns that las
 lists. Whatever gets ranked is therefore computed in decimals, so that partitioning never changes a list.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 EXACT = "decimal(38, 6)"
 
@@ -18,3 +19,16 @@ def rarity(n_playlists: str, numerator: int) -> Column:
 def exact_rarity(n_playlists: str, numerator: int) -> Column:
     """:func:`rarity` cut down to six decimals."""
     return F.expr(f"CAST(({numerator}000000BD div `{n_playlists}`) * 0.000001BD AS decimal(19, 6))")
+
+
+def heaviest_first(frame: DataFrame, weight: str) -> list[Column]:
+    """The sort keys for descending order of a weight column.
+
+    A sort decodes a wide decimal anew for every comparison. Its whole part and its fraction give the same
+    order and fit a machine word each.
+    """
+    kind = frame.schema[weight].dataType
+    if not isinstance(kind, DecimalType) or kind.scale != 6:
+        return [F.desc(weight)]
+    whole = f"bigint(`{weight}`)"
+    return [F.expr(whole).desc(), F.expr(f"CAST(`{weight}` - {whole} AS decimal(6, 6))").desc()]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segue.concurrency import side_by_side
 from segue.functions import lists
 from segue.jobs.common import output_folder
 from segue.plans.recommender import Recommender
@@ -33,9 +34,17 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, output_dir: str
     queries = read_table(spark, data_dir, "query_playlists")
     corpus = _stored_corpus(spark, data_dir, folder)
     stored = StoredLists(spark, f"{folder}/recommendations")
-    stored.start(lambda: Recommender(corpus.playlists()).recommend(queries))
-    corpus.merge(read_table(spark, data_dir, "playlist_revisions"))
-    return stored.renew(Recommender(materialize(corpus.playlists())).recommend(queries))
+    unrevised = corpus.playlists(version=0)
+
+    def store_old_lists() -> None:
+        stored.start(lambda: Recommender(unrevised).recommend(queries))
+
+    def prepare_new_lists() -> DataFrame:
+        corpus.merge(read_table(spark, data_dir, "playlist_revisions"))
+        return Recommender(materialize(corpus.playlists())).recommend(queries)
+
+    _, new_lists = side_by_side(spark, store_old_lists, prepare_new_lists)
+    return stored.renew(new_lists)
 
 
 def _stored_corpus(spark: SparkSession, data_dir: str, folder: str) -> StoredCorpus:

@@ -1,29 +1,27 @@
 """The neighbourhood method for shopping baskets, where every customer asks at once.
 
 With as many queries as baskets, matching them pair by pair is quadratic as soon as one item is in a good
-share of them. The same sum is therefore regrouped into *lists* that queries *draw* on:
+share of the baskets, or one basket has a good share of the items. The same sum is therefore taken three ways:
 
-* an item's list holds its companions in ordinary baskets, summed once for all queries that hold the item;
-* a bulk basket is a list of its own, drawn with its similarity, so that its items are never paired up.
+* A *light* item, whose baskets have few lines in all, hands those lines to its queries as one packed array.
+* A *heavy* item gets a list of its companions, summed once for all the queries that hold it.
+* A *bulk* basket is a list by itself, which a query draws on with its similarity to that basket.
 
-Only the head of a long list is read. A bound proves for each query that the tail could not have changed its
+Only the head of a list is read. A bound proves for each query that the tails could not have changed its
 answer, and the queries without that proof are done again with longer heads. The result is exact.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.functions.weights import exact_rarity
-from segue.operators.joins import skew_join
+from segue.concurrency import side_by_side
+from segue.functions.weights import exact_rarity, heaviest_first
+from segue.operators.joins import Skewed, skew_join, union_all
 from segue.operators.partitioning import spread
 from segue.operators.ranking import top_k
 from segue.settings import NUMERATOR
 from segue.workspace import materialize, size_of
 
-BULK_BASKET = 200
-HEAD_LENGTH = 400
 _HEAD_GROWTH = 8
 _LIST = ["is_bulk", "source"]
 
@@ -33,93 +31,137 @@ def suggest_items(
     asking: DataFrame,
     k: int = 10,
     numerator: int = NUMERATOR,
-    bulk_basket: int = BULK_BASKET,
-    head_length: int = HEAD_LENGTH,
+    *,
+    bulk_lines: int = 200,
+    light_lines: int = 500,
+    head_length: int = 100,
 ) -> DataFrame:
     """``(query, pos, item, weight)``: the ``k`` best items that each asking basket lacks.
 
     Args:
         lines: rows ``(basket, item)``; repeats count.
-        asking: rows ``(query, basket)`` naming the baskets to continue, each once.
-        bulk_basket: the most distinct items that an ordinary basket has.
-        head_length: how much of a list is read at first. Neither this nor ``bulk_basket`` changes the result.
+        asking: rows ``(query, basket)`` that name the baskets to continue, one per query.
+        bulk_lines: a basket with more lines is bulk. Like the next two, this never changes the result.
+        light_lines: an item is light if its ordinary baskets have at most so many lines in all.
+        head_length: how much of a list is read at first.
     """
-    held = materialize(lines.where("item IS NOT NULL").groupBy("basket", "item").agg(F.count("*").alias("times")))
-    factors = held.groupBy("item").count().select("item", exact_rarity("count", numerator).alias("factor"))
-    own_items = skew_join(held, asking, "basket")
-    seeds = materialize(skew_join(own_items, factors, "item").selectExpr("query", "item", "times * factor AS weight"))
-    bulk = materialize(held.groupBy("basket").count().where(F.col("count") > bulk_basket).select("basket"))
-
-    draws = seeds.selectExpr("query", "false AS is_bulk", "item AS source", "weight")
-    lists = _companions(skew_join(held, bulk, "basket", "anti"), seeds)
-    if size_of(bulk).rows:
-        in_bulk = materialize(skew_join(held, bulk, "basket", "semi"))
-        similar = skew_join(seeds, in_bulk, "item").groupBy("query", "basket").agg(F.expr("sum(weight * times) AS w"))
-        draws = draws.union(similar.selectExpr("query", "true", "basket", "w"))
-        lists = lists.union(in_bulk.selectExpr("true", "basket", "item", "times"))
-    lists = materialize(lists)
-
-    answers = []
-    while True:
-        answered, unproven = _answer_from_heads(draws, lists, seeds, k, head_length)
-        answers.append(answered)
-        if unproven is None:
-            return reduce(lambda a, b: a.unionByName(b), answers).selectExpr("query", "pos", "item", "double(weight) AS weight")
-        draws, head_length = materialize(skew_join(draws, unproven, "query", "semi")), head_length * _HEAD_GROWTH
-
-
-def _companions(ordinary: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The lists of the items that some query holds."""
-    ordinary = spread(ordinary, "basket")
-    sources = skew_join(ordinary, seeds.select("item").distinct(), "item", "semi")
-    return (
-        sources.selectExpr("basket", "item AS source", "times AS source_times")
-        .join(ordinary.hint("merge"), "basket")
-        .where("source != item")
-        .groupBy("source", "item")
-        .agg(F.expr("sum(source_times * times) AS value"))
-        .selectExpr("false AS is_bulk", "source", "item", "value")
+    spark = lines.sparkSession
+    lines = lines.where("item IS NOT NULL")
+    by_basket = Skewed(lines, "basket")
+    sizes = lines.groupBy("basket").count()
+    bulk, asking = side_by_side(
+        spark, lambda: materialize(sizes.where(F.col("count") > bulk_lines).select("basket")), lambda: materialize(asking)
     )
+    ordinary = spread(by_basket.join(bulk, "anti"), "basket")
+    baskets = materialize(ordinary.groupBy("basket").agg(F.collect_list("item").alias("items")))
+    in_bulk = materialize(by_basket.join(bulk, "semi").groupBy("basket", "item").agg(F.count("*").alias("times")))
+    items = materialize(_item_statistics(baskets, in_bulk, numerator, light_lines))
+
+    postings = Skewed(baskets.selectExpr("explode(items) AS item", "items"), "item")
+    heavy = materialize(items.where("is_heavy").select("item"))
+    packed = postings.join(heavy, "anti").groupBy("item").agg(F.flatten(F.collect_list("items")).alias("items"))
+    lists = _lists(postings.join(heavy, "semi"), in_bulk) if size_of(heavy).rows or size_of(bulk).rows else None
+
+    def answer(own_lines: DataFrame, are_small: bool) -> DataFrame:
+        weighted = skew_join(own_lines, items, "item").selectExpr("query", "item", "is_heavy", "times * factor AS weight")
+        return _Search(packed, lists, in_bulk, k, are_small).answer(materialize(weighted), head_length)
+
+    small = asking.join(baskets, "basket").selectExpr("query", "explode(items) AS item", "1L AS times")
+    answers = [answer(small, are_small=True)]
+    if size_of(bulk).rows:
+        answers.append(answer(skew_join(in_bulk, asking, "basket"), are_small=False))
+    return union_all(answers).selectExpr("query", "pos", "item", "double(weight) AS weight")
 
 
-def _answer_from_heads(
-    draws: DataFrame, lists: DataFrame, seeds: DataFrame, k: int, head_length: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The answers that heads of this length prove, and the queries still open, or None if there are none."""
-
-    def totals(votes: DataFrame) -> DataFrame:
-        return votes.groupBy("query", "item").agg(F.sum("weight").alias("weight"))
+def _item_statistics(baskets: DataFrame, in_bulk: DataFrame, numerator: int, light_lines: int) -> DataFrame:
+    """``(item, factor, is_heavy)``."""
+    in_ordinary = baskets.selectExpr("items", "posexplode(items) AS (place, item)").selectExpr(
+        "item", "int(array_position(items, item) = place + 1) AS is_first", "size(items) AS reach"
+    )
+    return (
+        in_ordinary.union(in_bulk.selectExpr("item", "1", "0"))
+        .groupBy("item")
+        .agg(F.sum("is_first").alias("n_baskets"), (F.sum("reach") > light_lines).alias("is_heavy"))
+        .select("item", exact_rarity("n_baskets", numerator).alias("factor"), "is_heavy")
+    )
 
-    def candidates(heads: DataFrame) -> DataFrame:
-        packed = heads.groupBy(*_LIST).agg(F.expr("collect_list(struct(item, value)) AS head"))
-        drawn = skew_join(spread(draws, "query", "source"), packed, _LIST)
-        votes = drawn.selectExpr("query", "weight", "inline(head)").selectExpr(*weighted)
-        return skew_join(totals(votes), seeds.select("query", "item"), ["query", "item"], "anti")
 
-    def best(scores: DataFrame) -> DataFrame:
-        return top_k(scores, ["query"], [F.desc("weight"), "item"], k)
+def _lists(heavy_postings: DataFrame, in_bulk: DataFrame) -> DataFrame:
+    """``(is_bulk, source, item, value)``: the lists of the heavy items and of the bulk baskets."""
+    companions = heavy_postings.selectExpr("item AS source", "explode(items) AS item").groupBy("source", "item").count()
+    of_items = companions.selectExpr("false AS is_bulk", "source", "item", "count AS value")
+    return materialize(of_items.union(in_bulk.selectExpr("true", "basket", "item", "times")))
 
-    weighted = ("query", "item", "weight * value AS weight")
-    long_lists = materialize(lists.groupBy(*_LIST).count().where(F.col("count") > head_length).select(*_LIST))
-    if size_of(long_lists).rows == 0:
-        return best(candidates(lists)), None
 
-    in_long = skew_join(lists, long_lists, _LIST, "semi")
-    tops = materialize(top_k(in_long, _LIST, [F.desc("value"), "item"], head_length + 1))
-    long_heads = tops.where(F.col("pos") <= head_length).drop("pos")
-    tails = skew_join(in_long, long_heads, [*_LIST, "item"], "anti")
-    tail_draws = materialize(skew_join(draws, tops.where(F.col("pos") > head_length).drop("pos"), _LIST))
+class _Search:
+    """The top-k search for queries given as seeds ``(query, item, is_heavy, weight)``.
 
-    # Candidates come from the heads; what the tails hold for them is looked up, not expanded.
-    found = materialize(candidates(skew_join(lists, long_lists, _LIST, "anti").unionByName(long_heads)))
-    lookups = skew_join(found.select("query", "item"), tail_draws.drop("item", "value"), "query")
-    ranked = materialize(best(totals(found.union(skew_join(lookups, tails, [*_LIST, "item"]).selectExpr(*weighted)))))
+    If the queries ``are_small``, each has a bounded number of votes, and they are summed and ranked in one task
+    without being shuffled. The votes of bulk queries are spread by item.
+    """
 
-    # An item in no head weighs at most `ceiling`, and reaches it only if it is not below `least_item`.
-    unseen = tail_draws.groupBy("query").agg(
-        F.expr("sum(weight * value) AS ceiling"), F.max("item").alias("least_item")
-    )
-    is_proven = "coalesce(weight > ceiling OR (weight = ceiling AND item < least_item), false)"
-    last_listed = ranked.where(F.col("pos") == k)
-    unproven = materialize(unseen.join(last_listed, "query", "left").where(f"NOT {is_proven}").select("query"))
-    return skew_join(ranked, unproven, "query", "anti"), unproven if size_of(unproven).rows else None
+    def __init__(self, packed: DataFrame, lists: DataFrame | None, in_bulk: DataFrame, k: int, are_small: bool):
+        self._packed = packed
+        self._lists = lists
+        self._in_bulk = in_bulk
+        self._k = k
+        self._are_small = are_small
+
+    def answer(self, seeds: DataFrame, head_length: int) -> DataFrame:
+        if self._lists is None:
+            return self._best(self._candidates(seeds))
+        tops = materialize(top_k(self._lists, _LIST, [F.desc("value"), "item"], head_length + 1))
+        heads = materialize(tops.where(F.col("pos") <= head_length))
+        draws = materialize(self._draws(seeds))
+        tail_draws = materialize(skew_join(draws, tops.where(F.col("pos") > head_length), _LIST))
+
+        # Candidates come from the heads. What the tails hold for them is looked up, not expanded.
+        by_value = heads.groupBy(*_LIST, "value").agg(F.collect_list("item").alias("items"))
+        from_heads = skew_join(draws, by_value, _LIST).selectExpr("query", "items", "weight * value AS weight")
+        found = materialize(self._candidates(seeds, from_heads))
+        lookups = skew_join(found.select("query", "item"), tail_draws.select("query", *_LIST, "weight"), "query")
+        tails = skew_join(self._lists, heads, [*_LIST, "item"], "anti")
+        from_tails = skew_join(lookups, tails, [*_LIST, "item"]).selectExpr("query", "item", "weight * value")
+        totals = found.union(from_tails).groupBy("query", "item").agg(F.sum("weight").alias("weight"))
+        ranked = materialize(self._best(totals))
+
+        unproven = materialize(self._unproven(ranked, tail_draws))
+        if size_of(unproven).rows == 0:
+            return ranked
+        again = self.answer(materialize(skew_join(seeds, unproven, "query", "semi")), head_length * _HEAD_GROWTH)
+        return skew_join(ranked, unproven, "query", "anti").unionByName(again)
+
+    def _draws(self, seeds: DataFrame) -> DataFrame:
+        """``(query, is_bulk, source, weight)``: how strongly each query draws on each list."""
+        on_items = seeds.where("is_heavy").selectExpr("query", "false AS is_bulk", "item AS source", "weight")
+        on_bulk = skew_join(seeds, self._in_bulk, "item").selectExpr("query", "true", "basket", "weight * times")
+        return on_items.union(on_bulk).groupBy("query", *_LIST).agg(F.sum("weight").alias("weight"))
+
+    def _candidates(self, seeds: DataFrame, *more_votes: DataFrame) -> DataFrame:
+        """``(query, item, weight)`` from the light items and ``more_votes``; a query's own items veto themselves."""
+        from_light = seeds.where("NOT is_heavy").join(self._packed.hint("merge"), "item")
+        vetoes = seeds.selectExpr("query", "array(item) AS items", "true AS is_own")
+        votes = union_all([from_light.select("query", "items", "weight"), *more_votes, vetoes])
+        return (
+            (spread(votes, "query") if self._are_small else votes)
+            .withColumn("item", F.explode("items"))
+            .groupBy("query", "item")
+            .agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
+            .where("is_own IS NULL")
+            .drop("is_own")
+        )
+
+    def _best(self, scores: DataFrame) -> DataFrame:
+        return top_k(scores, ["query"], [*heaviest_first(scores, "weight"), "item"], self._k)
+
+    def _unproven(self, ranked: DataFrame, tail_draws: DataFrame) -> DataFrame:
+        """The queries for which an item that is in no head might still belong in the answer.
+
+        Such an item weighs at most ``ceiling``, and can reach that only if it is not below ``least_item``.
+        """
+        bounds = tail_draws.groupBy("query").agg(
+            F.expr("sum(weight * value) AS ceiling"), F.max("item").alias("least_item")
+        )
+        is_proven = "coalesce(weight > ceiling OR (weight = ceiling AND item < least_item), false)"
+        last_listed = ranked.where(F.col("pos") == self._k)
+        return bounds.join(last_listed, "query", "left").where(f"NOT {is_proven}").select("query")

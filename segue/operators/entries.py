@@ -9,6 +9,11 @@ from segue.operators.partitioning import spread
 from segue.workspace import materialize
 
 
+def bare(playlists: DataFrame) -> DataFrame:
+    """The playlists with nothing but ``pid`` and each entry's ``track_uri``, to be shuffled cheaply."""
+    return playlists.selectExpr("pid", "arrays_zip(tracks.track_uri) AS tracks")
+
+
 def entries(playlists: DataFrame, *carried: str) -> DataFrame:
     """One row ``(pid, pos, track_uri, album_uri, artist_uri)`` per list element, null elements included."""
     elements = playlists.select("pid", *carried, F.posexplode("tracks").alias("pos", "entry"))
@@ -58,9 +63,14 @@ def unnest(lists: DataFrame) -> DataFrame:
     return rows.where("track_uri IS NOT NULL")
 
 
+def with_track_list(playlist_rows: DataFrame, playlists: DataFrame) -> DataFrame:
+    """Give each row the ``track_uris`` of its playlist in place of ``pid``."""
+    return playlist_rows.join(track_lists(playlists).hint("merge"), "pid").drop("pid")
+
+
 def pass_to_tracks(playlist_rows: DataFrame, playlists: DataFrame) -> DataFrame:
     """Repeat each row for every track occurrence in its playlist, with ``track_uri`` in place of ``pid``."""
-    return unnest(playlist_rows.join(track_lists(playlists).hint("merge"), "pid").drop("pid"))
+    return unnest(with_track_list(playlist_rows, playlists))
 
 
 def transitions(playlists: DataFrame, distance: int = 1) -> DataFrame:

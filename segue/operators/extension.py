@@ -10,35 +10,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions import lists
-from segue.functions.weights import exact_rarity
-from segue.operators.entries import memberships, occurrences
+from segue.functions.weights import exact_rarity, heaviest_first
+from segue.operators.entries import bare, memberships, occurrences
 from segue.operators.joins import skew_join
 from segue.operators.partitioning import spread
-from segue.operators.ranking import best_tracks
-from segue.operators.similarity import similar_tracks
+from segue.operators.ranking import top_k
+from segue.operators.similarity import closest_by_cosine, shared_playlists
 from segue.settings import NUMERATOR
-from segue.workspace import materialize
+from segue.workspace import columns_of, materialize
 
 
-def track_offers(playlists: DataFrame, numerator: int = NUMERATOR) -> DataFrame:
-    """``(track_uri, offers)``: a track's similar tracks, each with its factor times their shared playlists."""
-    weight = exact_rarity("n_playlists", numerator) * F.col("n_shared")
-    offer = F.struct(F.col("other_uri").alias("track_uri"), weight.alias("weight"))
-    return similar_tracks(playlists).groupBy("track_uri").agg(F.collect_list(offer).alias("offers"))
+class TrackOffers:
+    """What each corpus track offers: its similar tracks, each for its rarity factor times their shared playlists."""
 
+    def __init__(self, playlists: DataFrame, numerator: int = NUMERATOR):
+        tracks = shared_playlists(playlists, lists.track_set())
+        # An offer without a count is a veto, and every track vetoes itself.
+        offers = (
+            closest_by_cosine(tracks)
+            .selectExpr("id", "bigint(support) AS n_playlists", "struct(other_id AS id, bigint(overlap) AS n) AS offer")
+            .groupBy("id", "n_playlists")
+            .agg(F.expr("array_append(collect_list(offer), struct(id, bigint(NULL) AS n)) AS offers"))
+        )
+        self._table = materialize(
+            offers.join(tracks.catalog, "id").select(
+                F.col("item").alias("track_uri"), "id", exact_rarity("n_playlists", numerator).alias("factor"), "offers"
+            )
+        )
 
-def offered_tracks(members: DataFrame, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``(*keys, track_uri, weight)``: what the distinct ``members`` of each set offer, less those members."""
-    votes = skew_join(members, offers, "track_uri").select(*keys, F.inline("offers"))
-    totals = votes.groupBy(*keys, "track_uri").agg(F.sum("weight").alias("weight"))
-    return totals.join(members.hint("shuffle_hash"), [*keys, "track_uri"], "anti")
+    def for_playlists(self, playlists: DataFrame, k: int) -> DataFrame:
+        """``(pid, pos, track_uri, weight)``: the ``k`` best offers for each playlist that it does not hold.
+
+        A playlist fits in a row, so its offers are summed and ranked in one task and never shuffled singly.
+        """
+        members = memberships(spread(bare(playlists), "pid"))
+        return self._best(spread(skew_join(members, self._table, "track_uri"), "pid"), ["pid"], k)
+
+    def for_sets(self, members: DataFrame, keys: Sequence[str], k: int, barred: DataFrame) -> DataFrame:
+        """The same for sets of any size, given as distinct rows ``(*keys, track_uri)``.
+
+        ``barred`` has ``track_uri`` and some of the keys, and names further tracks that must not be offered.
+        """
+        barred_ids = skew_join(barred, columns_of(self._table, "track_uri", "id"), "track_uri").drop("track_uri")
+        return self._best(skew_join(spread(members, *members.columns), self._table, "track_uri"), keys, k, barred_ids)
+
+    def _best(self, offering: DataFrame, keys: Sequence[str], k: int, barred: DataFrame | None = None) -> DataFrame:
+        totals = (
+            offering.select(*keys, "factor", F.inline("offers"))
+            .groupBy(*keys, "id")
+            .agg(F.expr("sum(factor * n) AS weight"), F.expr("bool_or(n IS NULL) AS is_vetoed"))
+            .where("NOT is_vetoed")
+        )
+        if barred is not None:
+            totals = skew_join(totals, barred, barred.columns, "anti")
+        ranked = top_k(totals, keys, [*heaviest_first(totals, "weight"), "id"], k)
+        named = skew_join(ranked, columns_of(self._table, "track_uri", "id"), "id")
+        return named.selectExpr(*keys, "pos", "track_uri", "double(weight) AS weight")
 
 
 def extend_playlists(playlists: DataFrame, k: int = 10) -> DataFrame:
     """``(pid, pos, track_uri, weight)``: ``k`` more tracks for every playlist of the corpus."""
-    own_tracks = playlists.selectExpr("pid", "arrays_zip(tracks.track_uri) AS tracks")
-    offered = offered_tracks(memberships(spread(own_tracks, "pid")), track_offers(playlists), ["pid"])
-    return best_tracks(offered, k).selectExpr("pid", "pos", "track_uri", "double(weight) AS weight")
+    return TrackOffers(playlists).for_playlists(playlists, k)
 
 
 def backtest_last_track(playlists: DataFrame, k: int = 10) -> DataFrame:

@@ -1,8 +1,8 @@
-"""An equi-join for keys as uneven as tracks, artists and title words."""
+"""Combining tables; above all an equi-join for keys as uneven as tracks, artists and title words."""
 
 import re
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Iterable, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +62,11 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return Skewed(rows, on).join(other, how)
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasting is switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

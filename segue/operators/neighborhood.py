@@ -6,10 +6,10 @@ Weights have the type of the rarity factors that go in, so exact factors give ex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.operators.entries import occurrences, pass_to_tracks, track_lists, unnest
+from segue.operators.entries import occurrences, track_lists, unnest, with_track_list
 from segue.operators.joins import skew_join
 from segue.operators.ranking import best_tracks, top_k
-from segue.operators.scores import exclude_seeds, tally
+from segue.operators.scores import tally_unseen
 from segue.settings import LIST_LENGTH
 
 _HASH_RANGE = 2**53
@@ -58,9 +58,9 @@ def sampled_neighbors(playlists: DataFrame, seeds: DataFrame, playlists_per_seed
 
 
 def neighbor_votes(playlists: DataFrame, similar: DataFrame) -> DataFrame:
-    """Votes ``(pid, track_uri, weight)``: each neighbour gives its similarity to each of its entries."""
-    votes = pass_to_tracks(similar.select("query_pid", "pid", "similarity"), playlists)
-    return votes.selectExpr("query_pid AS pid", "track_uri", "similarity AS weight")
+    """Votes ``(pid, track_uris, weight)``: each neighbour gives its similarity to each of its entries."""
+    votes = with_track_list(similar.select("query_pid", "pid", "similarity"), playlists)
+    return votes.selectExpr("query_pid AS pid", "track_uris", "similarity AS weight")
 
 
 def neighborhood_votes(playlists: DataFrame, queries: DataFrame, factors: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def neighborhood_votes(playlists: DataFrame, queries: DataFrame, factors: DataFr
 
 def lists_from_neighbors(playlists: DataFrame, queries: DataFrame, similar: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """``(pid, pos, track_uri, weight)``: the best unseen tracks by the votes of the given neighbours alone."""
-    scores = exclude_seeds(tally(neighbor_votes(playlists, similar)), queries)
+    scores = tally_unseen({"weight": neighbor_votes(playlists, similar)}, queries)
     return best_tracks(scores, k).selectExpr("pid", "pos", "track_uri", "double(weight) AS weight")
 
 

@@ -7,7 +7,7 @@ from segue.functions import lists
 from segue.functions.text import is_blank
 from segue.operators.attributes import credits
 from segue.operators.entries import occurrences
-from segue.operators.joins import skew_join
+from segue.operators.joins import skew_join, union_all
 from segue.operators.rarity import track_counts
 
 
@@ -61,7 +61,7 @@ def profile(playlists: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("count_if(kind = 'album') AS n_albums", "count_if(kind = 'artist') AS n_artists")
     )
-    parts = by_playlist.unionByName(by_track, True).unionByName(by_credit, True)
+    parts = union_all([by_playlist, by_track, by_credit])
     measures = (
         "n_playlists", "n_empty", "n_entries", "n_pairs", "n_tracks", "n_albums", "n_artists",
         "n_single_tracks", "max_track_playlists", "median_length",

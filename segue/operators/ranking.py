@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from segue.functions.weights import heaviest_first
 from segue.operators.joins import skew_join
 from segue.operators.partitioning import task_count
 from segue.workspace import materialize
@@ -34,7 +35,7 @@ def top_k(
 
 def best_tracks(scores: DataFrame, k: int, by: str = "weight", keys: Sequence[str] = ("pid",)) -> DataFrame:
     """Each query's ``k`` heaviest tracks with their place ``pos``; ties go to the smaller URI."""
-    return top_k(scores, keys, [F.desc(by), "track_uri"], k)
+    return top_k(scores, keys, [*heaviest_first(scores, by), "track_uri"], k)
 
 
 def greatest_row(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

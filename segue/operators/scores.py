@@ -1,7 +1,8 @@
 """Summing, blending and filtering of score tables.
 
-Every signal produces *votes*, rows ``(pid, track_uri, weight)`` in which a pair may come many times.
-*Scores* have the same columns with one row per pair.
+Every signal produces *votes*, rows ``(pid, track_uri, weight)`` in which a pair may come many times. Votes of
+one weight for many tracks may instead be packed as ``(pid, track_uris, weight)``; they are unpacked only inside
+the stage that sums them. *Scores* are votes with one row per pair.
 """
 
 import math
@@ -14,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.weights import EXACT
-from segue.operators.entries import memberships
-from segue.operators.joins import skew_join
+from segue.operators.entries import memberships, unnest
+from segue.operators.joins import skew_join, union_all
 from segue.operators.ranking import best_tracks
 
 _MAX_DENOMINATOR = 10**9
@@ -30,7 +31,7 @@ def valid_votes(votes: DataFrame) -> DataFrame:
 
 def tally(votes: DataFrame) -> DataFrame:
     """Sum votes into scores."""
-    return votes.groupBy("pid", "track_uri").agg(F.sum("weight").alias("weight"))
+    return tally_signals({"weight": votes})
 
 
 def tally_signals(signals: Mapping[str, DataFrame]) -> DataFrame:
@@ -38,9 +39,19 @@ def tally_signals(signals: Mapping[str, DataFrame]) -> DataFrame:
 
     All signals share one aggregation, where joining their score tables would shuffle each of them twice.
     """
-    named = [votes.select("pid", "track_uri", F.col("weight").alias(name)) for name, votes in signals.items()]
-    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
-    return together.groupBy("pid", "track_uri").agg(*(F.sum(name).alias(name) for name in signals))
+
+    def packed(name: str, votes: DataFrame) -> DataFrame:
+        tracks = "track_uris" if "track_uris" in votes.columns else "array(track_uri) AS track_uris"
+        return votes.selectExpr("pid", tracks, f"weight AS `{name}`")
+
+    together = union_all(packed(name, votes) for name, votes in signals.items())
+    return unnest(together).groupBy("pid", "track_uri").agg(*(F.sum(name).alias(name) for name in signals))
+
+
+def tally_unseen(signals: Mapping[str, DataFrame], queries: DataFrame) -> DataFrame:
+    """:func:`tally_signals` without each query's own tracks, which veto themselves in the same aggregation."""
+    vetoes = queries.selectExpr("pid", "tracks.track_uri AS track_uris", "1 AS weight")
+    return tally_signals({**signals, "_vetoes": vetoes}).where("_vetoes IS NULL").drop("_vetoes")
 
 
 def exclude_seeds(scores: DataFrame, queries: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
 """The recommender: from a corpus and a batch of incomplete playlists to ranked continuations."""
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.functions.weights import EXACT
+from segue.concurrency import side_by_side
+from segue.functions.weights import EXACT, heaviest_first
 from segue.operators import attributes, neighborhood, popularity, rarity, titles
 from segue.operators.joins import skew_join
 from segue.operators.ranking import best_tracks, top_k
-from segue.operators.scores import Blend, exclude_seeds, tally_signals, valid_votes
+from segue.operators.scores import Blend, tally_unseen, valid_votes
 from segue.settings import Settings
 from segue.workspace import materialize
 
@@ -39,14 +41,16 @@ class Recommender:
         self.playlists = self._with_titles(playlists)
         self.blend = Blend(self.settings.divisors)
         self._lexicon = lexicon
-        self._stored_factors = factors
+        self._factors = factors
+        self._factors_lock = Lock()
 
-    @cached_property
+    @property
     def factors(self) -> DataFrame:
-        """See :func:`corpus_factors`."""
-        if self._stored_factors is not None:
-            return self._stored_factors
-        return materialize(corpus_factors(self.playlists, self.settings))
+        """See :func:`corpus_factors`. Several signals may ask at the same time."""
+        with self._factors_lock:
+            if self._factors is None:
+                self._factors = materialize(corpus_factors(self.playlists, self.settings))
+            return self._factors
 
     @cached_property
     def vocabulary(self) -> DataFrame:
@@ -61,7 +65,10 @@ class Recommender:
         if signal == "neighborhood":
             return neighborhood.neighborhood_votes(self.playlists, queries, self.factors)
         if signal == "title":
-            return titles.title_votes(self.playlists, self.vocabulary, self.query_terms(queries))
+            vocabulary, wanted = side_by_side(
+                queries.sparkSession, lambda: self.vocabulary, lambda: self.query_terms(queries)
+            )
+            return titles.title_votes(self.playlists, vocabulary, wanted)
         if signal == "popularity":
             pool = popularity.popular_pool(self.factors, self.settings.pool_size)
             return popularity.popularity_votes(queries, pool, self.settings.list_length)
@@ -71,11 +78,13 @@ class Recommender:
 
     def signals(self, queries: DataFrame) -> dict[str, DataFrame]:
         """The votes of every signal that is switched on."""
-        return {signal: self.votes(signal, queries) for signal in self.settings.divisors}
+        names = list(self.settings.divisors)
+        votes = side_by_side(queries.sparkSession, *(partial(self.votes, name, queries) for name in names))
+        return dict(zip(names, votes))
 
     def candidates(self, queries: DataFrame) -> DataFrame:
         """One row per query and scored track that it does not hold, with a column per signal."""
-        return exclude_seeds(tally_signals(self.signals(queries)), queries)
+        return tally_unseen(self.signals(queries), queries)
 
     def recommend(self, queries: DataFrame, extra: Sequence[tuple[DataFrame, float]] = ()) -> DataFrame:
         """``(pid, pos, track_uri, weight)``: the best unseen tracks of every query.
@@ -105,10 +114,10 @@ class Recommender:
             "popularity": self.votes("popularity", queries),
         }
         source = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in signals))
-        candidates = exclude_seeds(tally_signals(signals), queries).select(
+        candidates = tally_unseen(signals, queries).select(
             "pid", "track_uri", source.alias("source"), F.coalesce(*signals).alias("weight")
         )
-        order = [F.col("source") == "popularity", F.desc("weight"), "track_uri"]
+        order = [F.col("source") == "popularity", *heaviest_first(candidates, "weight"), "track_uri"]
         ranked = top_k(candidates, ["pid"], order, self.settings.list_length)
         return ranked.select("pid", "pos", "track_uri", "source")
 
@@ -139,5 +148,5 @@ def rank_signals(
     signals: Mapping[str, DataFrame], blend: Blend, queries: DataFrame, list_length: int
 ) -> DataFrame:
     """Blend fresh votes or stored scores into lists ``(pid, pos, track_uri, weight)`` of unseen tracks."""
-    candidates = exclude_seeds(tally_signals(signals), queries)
+    candidates = tally_unseen(signals, queries)
     return blend.best(candidates, list_length).select("pid", "pos", "track_uri", "weight")

@@ -4,10 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segue.operators.entries import memberships
-from segue.operators.extension import offered_tracks, track_offers
+from segue.operators.extension import TrackOffers
 from segue.operators.joins import skew_join
-from segue.operators.partitioning import spread
-from segue.operators.ranking import best_tracks
 from segue.sources.versioned import VersionedTable
 from segue.streaming.base import TableStream
 from segue.workspace import columns_of, materialize
@@ -29,12 +27,11 @@ class SessionSuggestions(TableStream):
         self._playlists = playlists
         self._k = k
         self._gap_micros = gap_minutes * 60 * 10**6
-        self._offers: DataFrame | None = None
+        self._offers = TrackOffers(playlists)
         self._adds = VersionedTable(spark, f"{folder}/adds", ["pid", "added_at", "track_uri"])
         self._suggestions = VersionedTable(spark, f"{folder}/suggestions", [*_SESSION, "pos"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        self._offers = materialize(track_offers(self._playlists))
         adds = source.select("pid", "added_at", "track_uri").dropna()
         self._adds.create_if_missing(adds.schema)
         self._suggestions.create_if_missing(
@@ -49,13 +46,12 @@ class SessionSuggestions(TableStream):
         slots = self._touched_sessions(history, batch)
 
         members = skew_join(history, slots, _SLOT).select(*_SESSION, "track_uri").distinct()
-        offered = offered_tracks(materialize(spread(members, *members.columns)), self._offers, _SESSION)
         held = memberships(skew_join(self._playlists, pids, "pid", "semi"))
-        ranked = best_tracks(skew_join(offered, held, ["pid", "track_uri"], "anti"), self._k, keys=_SESSION)
+        ranked = self._offers.for_sets(members, _SESSION, self._k, barred=held)
 
         earlier = self._suggestions.lookup(pids).withColumn("slot", self._slot("session_start"))
         withdrawn = skew_join(earlier, columns_of(slots, *_SLOT), _SLOT, "semi")
-        self._suggestions.upsert(ranked.withColumn("weight", F.expr("double(weight)")), tag, removed=withdrawn)
+        self._suggestions.upsert(ranked, tag, removed=withdrawn)
 
     def result(self) -> DataFrame:
         return self._suggestions.read()
