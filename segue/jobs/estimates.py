@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segue.jobs.common import corpus_and_queries, output_folder
 from segue.operators import neighborhood, rarity, similarity, sketches
+from segue.operators.corpus import Corpus
 from segue.operators.entries import occurrences
 from segue.operators.popularity import popular_pool
 from segue.operators.scores import tally_signals
@@ -33,8 +34,9 @@ def approx_neighborhood_top(spark: SparkSession, data_dir: str, playlists_per_se
     """Nearly the best 500 neighbourhood tracks per query, from a sample of the playlists of popular seeds."""
     playlists, queries = corpus_and_queries(spark, data_dir)
     seeds = neighborhood.weighted_seeds(queries, rarity.rarity_factors(playlists))
-    sample = neighborhood.sampled_neighbors(playlists, seeds, playlists_per_seed)
-    return neighborhood.lists_from_neighbors(playlists, queries, sample).select("pid", "track_uri", "pos", "weight")
+    corpus = Corpus(playlists)
+    sample = neighborhood.sampled_neighbors(corpus, seeds, playlists_per_seed)
+    return neighborhood.lists_from_neighbors(corpus, queries, sample).select("pid", "track_uri", "pos", "weight")
 
 
 def approx_similar_playlists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ from segue.sources.submission import DEFAULT_HEADER, read_submission
 from segue.streaming.corpus import SliceIngest
 
 
-def ingest_folders(spark: SparkSession, corpus_folder: str, query_folder: str, output_dir: str | None = None) -> DataFrame:
+def ingest_folders(
+    spark: SparkSession, corpus_folder: str, query_folder: str, output_dir: str | None = None
+) -> DataFrame:
     """Load both folders into stored playlist tables, setting unreadable input aside, and list what was loaded."""
     folder = output_folder(spark, output_dir)
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from segue.jobs.common import corpus_and_queries, output_folder
 from segue.operators import neighborhood, ranking
 from segue.operators.baskets import suggest_items
+from segue.operators.corpus import Corpus
 from segue.operators.rarity import rarity_factors
 from segue.operators.scores import exclude_seeds, tally, valid_votes
 from segue.plans.pipeline import export_scores
@@ -47,16 +48,17 @@ def nearest_neighbor_recommendations(spark: SparkSession, data_dir: str, n_neigh
     """Lists from each query's most similar playlists only: a cheaper neighbourhood signal."""
     playlists, queries = corpus_and_queries(spark, data_dir)
     seeds = neighborhood.weighted_seeds(queries, rarity_factors(playlists, exact=True))
-    nearest = neighborhood.nearest(neighborhood.neighbors(playlists, seeds), n_neighbors)
-    return neighborhood.lists_from_neighbors(playlists, queries, nearest)
+    corpus = Corpus(playlists)
+    nearest = neighborhood.nearest(neighborhood.neighbors(corpus, seeds), n_neighbors)
+    return neighborhood.lists_from_neighbors(corpus, queries, nearest)
 
 
 def recommend_basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten more parts for the latest order of every customer, by the neighbourhood method on ``lineitem``."""
     lines = read_table(spark, data_dir, "lineitem").selectExpr("l_orderkey AS basket", "l_partkey AS item")
-    orders = read_table(spark, data_dir, "orders").selectExpr("o_custkey AS query", "o_orderkey AS basket", "o_orderdate")
-    latest = ranking.greatest_row(orders.where("query IS NOT NULL"), ["query"], ["o_orderdate", "basket"])
-    suggested = suggest_items(lines, latest.select("query", "basket"))
+    orders = read_table(spark, data_dir, "orders").where("o_custkey IS NOT NULL")
+    latest = ranking.greatest_row(orders, ["o_custkey"], ["o_orderdate", "o_orderkey"])
+    suggested = suggest_items(lines, latest.selectExpr("o_custkey AS query", "o_orderkey AS basket"))
     return suggested.selectExpr("query AS custkey", "pos", "item AS partkey", "weight")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from segue.jobs.common import by_role, corpus_and_queries, output_folder
 from segue.operators import attributes, neighborhood, popularity, rarity
+from segue.operators.corpus import Corpus
 from segue.operators.entries import entries
 from segue.operators.scores import tally, tally_signals
 from segue.plans.recommender import Recommender
@@ -27,14 +28,15 @@ def track_rarity_factors(spark: SparkSession, data_dir: str, output_dir: str | N
 def neighbor_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each corpus playlist resembles each query, by the rarity of the tracks they share."""
     playlists, queries = corpus_and_queries(spark, data_dir)
-    return neighborhood.neighbors(playlists, neighborhood.weighted_seeds(queries, rarity.rarity_factors(playlists)))
+    seeds = neighborhood.weighted_seeds(queries, rarity.rarity_factors(playlists))
+    return neighborhood.neighbors(Corpus(playlists), seeds)
 
 
 def neighborhood_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score tracks by the playlists that share a query's seeds, and store the scores uncut."""
     folder = output_folder(spark, output_dir)
-    factors = track_rarity_factors(spark, data_dir, folder)
-    votes = neighborhood.neighborhood_votes(*corpus_and_queries(spark, data_dir), factors)
+    playlists, queries = corpus_and_queries(spark, data_dir)
+    votes = neighborhood.neighborhood_votes(Corpus(playlists), queries, track_rarity_factors(spark, data_dir, folder))
     return store_table(tally(votes), f"{folder}/neighborhood_scores")
 
 
@@ -45,7 +47,8 @@ def popular_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popularity_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each query rank points for the popular tracks that it lacks, and store the scores."""
-    scores = popularity.popularity_votes(read_table(spark, data_dir, "query_playlists"), popular_tracks(spark, data_dir))
+    queries = read_table(spark, data_dir, "query_playlists")
+    scores = popularity.popularity_votes(queries, popular_tracks(spark, data_dir))
     return store_table(scores, f"{output_folder(spark, output_dir)}/popularity_scores")
 
 

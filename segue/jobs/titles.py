@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from segue.functions import text
 from segue.jobs.common import by_role, corpus_and_queries, output_folder
 from segue.operators import neighborhood, term_mining, titles
+from segue.operators.corpus import Corpus
 from segue.operators.rarity import rarity_factors
 from segue.operators.scores import tally
 from segue.plans.recommender import Recommender
@@ -78,7 +79,8 @@ def suggest_title_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three new title terms for each query, from the titles of the playlists that share its tracks."""
     playlists, queries = corpus_and_queries(spark, data_dir)
     seeds = neighborhood.weighted_seeds(queries, rarity_factors(playlists, exact=True))
-    return term_mining.suggest_terms(playlists, neighborhood.neighbors(playlists, seeds), titles.query_terms(queries))
+    similar = neighborhood.neighbors(Corpus(playlists), seeds)
+    return term_mining.suggest_terms(playlists, similar, titles.query_terms(queries))
 
 
 def _all_titles(spark: SparkSession, data_dir: str) -> DataFrame:

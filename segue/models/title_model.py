@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from segue.functions import lists
 from segue.operators import titles
-from segue.operators.entries import pass_to_tracks
-from segue.operators.joins import skew_join
+from segue.operators.corpus import Corpus
+from segue.operators.joins import sized_join, skew_join
 from segue.operators.partitioning import spread
 from segue.operators.popularity import occurrence_counts
 from segue.operators.ranking import best_tracks
-from segue.operators.scores import exclude_seeds, tally
+from segue.operators.scores import tally_unseen
 from segue.settings import LIST_LENGTH
 from segue.sources.tables import store_table
 from segue.workspace import materialize, materialize_with
@@ -46,7 +46,8 @@ class TitleModel:
         """
         counts, totals = materialize_with(occurrence_counts(playlists), entries=F.sum("n_occurrences"))
         priors = counts.select("track_uri", (F.col("n_occurrences") / (totals["entries"] or 1)).alias("prior"))
-        seen = materialize(pass_to_tracks(_features(playlists), playlists).groupBy("feature", "track_uri").count())
+        uses = Corpus(playlists).pass_to_tracks(_features(playlists))
+        seen = materialize(uses.groupBy("feature", "track_uri").count())
 
         left_out_prior = f"(n_occurrences - 0.5d) / {totals['entries'] or 1}"
         fits = ", ".join(
@@ -75,10 +76,13 @@ class TitleModel:
         )
         # A track that no feature names has only its prior, so no others than these can reach a list.
         popular = self.priors.orderBy(F.desc("prior"), "track_uri").limit(k + (most["held"] or 0))
-        reserves = titled.select("pid", F.explode(popular.agg(F.collect_list("track_uri")).scalar()), F.lit(0))
-        votes = skew_join(self.weights, features, "feature").select("pid", "track_uri", "weight").union(reserves)
-        score = F.col("weight") / _UNITS + _POPULARITY_SHARE * F.col("prior")
-        scores = skew_join(exclude_seeds(tally(votes), titled), self.priors, "track_uri").withColumn("score", score)
+        reserve = popular.agg(F.collect_list("track_uri")).scalar()
+        votes = {
+            "weight": skew_join(self.weights, features.join(titled, "pid", "semi"), "feature"),
+            "reserve": titled.select("pid", reserve.alias("track_uris"), F.lit(0).alias("weight")),
+        }
+        score = F.expr(f"coalesce(weight, 0) / {_UNITS} + {_POPULARITY_SHARE}d * prior")
+        scores = sized_join(tally_unseen(votes, titled), self.priors, "track_uri").withColumn("score", score)
         return best_tracks(scores, k, "score").select("pid", "pos", "track_uri", "score")
 
 
@@ -86,6 +90,5 @@ def _features(playlists: DataFrame) -> DataFrame:
     """The distinct rows ``(pid, feature)``."""
     terms = titles.title_terms(playlists, titles.build_vocabulary(playlists))
     starts = F.regexp_extract_all(F.lower("name"), F.lit(rf"(\p{{L}}{{3,{_PREFIX_LENGTH}}})\p{{L}}*"), 1)
-    prefixes = playlists.select("pid", F.explode(starts).alias("prefix"))
-    features = terms.selectExpr("pid", "'term:' || term AS feature").union(prefixes.selectExpr("pid", "'prefix:' || prefix"))
-    return spread(features, "pid").distinct()
+    prefixes = playlists.select("pid", F.explode(starts).alias("prefix")).selectExpr("pid", "'prefix:' || prefix")
+    return spread(terms.selectExpr("pid", "'term:' || term AS feature").union(prefixes), "pid").distinct()

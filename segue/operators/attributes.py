@@ -74,4 +74,4 @@ def attribute_votes(playlists: DataFrame, queries: DataFrame, factors: DataFrame
     favored = materialize(affinities(queries, factors, (kind,)).select("pid", "uri", "factor_sum"))
     corpus = credits(playlists, (kind,)).select("uri", "track_uri")
     their_tracks = skew_join(corpus, favored, "uri", "semi").distinct()
-    return skew_join(their_tracks, favored, "uri").selectExpr("pid", "track_uri", "factor_sum AS weight")
+    return skew_join(their_tracks, favored, "uri", costly=True).selectExpr("pid", "track_uri", "factor_sum AS weight")

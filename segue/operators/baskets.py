@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from segue.concurrency import side_by_side
 from segue.functions.weights import exact_rarity, heaviest_first
-from segue.operators.joins import Skewed, skew_join, union_all
+from segue.operators.joins import Skewed, sized_join, skew_join, union_all
 from segue.operators.partitioning import spread
 from segue.operators.ranking import top_k
 from segue.settings import NUMERATOR
-from segue.workspace import materialize, size_of
+from segue.workspace import materialize, materialize_with, size_of
 
 _HEAD_GROWTH = 8
 _LIST = ["is_bulk", "source"]
@@ -48,10 +48,8 @@ def suggest_items(
     spark = lines.sparkSession
     lines = lines.where("item IS NOT NULL")
     by_basket = Skewed(lines, "basket")
-    sizes = lines.groupBy("basket").count()
-    bulk, asking = side_by_side(
-        spark, lambda: materialize(sizes.where(F.col("count") > bulk_lines).select("basket")), lambda: materialize(asking)
-    )
+    large = lines.groupBy("basket").count().where(F.col("count") > bulk_lines).select("basket")
+    bulk, asking = side_by_side(spark, lambda: materialize(large), lambda: materialize(asking))
     ordinary = spread(by_basket.join(bulk, "anti"), "basket")
     baskets = materialize(ordinary.groupBy("basket").agg(F.collect_list("item").alias("items")))
     in_bulk = materialize(by_basket.join(bulk, "semi").groupBy("basket", "item").agg(F.count("*").alias("times")))
@@ -63,8 +61,9 @@ def suggest_items(
     lists = _lists(postings.join(heavy, "semi"), in_bulk) if size_of(heavy).rows or size_of(bulk).rows else None
 
     def answer(own_lines: DataFrame, are_small: bool) -> DataFrame:
-        weighted = skew_join(own_lines, items, "item").selectExpr("query", "item", "is_heavy", "times * factor AS weight")
-        return _Search(packed, lists, in_bulk, k, are_small).answer(materialize(weighted), head_length)
+        weighted = skew_join(own_lines, items, "item", costly=True)
+        seeds = weighted.selectExpr("query", "item", "is_heavy", "reach", "times * factor AS weight")
+        return _Search(packed, lists, in_bulk, k, are_small).answer(seeds, head_length)
 
     small = asking.join(baskets, "basket").selectExpr("query", "explode(items) AS item", "1L AS times")
     answers = [answer(small, are_small=True)]
@@ -74,15 +73,16 @@ def suggest_items(
 
 
 def _item_statistics(baskets: DataFrame, in_bulk: DataFrame, numerator: int, light_lines: int) -> DataFrame:
-    """``(item, factor, is_heavy)``."""
+    """``(item, factor, reach, is_heavy)``, where ``reach`` counts the lines of the item's ordinary baskets."""
     in_ordinary = baskets.selectExpr("items", "posexplode(items) AS (place, item)").selectExpr(
         "item", "int(array_position(items, item) = place + 1) AS is_first", "size(items) AS reach"
     )
     return (
         in_ordinary.union(in_bulk.selectExpr("item", "1", "0"))
         .groupBy("item")
-        .agg(F.sum("is_first").alias("n_baskets"), (F.sum("reach") > light_lines).alias("is_heavy"))
-        .select("item", exact_rarity("n_baskets", numerator).alias("factor"), "is_heavy")
+        .agg(F.sum("is_first").alias("n_baskets"), F.sum("reach").alias("reach"))
+        .select("item", exact_rarity("n_baskets", numerator).alias("factor"), "reach")
+        .withColumn("is_heavy", F.col("reach") > light_lines)
     )
 
 
@@ -94,7 +94,7 @@ def _lists(heavy_postings: DataFrame, in_bulk: DataFrame) -> DataFrame:
 
 
 class _Search:
-    """The top-k search for queries given as seeds ``(query, item, is_heavy, weight)``.
+    """The top-k search for queries given as seeds ``(query, item, is_heavy, reach, weight)``.
 
     If the queries ``are_small``, each has a bounded number of votes, and they are summed and ranked in one task
     without being shuffled. The votes of bulk queries are spread by item.
@@ -108,8 +108,10 @@ class _Search:
         self._are_small = are_small
 
     def answer(self, seeds: DataFrame, head_length: int) -> DataFrame:
+        seeds, totals = materialize_with(seeds, votes=F.expr(f"sum(if(is_heavy, {head_length}, reach))"))
+        n_votes = totals["votes"] or 0
         if self._lists is None:
-            return self._best(self._candidates(seeds))
+            return self._best(self._candidates(seeds, n_votes))
         tops = materialize(top_k(self._lists, _LIST, [F.desc("value"), "item"], head_length + 1))
         heads = materialize(tops.where(F.col("pos") <= head_length))
         draws = materialize(self._draws(seeds))
@@ -118,18 +120,19 @@ class _Search:
         # Candidates come from the heads. What the tails hold for them is looked up, not expanded.
         by_value = heads.groupBy(*_LIST, "value").agg(F.collect_list("item").alias("items"))
         from_heads = skew_join(draws, by_value, _LIST).selectExpr("query", "items", "weight * value AS weight")
-        found = materialize(self._candidates(seeds, from_heads))
+        found = materialize(self._candidates(seeds, n_votes, from_heads))
         lookups = skew_join(found.select("query", "item"), tail_draws.select("query", *_LIST, "weight"), "query")
-        tails = skew_join(self._lists, heads, [*_LIST, "item"], "anti")
-        from_tails = skew_join(lookups, tails, [*_LIST, "item"]).selectExpr("query", "item", "weight * value")
-        totals = found.union(from_tails).groupBy("query", "item").agg(F.sum("weight").alias("weight"))
-        ranked = materialize(self._best(totals))
+        tails = sized_join(self._lists, heads, [*_LIST, "item"], "anti")
+        in_tails = skew_join(lookups, tails, [*_LIST, "item"], costly=True)
+        from_tails = in_tails.selectExpr("query", "item", "weight * value")
+        scores = found.union(from_tails).groupBy("query", "item").agg(F.sum("weight").alias("weight"))
+        ranked = materialize(self._best(scores))
 
         unproven = materialize(self._unproven(ranked, tail_draws))
         if size_of(unproven).rows == 0:
             return ranked
-        again = self.answer(materialize(skew_join(seeds, unproven, "query", "semi")), head_length * _HEAD_GROWTH)
-        return skew_join(ranked, unproven, "query", "anti").unionByName(again)
+        again = self.answer(skew_join(seeds, unproven, "query", "semi"), head_length * _HEAD_GROWTH)
+        return sized_join(ranked, unproven, "query", "anti").unionByName(again)
 
     def _draws(self, seeds: DataFrame) -> DataFrame:
         """``(query, is_bulk, source, weight)``: how strongly each query draws on each list."""
@@ -137,13 +140,13 @@ class _Search:
         on_bulk = skew_join(seeds, self._in_bulk, "item").selectExpr("query", "true", "basket", "weight * times")
         return on_items.union(on_bulk).groupBy("query", *_LIST).agg(F.sum("weight").alias("weight"))
 
-    def _candidates(self, seeds: DataFrame, *more_votes: DataFrame) -> DataFrame:
+    def _candidates(self, seeds: DataFrame, n_votes: int, *more_votes: DataFrame) -> DataFrame:
         """``(query, item, weight)`` from the light items and ``more_votes``; a query's own items veto themselves."""
         from_light = seeds.where("NOT is_heavy").join(self._packed.hint("merge"), "item")
         vetoes = seeds.selectExpr("query", "array(item) AS items", "true AS is_own")
         votes = union_all([from_light.select("query", "items", "weight"), *more_votes, vetoes])
         return (
-            (spread(votes, "query") if self._are_small else votes)
+            (spread(votes, "query", grows_to=n_votes) if self._are_small else votes)
             .withColumn("item", F.explode("items"))
             .groupBy("query", "item")
             .agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))

@@ -47,32 +47,12 @@ def numbered_memberships(playlists: DataFrame, tracks: DataFrame) -> DataFrame:
     return materialize(edges.select("pid", "track", "n_tracks", "n_playlists"))
 
 
-def track_lists(playlists: DataFrame) -> DataFrame:
-    """The non-empty playlists as ``(pid, track_uris)``, partitioned by ``pid``.
-
-    Matching, summing per playlist and fanning out to its tracks all run on this one shuffle, which moves
-    one row per playlist and so cannot be skewed by a hit.
-    """
-    lists = playlists.selectExpr("pid", "tracks.track_uri AS track_uris")
-    return spread(lists.where("pid IS NOT NULL AND size(track_uris) > 0"), "pid")
-
-
 def unnest(lists: DataFrame) -> DataFrame:
     """Turn the array ``track_uris`` into one row per non-null ``track_uri``."""
     rows = lists.withColumn("track_uri", F.explode("track_uris")).drop("track_uris")
     return rows.where("track_uri IS NOT NULL")
 
 
-def with_track_list(playlist_rows: DataFrame, playlists: DataFrame) -> DataFrame:
-    """Give each row the ``track_uris`` of its playlist in place of ``pid``."""
-    return playlist_rows.join(track_lists(playlists).hint("merge"), "pid").drop("pid")
-
-
-def pass_to_tracks(playlist_rows: DataFrame, playlists: DataFrame) -> DataFrame:
-    """Repeat each row for every track occurrence in its playlist, with ``track_uri`` in place of ``pid``."""
-    return unnest(with_track_list(playlist_rows, playlists))
-
-
 def transitions(playlists: DataFrame, distance: int = 1) -> DataFrame:
     """One row ``(track_uri, next_uri)`` for every two different tracks that lie ``distance`` places apart."""
     shifted = playlists.selectExpr(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.operators.joins import skew_join
+from segue.operators.joins import sized_join, skew_join
 from segue.operators.scores import exclude_seeds
 from segue.settings import LIST_LENGTH
 from segue.workspace import materialize
@@ -39,9 +39,9 @@ class Truth:
         """
         places = f"sequence(1, least(n_truth, {self._list_length}))"
         perfect = f"aggregate({places}, 0d, (gain, place) -> gain + 1 / log2(place + 1))"
-        hits = skew_join(ranked, self.tracks, ["pid", "track_uri"], "semi")
+        hits = sized_join(ranked, self.tracks, ["pid", "track_uri"], "semi")
         return (
-            skew_join(hits, self.sizes, "pid")
+            sized_join(hits, self.sizes, "pid")
             .groupBy("pid", "n_truth", *per)
             .agg(
                 F.expr("count(*) AS n_hits"),

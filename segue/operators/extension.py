@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from segue.functions import lists
 from segue.functions.weights import exact_rarity, heaviest_first
 from segue.operators.entries import bare, memberships, occurrences
-from segue.operators.joins import skew_join
+from segue.operators.joins import sized_join, skew_join
 from segue.operators.partitioning import spread
 from segue.operators.ranking import top_k
 from segue.operators.similarity import closest_by_cosine, shared_playlists
 from segue.settings import NUMERATOR
-from segue.workspace import columns_of, materialize
+from segue.workspace import columns_of, materialize, materialize_with
 
 
 class TrackOffers:
@@ -32,19 +32,22 @@ class TrackOffers:
             .groupBy("id", "n_playlists")
             .agg(F.expr("array_append(collect_list(offer), struct(id, bigint(NULL) AS n)) AS offers"))
         )
-        self._table = materialize(
-            offers.join(tracks.catalog, "id").select(
-                F.col("item").alias("track_uri"), "id", exact_rarity("n_playlists", numerator).alias("factor"), "offers"
-            )
+        named = offers.join(tracks.catalog.selectExpr("id", "item AS track_uri"), "id")
+        self._table, totals = materialize_with(
+            named.withColumn("factor", exact_rarity("n_playlists", numerator)),
+            offers=F.expr("sum(n_playlists * size(offers))"),
         )
+        self._n_offers = totals["offers"] or 0
+        self._playlists = playlists
 
-    def for_playlists(self, playlists: DataFrame, k: int) -> DataFrame:
-        """``(pid, pos, track_uri, weight)``: the ``k`` best offers for each playlist that it does not hold.
+    def for_corpus(self, k: int) -> DataFrame:
+        """``(pid, pos, track_uri, weight)``: the ``k`` best offers for each corpus playlist that it does not hold.
 
         A playlist fits in a row, so its offers are summed and ranked in one task and never shuffled singly.
         """
-        members = memberships(spread(bare(playlists), "pid"))
-        return self._best(spread(skew_join(members, self._table, "track_uri"), "pid"), ["pid"], k)
+        members = memberships(spread(bare(self._playlists), "pid", grows_to=self._n_offers))
+        offering = skew_join(members, self._table, "track_uri")
+        return self._best(spread(offering, "pid", grows_to=self._n_offers), ["pid"], k)
 
     def for_sets(self, members: DataFrame, keys: Sequence[str], k: int, barred: DataFrame) -> DataFrame:
         """The same for sets of any size, given as distinct rows ``(*keys, track_uri)``.
@@ -62,15 +65,15 @@ class TrackOffers:
             .where("NOT is_vetoed")
         )
         if barred is not None:
-            totals = skew_join(totals, barred, barred.columns, "anti")
+            totals = sized_join(totals, barred, barred.columns, "anti")
         ranked = top_k(totals, keys, [*heaviest_first(totals, "weight"), "id"], k)
-        named = skew_join(ranked, columns_of(self._table, "track_uri", "id"), "id")
+        named = skew_join(ranked, columns_of(self._table, "track_uri", "id"), "id", costly=True)
         return named.selectExpr(*keys, "pos", "track_uri", "double(weight) AS weight")
 
 
 def extend_playlists(playlists: DataFrame, k: int = 10) -> DataFrame:
     """``(pid, pos, track_uri, weight)``: ``k`` more tracks for every playlist of the corpus."""
-    return TrackOffers(playlists).for_playlists(playlists, k)
+    return TrackOffers(playlists).for_corpus(k)
 
 
 def backtest_last_track(playlists: DataFrame, k: int = 10) -> DataFrame:

@@ -1,8 +1,12 @@
-"""Combining tables; above all an equi-join for keys as uneven as tracks, artists and title words."""
+"""Joins that broadcast only what they have measured, and that cope with keys as uneven as tracks and words.
+
+Spark plans a join from estimates, and those mean little after an explode or another join. It would shuffle
+the corpus before finding out that the other side is a few thousand seeds.
+"""
 
 import re
 from collections.abc import Iterable, Sequence
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,44 +14,64 @@ from pyspark.sql import functions as F
 from segue.operators.partitioning import task_count
 from segue.workspace import materialize, size_of
 
+_DEFAULT_BROADCAST_LIMIT = "64m"
+
+
+def sized_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on keys that are spread evenly over ``rows``.
+
+    ``other`` is computed and measured first. Within :func:`broadcast_limit` it is broadcast and ``rows`` stay
+    where they are; beyond it both sides are shuffled.
+    """
+    other = materialize(other)
+    return rows.join(F.broadcast(other) if _fits_broadcast(other) else other.hint("merge"), _as_list(on), how)
+
+
+def skew_join(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", *, costly: bool = False
+) -> DataFrame:
+    """:func:`sized_join` for ``rows`` that may have hot keys; see :class:`Skewed`."""
+    return Skewed(rows, on, costly=costly).join(other, how)
+
 
 class Skewed:
     """The side of a join on which a few keys may hold most rows.
 
-    Keep the object to join the same rows several times: their hot keys are found once.
+    If the other side is too large to broadcast, the rows are counted by key, and every hot key is salted over
+    as many tasks as its share of the output deserves. Counting reads the rows a second time, so rows that are
+    ``costly`` to compute get checkpointed for it. Keep the object to join the same rows again without a new count.
     """
 
-    def __init__(self, rows: DataFrame, on: str | Sequence[str]):
+    def __init__(self, rows: DataFrame, on: str | Sequence[str], *, costly: bool = False):
         self._rows = rows
-        self._keys = [on] if isinstance(on, str) else list(on)
+        self._keys = _as_list(on)
+        self._costly = costly
+        self._hot_keys: DataFrame | None = None
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner, left, semi or anti join with ``other``, which is computed and measured first.
-
-        Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and the skewed rows stay where they
-        are. Beyond that both sides are shuffled, and every hot key is salted over as many tasks as its
-        share of the rows deserves.
-        """
+        """An inner, left, semi or anti join with ``other``."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"cannot salt a join of kind {how!r}")
         other = materialize(other)
-        if size_of(other).bytes <= broadcast_limit(other.sparkSession):
-            return self._rows.join(F.broadcast(other), self._keys, how)
-        if size_of(self._hot_keys).rows == 0:
-            return self._rows.join(other.hint("merge"), self._keys, how)
+        if _fits_broadcast(other) or not self._has_hot_keys(other):
+            return sized_join(self._rows, other, self._keys, how)
         salt = F.pmod(F.xxhash64(*self._rows.columns), "_salts")
         salted = self._with_salt_count(self._rows).withColumn("_salt", salt).drop("_salts")
         every_salt = F.expr("explode(sequence(0L, _salts - 1))")
         copies = self._with_salt_count(other).withColumn("_salt", every_salt).drop("_salts")
         return salted.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
-    @cached_property
-    def _hot_keys(self) -> DataFrame:
-        """The keys with more than one task's share of the rows; there are fewer of them than tasks."""
-        counts = self._rows.groupBy(*self._keys).agg(F.count("*").alias("_rows"))
-        share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-        salts = F.ceil(share * task_count(counts.sparkSession)).alias("_salts")
-        return materialize(counts.select(*self._keys, salts).where("_salts > 1"))
+    def _has_hot_keys(self, other: DataFrame) -> bool:
+        """Find the keys with more than half a task's share of the load; there are under two per task."""
+        if self._hot_keys is None:
+            if self._costly:
+                self._rows = materialize(self._rows)
+            sides = self._rows.selectExpr(*self._keys, "1 AS _own").union(other.selectExpr(*self._keys, "0"))
+            loads = sides.groupBy(*self._keys).agg(F.expr("sum(_own) * greatest(sum(1 - _own), 1d) AS _load"))
+            share = F.try_divide("_load", loads.agg(F.sum("_load")).scalar())
+            salts = F.ceil(share * 2 * task_count(other.sparkSession)).alias("_salts")
+            self._hot_keys = materialize(loads.select(*self._keys, salts).where("_salts > 1"))
+        return size_of(self._hot_keys).rows > 0
 
     def _with_salt_count(self, frame: DataFrame) -> DataFrame:
         # Null keys match nothing, but outer and anti joins still shuffle them, so they are salted too.
@@ -57,18 +81,21 @@ class Skewed:
         return frame.join(F.broadcast(hot), same_key, "left").select(*frame.columns, salts)
 
 
-def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, which may have hot keys, with ``other``; see :meth:`Skewed.join`."""
-    return Skewed(rows, on).join(other, how)
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes, or 64 MB if the session does not set it."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", _DEFAULT_BROADCAST_LIMIT)
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+
+
+def _fits_broadcast(measured: DataFrame) -> bool:
+    return size_of(measured).bytes <= max(broadcast_limit(measured.sparkSession), 0)
+
+
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

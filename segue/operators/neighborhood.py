@@ -6,7 +6,9 @@ Weights have the type of the rarity factors that go in, so exact factors give ex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.operators.entries import occurrences, track_lists, unnest, with_track_list
+from segue.functions.weights import heaviest_first
+from segue.operators.corpus import Corpus
+from segue.operators.entries import occurrences
 from segue.operators.joins import skew_join
 from segue.operators.ranking import best_tracks, top_k
 from segue.operators.scores import tally_unseen
@@ -23,13 +25,13 @@ def weighted_seeds(queries: DataFrame, factors: DataFrame) -> DataFrame:
     )
 
 
-def neighbors(playlists: DataFrame, seeds: DataFrame) -> DataFrame:
+def neighbors(corpus: Corpus, seeds: DataFrame) -> DataFrame:
     """``(query_pid, pid, n_shared, similarity)`` for each query and playlist with a track in common.
 
     ``similarity`` adds a seed's weight for every time that the playlist holds it.
     """
     return (
-        _seed_matches(playlists, seeds)
+        _seed_matches(corpus, seeds)
         .groupBy("query_pid", "pid")
         .agg(F.count_distinct("track_uri").alias("n_shared"), F.sum("weight").alias("similarity"))
     )
@@ -37,10 +39,10 @@ def neighbors(playlists: DataFrame, seeds: DataFrame) -> DataFrame:
 
 def nearest(similar: DataFrame, k: int) -> DataFrame:
     """The ``k`` most similar of each query's :func:`neighbors`; ties go to the smaller pid."""
-    return top_k(similar, ["query_pid"], [F.desc("similarity"), "pid"], k).drop("pos")
+    return top_k(similar, ["query_pid"], [*heaviest_first(similar, "similarity"), "pid"], k).drop("pos")
 
 
-def sampled_neighbors(playlists: DataFrame, seeds: DataFrame, playlists_per_seed: int) -> DataFrame:
+def sampled_neighbors(corpus: Corpus, seeds: DataFrame, playlists_per_seed: int) -> DataFrame:
     """An unbiased estimate of :func:`neighbors` whose size does not grow with the corpus.
 
     A seed reaches about ``playlists_per_seed`` of its playlists, or all if it has fewer, and each of those
@@ -50,29 +52,29 @@ def sampled_neighbors(playlists: DataFrame, seeds: DataFrame, playlists_per_seed
     chance = F.least(F.lit(1.0), playlists_per_seed / F.col("n_playlists"))
     draw = F.pmod(F.xxhash64("pid"), _HASH_RANGE) / _HASH_RANGE
     return (
-        _seed_matches(playlists, seeds)
+        _seed_matches(corpus, seeds)
         .where(draw < chance)
         .groupBy("query_pid", "pid")
         .agg(F.sum(F.col("weight") / chance).alias("similarity"))
     )
 
 
-def neighbor_votes(playlists: DataFrame, similar: DataFrame) -> DataFrame:
+def neighbor_votes(corpus: Corpus, similar: DataFrame) -> DataFrame:
     """Votes ``(pid, track_uris, weight)``: each neighbour gives its similarity to each of its entries."""
-    votes = with_track_list(similar.select("query_pid", "pid", "similarity"), playlists)
+    votes = corpus.with_tracks(similar.select("query_pid", "pid", "similarity"))
     return votes.selectExpr("query_pid AS pid", "track_uris", "similarity AS weight")
 
 
-def neighborhood_votes(playlists: DataFrame, queries: DataFrame, factors: DataFrame) -> DataFrame:
+def neighborhood_votes(corpus: Corpus, queries: DataFrame, factors: DataFrame) -> DataFrame:
     """The votes of all neighbours of all queries."""
-    return neighbor_votes(playlists, neighbors(playlists, weighted_seeds(queries, factors)))
+    return neighbor_votes(corpus, neighbors(corpus, weighted_seeds(queries, factors)))
 
 
-def lists_from_neighbors(playlists: DataFrame, queries: DataFrame, similar: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def lists_from_neighbors(corpus: Corpus, queries: DataFrame, similar: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """``(pid, pos, track_uri, weight)``: the best unseen tracks by the votes of the given neighbours alone."""
-    scores = tally_unseen({"weight": neighbor_votes(playlists, similar)}, queries)
+    scores = tally_unseen({"weight": neighbor_votes(corpus, similar)}, queries)
     return best_tracks(scores, k).selectExpr("pid", "pos", "track_uri", "double(weight) AS weight")
 
 
-def _seed_matches(playlists: DataFrame, seeds: DataFrame) -> DataFrame:
-    return skew_join(unnest(track_lists(playlists)), seeds, "track_uri")
+def _seed_matches(corpus: Corpus, seeds: DataFrame) -> DataFrame:
+    return skew_join(corpus.occurrences(), seeds, "track_uri")

@@ -1,7 +1,12 @@
 """Explicit partitioning for stages that multiply their input."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
+_ROWS_PER_TASK = 500_000
+_MAX_WAVES = 16
+
 
 def task_count(spark: SparkSession) -> int:
     """The shuffle width that the session asks for, and at least one task per core."""
@@ -10,10 +15,12 @@ def task_count(spark: SparkSession) -> int:
     return max(int(asked or 0), spark.sparkContext.defaultParallelism)
 
 
-def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash-partition at full width.
+def spread(frame: DataFrame, *keys: Column | str, grows_to: float = 0) -> DataFrame:
+    """Hash-partition at full width, or wider if the next stage ``grows_to`` more rows than that suits.
 
     Adaptive execution sizes a stage by the bytes it reads, and so would give a few tasks to a stage that
     turns each row into thousands. No value of ``keys`` may hold an unbounded share of the rows.
     """
-    return frame.repartition(task_count(frame.sparkSession), *keys)
+    width = task_count(frame.sparkSession)
+    waves = min(math.ceil(grows_to / (width * _ROWS_PER_TASK)), _MAX_WAVES)
+    return frame.repartition(width * max(waves, 1), *keys)

@@ -7,7 +7,7 @@ from segue.functions import lists
 from segue.functions.text import is_blank
 from segue.operators.attributes import credits
 from segue.operators.entries import occurrences
-from segue.operators.joins import skew_join, union_all
+from segue.operators.joins import sized_join, skew_join, union_all
 from segue.operators.rarity import track_counts
 
 
@@ -33,7 +33,7 @@ def query_problems(queries: DataFrame, playlists: DataFrame) -> DataFrame:
     """:func:`playlist_problems`, seeds that the corpus lacks, and a wrong or missing ``num_samples``."""
     seeds = occurrences(queries).groupBy("pid", "track_uri").count()
     corpus_tracks = occurrences(playlists).select("track_uri").distinct()
-    known = skew_join(corpus_tracks, occurrences(queries).select("track_uri").distinct(), "track_uri", "semi")
+    known = sized_join(corpus_tracks, occurrences(queries).select("track_uri").distinct(), "track_uri", "semi")
     unknown = skew_join(seeds, known, "track_uri", "anti").groupBy("pid").agg(F.sum("count").alias("seeds"))
     return (
         playlist_problems(queries)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segue.functions.weights import heaviest_first
-from segue.operators.joins import skew_join
+from segue.operators.joins import sized_join, skew_join
 from segue.operators.partitioning import task_count
 from segue.workspace import materialize
 
@@ -83,4 +83,4 @@ def number_runs(frame: DataFrame, run: Sequence[str], name: str) -> DataFrame:
     runs = rows.groupBy(*run).agg(F.min("_row").alias("_first"), F.count("*").alias("_length"))
     before = F.sum("_length").over(Window.orderBy(*run)) - F.col("_length")
     shifts = runs.select(*run, (before - F.col("_first")).alias("_shift"))
-    return skew_join(rows, shifts, run).select(*frame.columns, F.expr("_row + _shift").alias(name))
+    return sized_join(rows, shifts, run).select(*frame.columns, F.expr("_row + _shift").alias(name))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from segue.functions.weights import EXACT
 from segue.operators.entries import memberships, unnest
-from segue.operators.joins import skew_join, union_all
+from segue.operators.joins import sized_join, union_all
 from segue.operators.ranking import best_tracks
 
 _MAX_DENOMINATOR = 10**9
@@ -56,7 +56,7 @@ def tally_unseen(signals: Mapping[str, DataFrame], queries: DataFrame) -> DataFr
 
 def exclude_seeds(scores: DataFrame, queries: DataFrame) -> DataFrame:
     """Drop the rows whose track the query of the same ``pid`` already holds."""
-    return skew_join(scores, memberships(queries), ["pid", "track_uri"], "anti")
+    return sized_join(scores, memberships(queries), ["pid", "track_uri"], "anti")
 
 
 class Blend:

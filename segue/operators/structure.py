@@ -29,7 +29,7 @@ def connected_roots(edges: DataFrame) -> DataFrame:
         leaders = materialize(least.selectExpr("node", f"{leader} AS root"))
         levels.append(leaders)
         for end in ("a", "b"):
-            edges = skew_join(edges, columns_of(leaders, f"node AS {end}", f"root AS new_{end}"), end)
+            edges = skew_join(edges, columns_of(leaders, f"node AS {end}", f"root AS new_{end}"), end, costly=True)
         edges, _ = graph.renew(_simple(edges.selectExpr("new_a AS a", "new_b AS b")))
 
     if levels:
@@ -103,7 +103,7 @@ def track_communities(playlists: DataFrame, iterations: int = 10) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count("*").alias("n_tracks"))
     communities = sizes.join(tracks.catalog.selectExpr("id AS label", "item AS community"), "label")
     members = labels.join(tracks.catalog.selectExpr("id", "item AS track_uri"), "id")
-    return skew_join(members, communities, "label").select("track_uri", "community", "n_tracks")
+    return skew_join(members, communities, "label", costly=True).select("track_uri", "community", "n_tracks")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

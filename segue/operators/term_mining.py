@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from segue.functions.weights import heaviest_first
 from segue.operators import titles
-from segue.operators.joins import skew_join
+from segue.operators.corpus import Corpus
+from segue.operators.joins import sized_join, skew_join
 from segue.operators.partitioning import spread
 from segue.operators.ranking import best_tracks, top_k
 from segue.settings import LIST_LENGTH
@@ -13,7 +15,7 @@ from segue.workspace import columns_of, materialize
 
 def top_tracks_by_term(playlists: DataFrame, vocabulary: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """``(term, pos, track_uri, weight)``: what the title signal gives a query with just that term."""
-    ranked = best_tracks(titles.term_track_weights(playlists, vocabulary), k, keys=["term"])
+    ranked = best_tracks(titles.term_track_weights(Corpus(playlists), vocabulary), k, keys=["term"])
     return ranked.select("term", "pos", "track_uri", "weight")
 
 
@@ -91,6 +93,6 @@ def suggest_terms(playlists: DataFrame, similar: DataFrame, own_terms: DataFrame
     used = titles.term_counts(playlists, titles.build_vocabulary(playlists))
     votes = similar.join(used.hint("merge"), "pid")
     totals = votes.groupBy("query_pid", "term").agg(F.sum("similarity").alias("weight"))
-    new = skew_join(totals, columns_of(own_terms, "query_pid", "term"), ["query_pid", "term"], "anti")
-    ranked = top_k(new, ["query_pid"], [F.desc("weight"), "term"], k)
+    new = sized_join(totals, columns_of(own_terms, "query_pid", "term"), ["query_pid", "term"], "anti")
+    ranked = top_k(new, ["query_pid"], [*heaviest_first(new, "weight"), "term"], k)
     return ranked.selectExpr("query_pid AS pid", "pos", "term", "double(weight) AS weight")

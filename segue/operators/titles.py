@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from segue.functions import text
 from segue.functions.stemming import stem
-from segue.operators.entries import pass_to_tracks
-from segue.operators.joins import skew_join
+from segue.operators.corpus import Corpus
+from segue.operators.joins import sized_join, skew_join
 from segue.operators.partitioning import spread
 from segue.workspace import materialize
 
@@ -60,29 +60,30 @@ def query_terms(queries: DataFrame, lexicon: DataFrame | None = None) -> DataFra
 
 def vocabulary_for(vocabulary: DataFrame, wanted: DataFrame) -> DataFrame:
     """The tokens that lead to a term of :func:`query_terms`; all others can be dropped at the scan."""
-    return skew_join(vocabulary, wanted, "term", "semi")
+    return sized_join(vocabulary, wanted, "term", "semi")
 
 
 def title_overlaps(playlists: DataFrame, vocabulary: DataFrame, wanted: DataFrame) -> DataFrame:
     """``(query_pid, pid, overlap)``: the term occurrences in a corpus title that the query has too."""
     counts = term_counts(playlists, vocabulary_for(vocabulary, wanted))
-    return skew_join(counts, wanted, "term").groupBy("query_pid", "pid").agg(F.sum("times").alias("overlap"))
+    matches = skew_join(counts, wanted, "term", costly=True)
+    return matches.groupBy("query_pid", "pid").agg(F.sum("times").alias("overlap"))
 
 
-def term_track_weights(playlists: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def term_track_weights(corpus: Corpus, vocabulary: DataFrame) -> DataFrame:
     """``(term, track_uri, weight)``: occurrences in the title times occurrences in the list, summed."""
-    votes = pass_to_tracks(term_counts(playlists, vocabulary), playlists)
+    votes = corpus.pass_to_tracks(term_counts(corpus.playlists, vocabulary))
     return votes.groupBy("term", "track_uri").agg(F.sum("times").alias("weight"))
 
 
-def title_votes(playlists: DataFrame, vocabulary: DataFrame, wanted: DataFrame) -> DataFrame:
+def title_votes(corpus: Corpus, vocabulary: DataFrame, wanted: DataFrame) -> DataFrame:
     """Votes ``(pid, track_uri, weight)``, one per term of a query and track found under that term.
 
     The corpus is summed per term before the queries come in. A title word on a third of all playlists is
     thus expanded once, however many queries use it, and no query is ever paired with a playlist.
     """
-    weights = term_track_weights(playlists, vocabulary_for(vocabulary, wanted))
-    return skew_join(weights, wanted, "term").selectExpr("query_pid AS pid", "track_uri", "weight")
+    weights = term_track_weights(corpus, vocabulary_for(vocabulary, wanted))
+    return skew_join(weights, wanted, "term", costly=True).selectExpr("query_pid AS pid", "track_uri", "weight")
 
 
 def _with_term(tokens: DataFrame, lexicon: DataFrame | None) -> DataFrame:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from segue.functions.weights import heaviest_first
 from segue.operators import neighborhood, titles
-from segue.operators.entries import pass_to_tracks, track_lists, unnest
-from segue.operators.joins import skew_join
+from segue.operators.joins import sized_join, skew_join
 from segue.operators.ranking import top_k
 from segue.plans.recommender import Recommender
 from segue.workspace import columns_of, materialize
@@ -42,27 +41,27 @@ def signal_coverage(recommender: Recommender, queries: DataFrame) -> DataFrame:
 
 def explain(recommender: Recommender, queries: DataFrame) -> DataFrame:
     """Every recommended track with the seed and the title term that gave it most, and how much they gave."""
-    playlists = recommender.playlists
+    corpus = recommender.corpus
     ranked = materialize(recommender.recommend(queries).select("pid", "pos", "track_uri"))
     listed = materialize(ranked.select("track_uri").distinct())
 
     def strongest(causes: DataFrame, holders: DataFrame) -> DataFrame:
         """From ``causes`` (pid, cause, weight) of queries and their ``holders`` (pid, cause, times)."""
-        companions = skew_join(pass_to_tracks(holders, playlists), listed, "track_uri", "semi")
-        strength = companions.groupBy("cause", "track_uri").agg(F.sum("times").alias("strength"))
-        offered = skew_join(skew_join(strength, causes, "cause"), ranked, ["pid", "track_uri"])
+        companions = corpus.pass_to_tracks(holders).groupBy("cause", "track_uri")
+        strength = sized_join(companions.agg(F.sum("times").alias("strength")), listed, "track_uri", "semi")
+        offered = sized_join(skew_join(strength, causes, "cause", costly=True), ranked, ["pid", "track_uri"])
         given = offered.withColumn("given", F.expr("weight * strength"))
         return top_k(given, ["pid", "pos"], [*heaviest_first(given, "given"), "cause"], 1, place="first")
 
     seeds = materialize(neighborhood.weighted_seeds(queries, recommender.factors))
-    held_seeds = skew_join(unnest(track_lists(playlists)), columns_of(seeds, "track_uri"), "track_uri", "semi")
+    held_seeds = skew_join(corpus.occurrences(), columns_of(seeds, "track_uri"), "track_uri", "semi")
     by_seed = strongest(
         columns_of(seeds, "query_pid AS pid", "track_uri AS cause", "weight"),
         held_seeds.groupBy("pid", F.col("track_uri").alias("cause")).agg(F.count("*").alias("times")),
     ).selectExpr("pid", "pos", "cause AS top_seed", "double(given) AS seed_weight")
 
     terms = recommender.query_terms(queries)
-    held_terms = titles.term_counts(playlists, titles.vocabulary_for(recommender.vocabulary, terms))
+    held_terms = titles.term_counts(corpus.playlists, titles.vocabulary_for(recommender.vocabulary, terms))
     by_term = strongest(
         columns_of(terms, "query_pid AS pid", "term AS cause", "1 AS weight"),
         held_terms.withColumnRenamed("term", "cause"),

@@ -1,16 +1,16 @@
 """The recommender: from a corpus and a batch of incomplete playlists to ranked continuations."""
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property, partial
-from threading import Lock
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.concurrency import side_by_side
+from segue.concurrency import computed_once, side_by_side
 from segue.functions.weights import EXACT, heaviest_first
 from segue.operators import attributes, neighborhood, popularity, rarity, titles
-from segue.operators.joins import skew_join
+from segue.operators.corpus import Corpus
+from segue.operators.joins import sized_join, skew_join
 from segue.operators.ranking import best_tracks, top_k
 from segue.operators.scores import Blend, tally_unseen, valid_votes
 from segue.settings import Settings
@@ -39,20 +39,19 @@ class Recommender:
     ):
         self.settings = settings or Settings()
         self.playlists = self._with_titles(playlists)
+        self.corpus = Corpus(self.playlists)
         self.blend = Blend(self.settings.divisors)
         self._lexicon = lexicon
-        self._factors = factors
-        self._factors_lock = Lock()
+        self._stored_factors = factors
 
-    @property
+    @computed_once
     def factors(self) -> DataFrame:
-        """See :func:`corpus_factors`. Several signals may ask at the same time."""
-        with self._factors_lock:
-            if self._factors is None:
-                self._factors = materialize(corpus_factors(self.playlists, self.settings))
-            return self._factors
+        """See :func:`corpus_factors`."""
+        if self._stored_factors is not None:
+            return self._stored_factors
+        return materialize(corpus_factors(self.playlists, self.settings))
 
-    @cached_property
+    @computed_once
     def vocabulary(self) -> DataFrame:
         """``(token, term)`` for the titles of the corpus."""
         return materialize(titles.build_vocabulary(self.playlists, self._lexicon))
@@ -61,14 +60,13 @@ class Recommender:
         return titles.query_terms(self._with_titles(queries), self._lexicon)
 
     def votes(self, signal: str, queries: DataFrame) -> DataFrame:
-        """The unscaled votes ``(pid, track_uri, weight)`` of one signal, seeds included."""
+        """The unscaled votes of one signal, seeds included; see :mod:`segue.operators.scores`."""
         if signal == "neighborhood":
-            return neighborhood.neighborhood_votes(self.playlists, queries, self.factors)
+            return neighborhood.neighborhood_votes(self.corpus, queries, self.factors)
         if signal == "title":
-            vocabulary, wanted = side_by_side(
-                queries.sparkSession, lambda: self.vocabulary, lambda: self.query_terms(queries)
-            )
-            return titles.title_votes(self.playlists, vocabulary, wanted)
+            inputs = (lambda: self.vocabulary, lambda: self.query_terms(queries), lambda: self.corpus.long_playlists)
+            vocabulary, wanted, _ = side_by_side(queries.sparkSession, *inputs)
+            return titles.title_votes(self.corpus, vocabulary, wanted)
         if signal == "popularity":
             pool = popularity.popular_pool(self.factors, self.settings.pool_size)
             return popularity.popularity_votes(queries, pool, self.settings.list_length)
@@ -107,9 +105,7 @@ class Recommender:
         seeds = materialize(neighborhood.weighted_seeds(queries, self.factors))
         seedless = queries.join(seeds.selectExpr("query_pid AS pid").distinct(), "pid", "anti")
         signals = {
-            "neighborhood": neighborhood.neighbor_votes(
-                self.playlists, neighborhood.neighbors(self.playlists, seeds)
-            ),
+            "neighborhood": neighborhood.neighbor_votes(self.corpus, neighborhood.neighbors(self.corpus, seeds)),
             "title": self.votes("title", seedless),
             "popularity": self.votes("popularity", queries),
         }
@@ -128,7 +124,7 @@ class Recommender:
         """
         artists = attributes.main_credits(self.playlists, ("artist",)).select("track_uri", "artist_uri")
         candidates = self.candidates(queries).select("pid", "track_uri", self.blend.points.alias("points"))
-        credited = skew_join(candidates, artists, "track_uri", "left").withColumn(
+        credited = sized_join(candidates, artists, "track_uri", "left").withColumn(
             "uncredited_track", F.expr("if(artist_uri IS NULL, track_uri, NULL)")
         )
         allowed = best_tracks(credited, per_artist, "points", keys=("pid", "artist_uri", "uncredited_track"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from segue.operators.joins import skew_join
+from segue.operators.joins import sized_join, skew_join
 from segue.operators.ranking import greatest_row
 from segue.sources import folders
 from segue.sources.tables import store_table
@@ -90,7 +90,8 @@ class VersionedTable:
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows that match ``keys`` in all of its columns."""
-        return skew_join(self.read(version), keys, keys.columns, "semi")
+        join = sized_join if set(keys.columns) == set(self._key) else skew_join
+        return join(self.read(version), keys, keys.columns, "semi")
 
     def keys_changed_since(self, version: int) -> DataFrame:
         """The distinct keys whose rows may differ between ``version`` and the latest."""

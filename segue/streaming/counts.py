@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from segue.functions.time import utc_day
 from segue.operators import rarity
 from segue.operators.entries import memberships
-from segue.operators.joins import skew_join
+from segue.operators.joins import sized_join, skew_join
 from segue.operators.ranking import best_tracks, top_k
 from segue.settings import NUMERATOR, POOL_SIZE
 from segue.sources.versioned import VersionedTable
@@ -48,7 +48,7 @@ class LiveFactors(TableStream):
     def apply(self, batch: DataFrame, tag: str) -> None:
         added = materialize(batch.groupBy("pid", "track_uri").count())
         pairs = columns_of(added, "pid", "track_uri")
-        touched = skew_join(self._playlists, columns_of(added, "pid"), "pid", "semi")
+        touched = sized_join(self._playlists, columns_of(added, "pid"), "pid", "semi")
         known = memberships(touched).unionByName(self._pairs.lookup(pairs))
         new_pairs = materialize(pairs.join(known, ["pid", "track_uri"], "anti"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from segue.operators.entries import memberships
 from segue.operators.extension import TrackOffers
-from segue.operators.joins import skew_join
+from segue.operators.joins import sized_join, skew_join
 from segue.sources.versioned import VersionedTable
 from segue.streaming.base import TableStream
 from segue.workspace import columns_of, materialize
@@ -46,11 +46,11 @@ class SessionSuggestions(TableStream):
         slots = self._touched_sessions(history, batch)
 
         members = skew_join(history, slots, _SLOT).select(*_SESSION, "track_uri").distinct()
-        held = memberships(skew_join(self._playlists, pids, "pid", "semi"))
+        held = memberships(sized_join(self._playlists, pids, "pid", "semi"))
         ranked = self._offers.for_sets(members, _SESSION, self._k, barred=held)
 
         earlier = self._suggestions.lookup(pids).withColumn("slot", self._slot("session_start"))
-        withdrawn = skew_join(earlier, columns_of(slots, *_SLOT), _SLOT, "semi")
+        withdrawn = sized_join(earlier, columns_of(slots, *_SLOT), _SLOT, "semi")
         self._suggestions.upsert(ranked, tag, removed=withdrawn)
 
     def result(self) -> DataFrame:
