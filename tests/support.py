@@ -1,5 +1,7 @@
 """Builders for small inputs, and the comparison of a job's result with its SQL definition."""
 
+import contextlib
+import io
 import os
 from collections.abc import Iterable, Mapping
 from pathlib import Path
@@ -7,6 +9,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -57,6 +60,13 @@ def write_data_dir(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: Iterable[tuple[str, str | None]]) -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, body in files:
+        (folder / name).write_bytes((body or "").encode())
+    return str(folder)
+
+
 def read_records(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -88,6 +98,13 @@ def defined(name: str, data_dir: str, **replacements: pa.Table) -> pa.Table:
         return database.sql(Definitions().statement(name)).to_arrow_table()
 
 
+def last_delivered(data_dir: str) -> dict[str, pa.Table]:
+    """The corpus and the queries that the delivered files amount to, as replacements for :func:`defined`."""
+    usable = defined("delivered_playlists", data_dir).filter(pc.field("is_last") & pc.field("pid").is_valid())
+    roles = {"playlists": "corpus", "query_playlists": "query"}
+    return {table: usable.filter(pc.field("role") == role).drop_columns("role") for table, role in roles.items()}
+
+
 def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Doubles may differ in their last bits."""
     actual = result if isinstance(result, pa.Table) else result.toArrow()
@@ -107,3 +124,11 @@ def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
         elif not got.equals(wanted):
             first = next(index for index, pair in enumerate(zip(got, wanted)) if pair[0] != pair[1])
             raise AssertionError(f"{actual.slice(first, 1).to_pylist()} != {expected.slice(first, 1).to_pylist()}")
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that Spark has settled on after running the frame."""
+    result.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
