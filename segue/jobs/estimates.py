@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from segue.jobs.common import corpus_and_queries, output_folder
-from segue.operators import neighborhood, rarity, similarity, sketches
+from segue.operators import neighborhood, rarity, sketches
 from segue.operators.corpus import Corpus
 from segue.operators.entries import occurrences
+from segue.operators.playlist_search import nearest_playlists
 from segue.operators.popularity import popular_pool
 from segue.operators.scores import tally_signals
 from segue.plans.recommender import Recommender
@@ -41,7 +42,7 @@ def approx_neighborhood_top(spark: SparkSession, data_dir: str, playlists_per_se
 
 def approx_similar_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the ten nearest playlists of every playlist, without comparing all that share a hit."""
-    return similarity.approx_similar_playlists(read_table(spark, data_dir, "playlists"))
+    return nearest_playlists(read_table(spark, data_dir, "playlists"))
 
 
 def approx_signal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ from hypothesis import given, settings, strategies
 
 from segue.functions.kernels import frequent_values
 from segue.jobs import estimates
+from segue.operators.playlist_search import nearest_playlists
 from segue.operators.popularity import popular_pool
-from segue.operators.similarity import approx_similar_playlists
 from segue.operators.sketches import estimated_occurrence_counts, estimated_playlist_counts, holder_sketches
 from segue.sources.tables import read_table
 from tests import accuracy
-from tests.support import sample_dir
+from tests.support import playlist, sample_dir, write_data_dir
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -68,9 +68,16 @@ def test_similar_playlists(spark, data_dir):
 
 
 def test_similar_playlists_where_hits_are_bucketed(strained):
-    result = approx_similar_playlists(read_table(strained, sample_dir("sf0.01"), "playlists"), bucket_size=25).toArrow()
+    result = nearest_playlists(read_table(strained, sample_dir("sf0.01"), "playlists"), bucket_size=25).toArrow()
     assert accuracy.similar_playlist_recall(result, sample_dir("sf0.01")) >= 0.9
 
 
+def test_playlists_that_repeat_a_hit_are_found_from_every_bucket(spark, tmp_path):
+    corpus = [playlist(pid, "hit other") for pid in range(200)] + [playlist(-n, ["hit"] * n) for n in range(3, 15)]
+    data_dir = write_data_dir(tmp_path, playlists=corpus)
+    result = nearest_playlists(read_table(spark, data_dir, "playlists"), bucket_size=20).toArrow()
+    assert accuracy.similar_playlist_recall(result, data_dir) == 1
+
+
 def test_signal_percentiles(spark, data_dir):
     accuracy.check_percentiles(estimates.approx_signal_quantiles(spark, data_dir).toArrow(), data_dir)
