@@ -1,6 +1,6 @@
 """Upserts on plain Parquet that leave the table readable whenever a job stops."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from segue.operators.joins import sized_join, skew_join
 from segue.operators.ranking import greatest_row
 from segue.sources import folders
 from segue.sources.tables import store_table
+from segue.workspace import materialize
 
 
 class Commit(NamedTuple):
@@ -76,22 +77,13 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows at ``version``, by default the latest."""
-        snapshot, pending = self._parts([c for c in self._commits() if version is None or c.version <= version])
-        if self._schema is None:
-            self._schema = self._spark.read.parquet(self._location(snapshot)).schema
-        rows = self._spark.read.schema(self._schema).parquet(self._location(snapshot))
-        if not pending:
-            return rows
-        marked = StructType(list(self._schema)).add("_present", "boolean").add("_version", "integer")
-        changes = self._spark.read.schema(marked).parquet(*map(self._location, pending))
-        newest = greatest_row(changes, self._key, ["_version", "_present"]).where("_present")
-        untouched = rows.join(changes, self._key, "anti")
-        return untouched.select(*rows.columns).union(newest.select(*rows.columns))
+        return self._rows(version, lambda rows: rows)
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows that match ``keys`` in all of its columns."""
+        """The rows that match ``keys``, which has some or all of the key columns. Others are dropped at the scan."""
+        keys = materialize(keys)
         join = sized_join if set(keys.columns) == set(self._key) else skew_join
-        return join(self.read(version), keys, keys.columns, "semi")
+        return self._rows(version, lambda rows: join(rows, keys, keys.columns, "semi"))
 
     def keys_changed_since(self, version: int) -> DataFrame:
         """The distinct keys whose rows may differ between ``version`` and the latest."""
@@ -103,6 +95,19 @@ class VersionedTable:
             return self.read(version).union(self.read()).select(*self._key).distinct()
         return self._spark.read.parquet(*map(self._location, upserts)).select(*self._key).distinct()
 
+    def _rows(self, version: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        snapshot, pending = self._parts([c for c in self._commits() if version is None or c.version <= version])
+        if self._schema is None:
+            self._schema = self._spark.read.parquet(self._location(snapshot)).schema
+        columns = self._schema.fieldNames()
+        rows = narrow(self._spark.read.schema(self._schema).parquet(self._location(snapshot)))
+        if not pending:
+            return rows.select(*columns)
+        marked = StructType(list(self._schema)).add("_present", "boolean").add("_version", "integer")
+        changes = narrow(self._spark.read.schema(marked).parquet(*map(self._location, pending)))
+        newest = greatest_row(changes, self._key, ["_version", "_present"]).where("_present")
+        return rows.join(changes, self._key, "anti").select(*columns).union(newest.select(*columns))
+
     def _commits(self) -> list[Commit]:
         names = (name.split(".", 2) for name in folders.finished_children(self._spark, self._path))
         return [Commit(int(version), kind, tag) for version, kind, tag in names]

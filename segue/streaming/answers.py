@@ -6,7 +6,7 @@ from segue.operators.ranking import gather_lists
 from segue.plans.recommender import Recommender
 from segue.sources.versioned import VersionedTable
 from segue.streaming.base import TableStream
-from segue.workspace import materialize
+from segue.workspace import columns_of, materialize, size_of
 
 
 class QueryAnswers(TableStream):
@@ -25,7 +25,10 @@ class QueryAnswers(TableStream):
         return source
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        queries = materialize(batch.join(self._answers.read(), "pid", "anti").dropDuplicates(["pid"]))
+        answered = self._answers.lookup(columns_of(batch, "pid"))
+        queries = materialize(batch.join(answered, "pid", "anti").dropDuplicates(["pid"]))
+        if size_of(queries).rows == 0:
+            return
         lists = gather_lists(self._recommender.recommend(queries))
         answers = queries.select("pid").join(lists, "pid", "left").fillna({"n_tracks": 0, "track_list": ""})
         self._answers.upsert(answers, tag)

@@ -1,12 +1,19 @@
 """What all streams share: one folder for tables and progress, and exactly-once effects."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from segue.operators.partitioning import task_count
 from segue.workspace import materialize
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = Lock()
+
 
 class TableStream(ABC):
     """A streaming query that keeps stored tables current.
@@ -31,7 +38,8 @@ class TableStream(ABC):
             # Reading a batch exactly once also commits the state behind it, even if the upsert is skipped.
             .foreachBatch(lambda batch, batch_id: self.apply(materialize(batch), f"batch-{batch_id}"))
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _state_defaults(self.spark):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process all that ``source`` holds by now, stop, and return :meth:`result`."""
@@ -60,3 +68,25 @@ def first_deliveries(adds: DataFrame, horizon: str | None) -> DataFrame:
     if horizon is None:
         return adds.dropDuplicates(["add_id"])
     return adds.withWatermark("received_at", horizon).dropDuplicates(["add_id", "received_at"])
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, for the moment in which a query copies them.
+
+    State grows with the feed, so it belongs on disk and not on the heap.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
+    }
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

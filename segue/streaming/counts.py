@@ -89,15 +89,17 @@ class TrendingTracks(TableStream):
         super().__init__(spark, folder)
         self._pool_size = pool_size
         self._window = f"{window_days} days"
-        self._max_delay = f"{max_delay_hours} hours"
+        self._max_delay_hours = max_delay_hours
         self._horizon = horizon
         self._pools = VersionedTable(spark, f"{folder}/pools", ["window_start", "pos"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         self._pools.create_if_missing("window_start date, pos int, track_uri string, n bigint")
-        timely = source.where(f"track_uri IS NOT NULL AND received_at <= added_at + INTERVAL {self._max_delay}")
+        # An interval added to a timestamp would follow the session's daylight saving time.
+        delay = F.unix_micros("received_at") - F.unix_micros("added_at")
+        timely = source.where("track_uri IS NOT NULL").where(delay <= self._max_delay_hours * 3600 * 10**6)
         if self._horizon is not None:
-            timely = timely.withWatermark("added_at", f"{self._horizon} {self._max_delay}")
+            timely = timely.withWatermark("added_at", f"{self._horizon} {self._max_delay_hours} hours")
         return (
             timely.dropDuplicates(["add_id", "added_at"])
             .groupBy(F.window("added_at", self._window, "1 day"), "track_uri")

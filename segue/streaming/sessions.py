@@ -28,11 +28,11 @@ class SessionSuggestions(TableStream):
         self._k = k
         self._gap_micros = gap_minutes * 60 * 10**6
         self._offers = TrackOffers(playlists)
-        self._adds = VersionedTable(spark, f"{folder}/adds", ["pid", "added_at", "track_uri"])
+        self._adds = VersionedTable(spark, f"{folder}/adds", [*_SLOT, "added_at", "track_uri"])
         self._suggestions = VersionedTable(spark, f"{folder}/suggestions", [*_SESSION, "pos"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        adds = source.select("pid", "added_at", "track_uri").dropna()
+        adds = source.select("pid", self._slot("added_at").alias("slot"), "added_at", "track_uri").dropna()
         self._adds.create_if_missing(adds.schema)
         self._suggestions.create_if_missing(
             "pid bigint, session_start timestamp_ltz, pos int, track_uri string, weight double"
@@ -42,10 +42,10 @@ class SessionSuggestions(TableStream):
     def apply(self, batch: DataFrame, tag: str) -> None:
         self._adds.upsert(batch.distinct(), tag)
         pids = materialize(batch.select("pid").distinct())
-        history = materialize(self._adds.lookup(pids).withColumn("slot", self._slot("added_at")))
-        slots = self._touched_sessions(history, batch)
+        slots = self._touched_sessions(self._adds.lookup(pids), batch)
 
-        members = skew_join(history, slots, _SLOT).select(*_SESSION, "track_uri").distinct()
+        adds = self._adds.lookup(columns_of(slots, *_SLOT))
+        members = skew_join(adds, slots, _SLOT, costly=True).select(*_SESSION, "track_uri").distinct()
         held = memberships(sized_join(self._playlists, pids, "pid", "semi"))
         ranked = self._offers.for_sets(members, _SESSION, self._k, barred=held)
 
@@ -62,10 +62,9 @@ class SessionSuggestions(TableStream):
         A slot is as long as the gap, so its adds share a session. Sessions are found among slots, of which a
         playlist has a few dozen a day however busy it is.
         """
-        new = batch.select("pid", "added_at", self._slot("added_at").alias("slot"), F.lit(True).alias("is_new"))
         slots = (
-            history.select("pid", "added_at", "slot", F.lit(False).alias("is_new"))
-            .union(new)
+            history.withColumn("is_new", F.lit(False))
+            .unionByName(batch.withColumn("is_new", F.lit(True)))
             .groupBy(*_SLOT)
             .agg(F.min("added_at").alias("first"), F.max("added_at").alias("last"), F.max("is_new").alias("is_new"))
         )

@@ -6,7 +6,8 @@ from datetime import UTC, datetime, timedelta
 
 from tests.support import entry, playlist
 
-START = datetime(2024, 3, 1, tzinfo=UTC)
+# The days that follow include a change to daylight saving time in America.
+START = datetime(2024, 3, 8, tzinfo=UTC)
 
 # Twins in case, the empty string, and two that sort differently by code point and by UTF-16 unit.
 TRACKS = ["hit", "Hit", "", "～", "\U0001f3b5", *(f"t{number:02}" for number in range(35))]

@@ -23,7 +23,7 @@ def data_dir(request, odd_dir):
 
 def test_playlist_counts_from_daily_sketches(spark, data_dir, tmp_path):
     accuracy.check_playlist_counts(estimates.approx_rarity_factors(spark, data_dir, str(tmp_path)).toArrow(), data_dir)
-    assert (tmp_path / "daily_sketches" / "day=2024-03-02").is_dir()
+    assert (tmp_path / "daily_sketches" / "day=2024-03-09").is_dir()
 
 
 def test_the_sketch_of_a_hit_stays_small(spark):
