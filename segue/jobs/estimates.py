@@ -8,11 +8,9 @@ from segue.operators.corpus import Corpus
 from segue.operators.entries import occurrences
 from segue.operators.playlist_search import nearest_playlists
 from segue.operators.popularity import popular_pool
-from segue.operators.scores import tally_signals
-from segue.plans.recommender import Recommender
+from segue.plans.recommender import score_table
 from segue.settings import ALL_DIVISORS, SIGNALS, Settings
 from segue.sources.tables import read_table, store_table
-from segue.workspace import materialize
 
 
 def approx_rarity_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,7 +45,5 @@ def approx_similar_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_signal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of each signal's weights, for choosing divisors that put the signals on one scale."""
-    playlists, queries = corpus_and_queries(spark, data_dir)
-    factors = materialize(rarity.with_factor(rarity.track_counts(playlists)))
-    signals = Recommender(playlists, Settings(divisors=ALL_DIVISORS), factors=factors).signals(queries)
-    return sketches.signal_percentiles(tally_signals(signals), SIGNALS)
+    scores = score_table(*corpus_and_queries(spark, data_dir), Settings(divisors=ALL_DIVISORS))
+    return sketches.signal_percentiles(scores, SIGNALS)

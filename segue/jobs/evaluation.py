@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segue.jobs.common import corpus_and_queries
 from segue.operators import extension
-from segue.operators.evaluation import Truth
 from segue.plans import diagnostics, experiments
 from segue.plans.recommender import Recommender
 from segue.sources.tables import read_table
@@ -13,8 +12,15 @@ from segue.sources.tables import read_table
 def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per query, how well its list finds the tracks in ``holdout_tracks``."""
     playlists, queries = corpus_and_queries(spark, data_dir)
-    truth = Truth(read_table(spark, data_dir, "holdout_tracks"), queries)
-    return truth.judge(Recommender(playlists).recommend(queries))
+    recommender = Recommender(playlists)
+    candidates, truth = experiments.prepare(recommender, queries, read_table(spark, data_dir, "holdout_tracks"))
+    return truth.judge(recommender.best(candidates))
+
+
+def evaluate_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean quality by title and number of seeds, with artist matches and the pages turned to the first hit."""
+    playlists, queries = corpus_and_queries(spark, data_dir)
+    return experiments.by_scenario(Recommender(playlists), queries, read_table(spark, data_dir, "holdout_tracks"))
 
 
 def compare_signals(spark: SparkSession, data_dir: str) -> DataFrame:

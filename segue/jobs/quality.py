@@ -1,10 +1,11 @@
-"""Reports on the state of the input."""
+"""Reports on the state of the input and of the export."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segue.jobs.common import by_role, corpus_and_queries
+from segue.jobs.common import by_role, corpus_and_queries, output_folder
 from segue.operators import attributes, quality
-from segue.sources import deliveries
+from segue.plans.recommender import Recommender
+from segue.sources import deliveries, folders, submission
 from segue.sources.tables import read_table
 
 
@@ -27,3 +28,16 @@ def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_track_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One main album and artist per track; counts above 1 show where the corpus disagrees with itself."""
     return attributes.main_credits(read_table(spark, data_dir, "playlists"))
+
+
+def audit_submission(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read the exported text back and check that every query has one full list of new, known tracks.
+
+    The text is the one under ``output_dir``; if there is none yet, the main job's lists are exported first.
+    """
+    playlists, queries = corpus_and_queries(spark, data_dir)
+    path = f"{output_folder(spark, output_dir)}/submission"
+    if not folders.is_folder(spark, path):
+        submission.write_submission(Recommender(playlists).recommend(queries), path)
+    exported = submission.parse_submission(submission.read_submission(spark, path))
+    return quality.audit_lists(exported, queries, playlists)

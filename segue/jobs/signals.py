@@ -1,17 +1,15 @@
 """The signals one by one, and the tables that they are built from."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from segue.jobs.common import by_role, corpus_and_queries, output_folder
 from segue.operators import attributes, neighborhood, popularity, rarity
 from segue.operators.corpus import Corpus
 from segue.operators.entries import entries
-from segue.operators.scores import tally, tally_signals
-from segue.plans.recommender import Recommender
-from segue.settings import DEFAULT_DIVISORS
+from segue.operators.scores import tally
+from segue.plans.recommender import score_table
+from segue.settings import ALL_DIVISORS, Settings
 from segue.sources.tables import read_table, store_table
-from segue.workspace import materialize
 
 
 def playlist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +73,12 @@ def artist_scores(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def blend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncut blend, seeds included, beside what neighbourhood, title and popularity each gave."""
-    playlists, queries = corpus_and_queries(spark, data_dir)
-    factors = materialize(rarity.with_factor(rarity.track_counts(playlists)))
-    weight = " + ".join(f"coalesce({signal}, 0) / {divisor}" for signal, divisor in DEFAULT_DIVISORS.items())
-    tallies = tally_signals(Recommender(playlists, factors=factors).signals(queries))
-    return tallies.withColumns({"popularity": F.col("popularity").cast("int"), "weight": F.expr(weight)})
+    return score_table(*corpus_and_queries(spark, data_dir), Settings())
+
+
+def blend_all_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uncut blend with the album and artist signals switched on, beside what each of the five gave."""
+    return score_table(*corpus_and_queries(spark, data_dir), Settings(divisors=ALL_DIVISORS))
 
 
 def _attribute_scores(spark: SparkSession, data_dir: str, folder: str, kind: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- uses: title_tokens
+-- uses: tokens_by_reading
 -- The English Snowball stemmer, step by step. p1 and p2 count the characters before the regions R1 and R2.
 WITH exceptions(token, stem) AS (
     VALUES ('skis', 'ski'), ('skies', 'sky'), ('dying', 'die'), ('lying', 'lie'), ('tying', 'tie'),
@@ -17,7 +17,7 @@ WITH exceptions(token, stem) AS (
 ), marked AS MATERIALIZED (
     SELECT DISTINCT token,
            regexp_replace(regexp_replace(translate(token, '‘’‛', ''''''''), '^''', ''), '(^|[aeiouy])y', '\1Y', 'g') AS w
-    FROM title_tokens
+    FROM tokens_by_reading
 ), regions AS MATERIALIZED (
     SELECT token,
            length(regexp_extract(w, '(?s)^(gener|commun|arsen|.*?[aeiouy][^aeiouy]|.*)')) AS p1,

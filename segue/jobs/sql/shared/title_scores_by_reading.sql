@@ -1,6 +1,6 @@
--- uses: title_tokens, stems, corpus_entries
+-- uses: tokens_by_reading, stems, corpus_entries
 WITH terms AS (
-    SELECT reading, role, pid, stem FROM title_tokens JOIN stems USING (token) WHERE length(stem) >= 3
+    SELECT reading, role, pid, stem FROM tokens_by_reading JOIN stems USING (token) WHERE length(stem) >= 3
 ), matches AS (
     SELECT reading, q.pid AS query_pid, p.pid, count(*) AS overlap
     FROM (SELECT DISTINCT * FROM terms WHERE role = 'query') q JOIN terms p USING (reading, stem)

@@ -1,2 +1,2 @@
--- uses: title_tokens, stems
-SELECT token, stem, count(*) AS n FROM title_tokens JOIN stems USING (token) WHERE reading = 'typed' GROUP BY ALL
+-- uses: tokens_by_reading, stems
+SELECT token, stem, count(*) AS n FROM tokens_by_reading JOIN stems USING (token) WHERE reading = 'typed' GROUP BY ALL

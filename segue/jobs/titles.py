@@ -20,6 +20,11 @@ def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_role(*(table.select("pid", cleaned) for table in corpus_and_queries(spark, data_dir)))
 
 
+def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title as its lower-cased tokens in order, before any is stemmed or dropped."""
+    return by_role(*map(titles.title_tokens, corpus_and_queries(spark, data_dir)))
+
+
 def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct token of all titles, with its English stem and its frequency."""
     return titles.token_stems(_all_titles(spark, data_dir))
@@ -56,6 +61,12 @@ def title_scores_with_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return tally(Recommender(playlists, lexicon=read_table(spark, data_dir, "title_lexicon")).votes("title", queries))
 
 
+def title_scores_with_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title scores after each rare term, in the corpus or a query, is replaced by its likely correction."""
+    playlists, queries = corpus_and_queries(spark, data_dir)
+    return tally(term_mining.respelled_title_votes(playlists, titles.query_terms(queries)))
+
+
 def term_top_tracks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a lookup from each title term to its best 500 tracks, to serve playlists that have only a title."""
     playlists = read_table(spark, data_dir, "playlists")
@@ -72,7 +83,7 @@ def related_title_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map rare title terms to a common term one edit away, so that mistyped titles can match."""
     playlists, queries = corpus_and_queries(spark, data_dir)
-    return term_mining.spelling_variants(playlists, titles.query_terms(queries))
+    return term_mining.spelling_variants(playlists, titles.build_vocabulary(playlists), titles.query_terms(queries))
 
 
 def suggest_title_terms(spark: SparkSession, data_dir: str) -> DataFrame:

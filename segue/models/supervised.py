@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from segue.operators.evaluation import Truth
+from segue.plans.experiments import prepare
 from segue.plans.recommender import Recommender
 from segue.workspace import materialize
 
@@ -21,13 +21,12 @@ def labeled_lists(recommender: Recommender, queries: DataFrame, holdout: DataFra
     A feature is the signal's weight over its greatest weight in that list, 0 where absent. The label is null
     for queries without a truth.
     """
-    ranked = recommender.blend.best(recommender.candidates(queries), recommender.settings.list_length)
+    candidates, truth = prepare(recommender, queries, holdout)
     features = (
         f"coalesce(try_divide(double({signal}), max(double({signal})) OVER (PARTITION BY pid)), 0d) AS {signal}"
         for signal in recommender.settings.divisors
     )
-    truth = Truth(holdout, queries, recommender.settings.list_length)
-    return materialize(truth.label(ranked.selectExpr("pid", "pos", "track_uri", *features)))
+    return materialize(truth.label(recommender.best(candidates).selectExpr("pid", "pos", "track_uri", *features)))
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], penalty: float = 1e-4) -> dict[str, float]:

@@ -51,6 +51,21 @@ class Truth:
             )
         )
 
+    def artist_precision(self, ranked: DataFrame, artists: DataFrame) -> DataFrame:
+        """``(pid, artist_precision)``: like ``r_precision``, but any track by a wanted artist will do.
+
+        ``artists`` holds ``(track_uri, artist_uri)``. A query whose truth has no known artist gets null.
+        """
+        leading = sized_join(ranked, self.sizes, "pid").where("pos <= n_truth")
+        both = leading.selectExpr("pid", "track_uri", "true AS is_listed").union(self.tracks.selectExpr("*", "false"))
+        return (
+            skew_join(both, artists, "track_uri")
+            .groupBy("pid", "artist_uri")
+            .agg(F.expr("bool_or(is_listed) AS is_listed"), F.expr("bool_or(NOT is_listed) AS is_wanted"))
+            .groupBy("pid")
+            .agg(F.expr("avg(int(is_listed)) FILTER (WHERE is_wanted) AS artist_precision"))
+        )
+
     def label(self, rows: DataFrame) -> DataFrame:
         """Add ``label``: 1 for a true track, 0 for any other, and null if the query has no truth."""
         marked = rows.join(self.tracks.withColumn("label", F.lit(1.0)), ["pid", "track_uri"], "left")

@@ -1,4 +1,4 @@
-"""Checks and measurements of playlists, to be read before the scores are trusted."""
+"""Checks and measurements of what goes in and what comes out."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from segue.functions import lists
 from segue.functions.text import is_blank
 from segue.operators.attributes import credits
-from segue.operators.entries import occurrences
+from segue.operators.entries import memberships, occurrences, unnest
 from segue.operators.joins import sized_join, skew_join, union_all
 from segue.operators.rarity import track_counts
+from segue.settings import LIST_LENGTH
 
 
 def playlist_problems(playlists: DataFrame) -> DataFrame:
@@ -42,6 +43,28 @@ def query_problems(queries: DataFrame, playlists: DataFrame) -> DataFrame:
     )
 
 
+def audit_lists(exported: DataFrame, queries: DataFrame, playlists: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Check lists ``(pid, track_uris)`` before they are handed over; one row per pid in them or in the queries.
+
+    A pid ``is_valid`` if it names a query and has one line with ``k`` distinct corpus tracks that are no seeds.
+    """
+    listed = unnest(exported).groupBy("pid", "track_uri").agg(F.count("*").alias("times"))
+    known = occurrences(playlists).selectExpr("track_uri", "true AS is_known").distinct()
+    seeds = memberships(queries).withColumn("is_seed", F.lit(True))
+    marked = sized_join(skew_join(listed, known, "track_uri", "left"), seeds, ["pid", "track_uri"], "left")
+    facts = [marked, exported.selectExpr("pid", "true AS is_line"), queries.selectExpr("pid", "true AS is_query")]
+    report = union_all(facts).groupBy("pid").agg(
+        F.expr("count(is_query) > 0 AS is_query"),
+        F.expr("count(is_line) AS n_lines"),
+        F.expr("coalesce(sum(times), 0) AS n_tracks"),
+        F.expr("coalesce(sum(times - 1), 0) AS n_repeats"),
+        F.expr("count(is_seed) AS n_seeds"),
+        F.expr("count(track_uri) - count(is_known) AS n_unknown"),
+    )
+    is_valid = f"is_query AND n_lines = 1 AND n_tracks = {k} AND n_repeats + n_seeds + n_unknown = 0"
+    return report.withColumn("is_valid", F.expr(is_valid))
+
+
 def profile(playlists: DataFrame) -> DataFrame:
     """One row on the size, sparsity and skew of a corpus; entries without a track do not count."""
     # The median is exact: its aggregate keeps one counter per distinct length, not the rows.

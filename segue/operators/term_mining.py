@@ -49,7 +49,7 @@ def related_terms(
     return ranked.select("term", "pos", "other_term", "n_shared", "jaccard")
 
 
-def spelling_variants(playlists: DataFrame, wanted: DataFrame, min_common: int = 5) -> DataFrame:
+def spelling_variants(playlists: DataFrame, vocabulary: DataFrame, wanted: DataFrame, min_common: int = 5) -> DataFrame:
     """``(term, correction, n_term, n_correction)``: rare terms that are one edit from a common term.
 
     A term is common if ``min_common`` corpus titles have it; ``wanted`` adds the terms of the queries. The
@@ -59,7 +59,7 @@ def spelling_variants(playlists: DataFrame, wanted: DataFrame, min_common: int =
     blanked out; a rare term looks up what one edit can make of it. Only the best common term per spelling is
     kept, so each lookup finds one row at most.
     """
-    in_corpus = term_frequencies(playlists, titles.build_vocabulary(playlists))
+    in_corpus = term_frequencies(playlists, vocabulary)
     counted = in_corpus.union(wanted.selectExpr("term", "0")).groupBy("term").agg(F.sum("n_titles").alias("n"))
     terms = materialize(counted.withColumn("length", F.length("term")))
     common = terms.where(F.col("n") >= min_common)
@@ -85,6 +85,18 @@ def spelling_variants(playlists: DataFrame, wanted: DataFrame, min_common: int =
     )
 
 
+def respelled_title_votes(playlists: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The title signal with the :func:`spelling_variants` corrected on both sides."""
+    vocabulary = materialize(titles.build_vocabulary(playlists))
+    corrections = columns_of(spelling_variants(playlists, vocabulary, wanted), "term", "correction")
+
+    def respelled(rows: DataFrame) -> DataFrame:
+        matched = skew_join(rows, corrections, "term", "left")
+        return matched.withColumn("term", F.coalesce("correction", "term")).drop("correction")
+
+    return titles.title_votes(Corpus(playlists), respelled(vocabulary), materialize(respelled(wanted).distinct()))
+
+
 def suggest_terms(playlists: DataFrame, similar: DataFrame, own_terms: DataFrame, k: int = 3) -> DataFrame:
     """``(pid, pos, term, weight)``: the terms that a query's neighbours use and its own title does not.
 
@@ -93,6 +105,6 @@ def suggest_terms(playlists: DataFrame, similar: DataFrame, own_terms: DataFrame
     used = titles.term_counts(playlists, titles.build_vocabulary(playlists))
     votes = similar.join(used.hint("merge"), "pid")
     totals = votes.groupBy("query_pid", "term").agg(F.sum("similarity").alias("weight"))
-    new = sized_join(totals, columns_of(own_terms, "query_pid", "term"), ["query_pid", "term"], "anti")
+    new = sized_join(totals, own_terms, ["query_pid", "term"], "anti")
     ranked = top_k(new, ["query_pid"], [*heaviest_first(new, "weight"), "term"], k)
     return ranked.selectExpr("query_pid AS pid", "pos", "term", "double(weight) AS weight")

@@ -19,7 +19,7 @@ def signal_coverage(recommender: Recommender, queries: DataFrame) -> DataFrame:
     candidates = materialize(recommender.candidates(queries))
     is_filler = "neighborhood IS NULL AND title IS NULL"
     listed = (
-        recommender.blend.best(candidates, recommender.settings.list_length)
+        recommender.best(candidates)
         .groupBy("pid")
         .agg(
             F.expr("count(*) AS n_listed"),

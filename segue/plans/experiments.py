@@ -1,6 +1,7 @@
-"""Offline experiments that compute the signals once and judge many blends of them."""
+"""Offline experiments: the signals are computed once, then judged by scenario or in many blends."""
 
 import itertools
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from fractions import Fraction
@@ -8,8 +9,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from segue.concurrency import side_by_side
 from segue.functions import lists
-from segue.operators.attributes import KINDS
+from segue.functions.text import is_blank
+from segue.operators.attributes import KINDS, main_credits
 from segue.operators.evaluation import Truth
 from segue.operators.joins import skew_join
 from segue.operators.ranking import best_tracks
@@ -20,6 +23,45 @@ from segue.workspace import materialize
 
 WEIGHT_GRID = (0, 0.25, 1, 4)
 MANY_SEEDS = 10
+SEED_STEPS = [0, 1, 5, 10, 25, 100]
+
+
+def prepare(recommender: Recommender, queries: DataFrame, holdout: DataFrame) -> tuple[DataFrame, Truth]:
+    """The recommender's candidates, and the truth to judge them by."""
+    candidates, truth = side_by_side(
+        queries.sparkSession,
+        lambda: recommender.candidates(queries),
+        lambda: Truth(holdout, queries, recommender.settings.list_length),
+    )
+    return candidates, truth
+
+
+def by_scenario(recommender: Recommender, queries: DataFrame, holdout: DataFrame, page_size: int = 10) -> DataFrame:
+    """Mean quality by what a query reveals: whether it ``has_title``, and ``min_seeds`` or more distinct tracks.
+
+    Beside ``r_precision`` and ``ndcg`` there is ``artist_precision``, the share of the truth's artists that turn
+    up within as many places as the truth has tracks, and ``clicks``, the pages that a listener turns before the
+    first hit. A list without hits costs one click more than it has pages.
+    """
+    candidates, truth = prepare(recommender, queries, holdout)
+    ranked = materialize(recommender.best(candidates).select("pid", "pos", "track_uri"))
+    artists = main_credits(recommender.playlists, ("artist",)).select("track_uri", "artist_uri").dropna()
+    min_seeds = F.array_max(F.filter(F.lit(SEED_STEPS), lambda step: step <= F.size(lists.track_set())))
+    scenarios = queries.select("pid", (~is_blank(F.col("name"))).alias("has_title"), min_seeds.alias("min_seeds"))
+    most_clicks = math.ceil(recommender.settings.list_length / page_size) + 1
+    return (
+        truth.judge(ranked)
+        .join(truth.artist_precision(ranked, materialize(artists)), "pid", "left")
+        .join(scenarios, "pid")
+        .groupBy("has_title", "min_seeds")
+        .agg(
+            F.expr("count(*) AS n_queries"),
+            F.expr("avg(r_precision) AS r_precision"),
+            F.expr("avg(artist_precision) AS artist_precision"),
+            F.expr("avg(ndcg) AS ndcg"),
+            F.expr(f"avg(coalesce((first_hit - 1) div {page_size}, {most_clicks})) AS clicks"),
+        )
+    )
 
 
 def compare_signals(
@@ -32,8 +74,7 @@ def compare_signals(
     settings = settings or Settings()
     every_signal = {**ALL_DIVISORS, **settings.divisors}
     variants = {signal: {signal: 1} for signal in SIGNALS} | {"blend": settings.divisors, "all": every_signal}
-    candidates = Recommender(playlists, replace(settings, divisors=every_signal)).candidates(queries)
-    truth = Truth(holdout, queries, settings.list_length)
+    candidates, truth = prepare(Recommender(playlists, replace(settings, divisors=every_signal)), queries, holdout)
     ranked = _rank_variants(candidates, [Blend(divisors) for divisors in variants.values()], settings)
 
     n_seeds = F.size(lists.track_set())
@@ -66,8 +107,8 @@ def tune_attribute_weights(
         for pair in pairs
     ]
     recommender = Recommender(playlists, replace(settings, divisors=fixed | dict.fromkeys(KINDS, 1)))
-    contenders = _contenders(materialize(recommender.candidates(queries)), blends[0], blends[-1], settings)
-    truth = Truth(holdout, queries, settings.list_length)
+    candidates, truth = prepare(recommender, queries, holdout)
+    contenders = _contenders(materialize(candidates), blends[0], blends[-1], settings)
     judged = _judge_variants(_rank_variants(contenders, blends, settings), truth, len(blends))
     means = judged.groupBy("variant").agg(F.avg("r_precision").alias("r_precision"), F.avg("ndcg").alias("ndcg"))
 

@@ -12,7 +12,7 @@ from segue.operators import attributes, neighborhood, popularity, rarity, titles
 from segue.operators.corpus import Corpus
 from segue.operators.joins import sized_join, skew_join
 from segue.operators.ranking import best_tracks, top_k
-from segue.operators.scores import Blend, tally_unseen, valid_votes
+from segue.operators.scores import Blend, tally_signals, tally_unseen, valid_votes
 from segue.settings import Settings
 from segue.workspace import materialize
 
@@ -84,6 +84,10 @@ class Recommender:
         """One row per query and scored track that it does not hold, with a column per signal."""
         return tally_unseen(self.signals(queries), queries)
 
+    def best(self, candidates: DataFrame) -> DataFrame:
+        """The :meth:`candidates` that make a list, with their place ``pos`` and blended ``weight``."""
+        return self.blend.best(candidates, self.settings.list_length)
+
     def recommend(self, queries: DataFrame, extra: Sequence[tuple[DataFrame, float]] = ()) -> DataFrame:
         """``(pid, pos, track_uri, weight)``: the best unseen tracks of every query.
 
@@ -140,6 +144,18 @@ def corpus_factors(playlists: DataFrame, settings: Settings) -> DataFrame:
     return rarity.with_factor(rarity.track_counts(playlists), settings.numerator, exact=True)
 
 
+def score_table(playlists: DataFrame, queries: DataFrame, settings: Settings) -> DataFrame:
+    """Every scored pair of query and track, seeds included, with a column per signal and their blended ``weight``.
+
+    Nothing is ranked here, so the factors are plain doubles and are not cut down.
+    """
+    factors = materialize(rarity.with_factor(rarity.track_counts(playlists), settings.numerator))
+    table = tally_signals(Recommender(playlists, settings, factors=factors).signals(queries))
+    weight = sum(F.coalesce(signal, F.lit(0)) / float(divisor) for signal, divisor in settings.divisors.items())
+    columns = (F.col(name).cast("int") if name == "popularity" else name for name in table.columns)
+    return table.select(*columns, weight.alias("weight"))
+
+
 def rank_signals(
     signals: Mapping[str, DataFrame], blend: Blend, queries: DataFrame, list_length: int
 ) -> DataFrame:

@@ -24,3 +24,9 @@ def read_submission(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n").select("value", "_metadata.file_name", "_metadata.file_block_start")
     numbered = number_runs(lines, ["file_name", "file_block_start"], "number")
     return numbered.selectExpr("number + 1 AS line_no", "value AS line")
+
+
+def parse_submission(lines: DataFrame) -> DataFrame:
+    """The lists in the result of :func:`read_submission`, as ``(pid, track_uris)``; an unreadable pid is null."""
+    fields = lines.where("line_no > 1").select(F.split("line", LIST_SEPARATOR).alias("fields"))
+    return fields.selectExpr("try_cast(fields[0] AS bigint) AS pid", "slice(fields, 2, size(fields)) AS track_uris")

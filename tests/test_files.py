@@ -7,9 +7,10 @@ import pytest
 
 from segue import Settings, cli
 from segue.jobs.files import ingest_folders, submit_folders
+from segue.operators.quality import audit_lists
 from segue.plans import pipeline
 from segue.sources import deliveries
-from segue.sources.submission import read_submission, write_submission
+from segue.sources.submission import parse_submission, read_submission, write_submission
 from tests import odd_rows
 from tests.support import assert_same_table, defined, entry, frame, last_delivered, playlist, rows, write_files
 
@@ -82,6 +83,23 @@ def test_the_export_is_in_numeric_order_across_part_files(spark, tmp_path):
     assert rows(read_submission(session, str(tmp_path))) == list(enumerate(lines, start=1))
 
 
+def test_the_audit_finds_every_kind_of_wrong_list(spark, tmp_path):
+    # A deliberately faulty export, made up for the test.
+    text = "header\n1, b, c\n2, a, b\n3, b, b\n4, b, zz\n5, b\n5, c\n7, b, c\nnonsense\n"
+    lists = parse_submission(read_submission(spark, write_files(tmp_path, [("part-0.txt", text)])))
+    queries = frame(spark, "query_playlists", [playlist(pid, "a") for pid in range(1, 7)])
+    assert rows(audit_lists(lists, queries, frame(spark, "playlists", [playlist(1, "a b c")]), k=2)) == [
+        (None, False, 1, 0, 0, 0, 0, False),
+        (1, True, 1, 2, 0, 0, 0, True),
+        (2, True, 1, 2, 0, 1, 0, False),
+        (3, True, 1, 2, 1, 0, 0, False),
+        (4, True, 1, 2, 0, 0, 1, False),
+        (5, True, 2, 2, 0, 0, 0, False),
+        (6, True, 0, 0, 0, 0, 0, False),
+        (7, False, 1, 2, 0, 0, 0, False),
+    ]
+
+
 def test_a_stopped_run_resumes_from_its_finished_stages(spark, folders, tmp_path, monkeypatch, expected_lines):
     store = pipeline.store_table
 
