@@ -38,7 +38,7 @@ def frequent_track_sets(
         extensions = level.groupBy("prefix").agg(F.collect_list("last").alias("allowed")).where("size(allowed) > 1")
         narrowed = skew_join(holdings, extensions, "prefix").withColumn("rest", F.array_intersect("rest", "allowed"))
         distinct = narrowed.where("size(rest) > 1").groupBy("prefix", "rest").agg(F.sum("weight").alias("weight"))
-        holdings = _grow(materialize(spread(distinct, "prefix", "rest")))
+        holdings = _grow(materialize(spread(distinct)))
         sets = holdings.selectExpr("prefix", "explode(rest) AS last", "weight")
         counts = sets.groupBy("prefix", "last").agg(F.sum("weight").alias("n_playlists"))
         level = materialize(counts.where(F.col("n_playlists") >= support))

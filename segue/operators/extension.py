@@ -55,7 +55,7 @@ class TrackOffers:
         ``barred`` has ``track_uri`` and some of the keys, and names further tracks that must not be offered.
         """
         barred_ids = skew_join(barred, columns_of(self._table, "track_uri", "id"), "track_uri").drop("track_uri")
-        offering = skew_join(spread(members, *members.columns), self._table, "track_uri", costly=True)
+        offering = skew_join(spread(members), self._table, "track_uri", costly=True)
         return self._best(offering, keys, k, barred_ids)
 
     def _best(self, offering: DataFrame, keys: Sequence[str], k: int, barred: DataFrame | None = None) -> DataFrame:

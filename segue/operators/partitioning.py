@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _ROWS_PER_TASK = 500_000
 _MAX_WAVES = 16
@@ -19,8 +20,9 @@ def spread(frame: DataFrame, *keys: Column | str, grows_to: float = 0) -> DataFr
     """Hash-partition at full width, or wider if the next stage ``grows_to`` more rows than that suits.
 
     Adaptive execution sizes a stage by the bytes it reads, and so would give a few tasks to a stage that
-    turns each row into thousands. No value of ``keys`` may hold an unbounded share of the rows.
+    turns each row into thousands. No value of ``keys`` may hold an unbounded share of the rows; without
+    keys, the whole row is hashed.
     """
     width = task_count(frame.sparkSession)
     waves = min(math.ceil(grows_to / (width * _ROWS_PER_TASK)), _MAX_WAVES)
-    return frame.repartition(width * max(waves, 1), *keys)
+    return frame.repartition(width * max(waves, 1), *(keys or [F.xxhash64(*frame.columns)]))

@@ -92,7 +92,7 @@ def track_communities(playlists: DataFrame, iterations: int = 10) -> DataFrame:
     both_ways = "stack(4, id, other_id, other_id, id, id, id, other_id, other_id) AS (id, voter)"
     ballots = closest_by_cosine(tracks).selectExpr(both_ways, "bigint(overlap) AS votes")
     heaviest = ballots.groupBy("id", "voter").agg(F.max("votes").alias("votes"))
-    edges = Skewed(materialize(spread(heaviest, "id", "voter")), "voter")
+    edges = Skewed(materialize(spread(heaviest)), "voter")
 
     labels = columns_of(tracks.catalog, "id", "id AS label")
     for _ in range(iterations):

@@ -19,8 +19,8 @@ TITLES = [
 ]
 
 
-def tables() -> dict[str, list]:
-    chance = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list]:
+    chance = random.Random(seed)
     corpus = [_random_playlist(chance, pid, modified_at=_some_time(chance)) for pid in range(-3, 60)]
     corpus += [
         playlist(60, None, "chill"),
