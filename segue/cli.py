@@ -11,7 +11,6 @@ from segue.plans.pipeline import run_pipeline
 from segue.session import build_session
 from segue.settings import DEFAULT_DIVISORS, Settings
 from segue.sources.submission import DEFAULT_HEADER
-from segue.sources.tables import store_table
 
 
 def table_jobs() -> dict[str, Callable]:
@@ -43,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=table_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder that holds the tables as NAME.parquet")
     run.add_argument("--store", help="folder for the tables, models and stream progress that the job keeps")
-    run.add_argument("--output", help="write the result here as Parquet instead of showing its first rows")
+    run.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     run.set_defaults(action=_run)
 
     defaults = Settings()
@@ -81,7 +80,7 @@ def _run(arguments: argparse.Namespace) -> None:
     kept = {"output_dir": arguments.store} if arguments.store else {}
     result = job(build_session(), arguments.data, **kept)
     if arguments.output:
-        store_table(result, arguments.output)
+        result.write.parquet(arguments.output)
     else:
         result.show()
 

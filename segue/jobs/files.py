@@ -1,7 +1,10 @@
 """Jobs that start from folders of JSON files instead of a folder of tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from segue.concurrency import side_by_side
 from segue.functions import lists
 from segue.jobs.common import by_role, output_folder
 from segue.plans.pipeline import run_pipeline
@@ -21,7 +24,8 @@ def ingest_folders(
         stored = deliveries.ingest(deliveries.read_files(spark, source), f"{folder}/{name}")
         return deliveries.accepted(stored).select("file_name", "idx", "pid", "name", "num_samples", *lists.summary())
 
-    return by_role(load(corpus_folder, "delivered_corpus"), load(query_folder, "delivered_queries"))
+    loads = partial(load, corpus_folder, "delivered_corpus"), partial(load, query_folder, "delivered_queries")
+    return by_role(*side_by_side(spark, *loads))
 
 
 def submit_folders(

@@ -1,7 +1,10 @@
 """Jobs that end in ranked lists."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from segue.concurrency import side_by_side
 from segue.jobs.common import corpus_and_queries, output_folder
 from segue.operators import neighborhood, ranking
 from segue.operators.baskets import suggest_items
@@ -68,10 +71,12 @@ def submission_from_stored_scores(
     """Store the three score tables, export their blend from the stored copies, and return the text's lines."""
     folder = output_folder(spark, output_dir)
     playlists, queries = corpus_and_queries(spark, data_dir)
-    stored = {
-        signal: store_table(tally(votes), f"{folder}/{signal}_scores")
-        for signal, votes in Recommender(playlists).signals(queries).items()
-    }
+    recommender = Recommender(playlists)
+
+    def store(signal: str) -> tuple[str, DataFrame]:
+        return signal, store_table(tally(recommender.votes(signal, queries)), f"{folder}/{signal}_scores")
+
+    stored = dict(side_by_side(spark, *(partial(store, signal) for signal in recommender.settings.divisors)))
     export_scores(stored, queries, f"{folder}/submission", header)
     return read_submission(spark, f"{folder}/submission")
 

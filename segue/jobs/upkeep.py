@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from segue.concurrency import side_by_side
 from segue.functions import lists
 from segue.jobs.common import output_folder
+from segue.operators.entries import bare
 from segue.plans.recommender import Recommender
 from segue.plans.upkeep import StoredCorpus, StoredFactors, StoredLists
 from segue.sources.tables import read_table
@@ -41,7 +42,7 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, output_dir: str
 
     def prepare_new_lists() -> DataFrame:
         corpus.merge(read_table(spark, data_dir, "playlist_revisions"))
-        return Recommender(materialize(corpus.playlists())).recommend(queries)
+        return Recommender(materialize(bare(corpus.playlists(), "name"))).recommend(queries)
 
     _, new_lists = side_by_side(spark, store_old_lists, prepare_new_lists)
     return stored.renew(new_lists)

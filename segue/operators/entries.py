@@ -9,9 +9,9 @@ from segue.operators.partitioning import spread
 from segue.workspace import materialize
 
 
-def bare(playlists: DataFrame) -> DataFrame:
-    """The playlists with nothing but ``pid`` and each entry's ``track_uri``, to be shuffled cheaply."""
-    return playlists.selectExpr("pid", "arrays_zip(tracks.track_uri) AS tracks")
+def bare(playlists: DataFrame, *carried: str) -> DataFrame:
+    """The playlists without albums and artists, to be shuffled or stored cheaply."""
+    return playlists.selectExpr("pid", *carried, "arrays_zip(tracks.track_uri) AS tracks")
 
 
 def entries(playlists: DataFrame, *carried: str) -> DataFrame:

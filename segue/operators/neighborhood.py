@@ -13,6 +13,7 @@ from segue.operators.joins import skew_join
 from segue.operators.ranking import best_tracks, top_k
 from segue.operators.scores import tally_unseen
 from segue.settings import LIST_LENGTH
+from segue.workspace import columns_of, materialize, materialize_with
 
 _HASH_RANGE = 2**53
 
@@ -65,9 +66,32 @@ def neighbor_votes(corpus: Corpus, similar: DataFrame) -> DataFrame:
     return votes.selectExpr("query_pid AS pid", "track_uris", "similarity AS weight")
 
 
-def neighborhood_votes(corpus: Corpus, queries: DataFrame, factors: DataFrame) -> DataFrame:
-    """The votes of all neighbours of all queries."""
-    return neighbor_votes(corpus, neighbors(corpus, weighted_seeds(queries, factors)))
+def companions(corpus: Corpus, tracks: DataFrame) -> DataFrame:
+    """``(seed_uri, track_uri, strength)`` for the given tracks: occurrences of the one times the other, summed."""
+    held = skew_join(corpus.occurrences(), columns_of(tracks, "track_uri"), "track_uri", "semi")
+    holders = held.groupBy("pid", F.col("track_uri").alias("seed_uri")).agg(F.count("*").alias("times"))
+    return corpus.pass_to_tracks(holders).groupBy("seed_uri", "track_uri").agg(F.sum("times").alias("strength"))
+
+
+def neighborhood_votes(
+    corpus: Corpus, queries: DataFrame, factors: DataFrame, hit_playlists: int = 10_000, hit_queries: int = 4
+) -> DataFrame:
+    """The votes of all neighbours of all queries.
+
+    A *hit* is a seed with at least ``hit_playlists`` playlists and ``hit_queries`` queries, and pairing each of
+    the one with each of the other would dominate the job. Its :func:`companions` are summed once instead, and
+    handed to its queries. The sums are the same.
+    """
+    seeds, most = materialize_with(weighted_seeds(queries, factors), playlists=F.max("n_playlists"))
+    if (most["playlists"] or 0) < hit_playlists:
+        return neighbor_votes(corpus, neighbors(corpus, seeds))
+
+    popular = seeds.where(F.col("n_playlists") >= hit_playlists).groupBy("track_uri").count()
+    hits = materialize(popular.where(F.col("count") >= hit_queries).select("track_uri"))
+    holders = columns_of(seeds, "query_pid AS pid", "track_uri AS seed_uri", "weight")
+    by_hits = skew_join(companions(corpus, hits), holders, "seed_uri", costly=True)
+    by_others = neighbor_votes(corpus, neighbors(corpus, skew_join(seeds, hits, "track_uri", "anti")))
+    return by_others.union(by_hits.selectExpr("pid", "array(track_uri)", "weight * strength"))
 
 
 def lists_from_neighbors(corpus: Corpus, queries: DataFrame, similar: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

@@ -19,7 +19,7 @@ from segue.operators.entries import memberships, unnest
 from segue.operators.joins import sized_join, union_all
 from segue.operators.ranking import best_tracks
 
-_MAX_DENOMINATOR = 10**9
+_MAX_DENOMINATOR = 10_000
 
 
 def valid_votes(votes: DataFrame) -> DataFrame:
@@ -62,20 +62,26 @@ def exclude_seeds(scores: DataFrame, queries: DataFrame) -> DataFrame:
 class Blend:
     """A sum of signal columns, each over its own divisor.
 
-    The divisors are brought onto one denominator, so that ranking needs no division and ties are exact.
-    Only where that denominator would pass a billion are the reciprocals taken to nine decimals.
+    The divisors are brought onto one denominator, so that ranking needs no division and ties are exact. Divisors
+    without a small one, such as learned values, are applied to the exact totals and give six decimals.
     """
 
-    def __init__(self, divisors: Mapping[str, float]):
+    def __init__(self, divisors: Mapping[str, float | Fraction]):
         shares = {name: 1 / Fraction(str(divisor)) for name, divisor in divisors.items()}
-        self._denominator = min(math.lcm(*(share.denominator for share in shares.values())), _MAX_DENOMINATOR)
-        self._multipliers = {name: int(share * self._denominator) for name, share in shares.items()}
+        common = math.lcm(*(share.denominator for share in shares.values()))
+        self._denominator = common if common <= _MAX_DENOMINATOR else 1
+        self._multipliers = {name: share * self._denominator for name, share in shares.items()}
 
     @property
     def points(self) -> Column:
         """The blend times the common denominator: what candidates are ordered by."""
-        terms = [F.expr(f"coalesce(`{name}`, 0) * {times}L") for name, times in self._multipliers.items()]
-        return reduce(operator.add, reversed(terms)).cast(EXACT)
+
+        def term(name: str, times: Fraction) -> str:
+            if times.denominator == 1:
+                return f"coalesce(`{name}`, 0) * {times}L"
+            return f"CAST(coalesce(`{name}`, 0) * {float(times)}d AS {EXACT})"
+
+        return F.expr(" + ".join(term(*multiplier) for multiplier in self._multipliers.items())).cast(EXACT)
 
     @property
     def weight(self) -> Column:

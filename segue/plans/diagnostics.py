@@ -1,8 +1,12 @@
-"""Reports that show where a recommender's lists come from and what they favour."""
+"""Reports that show where a recommender's lists come from and what they favour.
+
+Coverage and explanations need the neighbourhood and title signals to be switched on.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from segue.concurrency import side_by_side
 from segue.functions.weights import heaviest_first
 from segue.operators import neighborhood, titles
 from segue.operators.joins import sized_join, skew_join
@@ -41,39 +45,36 @@ def signal_coverage(recommender: Recommender, queries: DataFrame) -> DataFrame:
 
 def explain(recommender: Recommender, queries: DataFrame) -> DataFrame:
     """Every recommended track with the seed and the title term that gave it most, and how much they gave."""
-    corpus = recommender.corpus
-    ranked = materialize(recommender.recommend(queries).select("pid", "pos", "track_uri"))
+    ranked, seeds, terms = side_by_side(
+        queries.sparkSession,
+        lambda: materialize(recommender.recommend(queries).select("pid", "pos", "track_uri")),
+        lambda: materialize(neighborhood.weighted_seeds(queries, recommender.factors)),
+        lambda: recommender.query_terms(queries),
+    )
     listed = materialize(ranked.select("track_uri").distinct())
 
-    def strongest(causes: DataFrame, holders: DataFrame) -> DataFrame:
-        """From ``causes`` (pid, cause, weight) of queries and their ``holders`` (pid, cause, times)."""
-        companions = corpus.pass_to_tracks(holders).groupBy("cause", "track_uri")
-        strength = sized_join(companions.agg(F.sum("times").alias("strength")), listed, "track_uri", "semi")
-        offered = sized_join(skew_join(strength, causes, "cause", costly=True), ranked, ["pid", "track_uri"])
+    def strongest(kind: str, causes: DataFrame, strengths: DataFrame, divisor: float) -> DataFrame:
+        """From the queries' ``(pid, cause, weight)`` and the corpus's ``(cause, track_uri, strength)``."""
+        relevant = sized_join(strengths.toDF("cause", "track_uri", "strength"), listed, "track_uri", "semi")
+        offered = sized_join(skew_join(relevant, causes, "cause", costly=True), ranked, ["pid", "track_uri"])
         given = offered.withColumn("given", F.expr("weight * strength"))
-        return top_k(given, ["pid", "pos"], [*heaviest_first(given, "given"), "cause"], 1, place="first")
+        best = top_k(given, ["pid", "pos"], [*heaviest_first(given, "given"), "cause"], 1, place="first")
+        scaled = F.col("given").cast("double") / float(divisor)
+        return best.select("pid", "pos", F.col("cause").alias(f"top_{kind}"), scaled.alias(f"{kind}_weight"))
 
-    seeds = materialize(neighborhood.weighted_seeds(queries, recommender.factors))
-    held_seeds = skew_join(corpus.occurrences(), columns_of(seeds, "track_uri"), "track_uri", "semi")
     by_seed = strongest(
+        "seed",
         columns_of(seeds, "query_pid AS pid", "track_uri AS cause", "weight"),
-        held_seeds.groupBy("pid", F.col("track_uri").alias("cause")).agg(F.count("*").alias("times")),
-    ).selectExpr("pid", "pos", "cause AS top_seed", "double(given) AS seed_weight")
-
-    terms = recommender.query_terms(queries)
-    held_terms = titles.term_counts(corpus.playlists, titles.vocabulary_for(recommender.vocabulary, terms))
+        neighborhood.companions(recommender.corpus, seeds),
+        recommender.settings.divisors["neighborhood"],
+    )
     by_term = strongest(
+        "term",
         columns_of(terms, "query_pid AS pid", "term AS cause", "1 AS weight"),
-        held_terms.withColumnRenamed("term", "cause"),
-    ).selectExpr("pid", "pos", "cause AS top_term", "double(given) AS term_weight")
-
-    divisors = recommender.settings.divisors
-    return (
-        ranked.join(by_seed, ["pid", "pos"], "left")
-        .join(by_term, ["pid", "pos"], "left")
-        .withColumn("seed_weight", F.col("seed_weight") / divisors["neighborhood"])
-        .withColumn("term_weight", F.col("term_weight") / divisors["title"])
+        titles.term_track_weights(recommender.corpus, titles.vocabulary_for(recommender.vocabulary, terms)),
+        recommender.settings.divisors["title"],
     )
+    return ranked.join(by_seed, ["pid", "pos"], "left").join(by_term, ["pid", "pos"], "left")
 
 
 def exposure(recommender: Recommender, queries: DataFrame) -> DataFrame:

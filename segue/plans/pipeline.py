@@ -2,9 +2,11 @@
 
 import hashlib
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segue.concurrency import side_by_side
 from segue.operators.scores import Blend, tally
 from segue.plans.recommender import Recommender, corpus_factors, rank_signals
 from segue.settings import Settings
@@ -57,13 +59,15 @@ def run_pipeline(
 
         return stages.get(role, choose_copies)
 
-    playlists, queries = load("corpus", corpus_folder), load("queries", query_folder)
+    loads = partial(load, "corpus", corpus_folder), partial(load, "queries", query_folder)
+    playlists, queries = side_by_side(spark, *loads)
     factors = stages.get("factors", lambda: corpus_factors(playlists, settings))
     recommender = Recommender(playlists, settings, factors=factors)
-    scores = {
-        signal: stages.get(f"{signal}_scores", lambda signal=signal: tally(recommender.votes(signal, queries)))
-        for signal in settings.divisors
-    }
+
+    def score(signal: str) -> tuple[str, DataFrame]:
+        return signal, stages.get(f"{signal}_scores", lambda: tally(recommender.votes(signal, queries)))
+
+    scores = dict(side_by_side(spark, *(partial(score, signal) for signal in settings.divisors)))
     export_scores(scores, queries, output_path, header, settings)
     return stages.folder
 

@@ -5,10 +5,12 @@ from dataclasses import replace
 import pytest
 
 from segue import Recommender, Settings
+from segue.jobs.common import corpus_and_queries
 from segue.operators import neighborhood, titles
 from segue.operators.corpus import Corpus
+from segue.operators.rarity import rarity_factors
 from segue.operators.scores import tally
-from tests.support import entry, frame, playlist, rows
+from tests.support import assert_same_table, defined, entry, frame, playlist, rows
 
 CREDITS = {
     "t1": ("al1", "ar1"), "t2": ("al1", "ar1"), "t3": ("al1", "ar1"), "t4": ("al2", "ar1"),
@@ -112,6 +114,21 @@ def test_cutting_playlists_into_pieces_changes_no_score(recommender, queries):
     assert spelled(tally(by_title)) == spelled(tally(recommender.votes("title", queries)))
 
 
+def test_summing_hits_apart_changes_no_score(strained, odd_dir):
+    playlists, queries = corpus_and_queries(strained, odd_dir)
+    corpus = Corpus(playlists, piece_length=8)
+    votes = neighborhood.neighborhood_votes(corpus, queries, rarity_factors(playlists), hit_playlists=12, hit_queries=3)
+    assert_same_table(tally(votes), defined("neighborhood_scores", odd_dir))
+
+
+def test_divisors_need_not_be_simple_numbers(spark, queries):
+    settings = replace(SETTINGS, divisors={"neighborhood": 0.7310585786, "title": 3.1415926535})
+    billions = frame(spark, VOTES, [(101, "x", 9e12)])
+    ranked = Recommender(table(spark, CORPUS), settings).recommend(queries, extra=[(billions, 1)])
+    expected = [9e12, 5 / 0.7310585786 + 1 / 3.1415926535, 5 / 0.7310585786, 4 / 0.7310585786 + 3 / 3.1415926535]
+    assert [weight for _, weight in rows(ranked.where("pid = 101"), "pos", "weight")] == pytest.approx(expected)
+
+
 @pytest.mark.parametrize(
     "wrong",
     [{"numerator": 0}, {"list_length": 2.5}, {"divisors": {}}, {"divisors": {"mood": 1}}, {"divisors": {"title": 0}}],
