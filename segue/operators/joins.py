@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segue.operators.partitioning import task_count
+from segue.operators.partitioning import spread, task_count
 from segue.workspace import materialize, size_of
 
 _DEFAULT_BROADCAST_LIMIT = "64m"
@@ -39,7 +39,7 @@ class Skewed:
 
     If the other side is too large to broadcast, the rows are counted by key, and every hot key is salted over
     as many tasks as its share of the output deserves. Counting reads the rows a second time, so rows that are
-    ``costly`` to compute get checkpointed for it. Keep the object to join the same rows again without a new count.
+    ``costly`` to compute get checkpointed for it. Further joins of the same object reuse the count.
     """
 
     def __init__(self, rows: DataFrame, on: str | Sequence[str], *, costly: bool = False):
@@ -47,31 +47,31 @@ class Skewed:
         self._keys = _as_list(on)
         self._costly = costly
         self._hot_keys: DataFrame | None = None
+        self._salted: DataFrame | None = None
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join with ``other``."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"cannot salt a join of kind {how!r}")
         other = materialize(other)
-        if _fits_broadcast(other) or not self._has_hot_keys(other):
-            return sized_join(self._rows, other, self._keys, how)
-        salt = F.pmod(F.xxhash64(*self._rows.columns), "_salts")
-        salted = self._with_salt_count(self._rows).withColumn("_salt", salt).drop("_salts")
+        if _fits_broadcast(other):
+            return self._rows.join(F.broadcast(other), self._keys, how)
+        if self._salted is None:
+            self._salted = self._salt(other)
         every_salt = F.expr("explode(sequence(0L, _salts - 1))")
         copies = self._with_salt_count(other).withColumn("_salt", every_salt).drop("_salts")
-        return salted.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
-
-    def _has_hot_keys(self, other: DataFrame) -> bool:
-        """Find the keys with more than half a task's share of the load; there are under two per task."""
-        if self._hot_keys is None:
-            if self._costly:
-                self._rows = materialize(self._rows)
-            sides = self._rows.selectExpr(*self._keys, "1 AS _own").union(other.selectExpr(*self._keys, "0"))
-            loads = sides.groupBy(*self._keys).agg(F.expr("sum(_own) * greatest(sum(1 - _own), 1d) AS _load"))
-            share = F.try_divide("_load", loads.agg(F.sum("_load")).scalar())
-            salts = F.ceil(share * 2 * task_count(other.sparkSession)).alias("_salts")
-            self._hot_keys = materialize(loads.select(*self._keys, salts).where("_salts > 1"))
-        return size_of(self._hot_keys).rows > 0
+        return self._salted.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+
+    def _salt(self, other: DataFrame) -> DataFrame:
+        """Salt the keys with more than half a task's share of the load; there are under two of them per task."""
+        rows = materialize(self._rows) if self._costly else self._rows
+        sides = rows.selectExpr(*self._keys, "1 AS _own").union(other.selectExpr(*self._keys, "0"))
+        loads = sides.groupBy(*self._keys).agg(F.expr("sum(_own) * greatest(sum(1 - _own), 1d) AS _load"))
+        share = F.try_divide("_load", loads.agg(F.sum("_load")).scalar())
+        salts = F.ceil(share * 2 * task_count(other.sparkSession)).alias("_salts")
+        self._hot_keys = materialize(loads.select(*self._keys, salts).where("_salts > 1"))
+        salt = F.pmod(F.xxhash64(*rows.columns), "_salts")
+        return self._with_salt_count(rows).withColumn("_salt", salt).drop("_salts")
 
     def _with_salt_count(self, frame: DataFrame) -> DataFrame:
         # Null keys match nothing, but outer and anti joins still shuffle them, so they are salted too.
@@ -81,6 +81,28 @@ class Skewed:
         return frame.join(F.broadcast(hot), same_key, "left").select(*frame.columns, salts)
 
 
+class Resident(Skewed):
+    """Rows that a loop joins again and again, such as the edges of a graph; use it in a ``with`` block.
+
+    If they have to be shuffled at all, that happens once: they stay cached in their partitions until the block
+    ends. A lost executor's share is rebuilt from the rows themselves.
+    """
+
+    def __enter__(self) -> "Resident":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._salted is not None:
+            self._salted.unpersist()
+
+    def _salt(self, other: DataFrame) -> DataFrame:
+        keys = [*self._keys, "_salt"]
+        laid_out = spread(super()._salt(other), *keys).sortWithinPartitions(*keys).persist()
+        # The planner knows a cache's partitioning only once it is filled.
+        laid_out.count()
+        return laid_out
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from segue.functions import lists
 from segue.operators.entries import memberships
-from segue.operators.joins import Skewed, skew_join
+from segue.operators.joins import Resident, skew_join
 from segue.operators.partitioning import spread
 from segue.operators.similarity import closest_by_cosine, shared_playlists
 from segue.workspace import LoopState, columns_of, materialize, size_of
@@ -92,13 +92,13 @@ def track_communities(playlists: DataFrame, iterations: int = 10) -> DataFrame:
     both_ways = "stack(4, id, other_id, other_id, id, id, id, other_id, other_id) AS (id, voter)"
     ballots = closest_by_cosine(tracks).selectExpr(both_ways, "bigint(overlap) AS votes")
     heaviest = ballots.groupBy("id", "voter").agg(F.max("votes").alias("votes"))
-    edges = Skewed(materialize(spread(heaviest)), "voter")
 
     labels = columns_of(tracks.catalog, "id", "id AS label")
-    for _ in range(iterations):
-        cast = edges.join(columns_of(labels, "id AS voter", "label"))
-        totals = cast.groupBy("id", "label").agg(F.sum("votes").alias("votes"))
-        labels = materialize(totals.groupBy("id").agg(F.expr("min(struct(-votes, label)).label AS label")))
+    with Resident(materialize(spread(heaviest)), "voter") as edges:
+        for _ in range(iterations):
+            cast = edges.join(columns_of(labels, "id AS voter", "label"))
+            totals = cast.groupBy("id", "label").agg(F.sum("votes").alias("votes"))
+            labels = materialize(totals.groupBy("id").agg(F.expr("min(struct(-votes, label)).label AS label")))
 
     sizes = labels.groupBy("label").agg(F.count("*").alias("n_tracks"))
     communities = sizes.join(tracks.catalog.selectExpr("id AS label", "item AS community"), "label")

@@ -69,14 +69,14 @@ def test_removals_cascade_along_a_chain_but_spare_a_ring(spark):
 
 
 @pytest.mark.parametrize("source", ["odd", "sample"])
-def test_random_walk_matches_the_matrix_form(spark, odd_dir, source):
-    data_dir = odd_dir if source == "odd" else sample_dir("sf0.001")
+def test_random_walk_matches_the_matrix_form(spark, strained, odd_dir, source):
+    session, data_dir = (strained, odd_dir) if source == "odd" else (spark, sample_dir("sf0.001"))
     corpus, queries = read_records(data_dir, "playlists"), read_records(data_dir, "query_playlists")
     tracks = sorted(set().union(*track_sets(corpus).values()))
     holds = np.array([[track in held for track in tracks] for held in track_sets(corpus).values() if held], float)
     step = (holds / holds.sum(axis=0)).T @ (holds / holds.sum(axis=1, keepdims=True))
 
-    found = rows(random_walk(frame(spark, "playlists", corpus), frame(spark, "query_playlists", queries)))
+    found = rows(random_walk(frame(session, "playlists", corpus), frame(session, "query_playlists", queries)))
     for pid, seeds in track_sets(queries).items():
         mass = start = np.array([track in seeds for track in tracks]) / max(len(seeds.intersection(tracks)), 1)
         for _ in range(3):

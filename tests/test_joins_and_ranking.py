@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segue.functions.weights import EXACT
-from segue.operators.joins import broadcast_limit, sized_join, skew_join
+from segue.operators.joins import Resident, broadcast_limit, sized_join, skew_join
 from segue.operators.ranking import best_tracks, number_rows, top_k, top_with_ties
 from tests.support import final_plan, frame, rows
 
@@ -34,6 +34,15 @@ def test_salting_spreads_hot_and_null_keys(spark):
     assert max(per_task) < sum(per_task) / 8
 
 
+def test_resident_rows_are_not_shuffled_again(strained):
+    with Resident(lopsided(strained), "key") as resident:
+        resident.join(partners(strained))
+        again = resident.join(partners(strained))
+        assert rows(again) == rows(lopsided(strained).join(partners(strained), "key"))
+        join_to_cache = final_plan(again).partition("SortMergeJoin")[2].partition("InMemoryTableScan")[0]
+    assert "Exchange" not in join_to_cache
+
+
 def test_a_side_is_broadcast_only_within_the_limit(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2kb")

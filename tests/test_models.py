@@ -31,9 +31,9 @@ def sample():
     ("job", "scored"),
     [(learning.factorized_recommendations, seeded_queries), (learning.learned_title_recommendations, titled_queries)],
 )
-def test_models_beat_popularity_and_fill_their_lists(spark, sample, odd_dir, job, scored):
+def test_models_beat_popularity_and_fill_their_lists(spark, strained, sample, odd_dir, job, scored):
     assert accuracy.gain_over_popularity(job(spark, sample).toArrow(), sample, scored(sample)) > 1.5
-    accuracy.gain_over_popularity(job(spark, odd_dir).toArrow(), odd_dir, scored(odd_dir))
+    accuracy.gain_over_popularity(job(strained, odd_dir).toArrow(), odd_dir, scored(odd_dir))
 
 
 def test_title_scores_depend_on_the_lower_cased_title_alone(spark):
@@ -93,9 +93,9 @@ def test_a_query_s_own_labels_never_reach_its_list(spark):
     assert even_after != pytest.approx(even, rel=0.1)
 
 
-def test_adjacent_tracks_get_close_embeddings(spark, sample, odd_dir):
+def test_adjacent_tracks_get_close_embeddings(spark, strained, sample, odd_dir):
     assert accuracy.embedding_margin(learning.track_embeddings(spark, sample).toArrow(), sample) > 0.4
-    accuracy.embedding_margin(learning.track_embeddings(spark, odd_dir).toArrow(), odd_dir)
+    accuracy.embedding_margin(learning.track_embeddings(strained, odd_dir).toArrow(), odd_dir)
 
 
 def test_planted_themes_are_found(spark):
