@@ -6,7 +6,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.operators.entries import entries
 from segue.operators.joins import skew_join
 from segue.workspace import materialize
 
@@ -14,14 +13,9 @@ KINDS = ("album", "artist")
 MIN_SEEDS = 2
 
 
-def credits(playlists: DataFrame, kinds: tuple[str, ...] = KINDS, carried: tuple[str, ...] = ()) -> DataFrame:
+def credits(playlists: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataFrame:
     """``(pid, track_uri, kind, uri)`` for every entry that names both a track and that attribute."""
-    tagged = ", ".join(f"'{kind}', {kind}_uri" for kind in kinds)
-    return (
-        entries(playlists, *carried)
-        .selectExpr("pid", *carried, "track_uri", f"stack({len(kinds)}, {tagged}) AS (kind, uri)")
-        .where("track_uri IS NOT NULL AND uri IS NOT NULL")
-    )
+    return _by_kind(playlists, kinds).where("uri IS NOT NULL")
 
 
 def catalog(playlists: DataFrame) -> DataFrame:
@@ -34,14 +28,7 @@ def main_credits(playlists: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataFr
 
     Ties go to the smaller URI. A track that never comes with the attribute has null and 0.
     """
-    tagged = ", ".join(f"'{kind}', {kind}_uri" for kind in kinds)
-    counts = (
-        entries(playlists)
-        .where("track_uri IS NOT NULL")
-        .selectExpr("track_uri", f"stack({len(kinds)}, {tagged}) AS (kind, uri)")
-        .groupBy("track_uri", "kind", "uri")
-        .agg(F.count("*").alias("n"))
-    )
+    counts = _by_kind(playlists, kinds).groupBy("track_uri", "kind", "uri").agg(F.count("*").alias("n"))
     named = {kind: f"FILTER (WHERE kind = '{kind}' AND uri IS NOT NULL)" for kind in kinds}
     return counts.groupBy("track_uri").agg(
         *(F.expr(f"min_by(uri, struct(-n, uri)) {named[kind]} AS {kind}_uri") for kind in kinds),
@@ -72,6 +59,14 @@ def with_seed_share(affinity: DataFrame, queries: DataFrame) -> DataFrame:
 def attribute_votes(playlists: DataFrame, queries: DataFrame, factors: DataFrame, kind: str) -> DataFrame:
     """Votes ``(pid, track_uri, weight)``: a recurring album or artist gives its rarity sum to each track."""
     favored = materialize(affinities(queries, factors, (kind,)).select("pid", "uri", "factor_sum"))
-    corpus = credits(playlists, (kind,)).select("uri", "track_uri")
-    their_tracks = skew_join(corpus, favored, "uri", "semi").distinct()
-    return skew_join(their_tracks, favored, "uri", costly=True).selectExpr("pid", "track_uri", "factor_sum AS weight")
+    their_entries = skew_join(credits(playlists, (kind,)), favored, "uri", "semi")
+    votes = skew_join(their_entries.select("uri", "track_uri").distinct(), favored, "uri", costly=True)
+    return votes.selectExpr("pid", "track_uri", "factor_sum AS weight")
+
+
+def _by_kind(playlists: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    # Zipping the wanted fields, where exploding whole entries would read all of them.
+    fields = ", ".join(f"tracks.{field}_uri" for field in ("track", *kinds))
+    tagged = ", ".join(f"named_struct('kind', '{kind}', 'uri', {kind}_uri)" for kind in kinds)
+    named = playlists.selectExpr("pid", f"inline(arrays_zip({fields}))").where("track_uri IS NOT NULL")
+    return named.selectExpr("pid", "track_uri", f"inline(array({tagged}))")

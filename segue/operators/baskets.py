@@ -55,7 +55,7 @@ def suggest_items(
     in_bulk = materialize(by_basket.join(bulk, "semi").groupBy("basket", "item").agg(F.count("*").alias("times")))
     items = materialize(_item_statistics(baskets, in_bulk, numerator, light_lines))
 
-    postings = Skewed(baskets.selectExpr("explode(items) AS item", "items"), "item")
+    postings = Skewed(baskets.selectExpr("basket", "explode(items) AS item", "items"), "item")
     heavy = materialize(items.where("is_heavy").select("item"))
     packed = postings.join(heavy, "anti").groupBy("item").agg(F.flatten(F.collect_list("items")).alias("items"))
     lists = _lists(postings.join(heavy, "semi"), in_bulk) if size_of(heavy).rows or size_of(bulk).rows else None

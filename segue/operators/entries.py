@@ -14,10 +14,10 @@ def bare(playlists: DataFrame, *carried: str) -> DataFrame:
     return playlists.selectExpr("pid", *carried, "arrays_zip(tracks.track_uri) AS tracks")
 
 
-def entries(playlists: DataFrame, *carried: str) -> DataFrame:
+def entries(playlists: DataFrame) -> DataFrame:
     """One row ``(pid, pos, track_uri, album_uri, artist_uri)`` per list element, null elements included."""
-    elements = playlists.select("pid", *carried, F.posexplode("tracks").alias("pos", "entry"))
-    return elements.select("pid", *carried, "pos", "entry.*")
+    elements = playlists.select("pid", F.posexplode("tracks").alias("pos", "entry"))
+    return elements.select("pid", "pos", "entry.*")
 
 
 def occurrences(playlists: DataFrame) -> DataFrame:
@@ -54,9 +54,10 @@ def unnest(lists: DataFrame) -> DataFrame:
 
 
 def transitions(playlists: DataFrame, distance: int = 1) -> DataFrame:
-    """One row ``(track_uri, next_uri)`` for every two different tracks that lie ``distance`` places apart."""
+    """One row ``(pid, track_uri, next_uri)`` for every two different tracks that lie ``distance`` places apart."""
     shifted = playlists.selectExpr(
+        "pid",
         "tracks.track_uri AS track_uri",
         f"slice(tracks.track_uri, {distance + 1}, array_size(tracks.track_uri)) AS next_uri",
     )
-    return shifted.selectExpr("inline(arrays_zip(track_uri, next_uri))").where("track_uri != next_uri")
+    return shifted.selectExpr("pid", "inline(arrays_zip(track_uri, next_uri))").where("track_uri != next_uri")

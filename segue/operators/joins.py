@@ -40,6 +40,8 @@ class Skewed:
     If the other side is too large to broadcast, the rows are counted by key, and every hot key is salted over
     as many tasks as its share of the output deserves. Counting reads the rows a second time, so rows that are
     ``costly`` to compute get checkpointed for it. Further joins of the same object reuse the count.
+
+    The salt is a hash of the whole row, which a retried task repeats. Rows should carry an id or be distinct.
     """
 
     def __init__(self, rows: DataFrame, on: str | Sequence[str], *, costly: bool = False):

@@ -16,6 +16,8 @@ from segue.settings import LIST_LENGTH
 from segue.workspace import columns_of, materialize, materialize_with
 
 _HASH_RANGE = 2**53
+_HIT_QUERIES = 4
+_SMALL_JOB_IN_HITS = 20
 
 
 def weighted_seeds(queries: DataFrame, factors: DataFrame) -> DataFrame:
@@ -73,21 +75,19 @@ def companions(corpus: Corpus, tracks: DataFrame) -> DataFrame:
     return corpus.pass_to_tracks(holders).groupBy("seed_uri", "track_uri").agg(F.sum("times").alias("strength"))
 
 
-def neighborhood_votes(
-    corpus: Corpus, queries: DataFrame, factors: DataFrame, hit_playlists: int = 10_000, hit_queries: int = 4
-) -> DataFrame:
+def neighborhood_votes(corpus: Corpus, queries: DataFrame, factors: DataFrame, hit_pairs: int = 100_000) -> DataFrame:
     """The votes of all neighbours of all queries.
 
-    A *hit* is a seed with at least ``hit_playlists`` playlists and ``hit_queries`` queries, and pairing each of
-    the one with each of the other would dominate the job. Its :func:`companions` are summed once instead, and
-    handed to its queries. The sums are the same.
+    A *hit* is a seed of several queries that would by itself make ``hit_pairs`` pairs of query and playlist.
+    Unless the whole job is small, a hit's :func:`companions` are summed once instead, and handed to its queries.
+    The sums are the same.
     """
-    seeds, most = materialize_with(weighted_seeds(queries, factors), playlists=F.max("n_playlists"))
-    if (most["playlists"] or 0) < hit_playlists:
+    seeds, total = materialize_with(weighted_seeds(queries, factors), pairs=F.sum("n_playlists"))
+    if (total["pairs"] or 0) < _SMALL_JOB_IN_HITS * hit_pairs:
         return neighbor_votes(corpus, neighbors(corpus, seeds))
 
-    popular = seeds.where(F.col("n_playlists") >= hit_playlists).groupBy("track_uri").count()
-    hits = materialize(popular.where(F.col("count") >= hit_queries).select("track_uri"))
+    is_hit = (F.sum("n_playlists") >= hit_pairs) & (F.count("*") >= _HIT_QUERIES)
+    hits = materialize(seeds.groupBy("track_uri").agg(is_hit.alias("is_hit")).where("is_hit"))
     holders = columns_of(seeds, "query_pid AS pid", "track_uri AS seed_uri", "weight")
     by_hits = skew_join(companions(corpus, hits), holders, "seed_uri", costly=True)
     by_others = neighbor_votes(corpus, neighbors(corpus, skew_join(seeds, hits, "track_uri", "anti")))

@@ -12,7 +12,7 @@ from segue.operators import attributes, neighborhood, popularity, rarity, titles
 from segue.operators.corpus import Corpus
 from segue.operators.joins import sized_join, skew_join
 from segue.operators.ranking import best_tracks, top_k
-from segue.operators.scores import Blend, tally_signals, tally_unseen, valid_votes
+from segue.operators.scores import Blend, tally, tally_signals, tally_unseen, valid_votes
 from segue.settings import Settings
 from segue.workspace import materialize
 
@@ -95,8 +95,8 @@ class Recommender:
         """
         signals, divisors = self.signals(queries), dict(self.settings.divisors)
         for number, (votes, divisor) in enumerate(extra):
-            for_batch = skew_join(valid_votes(votes), queries.select("pid"), "pid", "semi")
-            signals[f"extra_{number}"] = for_batch.withColumn("weight", F.col("weight").cast(EXACT))
+            totals = tally(valid_votes(votes).withColumn("weight", F.col("weight").cast(EXACT)))
+            signals[f"extra_{number}"] = skew_join(totals, queries.select("pid"), "pid", "semi", costly=True)
             divisors[f"extra_{number}"] = divisor
         return rank_signals(signals, Blend(divisors), queries, self.settings.list_length)
 
@@ -127,7 +127,11 @@ class Recommender:
         A track counts for its most frequent artist; tracks without any are not limited.
         """
         artists = attributes.main_credits(self.playlists, ("artist",)).select("track_uri", "artist_uri")
-        candidates = self.candidates(queries).select("pid", "track_uri", self.blend.points.alias("points"))
+        artists, candidates = side_by_side(
+            queries.sparkSession,
+            partial(materialize, artists),
+            lambda: self.candidates(queries).select("pid", "track_uri", self.blend.points.alias("points")),
+        )
         credited = sized_join(candidates, artists, "track_uri", "left").withColumn(
             "uncredited_track", F.expr("if(artist_uri IS NULL, track_uri, NULL)")
         )

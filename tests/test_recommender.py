@@ -10,7 +10,7 @@ from segue.operators import neighborhood, titles
 from segue.operators.corpus import Corpus
 from segue.operators.rarity import rarity_factors
 from segue.operators.scores import tally
-from tests.support import assert_same_table, defined, entry, frame, playlist, rows
+from tests.support import assert_same_table, defined, entry, final_plan, frame, playlist, rows
 
 CREDITS = {
     "t1": ("al1", "ar1"), "t2": ("al1", "ar1"), "t3": ("al1", "ar1"), "t4": ("al2", "ar1"),
@@ -117,7 +117,8 @@ def test_cutting_playlists_into_pieces_changes_no_score(recommender, queries):
 def test_summing_hits_apart_changes_no_score(strained, odd_dir):
     playlists, queries = corpus_and_queries(strained, odd_dir)
     corpus = Corpus(playlists, piece_length=8)
-    votes = neighborhood.neighborhood_votes(corpus, queries, rarity_factors(playlists), hit_playlists=12, hit_queries=3)
+    votes = neighborhood.neighborhood_votes(corpus, queries, rarity_factors(playlists), hit_pairs=50)
+    assert "seed_uri" in final_plan(votes)
     assert_same_table(tally(votes), defined("neighborhood_scores", odd_dir))
 
 
