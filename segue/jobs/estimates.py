@@ -29,12 +29,12 @@ def approx_popular_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return popular_pool(sketches.estimated_occurrence_counts(read_table(spark, data_dir, "playlists")))
 
 
-def approx_neighborhood_top(spark: SparkSession, data_dir: str, playlists_per_seed: int = 400) -> DataFrame:
+def approx_neighborhood_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the best 500 neighbourhood tracks per query, from a sample of the playlists of popular seeds."""
     playlists, queries = corpus_and_queries(spark, data_dir)
     seeds = neighborhood.weighted_seeds(queries, rarity.rarity_factors(playlists))
     corpus = Corpus(playlists)
-    sample = neighborhood.sampled_neighbors(corpus, seeds, playlists_per_seed)
+    sample = neighborhood.sampled_neighbors(corpus, seeds)
     return neighborhood.lists_from_neighbors(corpus, queries, sample).select("pid", "track_uri", "pos", "weight")
 
 

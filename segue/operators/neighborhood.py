@@ -3,7 +3,7 @@
 Weights have the type of the rarity factors that go in, so exact factors give exact scores.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segue.functions.weights import heaviest_first
@@ -45,20 +45,20 @@ def nearest(similar: DataFrame, k: int) -> DataFrame:
     return top_k(similar, ["query_pid"], [*heaviest_first(similar, "similarity"), "pid"], k).drop("pos")
 
 
-def sampled_neighbors(corpus: Corpus, seeds: DataFrame, playlists_per_seed: int) -> DataFrame:
+def sampled_neighbors(corpus: Corpus, seeds: DataFrame, per_query: int = 2000, per_seed: int = 200) -> DataFrame:
     """An unbiased estimate of :func:`neighbors` whose size does not grow with the corpus.
 
-    A seed reaches about ``playlists_per_seed`` of its playlists, or all if it has fewer, and each of those
-    stands in for the ones left out. All seeds draw by the same hash of the pid, so several hits in one
-    query pick the same playlists, and every run picks the same ones.
+    A query's seeds share a budget of ``per_query`` playlists, but each gets at least ``per_seed``. A seed with
+    more playlists than that reaches a sample of them, and each of those stands in for the ones left out. All seeds
+    draw by the same hash of the pid, so several hits pick the same playlists, and every run picks the same ones.
     """
-    chance = F.least(F.lit(1.0), playlists_per_seed / F.col("n_playlists"))
+    budget = F.greatest(F.lit(per_seed), per_query / F.count("*").over(Window.partitionBy("query_pid")))
     draw = F.pmod(F.xxhash64("pid"), _HASH_RANGE) / _HASH_RANGE
     return (
-        _seed_matches(corpus, seeds)
-        .where(draw < chance)
+        _seed_matches(corpus, seeds.withColumn("chance", F.least(F.lit(1.0), budget / F.col("n_playlists"))))
+        .where(draw < F.col("chance"))
         .groupBy("query_pid", "pid")
-        .agg(F.sum(F.col("weight") / chance).alias("similarity"))
+        .agg(F.expr("sum(weight / chance) AS similarity"))
     )
 
 

@@ -22,6 +22,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return storage.isDirectory(location)
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    storage, location = _locate(spark, folder)
+    return storage.getContentSummary(location).getLength()
+
+
 def remove(spark: SparkSession, scratch_folder: str) -> None:
     """Remove a scratch folder that this run made itself."""
     storage, location = _locate(spark, scratch_folder)

@@ -15,31 +15,35 @@ from segue.workspace import materialize
 
 
 class Commit(NamedTuple):
+    """One folder: a ``snapshot`` of all rows, the ``changes`` of one upsert, or a ``digest`` of several."""
+
     version: int
     kind: str
     tag: str
 
-    @property
-    def folder(self) -> str:
-        return f"{self.version:010d}.{self.kind}.{self.tag}"
-
 
 class VersionedTable:
     """A keyed table kept as a snapshot and the changes since, one Parquet folder for each version.
 
-    An upsert writes only the changed rows, never the table. A folder counts once its write has finished, so
-    a stopped write is invisible. After ``compact_after`` upserts the changes are folded into a new snapshot.
-    Nothing is ever deleted, so earlier versions stay readable. There must be one writer at a time.
+    An upsert writes only the changed rows. A folder counts once its write has finished, so a stopped write is
+    invisible. Nothing is ever deleted, so earlier versions stay readable. There must be one writer at a time.
 
     Every write has a ``tag`` that names its cause, such as a stream's batch. Repeating an upsert whose tag is
     already there does nothing, which makes a replay after a stop harmless.
+
+    Args:
+        max_pending: so many folders of changes are folded into one digest.
+        rewrite_share: once the changes have this share of the snapshot's bytes, they go into a new snapshot instead.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], max_pending: int = 32, rewrite_share: float = 0.1
+    ):
         self._spark = spark
         self._path = path
         self._key = list(key)
-        self._compact_after = compact_after
+        self._max_pending = max_pending
+        self._rewrite_share = rewrite_share
         self._schema: StructType | None = None
 
     @property
@@ -57,23 +61,22 @@ class VersionedTable:
     def replace(self, rows: DataFrame, tag: str = "initial") -> None:
         """Make ``rows`` the next version, creating the table if need be."""
         latest = self.latest
-        self._write(rows, Commit(latest.version + 1 if latest else 0, "snapshot", tag))
+        store_table(rows, self._folder(Commit(latest.version + 1 if latest else 0, "snapshot", tag)))
         self._schema = rows.schema
 
     def upsert(self, rows: DataFrame, tag: str, removed: DataFrame | None = None) -> None:
         """Drop the keys in ``removed``, then insert or overwrite ``rows``, whose keys must be distinct."""
-        commits = self._commits()
-        if any(commit.tag == tag for commit in commits):
+        if any(commit.tag == tag for commit in self._commits()):
             return
-        _, pending = self._parts(commits)
-        version = commits[-1].version + 1
+        snapshot, pending = self._parts()
+        commit = Commit(max([snapshot, *pending]).version + 1, "changes", tag)
         changes = rows.withColumn("_present", F.lit(True))
         if removed is not None:
             gone = removed.select(*self._key, F.lit(False).alias("_present"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._write(changes.withColumn("_version", F.lit(version)), Commit(version, "changes", tag))
-        if len(pending) + 1 >= self._compact_after:
-            self._write(self.read(), Commit(version, "snapshot", tag))
+        store_table(changes.withColumn("_version", F.lit(commit.version)), self._folder(commit))
+        if len(pending) + 1 >= self._max_pending:
+            self._compact(snapshot, [*pending, commit])
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows at ``version``, by default the latest."""
@@ -91,36 +94,51 @@ class VersionedTable:
         upserts = [commit for commit in later if commit.kind == "changes"]
         if not later:
             return self.read().select(*self._key).limit(0)
-        if len(upserts) < later[-1].version - version:
-            return self.read(version).union(self.read()).select(*self._key).distinct()
-        return self._spark.read.parquet(*map(self._location, upserts)).select(*self._key).distinct()
+        was_replaced = len(upserts) < later[-1].version - version
+        touched = self.read(version).union(self.read()) if was_replaced else self._load(upserts)
+        return touched.select(*self._key).distinct()
 
     def _rows(self, version: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        snapshot, pending = self._parts([c for c in self._commits() if version is None or c.version <= version])
+        snapshot, pending = self._parts(version)
+        rows = narrow(self._load([snapshot]))
+        if pending:
+            changes = narrow(self._load(pending))
+            rows = rows.join(changes, self._key, "anti").unionByName(self._newest(changes).where("_present"))
+        return rows.select(*self._schema.fieldNames())
+
+    def _compact(self, snapshot: Commit, pending: list[Commit]) -> None:
+        whole, *changed = (folders.total_bytes(self._spark, self._folder(commit)) for commit in [snapshot, *pending])
+        if sum(changed) >= self._rewrite_share * whole:
+            store_table(self.read(), self._folder(pending[-1]._replace(kind="snapshot")))
+        else:
+            store_table(self._newest(self._load(pending)), self._folder(pending[-1]._replace(kind="digest")))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return greatest_row(changes, self._key, ["_version", "_present"])
+
+    def _load(self, commits: list[Commit]) -> DataFrame:
         if self._schema is None:
-            self._schema = self._spark.read.parquet(self._location(snapshot)).schema
-        columns = self._schema.fieldNames()
-        rows = narrow(self._spark.read.schema(self._schema).parquet(self._location(snapshot)))
-        if not pending:
-            return rows.select(*columns)
+            self._schema = self._spark.read.parquet(self._folder(self._parts()[0])).schema
         marked = StructType(list(self._schema)).add("_present", "boolean").add("_version", "integer")
-        changes = narrow(self._spark.read.schema(marked).parquet(*map(self._location, pending)))
-        newest = greatest_row(changes, self._key, ["_version", "_present"]).where("_present")
-        return rows.join(changes, self._key, "anti").select(*columns).union(newest.select(*columns))
-
-    def _commits(self) -> list[Commit]:
-        names = (name.split(".", 2) for name in folders.finished_children(self._spark, self._path))
-        return [Commit(int(version), kind, tag) for version, kind, tag in names]
-
-    def _parts(self, commits: list[Commit]) -> tuple[Commit, list[Commit]]:
-        """The newest snapshot among ``commits``, and the changes after it."""
-        snapshot = max((commit for commit in commits if commit.kind == "snapshot"), default=None)
+        return self._spark.read.schema(marked).parquet(*map(self._folder, commits))
+
+    def _parts(self, version: int | None = None) -> tuple[Commit, list[Commit]]:
+        """What a version is read from: the newest snapshot, and the newest digest and the changes after it."""
+        snapshot, pending = None, []
+        for commit in self._commits():
+            if version is not None and commit.version > version:
+                break
+            if commit.kind == "snapshot":
+                snapshot, pending = commit, []
+            else:
+                pending = [commit] if commit.kind == "digest" else [*pending, commit]
         if snapshot is None:
             raise FileNotFoundError(f"there is no table at {self._path}")
-        return snapshot, [commit for commit in commits if commit.version > snapshot.version]
+        return snapshot, pending
 
-    def _write(self, rows: DataFrame, commit: Commit) -> None:
-        store_table(rows, self._location(commit))
+    def _commits(self) -> list[Commit]:
+        names = (name.split(".", 2) for name in folders.finished_children(self._spark, self._path))
+        return sorted(Commit(int(version), kind, tag) for version, kind, tag in names)
 
-    def _location(self, commit: Commit) -> str:
-        return f"{self._path}/{commit.folder}"
+    def _folder(self, commit: Commit) -> str:
+        return f"{self._path}/{commit.version:010d}.{commit.kind}.{commit.tag}"

@@ -13,7 +13,7 @@ from segue.operators.popularity import popular_pool
 from segue.operators.sketches import estimated_occurrence_counts, estimated_playlist_counts, holder_sketches
 from segue.sources.tables import read_table
 from tests import accuracy
-from tests.support import playlist, sample_dir, write_data_dir
+from tests.support import playlist, read_records, sample_dir, tracks_of, write_data_dir
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -62,6 +62,13 @@ def test_neighborhood_top_where_seeds_are_sampled(spark):
     assert accuracy.check_neighborhood_capture(result, sample_dir("sf0.1")).top_500.min() < 0.9999
 
 
+def test_neighborhood_top_from_a_single_hit_that_says_nothing_about_taste(spark, tmp_path):
+    corpus = read_records(sample_dir("sf0.1"), "playlists")
+    everywhere = [playlist(record["pid"], ["hit", *tracks_of(record)]) for record in corpus]
+    data_dir = write_data_dir(tmp_path, playlists=everywhere, query_playlists=[playlist(1, "hit")])
+    accuracy.check_neighborhood_capture(estimates.approx_neighborhood_top(spark, data_dir).toArrow(), data_dir)
+
+
 def test_similar_playlists(spark, data_dir):
     result = estimates.approx_similar_playlists(spark, data_dir).toArrow()
     assert accuracy.similar_playlist_recall(result, data_dir) >= 0.9

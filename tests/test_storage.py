@@ -1,5 +1,6 @@
 """The workspace and versioned tables."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -45,7 +46,7 @@ def test_a_loop_keeps_only_its_newest_table(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), ["key"], compact_after=3)
+    table = VersionedTable(spark, str(tmp_path), ["key"])
     table.replace(frame(spark, PAIRS, [(1, "a"), (2, "b")]))
     return table
 
@@ -74,12 +75,15 @@ def test_a_failed_write_stays_invisible_and_can_be_retried(spark, table):
     assert rows(table.read()) == [(1, "retried"), (2, "b")]
 
 
-def test_changes_are_folded_into_a_snapshot(spark, table):
-    for number in range(3):
-        table.upsert(frame(spark, PAIRS, [(number + 2, "new")]), f"batch-{number}")
-    assert rows(table.read()) == [(1, "a"), (2, "new"), (3, "new"), (4, "new")]
-    assert all("3.snapshot" in file for file in table.read().inputFiles())
-    assert rows(table.keys_changed_since(1)) == [(3,), (4,)]
+@pytest.mark.parametrize(("rewrite_share", "read_from"), [(0.1, {"3.snapshot"}), (100, {"0.snapshot", "3.digest"})])
+def test_changes_are_folded_and_the_table_is_rewritten_only_for_many(spark, table, tmp_path, rewrite_share, read_from):
+    reopened = VersionedTable(spark, str(tmp_path), ["key"], max_pending=3, rewrite_share=rewrite_share)
+    reopened.upsert(frame(spark, PAIRS, [(3, "c")]), "first", removed=frame(spark, "key bigint", [(1,)]))
+    for key in (3, 4, 5):
+        reopened.upsert(frame(spark, PAIRS, [(key, "new")]), f"batch-{key}")
+    assert rows(table.read()) == [(2, "b"), (3, "new"), (4, "new"), (5, "new")]
+    assert {re.search(r"/0+(\d\.\w+)", file)[1] for file in table.read().inputFiles()} == read_from | {"4.changes"}
+    assert rows(table.keys_changed_since(2)) == [(4,), (5,)]
 
 
 def test_after_a_replacement_every_key_may_have_changed(spark, table):
