@@ -7,7 +7,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 
 from segue import jobs
-from segue.plans.pipeline import run_pipeline
+from segue.plans.staged import run_stages
 from segue.session import build_session
 from segue.settings import DEFAULT_DIVISORS, Settings
 from segue.sources.submission import DEFAULT_HEADER
@@ -69,8 +69,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, job in sorted(table_jobs().items()):
-        print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:34}{inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(table_jobs().items())))
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -97,4 +96,4 @@ def _submit(arguments: argparse.Namespace) -> None:
     except ValueError as problem:
         raise SystemExit(str(problem)) from problem
     folders = (arguments.corpus, arguments.queries, arguments.store, arguments.output)
-    print(f"stages are in {run_pipeline(build_session(), *folders, arguments.header, settings)}")
+    print(f"stages are in {run_stages(build_session(), *folders, arguments.header, settings)}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 EXACT = "decimal(38, 6)"
+MILLION = 10**6
 
 
 def rarity(n_playlists: str, numerator: int) -> Column:
@@ -16,9 +17,14 @@ def rarity(n_playlists: str, numerator: int) -> Column:
     return F.try_divide(F.lit(float(numerator)), n_playlists)
 
 
+def rarity_in_millionths(n_playlists: str, numerator: int) -> Column:
+    """:func:`rarity` cut down to whole millionths: the fastest exact form, for sums known to fit 64 bits."""
+    return F.expr(f"{numerator * MILLION}L div `{n_playlists}`")
+
+
 def exact_rarity(n_playlists: str, numerator: int) -> Column:
     """:func:`rarity` cut down to six decimals."""
-    return F.expr(f"CAST(({numerator}000000BD div `{n_playlists}`) * 0.000001BD AS decimal(19, 6))")
+    return (rarity_in_millionths(n_playlists, numerator) * F.expr("0.000001BD")).cast("decimal(19, 6)")
 
 
 def heaviest_first(frame: DataFrame, weight: str) -> list[Column]:

@@ -14,7 +14,10 @@ from segue.sources.tables import read_table, store_table
 
 
 def approx_rarity_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rarity factors over the corpus and ``track_adds``, from small summaries stored per track and day."""
+    """Rarity factors over the corpus and ``track_adds``, from small summaries stored per track and day.
+
+    Returns ``(track_uri, n_playlists, factor)``, with counts that are typically within about 1%.
+    """
     folder = output_folder(spark, output_dir)
     corpus = sketches.holder_sketches(occurrences(read_table(spark, data_dir, "playlists")))
     daily = sketches.daily_holder_sketches(read_table(spark, data_dir, "track_adds"))
@@ -25,12 +28,18 @@ def approx_rarity_factors(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def approx_popular_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The popularity pool in bounded memory, without a count for every track of the long tail."""
+    """The popularity pool in bounded memory, without a count for every track of the long tail.
+
+    Returns ``(pos, track_uri, n)``, where ``n`` is off by at most one in 100,000 of all entries.
+    """
     return popular_pool(sketches.estimated_occurrence_counts(read_table(spark, data_dir, "playlists")))
 
 
 def approx_neighborhood_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the best 500 neighbourhood tracks per query, from a sample of the playlists of popular seeds."""
+    """Nearly the best 500 neighbourhood tracks per query, from a sample of the playlists of popular seeds.
+
+    Returns ``(pid, track_uri, pos, weight)`` with estimated weights.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     seeds = neighborhood.weighted_seeds(queries, rarity.rarity_factors(playlists))
     corpus = Corpus(playlists)
@@ -39,11 +48,17 @@ def approx_neighborhood_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About the ten nearest playlists of every playlist, without comparing all that share a hit."""
+    """About the ten nearest playlists of every playlist, without comparing all that share a hit.
+
+    Returns ``(pid, other_pid, similarity)``; the choice is approximate, the similarity exact.
+    """
     return nearest_playlists(read_table(spark, data_dir, "playlists"))
 
 
 def approx_signal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of each signal's weights, for choosing divisors that put the signals on one scale."""
+    """Percentiles of each signal's weights, for choosing divisors that put the signals on one scale.
+
+    Returns ``(signal_name, percentile, n, weight)`` for the percentiles 10, 50, 90 and 99.
+    """
     scores = score_table(*corpus_and_queries(spark, data_dir), Settings(divisors=ALL_DIVISORS))
     return sketches.signal_percentiles(scores, SIGNALS)

@@ -10,7 +10,10 @@ from segue.sources.tables import read_table
 
 
 def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per query, how well its list finds the tracks in ``holdout_tracks``."""
+    """Per query, how well its list finds the tracks in ``holdout_tracks``.
+
+    Returns ``(pid, n_truth, n_hits, r_precision, ndcg, first_hit)`` for the queries with withheld tracks.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     recommender = Recommender(playlists)
     candidates, truth = experiments.prepare(recommender, queries, read_table(spark, data_dir, "holdout_tracks"))
@@ -18,41 +21,63 @@ def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean quality by title and number of seeds, with artist matches and the pages turned to the first hit."""
+    """Mean quality by title and number of seeds, with artist matches and the pages turned to the first hit.
+
+    Returns ``(has_title, min_seeds, n_queries, r_precision, artist_precision, ndcg, clicks)``.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     return experiments.by_scenario(Recommender(playlists), queries, read_table(spark, data_dir, "holdout_tracks"))
 
 
 def compare_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality of each signal alone and of both blends, for queries with none, few or many seeds."""
+    """The quality of each signal alone and of both blends, for queries with none, few or many seeds.
+
+    Returns ``(variant, seed_band, n_queries, r_precision, ndcg)``; an empty list scores 0.
+    """
     holdout = read_table(spark, data_dir, "holdout_tracks")
     return experiments.compare_signals(*corpus_and_queries(spark, data_dir), holdout)
 
 
 def tune_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A grid search for the album and artist weights that give the best lists."""
+    """A grid search for the album and artist weights that give the best lists.
+
+    Returns ``(album_weight, artist_weight, r_precision, ndcg, is_best)`` for all pairs of 0, 0.25, 1 and 4.
+    """
     holdout = read_table(spark, data_dir, "holdout_tracks")
     return experiments.tune_attribute_weights(*corpus_and_queries(spark, data_dir), holdout)
 
 
 def signal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per query, which signals reach its list, and whether it is short or padded with popular tracks."""
+    """Per query, which signals reach its list, and whether it is short or padded with popular tracks.
+
+    Returns ``(pid, n_known_seeds, n_candidates, n_listed, n_neighborhood, n_title, n_filler, first_filler)``.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     return diagnostics.signal_coverage(Recommender(playlists), queries)
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every recommended track, the seed and the title term that did most for it."""
+    """For every recommended track, the seed and the title term that did most for it.
+
+    Returns ``(pid, pos, track_uri, top_seed, seed_weight, top_term, term_weight)``, null where none gave any.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     return diagnostics.explain(Recommender(playlists), queries)
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog coverage and popularity bias: how the lists spread over rare and common tracks."""
+    """Catalog coverage and popularity bias: how the lists spread over rare and common tracks.
+
+    Returns ``(band, n_tracks, n_recommended, n_slots, slot_share, entry_share)``, with bands of playlist counts in
+    powers of two.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     return diagnostics.exposure(Recommender(playlists), queries)
 
 
 def backtest_last_track(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A test without labels: hide the last track of every playlist and see whether it is suggested again."""
+    """A test without labels: hide the last track of every playlist and see whether it is suggested again.
+
+    Returns ``(pid, hidden_track, known, pos)``; ``pos`` is null unless the track is among the ten suggestions.
+    """
     return extension.backtest_last_track(read_table(spark, data_dir, "playlists"))

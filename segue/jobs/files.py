@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from segue.concurrency import side_by_side
 from segue.functions import lists
 from segue.jobs.common import by_role, output_folder
-from segue.plans.pipeline import run_pipeline
+from segue.plans.staged import run_stages
 from segue.settings import Settings
 from segue.sources import deliveries
 from segue.sources.submission import DEFAULT_HEADER, read_submission
@@ -38,7 +38,7 @@ def submit_folders(
 ) -> DataFrame:
     """Go from both folders to the exported text, resuming a stopped run, and return the text's lines."""
     folder = output_folder(spark, output_dir)
-    run_pipeline(spark, corpus_folder, query_folder, f"{folder}/stages", f"{folder}/submission", header, settings)
+    run_stages(spark, corpus_folder, query_folder, f"{folder}/stages", f"{folder}/submission", header, settings)
     return read_submission(spark, f"{folder}/submission")
 
 

@@ -10,23 +10,37 @@ from segue.sources.tables import read_table
 
 
 def audit_playlist_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each delivered JSON file, whether it can be read and how many of its playlists can be used."""
+    """For each delivered JSON file, whether it can be read and how many of its playlists can be used.
+
+    Returns ``(role, file_name, status, n_playlists, n_without_pid, n_superseded, n_usable)``. A playlist is
+    superseded if its pid comes again later in the same or a later file.
+    """
     return by_role(*(deliveries.audit(read_table(spark, data_dir, name)) for name in ("slice_files", "query_files")))
 
 
 def validate_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The defects of corpus and query playlists that would silently change or remove scores."""
+    """The defects of corpus and query playlists that would silently change or remove scores.
+
+    Returns ``(role, pid, problem, n)`` for each problem found; a sound playlist has no rows.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     return by_role(quality.playlist_problems(playlists), quality.query_problems(queries, playlists))
 
 
 def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, sparsity and skew of the corpus in one row, as a guide to the numerator and the pool size."""
+    """Size, sparsity and skew of the corpus in one row, as a guide to the numerator and the pool size.
+
+    Returns counts of playlists, entries, pairs, tracks, albums and artists, the extremes of popularity, and the
+    median playlist length.
+    """
     return quality.profile(read_table(spark, data_dir, "playlists"))
 
 
 def resolve_track_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One main album and artist per track; counts above 1 show where the corpus disagrees with itself."""
+    """One main album and artist per track; counts above 1 show where the corpus disagrees with itself.
+
+    Returns ``(track_uri, album_uri, artist_uri, n_albums, n_artists)``.
+    """
     return attributes.main_credits(read_table(spark, data_dir, "playlists"))
 
 
@@ -34,6 +48,8 @@ def audit_submission(spark: SparkSession, data_dir: str, output_dir: str | None
     """Read the exported text back and check that every query has one full list of new, known tracks.
 
     The text is the one under ``output_dir``; if there is none yet, the main job's lists are exported first.
+
+    Returns ``(pid, is_query, n_lines, n_tracks, n_repeats, n_seeds, n_unknown, is_valid)``.
     """
     playlists, queries = corpus_and_queries(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/submission"

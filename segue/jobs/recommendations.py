@@ -11,44 +11,62 @@ from segue.operators.baskets import suggest_items
 from segue.operators.corpus import Corpus
 from segue.operators.rarity import rarity_factors
 from segue.operators.scores import exclude_seeds, tally, valid_votes
-from segue.plans.pipeline import export_scores
 from segue.plans.recommender import Recommender
+from segue.plans.staged import export_scores
 from segue.settings import ALL_DIVISORS, LIST_LENGTH, Settings
 from segue.sources.submission import DEFAULT_HEADER, read_submission
 from segue.sources.tables import read_table, store_table
 
 
 def recommend_tracks(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
-    """The main job: up to 500 unseen tracks per query, from neighbourhood, title and popularity."""
+    """The main job: up to 500 unseen tracks per query, from neighbourhood, title and popularity.
+
+    Returns ``(pid, pos, track_uri, weight)``, best first from place 1; ties go to the smaller URI.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     return Recommender(playlists, settings).recommend(queries)
 
 
 def recommend_all_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job with the album and artist signals switched on."""
+    """The main job with the album and artist signals switched on.
+
+    Returns ``(pid, pos, track_uri, weight)``; both signals are added unscaled.
+    """
     return recommend_tracks(spark, data_dir, Settings(divisors=ALL_DIVISORS))
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lists from seeds, from the title where no seed is known, and filled up with popular tracks."""
+    """Lists from seeds, from the title where no seed is known, and filled up with popular tracks.
+
+    Returns ``(pid, pos, track_uri, source)``, where ``source`` names the signal that placed the track.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     return Recommender(playlists).recommend_with_fallback(queries)
 
 
 def recommend_with_extra_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job with the points that outside systems sent in ``extra_scores`` added in."""
+    """The main job with the points that outside systems sent in ``extra_scores`` added in.
+
+    Returns ``(pid, pos, track_uri, weight)``; outside points can bring in tracks that the corpus lacks.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     return Recommender(playlists).recommend(queries, extra=[(read_table(spark, data_dir, "extra_scores"), 1)])
 
 
 def diversify_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job with at most five tracks by one artist in a list."""
+    """The main job with at most five tracks by one artist in a list.
+
+    Returns ``(pid, pos, track_uri, artist_uri, weight)``; later candidates move up into the freed places.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     return Recommender(playlists).recommend_diverse(queries)
 
 
 def nearest_neighbor_recommendations(spark: SparkSession, data_dir: str, n_neighbors: int = 100) -> DataFrame:
-    """Lists from each query's most similar playlists only: a cheaper neighbourhood signal."""
+    """Lists from each query's most similar playlists only: a cheaper neighbourhood signal.
+
+    Returns ``(pid, pos, track_uri, weight)``; a query without neighbours has no rows.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     seeds = neighborhood.weighted_seeds(queries, rarity_factors(playlists, exact=True))
     corpus = Corpus(playlists)
@@ -57,7 +75,10 @@ def nearest_neighbor_recommendations(spark: SparkSession, data_dir: str, n_neigh
 
 
 def recommend_basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten more parts for the latest order of every customer, by the neighbourhood method on ``lineitem``."""
+    """Ten more parts for the latest order of every customer, by the neighbourhood method on ``lineitem``.
+
+    Returns ``(custkey, pos, partkey, weight)``.
+    """
     lines = read_table(spark, data_dir, "lineitem").selectExpr("l_orderkey AS basket", "l_partkey AS item")
     orders = read_table(spark, data_dir, "orders").where("o_custkey IS NOT NULL")
     latest = ranking.greatest_row(orders, ["o_custkey"], ["o_orderdate", "o_orderkey"])
@@ -68,7 +89,10 @@ def recommend_basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def submission_from_stored_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, header: str = DEFAULT_HEADER
 ) -> DataFrame:
-    """Store the three score tables, export their blend from the stored copies, and return the text's lines."""
+    """Store the three score tables and export their blend from the stored copies.
+
+    Returns ``(line_no, line)``: the header, then one line per query by ascending pid.
+    """
     folder = output_folder(spark, output_dir)
     playlists, queries = corpus_and_queries(spark, data_dir)
     recommender = Recommender(playlists)
@@ -82,16 +106,25 @@ def submission_from_stored_scores(
 
 
 def exclude_seed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``extra_scores``, unchanged, less those whose track the query already holds."""
+    """The rows of ``extra_scores``, unchanged, less those whose track the query already holds.
+
+    Returns ``(pid, track_uri, feed, weight)``; repeated rows and rows with nulls stay.
+    """
     return exclude_seeds(read_table(spark, data_dir, "extra_scores"), read_table(spark, data_dir, "query_playlists"))
 
 
 def top_scores_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best 500 ranks per query among the totals of ``extra_scores``; a tie is never split."""
+    """The best 500 ranks per query among the totals of ``extra_scores``; a tie is never split.
+
+    Returns ``(pid, track_uri, weight, rank)``, so a query can have more than 500 rows.
+    """
     return ranking.top_with_ties(tally(valid_votes(read_table(spark, data_dir, "extra_scores"))), LIST_LENGTH)
 
 
 def ranked_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals of ``extra_scores`` as one best-first list of at most 500 tracks per query."""
+    """The totals of ``extra_scores`` as one best-first list of at most 500 tracks per query.
+
+    Returns ``(pid, n_tracks, track_list)``, with the tracks joined by a comma and a space.
+    """
     totals = tally(valid_votes(read_table(spark, data_dir, "extra_scores")))
     return ranking.gather_lists(ranking.best_tracks(totals, LIST_LENGTH))

@@ -13,25 +13,37 @@ from segue.sources.tables import read_table, store_table
 
 
 def playlist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per list element of the corpus and of the queries, with its place from 0."""
+    """One row per list element of the corpus and of the queries, with its place from 0.
+
+    Returns ``(role, pid, pos, track_uri, album_uri, artist_uri)``; repeats and null elements stay.
+    """
     return by_role(*map(entries, corpus_and_queries(spark, data_dir)))
 
 
 def track_rarity_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Weigh each track by how few playlists hold it, and store the factors for the scoring jobs."""
+    """Weigh each track by how few playlists hold it, and store the factors for the scoring jobs.
+
+    Returns ``(track_uri, n_playlists, factor)``; a repeat within a playlist counts once.
+    """
     factors = rarity.rarity_factors(read_table(spark, data_dir, "playlists"))
     return store_table(factors, f"{output_folder(spark, output_dir)}/rarity_factors")
 
 
 def neighbor_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each corpus playlist resembles each query, by the rarity of the tracks they share."""
+    """How strongly each corpus playlist resembles each query, by the rarity of the tracks they share.
+
+    Returns ``(query_pid, pid, n_shared, similarity)`` for every pair with a track in common.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     seeds = neighborhood.weighted_seeds(queries, rarity.rarity_factors(playlists))
     return neighborhood.neighbors(Corpus(playlists), seeds)
 
 
 def neighborhood_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score tracks by the playlists that share a query's seeds, and store the scores uncut."""
+    """Score tracks by the playlists that share a query's seeds, and store the scores uncut.
+
+    Returns ``(pid, track_uri, weight)``, seeds included. Repeats multiply in the query, the match and the vote.
+    """
     folder = output_folder(spark, output_dir)
     playlists, queries = corpus_and_queries(spark, data_dir)
     votes = neighborhood.neighborhood_votes(Corpus(playlists), queries, track_rarity_factors(spark, data_dir, folder))
@@ -39,45 +51,69 @@ def neighborhood_scores(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def popular_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pool of the 750 most frequent tracks."""
+    """The pool of the 750 most frequent tracks.
+
+    Returns ``(pos, track_uri, n)``, where ``n`` counts repeats within a playlist too.
+    """
     return popularity.popular_pool(popularity.occurrence_counts(read_table(spark, data_dir, "playlists")))
 
 
 def popularity_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each query rank points for the popular tracks that it lacks, and store the scores."""
+    """Give each query rank points for the popular tracks that it lacks, and store the scores.
+
+    Returns ``(pid, track_uri, weight)`` with 500 points for rank 1; equally frequent tracks get equal points.
+    """
     queries = read_table(spark, data_dir, "query_playlists")
     scores = popularity.popularity_votes(queries, popular_tracks(spark, data_dir))
     return store_table(scores, f"{output_folder(spark, output_dir)}/popularity_scores")
 
 
 def seed_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The albums and artists that recur among a query's seeds, with their rarity sum and share of the seeds."""
+    """The albums and artists that recur among a query's seeds, with their rarity sum and share of the seeds.
+
+    Returns ``(pid, kind, uri, n, factor_sum, share)``; seeds that the corpus lacks do not count.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     return attributes.with_seed_share(attributes.affinities(queries, rarity.rarity_factors(playlists)), queries)
 
 
 def attribute_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which tracks the corpus shows under which albums and artists."""
+    """Which tracks the corpus shows under which albums and artists.
+
+    Returns the distinct rows ``(kind, uri, track_uri)``.
+    """
     return attributes.catalog(read_table(spark, data_dir, "playlists"))
 
 
 def album_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score the tracks of each album that a query holds at least twice, and store the scores."""
+    """Score the tracks of each album that a query holds at least twice, and store the scores.
+
+    Returns ``(pid, track_uri, weight)``, seeds included; an album gives each track the factors of its seeds.
+    """
     return _attribute_scores(spark, data_dir, output_folder(spark, output_dir), "album")
 
 
 def artist_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score the tracks of each artist that a query holds at least twice, and store the scores."""
+    """Score the tracks of each artist that a query holds at least twice, and store the scores.
+
+    Returns ``(pid, track_uri, weight)``, seeds included; an artist gives each track the factors of their seeds.
+    """
     return _attribute_scores(spark, data_dir, output_folder(spark, output_dir), "artist")
 
 
 def blend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uncut blend, seeds included, beside what neighbourhood, title and popularity each gave."""
+    """The uncut blend, seeds included, beside what neighbourhood, title and popularity each gave.
+
+    Returns ``(pid, track_uri, neighborhood, title, popularity, weight)``; a signal without a score is null.
+    """
     return score_table(*corpus_and_queries(spark, data_dir), Settings())
 
 
 def blend_all_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uncut blend with the album and artist signals switched on, beside what each of the five gave."""
+    """The uncut blend with the album and artist signals switched on, beside what each of the five gave.
+
+    Returns the columns of :func:`blend_scores`, with ``album`` and ``artist`` before ``weight``.
+    """
     return score_table(*corpus_and_queries(spark, data_dir), Settings(divisors=ALL_DIVISORS))
 
 

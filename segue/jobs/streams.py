@@ -18,14 +18,20 @@ from segue.streaming.sessions import SessionSuggestions
 
 
 def stream_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer the query playlists as they arrive, each once."""
+    """Answer the query playlists as they arrive, each once.
+
+    Returns ``(pid, n_tracks, track_list)`` with the lists of the main job; a list may be empty.
+    """
     recommender = Recommender(read_table(spark, data_dir, "playlists"))
     stream = QueryAnswers(spark, f"{output_folder(spark, output_dir)}/query_answers", recommender)
     return stream.catch_up(stream_table(spark, data_dir, "query_playlists"))
 
 
 def stream_revision_upserts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply a late and repeating stream of revisions to the stored corpus; deletions stay as rows."""
+    """Apply a late and repeating stream of revisions to the stored corpus; deletions stay as rows.
+
+    Returns ``(pid, revision_id, modified_at, deleted, name, track_list)`` of each latest version.
+    """
     playlists = read_table(spark, data_dir, "playlists")
     stream = RevisionUpserts(spark, f"{output_folder(spark, output_dir)}/revision_upserts", playlists)
     is_alive = ~F.col("deleted")
@@ -40,27 +46,39 @@ def stream_revision_upserts(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def stream_rarity_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep rarity factors and popularity counts current as tracks are added to playlists."""
+    """Keep rarity factors and popularity counts current as tracks are added to playlists.
+
+    Returns ``(track_uri, n_occurrences, n_playlists, factor)`` over the corpus and all adds so far.
+    """
     playlists = read_table(spark, data_dir, "playlists")
     stream = LiveFactors(spark, f"{output_folder(spark, output_dir)}/live_factors", playlists)
     return stream.catch_up(stream_table(spark, data_dir, "track_adds"))
 
 
 def stream_trending_tracks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a recent popularity pool: the 750 most added tracks of every three days."""
+    """Keep a recent popularity pool: the 750 most added tracks of every three days.
+
+    Returns ``(window_start, pos, track_uri, n)``; adds that arrive over a day late do not count.
+    """
     stream = TrendingTracks(spark, f"{output_folder(spark, output_dir)}/trending_tracks")
     return stream.catch_up(stream_table(spark, data_dir, "track_adds"))
 
 
 def stream_artist_affinity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Notice, as tracks are added, when a playlist starts to favour an artist."""
+    """Notice, as tracks are added, when a playlist starts to favour an artist.
+
+    Returns ``(pid, artist_uri, n, factor_sum, reached_at)``, where ``reached_at`` is the time of the second add.
+    """
     playlists = read_table(spark, data_dir, "playlists")
     stream = ArtistAffinity(spark, f"{output_folder(spark, output_dir)}/artist_affinity", playlists)
     return stream.catch_up(stream_table(spark, data_dir, "track_adds"))
 
 
 def stream_session_suggestions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Suggest five tracks after each burst of additions to a playlist."""
+    """Suggest five tracks after each burst of additions to a playlist.
+
+    Returns ``(pid, session_start, pos, track_uri, weight)``; a pause of over half an hour ends a burst.
+    """
     playlists = read_table(spark, data_dir, "playlists")
     stream = SessionSuggestions(spark, f"{output_folder(spark, output_dir)}/session_suggestions", playlists)
     return stream.catch_up(stream_table(spark, data_dir, "track_adds"))

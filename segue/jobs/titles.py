@@ -15,79 +15,118 @@ from segue.workspace import materialize
 
 
 def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every title in lower case and without repost mark, links, punctuation and non-ASCII characters."""
+    """Every title in lower case and without repost mark, links, punctuation and non-ASCII characters.
+
+    Returns ``(role, pid, cleaned)``; white space stays as it is, and a null title stays null.
+    """
     cleaned = text.cleaned("name").alias("cleaned")
     return by_role(*(table.select("pid", cleaned) for table in corpus_and_queries(spark, data_dir)))
 
 
 def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every title as its lower-cased tokens in order, before any is stemmed or dropped."""
+    """Every title as its lower-cased tokens in order, before any is stemmed or dropped.
+
+    Returns ``(role, pid, pos, token)``; only ASCII white space splits, and punctuation stays.
+    """
     return by_role(*map(titles.title_tokens, corpus_and_queries(spark, data_dir)))
 
 
 def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct token of all titles, with its English stem and its frequency."""
+    """Every distinct token of all titles, with its English stem and its frequency.
+
+    Returns ``(token, stem, n)`` over corpus and queries together.
+    """
     return titles.token_stems(_all_titles(spark, data_dir))
 
 
 def title_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every title as its tokens and their stems, in order, less the stems too short to match on."""
+    """Every title as its tokens and their stems, in order, less the stems too short to match on.
+
+    Returns ``(role, pid, pos, token, term)``; ``pos`` counts all tokens, so it may have gaps.
+    """
     vocabulary = materialize(titles.build_vocabulary(_all_titles(spark, data_dir)))
     return by_role(*(titles.title_terms(table, vocabulary) for table in corpus_and_queries(spark, data_dir)))
 
 
 def title_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many term occurrences of each corpus title a query's title shares."""
+    """How many term occurrences of each corpus title a query's title shares.
+
+    Returns ``(query_pid, pid, overlap)`` where that is positive; repeats count on the corpus side only.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     return titles.title_overlaps(playlists, titles.build_vocabulary(playlists), titles.query_terms(queries))
 
 
 def title_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score tracks by the playlists whose titles share terms with a query's, and store the scores uncut."""
+    """Score tracks by the playlists whose titles share terms with a query's, and store the scores uncut.
+
+    Returns ``(pid, track_uri, weight)``: the shared terms times the track's occurrences, summed over playlists.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     scores = tally(Recommender(playlists).votes("title", queries))
     return store_table(scores, f"{output_folder(spark, output_dir)}/title_scores")
 
 
 def title_scores_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Title scores after cleaning, so that punctuation and links no longer keep words apart."""
+    """Title scores after cleaning, so that punctuation and links no longer keep words apart.
+
+    Returns ``(pid, track_uri, weight)``; a title wholly outside ASCII matches nothing.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     return tally(Recommender(playlists, Settings(clean_titles=True)).votes("title", queries))
 
 
 def title_scores_with_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Title scores after the stop words in ``title_lexicon`` are dropped and its synonyms unified."""
+    """Title scores after the stop words in ``title_lexicon`` are dropped and its synonyms unified.
+
+    Returns ``(pid, track_uri, weight)``. The lexicon applies once to each token, before stemming.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     return tally(Recommender(playlists, lexicon=read_table(spark, data_dir, "title_lexicon")).votes("title", queries))
 
 
 def title_scores_with_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Title scores after each rare term, in the corpus or a query, is replaced by its likely correction."""
+    """Title scores after each rare term, in the corpus or a query, is replaced by its likely correction.
+
+    Returns ``(pid, track_uri, weight)``; the corrections are those of :func:`title_spelling_variants`.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     return tally(term_mining.respelled_title_votes(playlists, titles.query_terms(queries)))
 
 
 def term_top_tracks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a lookup from each title term to its best 500 tracks, to serve playlists that have only a title."""
+    """Store a lookup from each title term to its best 500 tracks, to serve playlists that have only a title.
+
+    Returns ``(term, pos, track_uri, weight)``.
+    """
     playlists = read_table(spark, data_dir, "playlists")
     lookup = term_mining.top_tracks_by_term(playlists, titles.build_vocabulary(playlists))
     return store_table(lookup, f"{output_folder(spark, output_dir)}/term_top_tracks")
 
 
 def related_title_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five likely synonyms for each term of the queries: corpus terms that lead to the same tracks."""
+    """Five likely synonyms for each term of the queries: corpus terms that lead to the same tracks.
+
+    Returns ``(term, pos, other_term, n_shared, jaccard)``, comparing the terms' hundred best tracks.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     return term_mining.related_terms(playlists, titles.query_terms(queries))
 
 
 def title_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map rare title terms to a common term one edit away, so that mistyped titles can match."""
+    """Map rare title terms to a common term one edit away, so that mistyped titles can match.
+
+    Returns ``(term, correction, n_term, n_correction)``; a term is common from five corpus titles on.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     return term_mining.spelling_variants(playlists, titles.build_vocabulary(playlists), titles.query_terms(queries))
 
 
 def suggest_title_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three new title terms for each query, from the titles of the playlists that share its tracks."""
+    """Three new title terms for each query, from the titles of the playlists that share its tracks.
+
+    Returns ``(pid, pos, term, weight)``, where each neighbour adds its similarity to each of its terms.
+    """
     playlists, queries = corpus_and_queries(spark, data_dir)
     seeds = neighborhood.weighted_seeds(queries, rarity_factors(playlists, exact=True))
     similar = neighborhood.neighbors(Corpus(playlists), seeds)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.concurrency import side_by_side
-from segue.functions.weights import exact_rarity, heaviest_first
+from segue.functions.weights import MILLION, rarity_in_millionths
 from segue.operators.joins import Skewed, sized_join, skew_join, union_all
 from segue.operators.partitioning import spread
 from segue.operators.ranking import top_k
@@ -53,7 +53,10 @@ def suggest_items(
     ordinary = spread(by_basket.join(bulk, "anti"), "basket")
     baskets = materialize(ordinary.groupBy("basket").agg(F.collect_list("item").alias("items")))
     in_bulk = materialize(by_basket.join(bulk, "semi").groupBy("basket", "item").agg(F.count("*").alias("times")))
-    items = materialize(_item_statistics(baskets, in_bulk, numerator, light_lines))
+    # Weights are in millionths. Only bulk baskets, or unusual settings, can take them beyond 64 bits.
+    is_bounded = not size_of(bulk).rows and numerator * MILLION * bulk_lines**3 < 2**63
+    factor = rarity_in_millionths("n_baskets", numerator).cast("bigint" if is_bounded else "decimal(38, 0)")
+    items = materialize(_item_statistics(baskets, in_bulk, light_lines).withColumn("factor", factor))
 
     postings = Skewed(baskets.selectExpr("basket", "explode(items) AS item", "items"), "item")
     heavy = materialize(items.where("is_heavy").select("item"))
@@ -69,11 +72,11 @@ def suggest_items(
     answers = [answer(small, are_small=True)]
     if size_of(bulk).rows:
         answers.append(answer(skew_join(in_bulk, asking, "basket"), are_small=False))
-    return union_all(answers).selectExpr("query", "pos", "item", "double(weight) AS weight")
+    return union_all(answers).selectExpr("query", "pos", "item", f"double(weight) / {MILLION} AS weight")
 
 
-def _item_statistics(baskets: DataFrame, in_bulk: DataFrame, numerator: int, light_lines: int) -> DataFrame:
-    """``(item, factor, reach, is_heavy)``, where ``reach`` counts the lines of the item's ordinary baskets."""
+def _item_statistics(baskets: DataFrame, in_bulk: DataFrame, light_lines: int) -> DataFrame:
+    """``(item, n_baskets, reach, is_heavy)``, where ``reach`` counts the lines of the item's ordinary baskets."""
     in_ordinary = baskets.selectExpr("items", "posexplode(items) AS (place, item)").selectExpr(
         "item", "int(array_position(items, item) = place + 1) AS is_first", "size(items) AS reach"
     )
@@ -81,7 +84,6 @@ def _item_statistics(baskets: DataFrame, in_bulk: DataFrame, numerator: int, lig
         in_ordinary.union(in_bulk.selectExpr("item", "1", "0"))
         .groupBy("item")
         .agg(F.sum("is_first").alias("n_baskets"), F.sum("reach").alias("reach"))
-        .select("item", exact_rarity("n_baskets", numerator).alias("factor"), "reach")
         .withColumn("is_heavy", F.col("reach") > light_lines)
     )
 
@@ -155,7 +157,7 @@ class _Search:
         )
 
     def _best(self, scores: DataFrame) -> DataFrame:
-        return top_k(scores, ["query"], [*heaviest_first(scores, "weight"), "item"], self._k)
+        return top_k(scores, ["query"], [F.desc("weight"), "item"], self._k)
 
     def _unproven(self, ranked: DataFrame, tail_draws: DataFrame) -> DataFrame:
         """The queries for which an item that is in no head might still belong in the answer.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions import lists
-from segue.functions.weights import exact_rarity, heaviest_first
+from segue.functions.weights import MILLION, rarity_in_millionths
 from segue.operators.entries import bare, memberships, occurrences
 from segue.operators.joins import sized_join, skew_join
 from segue.operators.partitioning import spread
@@ -21,7 +21,10 @@ from segue.workspace import columns_of, materialize, materialize_with
 
 
 class TrackOffers:
-    """What each corpus track offers: its similar tracks, each for its rarity factor times their shared playlists."""
+    """What each corpus track offers: its similar tracks, each for its rarity factor times their shared playlists.
+
+    No offer exceeds the numerator, so sums of millions of them fit 64 bits of millionths.
+    """
 
     def __init__(self, playlists: DataFrame, numerator: int = NUMERATOR):
         tracks = shared_playlists(playlists, lists.track_set())
@@ -34,7 +37,7 @@ class TrackOffers:
         )
         named = offers.join(tracks.catalog.selectExpr("id", "item AS track_uri"), "id")
         self._table, totals = materialize_with(
-            named.withColumn("factor", exact_rarity("n_playlists", numerator)),
+            named.withColumn("factor", rarity_in_millionths("n_playlists", numerator)),
             offers=F.expr("sum(n_playlists * size(offers))"),
         )
         self._n_offers = totals["offers"] or 0
@@ -67,9 +70,9 @@ class TrackOffers:
         )
         if barred is not None:
             totals = sized_join(totals, barred, barred.columns, "anti")
-        ranked = top_k(totals, keys, [*heaviest_first(totals, "weight"), "id"], k)
+        ranked = top_k(totals, keys, [F.desc("weight"), "id"], k)
         named = skew_join(ranked, columns_of(self._table, "track_uri", "id"), "id", costly=True)
-        return named.selectExpr(*keys, "pos", "track_uri", "double(weight) AS weight")
+        return named.selectExpr(*keys, "pos", "track_uri", f"weight / {MILLION} AS weight")
 
 
 def extend_playlists(playlists: DataFrame, k: int = 10) -> DataFrame:

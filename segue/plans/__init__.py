@@ -1 +1 @@
-"""Compositions of operators: the recommender, the resumable pipeline and the upkeep of stored tables."""
+"""Compositions of operators: the recommender, the resumable staged run and the upkeep of stored tables."""

@@ -29,7 +29,7 @@ class Stages:
         return store_table(build(), path)
 
 
-def run_pipeline(
+def run_stages(
     spark: SparkSession,
     corpus_folder: str,
     query_folder: str,

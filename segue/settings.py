@@ -7,6 +7,9 @@ NUMERATOR = 1_000_000
 POOL_SIZE = 750
 LIST_LENGTH = 500
 
+# An exact factor is worked out in 64 bits of millionths.
+_MAX_NUMERATOR = 10**12
+
 SIGNALS = ("neighborhood", "title", "popularity", "album", "artist")
 
 # What each signal is divided by before the signals are added up.
@@ -37,6 +40,8 @@ class Settings:
             value = getattr(self, name)
             if not isinstance(value, int) or value < 1:
                 raise ValueError(f"{name} must be a positive integer, not {value!r}")
+        if self.numerator > _MAX_NUMERATOR:
+            raise ValueError(f"numerator must not exceed {_MAX_NUMERATOR:,}")
         if not self.divisors:
             raise ValueError("at least one signal must be switched on")
         for signal, divisor in self.divisors.items():

@@ -8,7 +8,7 @@ import pytest
 from segue import Settings, cli
 from segue.jobs.files import ingest_folders, submit_folders
 from segue.operators.quality import audit_lists
-from segue.plans import pipeline
+from segue.plans import staged
 from segue.sources import deliveries
 from segue.sources.submission import parse_submission, read_submission, write_submission
 from tests import odd_rows
@@ -101,7 +101,7 @@ def test_the_audit_finds_every_kind_of_wrong_list(spark, tmp_path):
 
 
 def test_a_stopped_run_resumes_from_its_finished_stages(spark, folders, tmp_path, monkeypatch, expected_lines):
-    store = pipeline.store_table
+    store = staged.store_table
 
     def stop_in_title_scores(table, path):
         if not path.endswith("title_scores"):
@@ -110,7 +110,7 @@ def test_a_stopped_run_resumes_from_its_finished_stages(spark, folders, tmp_path
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(pipeline, "store_table", stop_in_title_scores)
+        patch.setattr(staged, "store_table", stop_in_title_scores)
         submit_folders(spark, *folders, f"{tmp_path}/out")
     finished = {marker: marker.stat().st_mtime_ns for marker in tmp_path.glob("out/stages/*/*/_SUCCESS")}
     assert {"corpus", "queries", "factors", "neighborhood_scores"} <= {marker.parent.name for marker in finished}
@@ -125,7 +125,7 @@ def test_new_input_or_settings_never_reuse_old_stages(spark, tmp_path):
 
     corpus, queries = deliver("corpus", "1.json", playlist(1, "a b c")), deliver("queries", "q.json", playlist(9, "a"))
     paths = (corpus, queries, f"{tmp_path}/stages", f"{tmp_path}/text")
-    pipeline.run_pipeline(spark, *paths, "first", Settings(list_length=1))
+    staged.run_stages(spark, *paths, "first", Settings(list_length=1))
     assert exported_text(tmp_path / "text") == "first\n9, b\n"
 
     deliver("corpus", "2.json", playlist(2, "a c"))
