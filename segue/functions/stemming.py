@@ -35,6 +35,7 @@ _SECOND_DERIVATIONS = {
 }
 _ENDINGS = "al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|ism|ate|iti|ous|ive|ize|(?<=[st])ion"
 
+# Region R1 starts after the first consonant that follows a vowel, and R2 after the next such consonant.
 _VOWEL = "[aeiouy]"
 _OTHER = "[^aeiouy]"
 _SYLLABLE = f"{_OTHER}*+{_VOWEL}++{_OTHER}"
@@ -57,19 +58,14 @@ def _rules() -> Iterator[Rule]:
     yield from _exceptions()
     yield from _plurals()
     yield from _participles()
-    yield rf"^(.+{_OTHER})[yY]\z", "$1i"
-    yield from _replace_in_r1(_DERIVATIONS)
-    # Dropping "ative" belongs to the same step as the table, so its marker shields what it uncovers.
-    yield rf"^({_BEFORE_R2}.*)ative\z", "$1M"
-    yield from _replace_in_r1(_SECOND_DERIVATIONS)
-    yield "M", ""
-    yield _longest_suffix([_ENDINGS], _BEFORE_R2), "$1"
-    yield rf"^(?:({_BEFORE_R2}.*)(?:e|(?<=l)l)|(?!{_ENDS_SHORT}e\z)({_BEFORE_R1}.*)e)\z", "$1$2"
+    yield from _derivations()
+    yield from _endings()
     yield "Y", "y"
     yield "Z", ""
 
 
 def _exceptions() -> Iterator[Rule]:
+    """Freeze short and listed words; in the others, straighten the apostrophes and mark each consonant y."""
     yield r"^.{1,2}\z", "$0Z"
     yield "[‘’‛](?!.?Z)", "'"
     yield rf"^(?:{_INVARIANT})\z", "$0Z"
@@ -80,16 +76,34 @@ def _exceptions() -> Iterator[Rule]:
 
 
 def _plurals() -> Iterator[Rule]:
+    """mom's → mom; caresses → caress, cries → cri, ties → tie, gaps → gap."""
     yield r"'(?:s'?)?\z", ""
     yield rf"^(?:(.*ss)es|(.{{2,}}i)e[sd]|(.?ie)[sd]|({_HAS_VOWEL}[^us])s)\z", "$1$2$3$4"
     yield rf"^(?:{_INVARIANT_IN_SINGULAR})\z", "$0Z"
 
 
 def _participles() -> Iterator[Rule]:
+    """dancing → danc; agreed → agree; hoping → hope; hopping → hop; party → parti."""
     yield rf"^({_HAS_VOWEL})(?:(?<!e)ed|ing)(?:ly)?\z", "$1M"
     yield rf"^({_BEFORE_R1}.*ee)d(?:ly)?\z", "$1"
     yield rf"^(.*(?:at|bl|iz)|(?={_BEFORE_R1}M){_ENDS_SHORT})M\z", "$1e"
     yield r"(?:([bdfgmnprt])\1)?M\z", "$1"
+    yield rf"^(.+{_OTHER})[yY]\z", "$1i"
+
+
+def _derivations() -> Iterator[Rule]:
+    """hopefulness → hopeful → hope."""
+    yield from _replace_in_r1(_DERIVATIONS)
+    # Dropping "ative" belongs to the same step as the second table, so its marker shields what it uncovers.
+    yield rf"^({_BEFORE_R2}.*)ative\z", "$1M"
+    yield from _replace_in_r1(_SECOND_DERIVATIONS)
+    yield "M", ""
+
+
+def _endings() -> Iterator[Rule]:
+    """adjustment → adjust; cease → ceas, controll → control."""
+    yield _longest_suffix([_ENDINGS], _BEFORE_R2), "$1"
+    yield rf"^(?:({_BEFORE_R2}.*)(?:e|(?<=l)l)|(?!{_ENDS_SHORT}e\z)({_BEFORE_R1}.*)e)\z", "$1$2"
 
 
 def _replace_in_r1(replacements: dict[str, str]) -> Iterator[Rule]:

@@ -13,9 +13,9 @@ from segue.workspace import materialize
 
 
 def merge_playlist_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge new, changed and deleted playlists into the stored corpus, and return the living ones.
+    """Merge new, changed and deleted playlists into the stored corpus.
 
-    Returns ``(pid, revision_id, name, modified_at, n_entries, track_list)`` of each latest version.
+    Returns ``(pid, revision_id, name, modified_at, n_entries, track_list)`` of the living playlists.
     """
     corpus = _stored_corpus(spark, data_dir, output_folder(spark, output_dir))
     corpus.merge(read_table(spark, data_dir, "playlist_revisions"))
@@ -23,9 +23,10 @@ def merge_playlist_revisions(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def refresh_rarity_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Update the stored rarity factors from the changed playlists alone, and return the tracks that moved.
+    """Update the stored rarity factors from the changed playlists alone.
 
-    Returns ``(track_uri, old_playlists, new_playlists, factor)``; a vanished track has no factor.
+    Returns ``(track_uri, old_playlists, new_playlists, factor)`` for the tracks that moved; a vanished one has no
+    factor.
     """
     folder = output_folder(spark, output_dir)
     corpus = _stored_corpus(spark, data_dir, folder)
@@ -36,7 +37,7 @@ def refresh_rarity_factors(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def refresh_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Renew the stored lists from the revised corpus, and return what holders of the old ones must change.
+    """Renew the stored lists from the revised corpus, and tell what holders of the old ones must change.
 
     Returns ``(pid, track_uri, old_pos, new_pos, change)``, where a change is added, removed or moved.
     """

@@ -47,18 +47,15 @@ def nearest_playlists(
 
 
 def _buckets(held: DataFrame, champions: DataFrame) -> DataFrame:
-    """``(items, guests, weight)`` per track and bucket, where a playlist comes as often as it holds the track."""
-    columns = ("track", "factor", "array_repeat(pid, int(times)) AS pids")
+    """``(items, times, is_guest, weight)`` for each bucket of each track."""
+    columns = ("track", "factor", "pid", "times")
     at_home = held.selectExpr(*columns, "bucket", "false AS is_guest")
     visiting = champions.selectExpr(*columns, "explode(array_remove(sequence(0, n_buckets - 1), bucket))", "true")
     return (
         at_home.union(visiting)
-        .groupBy("track", "bucket")
-        .agg(
-            F.expr("flatten(collect_list(pids) FILTER (WHERE NOT is_guest)) AS items"),
-            F.expr("flatten(collect_list(pids) FILTER (WHERE is_guest)) AS guests"),
-            F.expr("max(factor) AS weight"),
-        )
+        .groupBy("track", "bucket", "factor")
+        .agg(F.expr("collect_list(struct(pid, times, is_guest)) AS holders"))
+        .selectExpr("holders.pid AS items", "holders.times", "holders.is_guest", "factor AS weight")
     )
 
 

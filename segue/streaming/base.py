@@ -38,7 +38,7 @@ class TableStream(ABC):
             # Reading a batch exactly once also commits the state behind it, even if the upsert is skipped.
             .foreachBatch(lambda batch, batch_id: self.apply(materialize(batch), f"batch-{batch_id}"))
         )
-        with _state_defaults(self.spark):
+        with _stream_defaults(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
@@ -71,15 +71,18 @@ def first_deliveries(adds: DataFrame, horizon: str | None) -> DataFrame:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, for the moment in which a query copies them.
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for the moment in which a query copies them.
 
-    State grows with the feed, so it belongs on disk and not on the heap.
+    State grows with the feed, so it belongs on disk and not on the heap. A batch of many files would otherwise get
+    one task per file just to list them.
     """
+    width = str(task_count(spark))
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(task_count(spark)),
+        "spark.sql.shuffle.partitions": width,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": width,
     }
     with _starting:
         unset = [name for name in defaults if spark.conf.get(name, None) is None]
