@@ -68,11 +68,17 @@ def neighbor_votes(corpus: Corpus, similar: DataFrame) -> DataFrame:
     return votes.selectExpr("query_pid AS pid", "track_uris", "similarity AS weight")
 
 
-def companions(corpus: Corpus, tracks: DataFrame) -> DataFrame:
-    """``(seed_uri, track_uri, strength)`` for the given tracks: occurrences of the one times the other, summed."""
+def companions(corpus: Corpus, tracks: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """``(seed_uri, track_uri, strength)``: occurrences of the one times those of the other, summed over playlists.
+
+    ``tracks`` names the seeds, and ``among``, if given, the only companions that are of interest.
+    """
     held = skew_join(corpus.occurrences(), columns_of(tracks, "track_uri"), "track_uri", "semi")
     holders = held.groupBy("pid", F.col("track_uri").alias("seed_uri")).agg(F.count("*").alias("times"))
-    return corpus.pass_to_tracks(holders).groupBy("seed_uri", "track_uri").agg(F.sum("times").alias("strength"))
+    meetings = corpus.pass_to_tracks(holders)
+    if among is not None:
+        meetings = skew_join(meetings, among, "track_uri", "semi", costly=True)
+    return meetings.groupBy("seed_uri", "track_uri").agg(F.sum("times").alias("strength"))
 
 
 def neighborhood_votes(corpus: Corpus, queries: DataFrame, factors: DataFrame, hit_pairs: int = 100_000) -> DataFrame:

@@ -51,12 +51,11 @@ def explain(recommender: Recommender, queries: DataFrame) -> DataFrame:
         lambda: materialize(neighborhood.weighted_seeds(queries, recommender.factors)),
         lambda: recommender.query_terms(queries),
     )
-    listed = materialize(ranked.select("track_uri").distinct())
 
     def strongest(kind: str, causes: DataFrame, strengths: DataFrame, divisor: float) -> DataFrame:
         """From the queries' ``(pid, cause, weight)`` and the corpus's ``(cause, track_uri, strength)``."""
-        relevant = sized_join(strengths.toDF("cause", "track_uri", "strength"), listed, "track_uri", "semi")
-        offered = sized_join(skew_join(relevant, causes, "cause", costly=True), ranked, ["pid", "track_uri"])
+        by_query = skew_join(strengths.toDF("cause", "track_uri", "strength"), causes, "cause", costly=True)
+        offered = sized_join(by_query, ranked, ["pid", "track_uri"])
         given = offered.withColumn("given", F.expr("weight * strength"))
         best = top_k(given, ["pid", "pos"], [*heaviest_first(given, "given"), "cause"], 1, place="first")
         scaled = F.col("given").cast("double") / float(divisor)
@@ -65,7 +64,7 @@ def explain(recommender: Recommender, queries: DataFrame) -> DataFrame:
     by_seed = strongest(
         "seed",
         columns_of(seeds, "query_pid AS pid", "track_uri AS cause", "weight"),
-        neighborhood.companions(recommender.corpus, seeds),
+        neighborhood.companions(recommender.corpus, seeds, among=ranked.select("track_uri").distinct()),
         recommender.settings.divisors["neighborhood"],
     )
     by_term = strongest(
