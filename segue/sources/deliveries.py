@@ -1,7 +1,8 @@
 """Playlists as they are delivered: folders of files that each hold one JSON document.
 
 A document looks like ``{"playlists": [{"pid": 1, "name": "...", "num_samples": 2, "tracks": [...]}]}`` and
-may span many lines. Unknown fields are ignored. A damaged file is set aside whole.
+may span many lines. Unknown fields are ignored. A damaged file is set aside whole. As everywhere in Spark,
+files whose names start with ``_`` or ``.`` are not read, which suits uploads in progress.
 """
 
 from urllib.parse import unquote
