@@ -11,7 +11,10 @@ WITH listed AS (
 ), judged AS (
     SELECT variant, pid, count(*) FILTER (pos <= n_truth) / n_truth AS r_precision,
            coalesce(sum(1 / log2(pos + 1) / perfect_gain), 0) AS ndcg
-    FROM (SELECT *, unnest(['neighborhood', 'title', 'popularity', 'album', 'artist', 'blend', 'all']) AS variant FROM truth)
+    FROM (
+        SELECT *, unnest(['neighborhood', 'title', 'popularity', 'album', 'artist', 'blend', 'all']) AS variant
+        FROM truth
+    )
     LEFT JOIN listed USING (variant, pid, track_uri)
     GROUP BY variant, pid, n_truth
 )

@@ -4,13 +4,16 @@ WITH wanted AS (
     FROM truth JOIN resolve_track_catalog USING (track_uri)
     WHERE artist_uri IS NOT NULL
 ), listed AS (
-    SELECT pid, artist_uri, min(pos) AS pos FROM recommend_tracks JOIN resolve_track_catalog USING (track_uri) GROUP BY ALL
+    SELECT pid, artist_uri, min(pos) AS pos
+    FROM recommend_tracks JOIN resolve_track_catalog USING (track_uri)
+    GROUP BY ALL
 ), artists AS (
     SELECT pid, count(*) FILTER (pos <= n_truth) / count(*) AS artist_precision
     FROM wanted LEFT JOIN listed USING (pid, artist_uri)
     GROUP BY pid
 ), scenarios AS (
-    SELECT pid, coalesce(regexp_matches(name, '[^ \t\n\v\f\r]'), false) AS has_title, count(DISTINCT track_uri) AS n_seeds
+    SELECT pid, coalesce(regexp_matches(name, '[^ \t\n\v\f\r]'), false) AS has_title,
+           count(DISTINCT track_uri) AS n_seeds
     FROM query_playlists LEFT JOIN seeds USING (pid)
     GROUP BY ALL
 )

@@ -16,7 +16,9 @@ WITH exceptions(token, stem) AS (
            (3, 'iciti', 'ic'), (3, 'ical', 'ic'), (3, 'ful', ''), (3, 'ness', ''), (3, 'ative', '')
 ), marked AS MATERIALIZED (
     SELECT DISTINCT token,
-           regexp_replace(regexp_replace(translate(token, '‘’‛', ''''''''), '^''', ''), '(^|[aeiouy])y', '\1Y', 'g') AS w
+           regexp_replace(
+               regexp_replace(translate(token, '‘’‛', ''''''''), '^''', ''), '(^|[aeiouy])y', '\1Y', 'g'
+           ) AS w
     FROM tokens_by_reading
 ), regions AS MATERIALIZED (
     SELECT token,
@@ -54,12 +56,15 @@ WITH exceptions(token, stem) AS (
     QUALIFY row_number() OVER (PARTITION BY token ORDER BY length(suffix) DESC) = 1
 ), step_3 AS MATERIALIZED (
     SELECT token, p1, p2,
-           if(length(w) - length(suffix) >= if(suffix = 'ative', p2, p1), left(w, -length(suffix)) || replacement, w) AS w
+           if(length(w) - length(suffix) >= if(suffix = 'ative', p2, p1),
+              left(w, -length(suffix)) || replacement, w) AS w
     FROM step_2 LEFT JOIN suffixes ON step = 3 AND ends_with(w, suffix)
     QUALIFY row_number() OVER (PARTITION BY token ORDER BY length(suffix) DESC) = 1
 ), step_4 AS MATERIALIZED (
     SELECT token, p1, p2,
-           regexp_replace(w, '(al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|ism|ate|iti|ous|ive|ize|ion)$', '') AS head,
+           regexp_replace(
+               w, '(al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|ism|ate|iti|ous|ive|ize|ion)$', ''
+           ) AS head,
            if(length(head) >= p2 AND (w NOT LIKE '%ion' OR regexp_matches(head, '[st]$')), head, w) AS w
     FROM step_3
 ), step_5 AS MATERIALIZED (

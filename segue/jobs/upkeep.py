@@ -45,10 +45,9 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, output_dir: str
     queries = read_table(spark, data_dir, "query_playlists")
     corpus = _stored_corpus(spark, data_dir, folder)
     stored = StoredLists(spark, f"{folder}/recommendations")
-    unrevised = corpus.playlists(version=0)
 
     def store_old_lists() -> None:
-        stored.start(lambda: Recommender(unrevised).recommend(queries))
+        stored.start(lambda: Recommender(corpus.playlists(version=0)).recommend(queries))
 
     def prepare_new_lists() -> DataFrame:
         corpus.merge(read_table(spark, data_dir, "playlist_revisions"))

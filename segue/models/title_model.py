@@ -27,7 +27,7 @@ _PREFIX_LENGTH = 4
 _SMOOTHINGS = (50, 200, 800, 3200, 12800, 51200)
 _POPULARITY_SHARE = 0.05
 # Chances are stored as integer multiples of 1 / _UNITS, so that their sums do not depend on row order.
-_UNITS = 10**15
+_UNITS = 10**13
 
 
 @dataclass(frozen=True)

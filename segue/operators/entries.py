@@ -3,11 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.functions.lists import track_set
-from segue.operators.joins import skew_join
-from segue.operators.partitioning import spread
-from segue.workspace import materialize
-
 
 def bare(playlists: DataFrame, *carried: str) -> DataFrame:
     """The playlists without albums and artists, to be shuffled or stored cheaply."""
@@ -31,22 +26,6 @@ def memberships(playlists: DataFrame) -> DataFrame:
     return pairs.where("track_uri IS NOT NULL")
 
 
-def numbered_tracks(playlists: DataFrame) -> DataFrame:
-    """``(track_uri, n_playlists, track)``, materialized; iterative jobs shuffle the number, not the URI."""
-    counts = memberships(playlists).groupBy("track_uri").agg(F.count("*").alias("n_playlists"))
-    return materialize(counts.withColumn("track", F.monotonically_increasing_id()))
-
-
-def numbered_memberships(playlists: DataFrame, tracks: DataFrame) -> DataFrame:
-    """The corpus as a graph, materialized: edges ``(pid, track)`` with the degrees of both ends.
-
-    ``tracks`` comes from :func:`numbered_tracks`; the degrees are ``n_tracks`` and ``n_playlists``.
-    """
-    sets = spread(playlists.select("pid", track_set().alias("track_uris")), "pid")
-    edges = skew_join(unnest(sets.withColumn("n_tracks", F.size("track_uris"))), tracks, "track_uri")
-    return materialize(edges.select("pid", "track", "n_tracks", "n_playlists"))
-
-
 def unnest(lists: DataFrame) -> DataFrame:
     """Turn the array ``track_uris`` into one row per non-null ``track_uri``."""
     rows = lists.withColumn("track_uri", F.explode("track_uris")).drop("track_uris")

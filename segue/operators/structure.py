@@ -20,7 +20,6 @@ def connected_roots(edges: DataFrame) -> DataFrame:
     """
     graph = LoopState("contraction")
     edges, _ = graph.renew(_simple(edges))
-    roots = edges.selectExpr("a AS node", "b AS root")
     levels = []
     while size_of(edges).rows:
         neighbors = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
@@ -32,8 +31,7 @@ def connected_roots(edges: DataFrame) -> DataFrame:
             edges = skew_join(edges, columns_of(leaders, f"node AS {end}", f"root AS new_{end}"), end, costly=True)
         edges, _ = graph.renew(_simple(edges.selectExpr("new_a AS a", "new_b AS b")))
 
-    if levels:
-        roots = levels.pop()
+    roots = levels.pop() if levels else edges.toDF("node", "root")
     for leaders in reversed(levels):
         above = skew_join(leaders, columns_of(roots, "node AS root", "root AS higher"), "root", "left")
         roots = above.selectExpr("node", "coalesce(higher, root) AS root")

@@ -160,9 +160,7 @@ def score_table(playlists: DataFrame, queries: DataFrame, settings: Settings) ->
     return table.select(*columns, weight.alias("weight"))
 
 
-def rank_signals(
-    signals: Mapping[str, DataFrame], blend: Blend, queries: DataFrame, list_length: int
-) -> DataFrame:
+def rank_signals(signals: Mapping[str, DataFrame], blend: Blend, queries: DataFrame, list_length: int) -> DataFrame:
     """Blend fresh votes or stored scores into lists ``(pid, pos, track_uri, weight)`` of unseen tracks."""
     candidates = tally_unseen(signals, queries)
     return blend.best(candidates, list_length).select("pid", "pos", "track_uri", "weight")
