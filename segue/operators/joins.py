@@ -51,8 +51,8 @@ class Skewed:
         self._hot_keys: DataFrame | None = None
         self._salted: DataFrame | None = None
 
-    def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join with ``other``."""
+    def join(self, other: DataFrame, how: str = "inner", strategy: str = "merge") -> DataFrame:
+        """An inner, left, semi or anti join with ``other``; ``strategy`` is the hint for when it is shuffled."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"cannot salt a join of kind {how!r}")
         other = materialize(other)
@@ -62,7 +62,7 @@ class Skewed:
             self._salted = self._salt(other)
         every_salt = F.expr("explode(sequence(0L, _salts - 1))")
         copies = self._with_salt_count(other).withColumn("_salt", every_salt).drop("_salts")
-        return self._salted.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+        return self._salted.join(copies.hint(strategy), [*self._keys, "_salt"], how).drop("_salt")
 
     def _salt(self, other: DataFrame) -> DataFrame:
         """Salt the keys with more than half a task's share of the load; there are under two of them per task."""
@@ -72,7 +72,8 @@ class Skewed:
         share = F.try_divide("_load", loads.agg(F.sum("_load")).scalar())
         salts = F.ceil(share * 2 * task_count(other.sparkSession)).alias("_salts")
         self._hot_keys = materialize(loads.select(*self._keys, salts).where("_salts > 1"))
-        salt = F.pmod(F.xxhash64(*rows.columns), "_salts")
+        hashable = [name for name, kind in rows.dtypes if not re.search(r"\bmap<|\bvariant\b(?!:)", kind)]
+        salt = F.pmod(F.xxhash64(*hashable), "_salts")
         return self._with_salt_count(rows).withColumn("_salt", salt).drop("_salts")
 
     def _with_salt_count(self, frame: DataFrame) -> DataFrame:

@@ -10,21 +10,25 @@ from segue.operators.partitioning import spread
 from segue.operators.similarity import closest_by_cosine, shared_playlists
 from segue.workspace import LoopState, columns_of, materialize, size_of
 
+_PASSES_BY_ID = 3
+
 
 def connected_roots(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for the nodes of undirected ``edges`` ``(a, b)``; connected nodes share a root.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins whichever of itself and its
     neighbours has the least hash, and the graph of these classes is contracted in turn. Each pass removes a
-    constant share of the nodes on average, so even one long chain takes only logarithmically many.
+    constant share of the nodes on average, so even one long chain takes only logarithmically many. The first
+    passes go by the ids themselves, which settles at once the stars around a least id that callers tend to give.
     """
     graph = LoopState("contraction")
     edges, _ = graph.renew(_simple(edges))
     levels = []
     while size_of(edges).rows:
         neighbors = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        least = neighbors.groupBy("node").agg(F.expr(f"min_by(other, xxhash64(other, {len(levels)})) AS other"))
-        leader = f"if(xxhash64(other, {len(levels)}) < xxhash64(node, {len(levels)}), other, node)"
+        rank = "{}" if len(levels) < _PASSES_BY_ID else f"xxhash64({{}}, {len(levels)})"
+        least = neighbors.groupBy("node").agg(F.expr(f"min_by(other, {rank.format('other')}) AS other"))
+        leader = f"if({rank.format('other')} < {rank.format('node')}, other, node)"
         leaders = materialize(least.selectExpr("node", f"{leader} AS root"))
         levels.append(leaders)
         for end in ("a", "b"):
