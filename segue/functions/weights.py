@@ -11,6 +11,8 @@ from pyspark.sql.types import DecimalType
 EXACT = "decimal(38, 6)"
 MILLION = 10**6
 
+_WORD_LIMIT = 2**63 - 1
+
 
 def rarity(n_playlists: str, numerator: int) -> Column:
     """``numerator`` over the count in the named column; null where that is 0."""
@@ -31,10 +33,13 @@ def heaviest_first(frame: DataFrame, weight: str) -> list[Column]:
     """The sort keys for descending order of a weight column.
 
     A sort decodes a wide decimal anew for every comparison. Its whole part and its fraction give the same
-    order and fit a machine word each.
+    order and fit a machine word each; only weights too large for that are compared as they are.
     """
     kind = frame.schema[weight].dataType
     if not isinstance(kind, DecimalType) or kind.scale != 6:
         return [F.desc(weight)]
-    whole = f"bigint(`{weight}`)"
-    return [F.expr(whole).desc(), F.expr(f"CAST(`{weight}` - {whole} AS decimal(6, 6))").desc()]
+    exact = F.col(weight)
+    fits = exact.between(1 - _WORD_LIMIT, _WORD_LIMIT - 1)
+    whole = F.when(fits, exact.cast("long")).when(exact > 0, _WORD_LIMIT).when(exact < 0, -_WORD_LIMIT)
+    fraction = F.when(fits, (exact - exact.cast("long")).cast("decimal(6, 6)"))
+    return [whole.desc(), fraction.desc(), F.when(~fits, exact).desc()]

@@ -19,7 +19,7 @@ from segue.operators.entries import memberships, unnest
 from segue.operators.joins import sized_join, union_all
 from segue.operators.ranking import best_tracks
 
-_MAX_DENOMINATOR = 10_000
+_WHOLE_DIGITS = 32
 
 
 def valid_votes(votes: DataFrame) -> DataFrame:
@@ -62,31 +62,31 @@ def exclude_seeds(scores: DataFrame, queries: DataFrame) -> DataFrame:
 class Blend:
     """A sum of signal columns, each over its own divisor.
 
-    The divisors are brought onto one denominator, so that ranking needs no division and ties are exact. Divisors
-    without a small one, such as learned values, are applied to the exact totals and give six decimals.
+    The divisors are brought onto one denominator, so that ranking needs no division and ties are exact. Nothing is
+    ever rounded: where a total times that denominator exceeds 32 digits, the job fails. Learned divisors should
+    therefore be given to a few digits.
     """
 
     def __init__(self, divisors: Mapping[str, float | Fraction]):
         shares = {name: 1 / Fraction(str(divisor)) for name, divisor in divisors.items()}
-        common = math.lcm(*(share.denominator for share in shares.values()))
-        self._denominator = common if common <= _MAX_DENOMINATOR else 1
-        self._multipliers = {name: share * self._denominator for name, share in shares.items()}
+        self._denominator = math.lcm(*(share.denominator for share in shares.values()))
+        self._multipliers = {name: int(share * self._denominator) for name, share in shares.items()}
+        if max(map(abs, self._multipliers.values())) >= 10**_WHOLE_DIGITS:
+            raise ValueError(f"these divisors have too many digits to be blended exactly: {dict(divisors)}")
 
     @property
     def points(self) -> Column:
         """The blend times the common denominator: what candidates are ordered by."""
-
-        def term(name: str, times: Fraction) -> str:
-            if times.denominator == 1:
-                return f"coalesce(`{name}`, 0) * {times}L"
-            return f"CAST(coalesce(`{name}`, 0) * {float(times)}d AS {EXACT})"
-
-        return F.expr(" + ".join(term(*multiplier) for multiplier in self._multipliers.items())).cast(EXACT)
+        terms = (
+            f"nvl2(`{name}`, CAST(`{name}` AS {EXACT}) * {times}BD, 0)" for name, times in self._multipliers.items()
+        )
+        # Outside ANSI mode an overflow would be a silent null.
+        return F.coalesce(F.expr(" + ".join(terms)).cast(EXACT), F.raise_error("a blended weight is out of range"))
 
     @property
     def weight(self) -> Column:
         """The blend itself, from a column ``points``."""
-        return (F.col("points") / self._denominator).cast("double")
+        return F.col("points").cast("double") / float(self._denominator)
 
     @property
     def applies(self) -> Column:

@@ -1,15 +1,17 @@
 """The recommender on an example small enough to work out by hand."""
 
+import math
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from segue import Recommender, Settings
 from segue.jobs.common import corpus_and_queries
 from segue.operators import neighborhood, titles
 from segue.operators.corpus import Corpus
 from segue.operators.rarity import rarity_factors
-from segue.operators.scores import tally
+from segue.operators.scores import Blend, tally
 from tests.support import assert_same_table, defined, entry, final_plan, frame, playlist, rows
 
 CREDITS = {
@@ -122,13 +124,32 @@ def test_summing_hits_apart_changes_no_score(strained, odd_dir):
     assert_same_table(tally(votes), defined("neighborhood_scores", odd_dir))
 
 
-def test_divisors_need_not_be_simple_numbers(spark, queries):
+def test_divisors_need_not_be_simple_numbers_but_a_blend_is_never_rounded(spark, queries):
     settings = replace(SETTINGS, divisors={"neighborhood": 0.7310585786, "title": 3.1415926535})
-    billions = frame(spark, VOTES, [(101, "x", 9e12)])
-    ranked = Recommender(table(spark, CORPUS), settings).recommend(queries, extra=[(billions, 1)])
+    recommender = Recommender(table(spark, CORPUS), settings)
+    ranked = recommender.recommend(queries, extra=[(frame(spark, VOTES, [(101, "x", 9e12)]), 1)])
     expected = [9e12, 5 / 0.7310585786 + 1 / 3.1415926535, 5 / 0.7310585786, 4 / 0.7310585786 + 3 / 3.1415926535]
     assert [weight for _, weight in rows(ranked.where("pid = 101"), "pos", "weight")] == pytest.approx(expected)
 
+    with pytest.raises(PySparkException, match="OUT_OF_RANGE"):
+        recommender.recommend(queries, extra=[(frame(spark, VOTES, [(101, "x", 9e15)]), 1)]).collect()
+    with pytest.raises(ValueError, match="too many digits"):
+        Blend({"a": math.pi, "b": math.e, "c": math.sqrt(2), "d": 1})
+
+
+def test_an_unrelated_divisor_splits_no_tie(spark, queries):
+    tables = [[(105, "a", 1.0), (105, "z", 2.0)], [(105, "a", 1.0)], [(101, "x", 1.0)]]
+    extra = [(frame(spark, VOTES, votes), divisor) for votes, divisor in zip(tables, (3, 3, 7))]
+    ranked = Recommender(table(spark, CORPUS)).recommend(queries, extra).where("pid = 105 AND pos > 7")
+    assert rows(ranked, "pos", "track_uri", "weight") == [(8, "a", 2 / 3), (9, "z", 2 / 3)]
+
+
+def test_the_greatest_outside_weights_are_ranked(spark, queries):
+    votes = [(105, "a", 2 * 10**16), (105, "b", 2 * 10**16 + 1), *[(105, "c", 2**63 - 1), (105, "d", -(2**63))] * 2]
+    extra = [(frame(spark, "pid bigint, track_uri string, weight bigint", votes), 1)]
+    ranked = Recommender(table(spark, CORPUS)).recommend(queries, extra).where("pid = 105 AND length(track_uri) = 1")
+    assert rows(ranked, "pos", "track_uri") == [(1, "c"), (2, "b"), (3, "a"), (11, "d")]
+
 
 @pytest.mark.parametrize(
     "wrong",
