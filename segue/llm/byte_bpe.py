@@ -7,6 +7,7 @@ model, and decoding reverses the table. Both directions are maps; nothing is shu
 import base64
 import json
 import os
+from collections.abc import Sequence
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -20,7 +21,13 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from segue.llm.arrays import as_binary, as_lists, as_struct, from_binary, from_lists, offsets_of, run_offsets
 from segue.llm.frames import text_udf, whole_text, with_fields
 
-_SLICE_BYTES = 1 << 22
+_COLUMNS = {
+    "ids": "array<int>",
+    "packed_ids": "binary",
+    "offsets": "array<struct<start: int, end: int>>",
+    "decoded_bytes": "binary",
+}
+_SLICE_BYTES = 5 << 20
 _CHUNKS_PER_CALL = 1024
 _IDS_PER_CALL = 1 << 20
 
@@ -41,9 +48,9 @@ class ByteBpe:
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str):
-        entries = (line.split() for line in Path(ranks_path).read_bytes().splitlines() if line)
+        entries = (line.rpartition(b" ") for line in Path(ranks_path).read_bytes().splitlines() if line)
         table = byte_characters()
-        ranks = {base64.b64decode(token).decode("latin-1").translate(table): int(rank) for token, rank in entries}
+        ranks = {base64.b64decode(token).decode("latin-1").translate(table): int(rank) for token, _, rank in entries}
         tokens = sorted(ranks, key=ranks.get)
         if [ranks[token] for token in tokens] != list(range(len(tokens))) or not ranks.keys() >= set(table):
             raise ValueError("the ranks must count from 0 without gaps, and cover every single byte")
@@ -54,18 +61,25 @@ class ByteBpe:
         self._definition = spark.sparkContext.broadcast(tokenizer.to_str())
         self._spellings = spark.sparkContext.broadcast(json.dumps(tokens))
 
-    def encode(self, docs: DataFrame, offsets: bool = False) -> DataFrame:
-        """``docs`` with the ``ids`` of their whole texts; a null or empty text has none.
+    def encode(self, docs: DataFrame, columns: Sequence[str] = ("ids",)) -> DataFrame:
+        """``docs`` with the chosen ``columns`` for their whole texts; a null or empty text has no tokens.
 
-        ``offsets`` adds a column of that name with each token's range of code points. Tokens that each hold a part
-        of one character all cover it.
+        * ``ids``, or ``packed_ids`` as little-endian 32-bit integers.
+        * ``offsets``: each token's range of code points. Tokens that each hold a part of one character all cover it.
+        * ``decoded_bytes``: what :meth:`decode` gives, here without a second Python worker for each task.
         """
+        makers = {
+            "ids": lambda texts, ids: ids,
+            "packed_ids": lambda texts, ids: as_binary(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy()),
+            "offsets": self._offsets,
+            "decoded_bytes": lambda texts, ids: self._decode(ids),
+        }
 
         def kernel(texts: pa.Array) -> pa.Array:
             ids = self._encode(texts)
-            return as_struct(ids=ids, offsets=self._offsets(texts, ids)) if offsets else as_struct(ids=ids)
+            return as_struct(**{name: makers[name](texts, ids) for name in columns})
 
-        returns = "ids array<int>" + ", offsets array<struct<start: int, end: int>>" * offsets
+        returns = ", ".join(f"{name} {_COLUMNS[name]}" for name in columns)
         return with_fields(docs, text_udf(kernel, returns, _SLICE_BYTES)(whole_text()))
 
     def decode(self, rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segue.llm.arrays import offsets_of, run_offsets
@@ -16,6 +16,10 @@ SLICE_BYTES = 1 << 19
 # What a row is charged besides its text, so that a slice of tiny texts stays small too.
 ROW_BYTES = 256
 
+DOCUMENT_KEY = "struct<id: bigint, text_hash: bigint>"
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(name: str = "text") -> Column:
     """The column as valid UTF-8, with null as the empty text."""
@@ -27,9 +31,6 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"))
 
 
-DOCUMENT_KEY = "struct<id: bigint, text_hash: bigint>"
-
-
 def text_udf(kernel: Callable[..., pa.Array], returns: str, slice_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
     """A column function that calls ``kernel(texts, *other_columns)`` on slices of whole texts."""
 
@@ -37,6 +38,7 @@ def text_udf(kernel: Callable[..., pa.Array], returns: str, slice_bytes: int = S
         parts = text_slices(columns[0], slice_bytes)
         return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
 
+    limit_batches()
     return F.arrow_udf(by_slices, returns)
 
 
@@ -48,9 +50,17 @@ def expand_texts(docs: DataFrame, key: Column, kernel: Callable[..., pa.RecordBa
             for part in text_slices(batch["text"], SLICE_BYTES):
                 yield kernel(batch["text"][part], batch["key"][part])
 
+    limit_batches()
     return docs.select(whole_text().alias("text"), key.alias("key")).mapInArrow(by_slices, schema)
 
 
+def limit_batches() -> None:
+    """Unless the session sets a limit, let Arrow batches have 4 MB: Spark's 10,000 rows are far more in documents."""
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, "4m")
+
+
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """``frame`` with the fields of ``struct`` as columns."""
     name = unused_name(frame, "fields")

@@ -4,15 +4,12 @@ They read ``documents (doc_id, text, ...)``, ``labels (doc_id, quality)``, ``ben
 ``pages (page_id, url)``. Vocabulary files lie in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
 """
 
-import hashlib
 import os
-from itertools import pairwise
+from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segue.llm.arrays import from_lists
 from segue.llm.byte_bpe import ByteBpe
 from segue.llm.decontamination import find_leaks
 from segue.llm.language_model import score_documents
@@ -25,6 +22,9 @@ from segue.llm.token_counts import count_tokens
 from segue.llm.url_filter import judge_urls
 from segue.sources.tables import read_table
 
+# Jobs restated as plain DuckDB SQL, each in a file of its name.
+SQL_FOLDER = Path(__file__).with_name("sql")
+
 # Hosts, each with a path prefix, and the verdict on their pages.
 URL_RULES = {
     "org/": "allow",
@@ -74,18 +74,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, giving digests of the ids and of the bytes."""
-
-    @F.arrow_udf("string")
-    def ids_digest(id_lists: pa.Array) -> pa.Array:
-        ids, offsets = from_lists(id_lists)
-        return pa.array([hashlib.sha256(ids[start:end].astype("<u4")).hexdigest() for start, end in pairwise(offsets)])
-
     codec = ByteBpe(spark, vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return codec.decode(codec.encode(read_table(spark, data_dir, "documents"))).select(
+    return codec.encode(read_table(spark, data_dir, "documents"), ["packed_ids", "decoded_bytes"]).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
+        "length(packed_ids) div 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded_bytes, 256) AS decoded_sha256",
     )
 
 
