@@ -43,7 +43,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, ids, n_tokens, round_trips)``; the last says whether the ids decode to the text."""
     codec = ByteBpe(spark, vocabulary_file("byte_bpe_50k.tiktoken"))
     round_trips = (F.col("decoded_bytes") == whole_text().cast("binary")).alias("round_trips")
-    decoded = codec.decode(codec.encode(docs))
+    decoded = codec.encode(docs, ["ids", "decoded_bytes"])
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trips)
 
 
