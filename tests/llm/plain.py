@@ -10,11 +10,12 @@ from collections.abc import Iterable, Mapping
 from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from segue.llm.jobs import vocabulary_file
-from tests.support import frame, read_records, sample_dir
+from segue.llm.jobs import SQL_FOLDER, vocabulary_file
+from tests.support import frame, open_database, read_records, sample_dir
 
 Texts = Mapping[int, str | None]
 
@@ -51,6 +52,11 @@ def sample_texts(scale: str = "sf0.001", table: str = "documents") -> dict[int,
     return {next(iter(record.values())): record["text"] for record in read_records(sample_dir(scale), table)}
 
 
+def by_sql(job: str, data_dir: str) -> pa.Table:
+    with open_database(data_dir) as database:
+        return database.sql((SQL_FOLDER / f"{job}.sql").read_text()).to_arrow_table()
+
+
 def with_odd_texts(texts: Texts) -> dict[int, str | None]:
     return {**texts, **{10**12 + i: text for i, text in enumerate(ODD_TEXTS)}}
 
