@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from segue.jobs.common import corpus_and_queries, output_folder
-from segue.operators import neighborhood, rarity, sketches
+from segue.operators import rarity, sketches
 from segue.operators.corpus import Corpus
 from segue.operators.entries import occurrences
+from segue.operators.neighbor_sampling import sampled_lists
 from segue.operators.playlist_search import nearest_playlists
 from segue.operators.popularity import popular_pool
 from segue.plans.recommender import score_table
@@ -38,13 +39,11 @@ def approx_popular_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_neighborhood_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the best 500 neighbourhood tracks per query, from a sample of the playlists of popular seeds.
 
-    Returns ``(pid, track_uri, pos, weight)`` with estimated weights.
+    Returns ``(pid, track_uri, pos, weight)``. A query's sample grows until its weights are within about 5%.
     """
     playlists, queries = corpus_and_queries(spark, data_dir)
-    seeds = neighborhood.weighted_seeds(queries, rarity.rarity_factors(playlists))
-    corpus = Corpus(playlists)
-    sample = neighborhood.sampled_neighbors(corpus, seeds)
-    return neighborhood.lists_from_neighbors(corpus, queries, sample).select("pid", "track_uri", "pos", "weight")
+    lists = sampled_lists(Corpus(playlists), queries, rarity.rarity_factors(playlists))
+    return lists.select("pid", "track_uri", "pos", "weight")
 
 
 def approx_similar_playlists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Jobs on playlist titles: from raw text to terms, scores, synonyms and spelling."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from segue.functions import text
 from segue.jobs.common import by_role, corpus_and_queries, output_folder
 from segue.operators import neighborhood, term_mining, titles
-from segue.operators.corpus import Corpus
+from segue.operators.entries import occurrences
 from segue.operators.rarity import rarity_factors
 from segue.operators.scores import tally
 from segue.plans.recommender import Recommender
@@ -13,6 +15,8 @@ from segue.settings import Settings
 from segue.sources.tables import read_table, store_table
 from segue.workspace import materialize
 
+_TITLES_ALONE = Settings(divisors={"title": 1})
+
 
 def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title in lower case and without repost mark, links, punctuation and non-ASCII characters.
@@ -63,7 +67,7 @@ def title_scores(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Returns ``(pid, track_uri, weight)``: the shared terms times the track's occurrences, summed over playlists.
     """
     playlists, queries = corpus_and_queries(spark, data_dir)
-    scores = tally(Recommender(playlists).votes("title", queries))
+    scores = tally(Recommender(playlists, _TITLES_ALONE).votes("title", queries))
     return store_table(scores, f"{output_folder(spark, output_dir)}/title_scores")
 
 
@@ -73,7 +77,7 @@ def title_scores_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(pid, track_uri, weight)``; a title wholly outside ASCII matches nothing.
     """
     playlists, queries = corpus_and_queries(spark, data_dir)
-    return tally(Recommender(playlists, Settings(clean_titles=True)).votes("title", queries))
+    return tally(Recommender(playlists, replace(_TITLES_ALONE, clean_titles=True)).votes("title", queries))
 
 
 def title_scores_with_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +86,8 @@ def title_scores_with_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(pid, track_uri, weight)``. The lexicon applies once to each token, before stemming.
     """
     playlists, queries = corpus_and_queries(spark, data_dir)
-    return tally(Recommender(playlists, lexicon=read_table(spark, data_dir, "title_lexicon")).votes("title", queries))
+    lexicon = read_table(spark, data_dir, "title_lexicon")
+    return tally(Recommender(playlists, _TITLES_ALONE, lexicon=lexicon).votes("title", queries))
 
 
 def title_scores_with_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +134,7 @@ def suggest_title_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     playlists, queries = corpus_and_queries(spark, data_dir)
     seeds = neighborhood.weighted_seeds(queries, rarity_factors(playlists, exact=True))
-    similar = neighborhood.neighbors(Corpus(playlists), seeds)
+    similar = neighborhood.neighbors(occurrences(playlists), seeds)
     return term_mining.suggest_terms(playlists, similar, titles.query_terms(queries))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from segue.functions import lists
 from segue.operators import titles
 from segue.operators.corpus import Corpus
-from segue.operators.joins import sized_join, skew_join
+from segue.operators.joins import skew_join
 from segue.operators.partitioning import spread
 from segue.operators.popularity import occurrence_counts
 from segue.operators.ranking import best_tracks
@@ -82,8 +82,8 @@ class TitleModel:
             "reserve": titled.select("pid", reserve.alias("track_uris"), F.lit(0).alias("weight")),
         }
         score = F.expr(f"coalesce(weight, 0) / {_UNITS} + {_POPULARITY_SHARE}d * prior")
-        scores = sized_join(tally_unseen(votes, titled), self.priors, "track_uri").withColumn("score", score)
-        return best_tracks(scores, k, "score").select("pid", "pos", "track_uri", "score")
+        scores = skew_join(tally_unseen(votes, titled), self.priors, "track_uri", costly=True)
+        return best_tracks(scores.withColumn("score", score), k, "score").select("pid", "pos", "track_uri", "score")
 
 
 def _features(playlists: DataFrame) -> DataFrame:

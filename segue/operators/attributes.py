@@ -43,7 +43,7 @@ def affinities(queries: DataFrame, factors: DataFrame, kinds: tuple[str, ...] =
     """
     seeds = credits(queries, kinds).groupBy("pid", "kind", "uri", "track_uri").agg(F.count("*").alias("times"))
     return (
-        seeds.join(factors, "track_uri")
+        skew_join(seeds, factors, "track_uri")
         .groupBy("pid", "kind", "uri")
         .agg(F.sum("times").alias("n"), F.expr("sum(times * factor) AS factor_sum"))
         .where(F.col("n") >= MIN_SEEDS)
@@ -56,12 +56,18 @@ def with_seed_share(affinity: DataFrame, queries: DataFrame) -> DataFrame:
     return declared.select(*affinity.columns, F.try_divide("n", "num_samples").alias("share"))
 
 
-def attribute_votes(playlists: DataFrame, queries: DataFrame, factors: DataFrame, kind: str) -> DataFrame:
-    """Votes ``(pid, track_uri, weight)``: a recurring album or artist gives its rarity sum to each track."""
-    favored = materialize(affinities(queries, factors, (kind,)).select("pid", "uri", "factor_sum"))
-    their_entries = skew_join(credits(playlists, (kind,)), favored, "uri", "semi")
-    votes = skew_join(their_entries.select("uri", "track_uri").distinct(), favored, "uri", costly=True)
-    return votes.selectExpr("pid", "track_uri", "factor_sum AS weight")
+def attribute_votes(
+    playlists: DataFrame, queries: DataFrame, factors: DataFrame, kinds: tuple[str, ...] = KINDS
+) -> dict[str, DataFrame]:
+    """Votes ``(pid, track_uri, weight)`` by kind: a recurring album or artist gives its rarity sum to each track.
+
+    All kinds share one scan of the corpus.
+    """
+    key = ["kind", "uri"]
+    favored = materialize(affinities(queries, factors, kinds).select("pid", *key, F.col("factor_sum").alias("weight")))
+    their_entries = skew_join(credits(playlists, kinds), favored, key, "semi")
+    votes = skew_join(materialize(their_entries.select(*key, "track_uri").distinct()), favored, key)
+    return {kind: votes.where(F.col("kind") == kind).select("pid", "track_uri", "weight") for kind in kinds}
 
 
 def _by_kind(playlists: DataFrame, kinds: tuple[str, ...]) -> DataFrame:

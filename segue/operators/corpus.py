@@ -4,29 +4,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.concurrency import computed_once
+from segue.functions import text
 from segue.operators.entries import unnest
 from segue.operators.joins import sized_join
 from segue.operators.partitioning import spread
-from segue.workspace import materialize, size_of
+from segue.operators.sieve import sift
+from segue.workspace import materialize, materialize_with, size_of
 
 PIECE_LENGTH = 2000
 
 
+class Census:
+    """All that scoring needs to know of the whole corpus, from one scan and one shuffle.
+
+    Attributes:
+        tracks: ``(track_uri, n_occurrences, n_playlists)``.
+        tokens: the distinct ``token`` values of the titles.
+        longest: the most entries in any playlist with a track.
+    """
+
+    def __init__(self, playlists: DataFrame):
+        parts = F.array("tracks.track_uri", F.array_distinct("tracks.track_uri"), text.tokens("name"))
+        counted, totals = materialize_with(
+            playlists.select(F.posexplode(parts).alias("part", "keys"))
+            .selectExpr("part", "if(part = 0, size(keys), 0) AS length", "explode(keys) AS key")
+            .where("key IS NOT NULL")
+            .groupBy(F.expr("part = 2 AS is_token"), "key")
+            .agg(*map(F.expr, ("count_if(part = 0) AS n", "count_if(part = 1) AS n_sets", "max(length) AS length"))),
+            longest=F.max("length"),
+        )
+        tracks = counted.where("NOT is_token")
+        self.tracks = tracks.selectExpr("key AS track_uri", "n AS n_occurrences", "n_sets AS n_playlists")
+        self.tokens = counted.where("is_token").selectExpr("key AS token")
+        self.longest: int = totals["longest"] or 0
+
+
 class Corpus:
-    """Playlists whose track lists are shuffled once, by playlist.
+    """Playlists whose track lists are shuffled once, by playlist; :meth:`holding` first drops those not needed.
 
     That shuffle moves one row per playlist, so no hit can skew it. Matching, summing per playlist and fanning
     out to its tracks then all run where the list lies. A very long playlist is a neighbour of nearly every
-    query; any that exceed ``piece_length`` are cut into pieces, which go to different tasks.
+    query; any that exceed ``piece_length`` are cut into pieces, which go to different tasks. Looking for them
+    takes a scan, unless the ``longest`` length is known and short enough.
     """
 
-    def __init__(self, playlists: DataFrame, piece_length: int = PIECE_LENGTH):
+    def __init__(self, playlists: DataFrame, piece_length: int = PIECE_LENGTH, longest: int | None = None):
         self.playlists = playlists
         self._piece_length = piece_length
+        self._longest = longest
         lists = playlists.selectExpr("pid", "tracks.track_uri AS track_uris")
         self._lists = lists.where("pid IS NOT NULL AND size(track_uris) > 0")
         self._last_piece = f"(size(track_uris) - 1) div {piece_length}"
 
+    def holding(self, tracks: DataFrame) -> "Corpus":
+        """The playlists that hold a ``track_uri`` of ``tracks``, and few others, chosen at the scan."""
+        holders = sift(self.playlists, F.col("tracks.track_uri"), tracks, "track_uri")
+        return Corpus(holders, self._piece_length, self._longest)
+
     @computed_once
     def long_playlists(self) -> DataFrame:
         """``(pid, last_piece)`` for the playlists that are cut; usually there are none."""
@@ -39,7 +73,7 @@ class Corpus:
     def with_tracks(self, playlist_rows: DataFrame) -> DataFrame:
         """Give each row its playlist's ``track_uris`` in place of ``pid``; a cut playlist gives a row per piece."""
         keys = ["pid"]
-        if size_of(self.long_playlists).rows:
+        if self._is_cut():
             keys.append("piece")
             marked = sized_join(playlist_rows, self.long_playlists, "pid", "left")
             every_piece = F.expr("explode(sequence(0, coalesce(last_piece, 0)))")
@@ -50,8 +84,12 @@ class Corpus:
         """Repeat each row for every track occurrence in its playlist, with ``track_uri`` in place of ``pid``."""
         return unnest(self.with_tracks(playlist_rows))
 
+    def _is_cut(self) -> bool:
+        may_be = self._longest is None or self._longest > self._piece_length
+        return may_be and size_of(self.long_playlists).rows > 0
+
     def _laid_out(self) -> DataFrame:
-        if not size_of(self.long_playlists).rows:
+        if not self._is_cut():
             return spread(self._lists, "pid")
         numbered = self._lists.withColumn("piece", F.expr(f"explode(sequence(0, {self._last_piece}))"))
         cut = F.expr(f"slice(track_uris, piece * {self._piece_length} + 1, {self._piece_length})")

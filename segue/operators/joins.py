@@ -24,7 +24,7 @@ def sized_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how:
     where they are; beyond it both sides are shuffled.
     """
     other = materialize(other)
-    return rows.join(F.broadcast(other) if _fits_broadcast(other) else other.hint("merge"), _as_list(on), how)
+    return rows.join(F.broadcast(other) if fits_broadcast(other) else other.hint("merge"), _as_list(on), how)
 
 
 def skew_join(
@@ -56,7 +56,7 @@ class Skewed:
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"cannot salt a join of kind {how!r}")
         other = materialize(other)
-        if _fits_broadcast(other):
+        if fits_broadcast(other):
             return self._rows.join(F.broadcast(other), self._keys, how)
         if self._salted is None:
             self._salted = self._salt(other)
@@ -118,7 +118,7 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 
 
-def _fits_broadcast(measured: DataFrame) -> bool:
+def fits_broadcast(measured: DataFrame) -> bool:
     return size_of(measured).bytes <= max(broadcast_limit(measured.sparkSession), 0)
 
 

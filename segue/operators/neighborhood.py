@@ -1,9 +1,10 @@
 """The neighbourhood signal: corpus playlists that share seeds with a query vote for their other tracks.
 
-Weights have the type of the rarity factors that go in, so exact factors give exact scores.
+Weights have the type of the rarity factors that go in, so exact factors give exact scores. Factors that come in
+both forms, as ``factor`` and ``exact_factor``, give votes with ``weight`` and ``exact_weight``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.weights import heaviest_first
@@ -11,11 +12,10 @@ from segue.operators.corpus import Corpus
 from segue.operators.entries import occurrences
 from segue.operators.joins import skew_join
 from segue.operators.ranking import best_tracks, top_k
-from segue.operators.scores import tally_unseen
+from segue.operators.scores import tally_unseen, weight_columns
 from segue.settings import LIST_LENGTH
 from segue.workspace import columns_of, materialize, materialize_with
 
-_HASH_RANGE = 2**53
 _HIT_QUERIES = 4
 _SMALL_JOB_IN_HITS = 20
 
@@ -23,57 +23,32 @@ _SMALL_JOB_IN_HITS = 20
 def weighted_seeds(queries: DataFrame, factors: DataFrame) -> DataFrame:
     """``(query_pid, track_uri, n_playlists, weight)`` per known seed: its occurrences times its factor."""
     seeds = occurrences(queries).groupBy("pid", "track_uri").agg(F.count("*").alias("times"))
-    return seeds.join(factors, "track_uri").selectExpr(
-        "pid AS query_pid", "track_uri", "n_playlists", "times * factor AS weight"
+    forms = [name.removesuffix("factor") for name in factors.columns if name.endswith("factor")]
+    return skew_join(seeds, factors, "track_uri").selectExpr(
+        "pid AS query_pid", "track_uri", "n_playlists", *(f"times * {form}factor AS {form}weight" for form in forms)
     )
 
 
-def neighbors(corpus: Corpus, seeds: DataFrame) -> DataFrame:
+def neighbors(held: DataFrame, seeds: DataFrame) -> DataFrame:
     """``(query_pid, pid, n_shared, similarity)`` for each query and playlist with a track in common.
 
-    ``similarity`` adds a seed's weight for every time that the playlist holds it.
+    ``held`` has the corpus's occurrences ``(pid, track_uri)``, and ``similarity`` adds a seed's weight for each.
     """
     return (
-        _seed_matches(corpus, seeds)
+        skew_join(held, seeds, "track_uri")
         .groupBy("query_pid", "pid")
         .agg(F.count_distinct("track_uri").alias("n_shared"), F.sum("weight").alias("similarity"))
     )
 
 
-def nearest(similar: DataFrame, k: int) -> DataFrame:
-    """The ``k`` most similar of each query's :func:`neighbors`; ties go to the smaller pid."""
-    return top_k(similar, ["query_pid"], [*heaviest_first(similar, "similarity"), "pid"], k).drop("pos")
-
-
-def sampled_neighbors(corpus: Corpus, seeds: DataFrame, per_query: int = 2000, per_seed: int = 200) -> DataFrame:
-    """An unbiased estimate of :func:`neighbors` whose size does not grow with the corpus.
-
-    A query's seeds share a budget of ``per_query`` playlists, but each gets at least ``per_seed``. A seed with
-    more playlists than that reaches a sample of them, and each of those stands in for the ones left out. All seeds
-    draw by the same hash of the pid, so several hits pick the same playlists, and every run picks the same ones.
-    """
-    budget = F.greatest(F.lit(per_seed), per_query / F.count("*").over(Window.partitionBy("query_pid")))
-    draw = F.pmod(F.xxhash64("pid"), _HASH_RANGE) / _HASH_RANGE
-    return (
-        _seed_matches(corpus, seeds.withColumn("chance", F.least(F.lit(1.0), budget / F.col("n_playlists"))))
-        .where(draw < F.col("chance"))
-        .groupBy("query_pid", "pid")
-        .agg(F.expr("sum(weight / chance) AS similarity"))
-    )
-
-
-def neighbor_votes(corpus: Corpus, similar: DataFrame) -> DataFrame:
-    """Votes ``(pid, track_uris, weight)``: each neighbour gives its similarity to each of its entries."""
-    votes = corpus.with_tracks(similar.select("query_pid", "pid", "similarity"))
-    return votes.selectExpr("query_pid AS pid", "track_uris", "similarity AS weight")
-
-
 def companions(corpus: Corpus, tracks: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """``(seed_uri, track_uri, strength)``: occurrences of the one times those of the other, summed over playlists.
 
     ``tracks`` names the seeds, and ``among``, if given, the only companions that are of interest.
     """
-    held = skew_join(corpus.occurrences(), columns_of(tracks, "track_uri"), "track_uri", "semi")
+    tracks = columns_of(tracks, "track_uri")
+    corpus = corpus.holding(tracks)
+    held = skew_join(corpus.occurrences(), tracks, "track_uri", "semi")
     holders = held.groupBy("pid", F.col("track_uri").alias("seed_uri")).agg(F.count("*").alias("times"))
     meetings = corpus.pass_to_tracks(holders)
     if among is not None:
@@ -81,6 +56,15 @@ def companions(corpus: Corpus, tracks: DataFrame, among: DataFrame | None = None
     return meetings.groupBy("seed_uri", "track_uri").agg(F.sum("times").alias("strength"))
 
 
+def neighbor_votes(corpus: Corpus, seeds: DataFrame) -> DataFrame:
+    """Votes ``(pid, track_uris, weight)`` with their ``voter``: a neighbour gives its similarity to each entry."""
+    seeds, weights = materialize(seeds), weight_columns(seeds)
+    corpus = corpus.holding(seeds)
+    matches = skew_join(corpus.occurrences(), seeds, "track_uri").groupBy("query_pid", "pid")
+    similar = matches.agg(*(F.sum(name).alias(name) for name in weights)).withColumn("voter", F.col("pid"))
+    return corpus.with_tracks(similar).selectExpr("query_pid AS pid", "track_uris", *weights, "voter")
+
+
 def neighborhood_votes(corpus: Corpus, queries: DataFrame, factors: DataFrame, hit_pairs: int = 100_000) -> DataFrame:
     """The votes of all neighbours of all queries.
 
@@ -90,21 +74,30 @@ def neighborhood_votes(corpus: Corpus, queries: DataFrame, factors: DataFrame, h
     """
     seeds, total = materialize_with(weighted_seeds(queries, factors), pairs=F.sum("n_playlists"))
     if (total["pairs"] or 0) < _SMALL_JOB_IN_HITS * hit_pairs:
-        return neighbor_votes(corpus, neighbors(corpus, seeds))
+        return neighbor_votes(corpus, seeds).drop("voter")
 
+    weights = weight_columns(seeds)
     is_hit = (F.sum("n_playlists") >= hit_pairs) & (F.count("*") >= _HIT_QUERIES)
     hits = materialize(seeds.groupBy("track_uri").agg(is_hit.alias("is_hit")).where("is_hit"))
-    holders = columns_of(seeds, "query_pid AS pid", "track_uri AS seed_uri", "weight")
+    holders = columns_of(seeds, "query_pid AS pid", "track_uri AS seed_uri", *weights)
     by_hits = skew_join(companions(corpus, hits), holders, "seed_uri", costly=True)
-    by_others = neighbor_votes(corpus, neighbors(corpus, skew_join(seeds, hits, "track_uri", "anti")))
-    return by_others.union(by_hits.selectExpr("pid", "array(track_uri)", "weight * strength"))
+    by_others = neighbor_votes(corpus, skew_join(seeds, hits, "track_uri", "anti")).drop("voter")
+    return by_others.union(by_hits.selectExpr("pid", "array(track_uri)", *(f"{name} * strength" for name in weights)))
 
 
-def lists_from_neighbors(corpus: Corpus, queries: DataFrame, similar: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """``(pid, pos, track_uri, weight)``: the best unseen tracks by the votes of the given neighbours alone."""
-    scores = tally_unseen({"weight": neighbor_votes(corpus, similar)}, queries)
-    return best_tracks(scores, k).selectExpr("pid", "pos", "track_uri", "double(weight) AS weight")
+def lists_from_nearest(
+    corpus: Corpus, queries: DataFrame, factors: DataFrame, n_neighbors: int, k: int = LIST_LENGTH
+) -> DataFrame:
+    """:func:`best_unseen` by the votes of each query's most similar playlists alone; ties go to the smaller pid."""
+    seeds = materialize(weighted_seeds(queries, factors))
+    corpus = corpus.holding(seeds)
+    similar = neighbors(corpus.occurrences(), seeds)
+    nearest = top_k(similar, ["query_pid"], [*heaviest_first(similar, "similarity"), "pid"], n_neighbors)
+    votes = corpus.with_tracks(nearest).selectExpr("query_pid AS pid", "track_uris", "similarity AS weight")
+    return best_unseen(votes, queries, k)
 
 
-def _seed_matches(corpus: Corpus, seeds: DataFrame) -> DataFrame:
-    return skew_join(corpus.occurrences(), seeds, "track_uri")
+def best_unseen(votes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``(pid, pos, track_uri, weight)``: the ``k`` tracks with most votes that each query does not hold."""
+    scores = tally_unseen({"weight": votes}, queries)
+    return best_tracks(scores, k).selectExpr("pid", "pos", "track_uri", "double(weight) AS weight")

@@ -29,9 +29,20 @@ def valid_votes(votes: DataFrame) -> DataFrame:
     )
 
 
+def weight_columns(votes: DataFrame) -> list[str]:
+    """``weight``, and ``exact_weight`` if the votes carry a decimal form beside a double."""
+    return [name for name in ("weight", "exact_weight") if name in votes.columns]
+
+
 def tally(votes: DataFrame) -> DataFrame:
     """Sum votes into scores."""
-    return tally_signals({"weight": votes})
+    single = unnest(votes) if "track_uris" in votes.columns else votes.where("track_uri IS NOT NULL")
+    return single.groupBy("pid", "track_uri").agg(*(F.sum(name).alias(name) for name in weight_columns(votes)))
+
+
+def exact_votes(table: DataFrame) -> DataFrame:
+    """The :func:`valid_votes` of a stored or outside table, with the most exact weight that it has, as a decimal."""
+    return valid_votes(table.withColumn("weight", F.col(weight_columns(table)[-1]).cast(EXACT)))
 
 
 def tally_signals(signals: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from segue.functions.weights import heaviest_first
 from segue.operators import titles
-from segue.operators.corpus import Corpus
 from segue.operators.joins import sized_join, skew_join
 from segue.operators.partitioning import spread
 from segue.operators.ranking import best_tracks, top_k
@@ -15,7 +14,7 @@ from segue.workspace import columns_of, materialize
 
 def top_tracks_by_term(playlists: DataFrame, vocabulary: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """``(term, pos, track_uri, weight)``: what the title signal gives a query with just that term."""
-    ranked = best_tracks(titles.term_track_weights(Corpus(playlists), vocabulary), k, keys=["term"])
+    ranked = best_tracks(titles.term_track_weights(playlists, vocabulary), k, keys=["term"])
     return ranked.select("term", "pos", "track_uri", "weight")
 
 
@@ -94,7 +93,7 @@ def respelled_title_votes(playlists: DataFrame, wanted: DataFrame) -> DataFrame:
         matched = skew_join(rows, corrections, "term", "left")
         return matched.withColumn("term", F.coalesce("correction", "term")).drop("correction")
 
-    return titles.title_votes(Corpus(playlists), respelled(vocabulary), materialize(respelled(wanted).distinct()))
+    return titles.title_votes(playlists, respelled(vocabulary), materialize(respelled(wanted).distinct()))
 
 
 def suggest_terms(playlists: DataFrame, similar: DataFrame, own_terms: DataFrame, k: int = 3) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from segue.functions import text
 from segue.functions.stemming import stem
-from segue.operators.corpus import Corpus
-from segue.operators.joins import sized_join, skew_join
+from segue.operators.entries import unnest
+from segue.operators.joins import fits_broadcast, sized_join, skew_join
 from segue.operators.partitioning import spread
+from segue.operators.sieve import sift
 from segue.workspace import materialize
 
 MIN_TERM_LENGTH = 3
@@ -38,7 +39,7 @@ def build_vocabulary(playlists: DataFrame, lexicon: DataFrame | None = None) ->
     ``lexicon`` holds rows ``(word, replacement)``. A listed token is replaced before it is stemmed, or
     dropped as a stop word if its replacement is null.
     """
-    return _with_term(title_tokens(playlists).select("token").distinct(), lexicon)
+    return with_term(title_tokens(playlists).select("token").distinct(), lexicon)
 
 
 def title_terms(playlists: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def term_counts(playlists: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def query_terms(queries: DataFrame, lexicon: DataFrame | None = None) -> DataFrame:
     """The distinct pairs ``(query_pid, term)``, materialized: a word repeated in a query counts once."""
-    terms = _with_term(title_tokens(queries), lexicon)
+    terms = with_term(title_tokens(queries), lexicon)
     return materialize(terms.selectExpr("pid AS query_pid", "term").distinct())
 
 
@@ -70,23 +71,34 @@ def title_overlaps(playlists: DataFrame, vocabulary: DataFrame, wanted: DataFram
     return matches.groupBy("query_pid", "pid").agg(F.sum("times").alias("overlap"))
 
 
-def term_track_weights(corpus: Corpus, vocabulary: DataFrame) -> DataFrame:
-    """``(term, track_uri, weight)``: occurrences in the title times occurrences in the list, summed."""
-    votes = corpus.pass_to_tracks(term_counts(corpus.playlists, vocabulary))
+def term_track_weights(playlists: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``(term, track_uri, weight)``: occurrences in the title times occurrences in the list, summed.
+
+    A title and its list share a row, so with a vocabulary that can be broadcast no list is shuffled. With a larger
+    one, only the lists whose titles have one of its tokens are.
+    """
+    vocabulary = materialize(vocabulary)
+    rows = playlists.select("pid", text.tokens("name").alias("tokens"), F.col("tracks.track_uri").alias("track_uris"))
+    rows = rows.withColumn("token", F.explode(F.array_distinct("tokens")))
+    if not fits_broadcast(vocabulary):
+        rows = sift(rows, F.array("token"), vocabulary, "token")
+    counted = rows.withColumn("times", F.expr("size(tokens) - size(array_remove(tokens, token))")).drop("tokens")
+    votes = unnest(skew_join(counted, vocabulary, "token"))
     return votes.groupBy("term", "track_uri").agg(F.sum("times").alias("weight"))
 
 
-def title_votes(corpus: Corpus, vocabulary: DataFrame, wanted: DataFrame) -> DataFrame:
+def title_votes(playlists: DataFrame, vocabulary: DataFrame, wanted: DataFrame) -> DataFrame:
     """Votes ``(pid, track_uri, weight)``, one per term of a query and track found under that term.
 
     The corpus is summed per term before the queries come in. A title word on a third of all playlists is
     thus expanded once, however many queries use it, and no query is ever paired with a playlist.
     """
-    weights = term_track_weights(corpus, vocabulary_for(vocabulary, wanted))
+    weights = term_track_weights(playlists, vocabulary_for(vocabulary, wanted))
     return skew_join(weights, wanted, "term", costly=True).selectExpr("query_pid AS pid", "track_uri", "weight")
 
 
-def _with_term(tokens: DataFrame, lexicon: DataFrame | None) -> DataFrame:
+def with_term(tokens: DataFrame, lexicon: DataFrame | None) -> DataFrame:
+    """The rows whose ``token`` has a term, with that ``term``."""
     words = tokens.withColumn("word", F.col("token"))
     if lexicon is not None:
         listed = lexicon.selectExpr("word AS token", "replacement", "true AS is_listed")

@@ -70,7 +70,7 @@ def explain(recommender: Recommender, queries: DataFrame) -> DataFrame:
     by_term = strongest(
         "term",
         columns_of(terms, "query_pid AS pid", "term AS cause", "1 AS weight"),
-        titles.term_track_weights(recommender.corpus, titles.vocabulary_for(recommender.vocabulary, terms)),
+        titles.term_track_weights(recommender.playlists, titles.vocabulary_for(recommender.vocabulary, terms)),
         recommender.settings.divisors["title"],
     )
     return ranked.join(by_seed, ["pid", "pos"], "left").join(by_term, ["pid", "pos"], "left")

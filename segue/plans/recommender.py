@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.concurrency import computed_once, side_by_side
-from segue.functions.weights import EXACT, heaviest_first
+from segue.functions.weights import heaviest_first
 from segue.operators import attributes, neighborhood, popularity, rarity, titles
-from segue.operators.corpus import Corpus
-from segue.operators.joins import sized_join, skew_join
+from segue.operators.corpus import Census, Corpus
+from segue.operators.joins import skew_join
 from segue.operators.ranking import best_tracks, top_k
-from segue.operators.scores import Blend, tally, tally_signals, tally_unseen, valid_votes
+from segue.operators.scores import Blend, exact_votes, tally, tally_signals, tally_unseen
 from segue.settings import Settings
 from segue.workspace import materialize
 
@@ -24,6 +24,9 @@ class Recommender:
     ``(track_uri, album_uri, artist_uri)``. What depends on the corpus alone is computed on first use and
     kept, so one recommender can answer many batches. A list never depends on the rest of its batch.
 
+    With the usual signals the corpus is scanned three times: once for its counts, and then per batch once for the
+    playlists that hold a seed and once for those that share a title term.
+
     Args:
         lexicon: stop words and synonyms for titles, as rows ``(word, replacement)``.
         factors: a stored copy of :func:`corpus_factors`, which spares computing them.
@@ -39,46 +42,70 @@ class Recommender:
     ):
         self.settings = settings or Settings()
         self.playlists = self._with_titles(playlists)
-        self.corpus = Corpus(self.playlists)
         self.blend = Blend(self.settings.divisors)
-        self._lexicon = lexicon
+        self.lexicon = lexicon
         self._stored_factors = factors
 
+    @computed_once
+    def census(self) -> Census | None:
+        """None where no track has to be counted: with stored factors, or for titles alone."""
+        counts_tracks = self._stored_factors is None and set(self.settings.divisors) != {"title"}
+        return Census(self.playlists) if counts_tracks else None
+
+    @computed_once
+    def corpus(self) -> Corpus:
+        return Corpus(self.playlists, longest=self.census and self.census.longest)
+
     @computed_once
     def factors(self) -> DataFrame:
         """See :func:`corpus_factors`."""
         if self._stored_factors is not None:
             return self._stored_factors
-        return materialize(corpus_factors(self.playlists, self.settings))
+        counts = self.census.tracks if self.census else rarity.track_counts(self.playlists)
+        return materialize(rarity.with_factor(counts, self.settings.numerator, exact=True))
 
     @computed_once
     def vocabulary(self) -> DataFrame:
         """``(token, term)`` for the titles of the corpus."""
-        return materialize(titles.build_vocabulary(self.playlists, self._lexicon))
+        if self.census:
+            return materialize(titles.with_term(self.census.tokens, self.lexicon))
+        return materialize(titles.build_vocabulary(self.playlists, self.lexicon))
+
+    def over(self, playlists: DataFrame, factors: DataFrame) -> "Recommender":
+        """The same recommender over a part of its :attr:`playlists`, and a part of its :attr:`factors`."""
+        part = Recommender(playlists, self.settings, lexicon=self.lexicon, factors=factors)
+        # These titles are clean already, and cleaning them again could change them.
+        part.playlists = playlists
+        return part
 
     def query_terms(self, queries: DataFrame) -> DataFrame:
-        return titles.query_terms(self._with_titles(queries), self._lexicon)
+        return titles.query_terms(self._with_titles(queries), self.lexicon)
 
     def votes(self, signal: str, queries: DataFrame) -> DataFrame:
         """The unscaled votes of one signal, seeds included; see :mod:`segue.operators.scores`."""
         if signal == "neighborhood":
             return neighborhood.neighborhood_votes(self.corpus, queries, self.factors)
         if signal == "title":
-            inputs = (lambda: self.vocabulary, lambda: self.query_terms(queries), lambda: self.corpus.long_playlists)
-            vocabulary, wanted, _ = side_by_side(queries.sparkSession, *inputs)
-            return titles.title_votes(self.corpus, vocabulary, wanted)
+            inputs = side_by_side(queries.sparkSession, lambda: self.vocabulary, lambda: self.query_terms(queries))
+            return titles.title_votes(self.playlists, *inputs)
         if signal == "popularity":
             pool = popularity.popular_pool(self.factors, self.settings.pool_size)
             return popularity.popularity_votes(queries, pool, self.settings.list_length)
         if signal in attributes.KINDS:
-            return attributes.attribute_votes(self.playlists, queries, self.factors, signal)
+            return attributes.attribute_votes(self.playlists, queries, self.factors, (signal,))[signal]
         raise ValueError(f"unknown signal {signal!r}")
 
     def signals(self, queries: DataFrame) -> dict[str, DataFrame]:
         """The votes of every signal that is switched on."""
-        names = list(self.settings.divisors)
-        votes = side_by_side(queries.sparkSession, *(partial(self.votes, name, queries) for name in names))
-        return dict(zip(names, votes))
+        kinds = tuple(name for name in self.settings.divisors if name in attributes.KINDS)
+        others = [name for name in self.settings.divisors if name not in kinds]
+        found, *votes = side_by_side(
+            queries.sparkSession,
+            lambda: attributes.attribute_votes(self.playlists, queries, self.factors, kinds) if kinds else {},
+            *(partial(self.votes, name, queries) for name in others),
+        )
+        found.update(zip(others, votes))
+        return {name: found[name] for name in self.settings.divisors}
 
     def candidates(self, queries: DataFrame) -> DataFrame:
         """One row per query and scored track that it does not hold, with a column per signal."""
@@ -95,7 +122,7 @@ class Recommender:
         """
         signals, divisors = self.signals(queries), dict(self.settings.divisors)
         for number, (votes, divisor) in enumerate(extra):
-            totals = tally(valid_votes(votes).withColumn("weight", F.col("weight").cast(EXACT)))
+            totals = tally(exact_votes(votes))
             signals[f"extra_{number}"] = skew_join(totals, queries.select("pid"), "pid", "semi", costly=True)
             divisors[f"extra_{number}"] = divisor
         return rank_signals(signals, Blend(divisors), queries, self.settings.list_length)
@@ -106,13 +133,10 @@ class Recommender:
         A query is continued from its seeds, or from its title if the corpus knows none of them. Popular
         tracks fill what is left of the list.
         """
-        seeds = materialize(neighborhood.weighted_seeds(queries, self.factors))
-        seedless = queries.join(seeds.selectExpr("query_pid AS pid").distinct(), "pid", "anti")
-        signals = {
-            "neighborhood": neighborhood.neighbor_votes(self.corpus, neighborhood.neighbors(self.corpus, seeds)),
-            "title": self.votes("title", seedless),
-            "popularity": self.votes("popularity", queries),
-        }
+        seeded = neighborhood.weighted_seeds(queries, self.factors).selectExpr("query_pid AS pid").distinct()
+        asking = {"neighborhood": queries, "title": queries.join(seeded, "pid", "anti"), "popularity": queries}
+        votes = side_by_side(queries.sparkSession, *(partial(self.votes, *asked) for asked in asking.items()))
+        signals = dict(zip(asking, votes))
         source = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in signals))
         candidates = tally_unseen(signals, queries).select(
             "pid", "track_uri", source.alias("source"), F.coalesce(*signals).alias("weight")
@@ -132,7 +156,7 @@ class Recommender:
             partial(materialize, artists),
             lambda: self.candidates(queries).select("pid", "track_uri", self.blend.points.alias("points")),
         )
-        credited = sized_join(candidates, artists, "track_uri", "left").withColumn(
+        credited = skew_join(candidates, artists, "track_uri", "left", costly=True).withColumn(
             "uncredited_track", F.expr("if(artist_uri IS NULL, track_uri, NULL)")
         )
         allowed = best_tracks(credited, per_artist, "points", keys=("pid", "artist_uri", "uncredited_track"))

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from segue.jobs import recommendations, relations, signals
-from tests.support import final_plan, sample_dir
+from segue import Recommender
+from segue.jobs import recommendations, relations, signals, titles
+from segue.jobs.common import corpus_and_queries
+from tests.support import final_plan, playlist, sample_dir, write_data_dir
 
 
 def executed(plan: str) -> str:
@@ -31,12 +33,39 @@ def test_the_main_job_reads_no_albums_or_artists(main_plan):
     assert schemas and not any("album_uri" in schema or "artist_uri" in schema for schema in schemas)
 
 
-def test_track_lists_are_shuffled_once_for_their_three_uses(main_plan):
-    assert executed(main_plan).count("ReusedExchange") == 2
+def test_track_lists_are_shuffled_once_for_their_two_uses(main_plan):
+    assert executed(main_plan).count("ReusedExchange") == 1
 
 
 def test_nothing_is_shuffled_by_track_or_term_alone(main_plan):
-    assert shuffle_keys(main_plan) == {"pid", "term, track_uri", "pid, track_uri"}
+    assert shuffle_keys(main_plan) - {"word"} == {"pid", "term, track_uri", "pid, track_uri"}
+
+
+def test_the_main_job_scans_the_corpus_three_times(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    playlists, queries = corpus_and_queries(spark, sample_dir("sf0.001"))
+    Recommender(playlists.mapInArrow(counted, playlists.schema)).recommend(queries).collect()
+    assert scanned.value == 3 * playlists.count()
+
+
+def test_a_rare_seed_shuffles_only_its_neighbours(spark, tmp_path):
+    corpus = [playlist(pid, [f"t{pid + i}" for i in range(5)], "chill") for pid in range(3000)]
+    data_dir = write_data_dir(tmp_path, playlists=corpus, query_playlists=[playlist(1, "t100")])
+    playlists, queries = corpus_and_queries(spark, data_dir)
+    votes = Recommender(playlists).votes("neighborhood", queries)
+    assert len(votes.collect()) == 5
+    assert re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", executed(final_plan(votes))) == ["5", "5"]
+
+
+def test_title_scores_and_similarities_shuffle_no_track_list(spark):
+    for job in (titles.title_scores_cleaned, signals.neighbor_similarity):
+        assert "pid" not in shuffle_keys(final_plan(job(spark, sample_dir("sf0.001"))))
 
 
 def test_candidates_are_cut_before_they_are_gathered_by_query(main_plan):

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from segue import Recommender, Settings
 from segue.jobs.common import corpus_and_queries
-from segue.operators import neighborhood, titles
+from segue.operators import neighborhood
 from segue.operators.corpus import Corpus
 from segue.operators.rarity import rarity_factors
 from segue.operators.scores import Blend, tally
@@ -110,10 +110,8 @@ def test_sums_stay_exact_beyond_64_bits_of_millionths(spark):
 def test_cutting_playlists_into_pieces_changes_no_score(recommender, queries):
     pieces = Corpus(recommender.playlists, piece_length=2)
     by_seeds = neighborhood.neighborhood_votes(pieces, queries, recommender.factors)
-    by_title = titles.title_votes(pieces, recommender.vocabulary, recommender.query_terms(queries))
     assert rows(pieces.long_playlists, "pid") == [(1,), (2,), (4,)]
     assert spelled(tally(by_seeds)) == spelled(tally(recommender.votes("neighborhood", queries)))
-    assert spelled(tally(by_title)) == spelled(tally(recommender.votes("title", queries)))
 
 
 def test_summing_hits_apart_changes_no_score(strained, odd_dir):
