@@ -1,31 +1,46 @@
 """Approximate nearest neighbours among all playlists of the corpus.
 
 Similarity is that of the neighbourhood signal, and rare tracks dominate it. All holders of a rare track are
-therefore compared. Those of a common track are hashed into buckets and meet only within their bucket, so the
+therefore compared. Those of a common track are dealt into buckets and meet only within their bucket, so the
 work per entry is bounded however popular a track is. The few holders that repeat such a track most, its
 *champions*, can gain most from it and are shown to all of its buckets.
+
+That is not enough for playlists without rare tracks, so the search measures itself: a few *probes* are compared with
+all playlists. While it finds too few of their true neighbours, another round orders the holders of each track by
+weighted min-hashes of their other tracks, which brings alike playlists together, and compares them there in full.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segue.concurrency import side_by_side
+from segue.functions.kernels import nearest_in_runs
 from segue.operators.cooccurrence import Cooccurrence
 from segue.operators.entries import bare, occurrences
 from segue.operators.joins import sized_join, skew_join
-from segue.operators.partitioning import spread
+from segue.operators.partitioning import spread, task_count
 from segue.operators.ranking import top_k
 from segue.operators.rarity import rarity_factors
 from segue.settings import NUMERATOR
 from segue.workspace import columns_of, materialize
 
+_BUCKETS_PER_ROUND = 32
+_MIN_HASHES = 4
+_ROUNDING = 1e-9
+
 
 def nearest_playlists(
-    playlists: DataFrame, k: int = 10, bucket_size: int = 200, shortlist: int = 20, numerator: int = NUMERATOR
+    playlists: DataFrame,
+    k: int = 10,
+    recall: float = 0.95,
+    probes: int = 300,
+    bucket_size: int = 200,
+    numerator: int = NUMERATOR,
 ) -> DataFrame:
     """``(pid, other_pid, similarity)``: about the ``k`` nearest playlists of every playlist.
 
-    Only the choice is approximate. The ``shortlist`` best partners by what the buckets show get their true
-    similarity, over all shared tracks, before the final cut.
+    Only the choice is approximate; a similarity covers all shared tracks. The search goes on until it has the
+    share ``recall`` of the true neighbours of ``probes`` playlists, so ``bucket_size`` only sets the work per round.
     """
     factors = materialize(rarity_factors(playlists, numerator).withColumn("track", F.monotonically_increasing_id()))
     repeats = occurrences(spread(bare(playlists), "pid")).groupBy("pid", "track_uri").agg(F.count("*").alias("times"))
@@ -36,14 +51,72 @@ def nearest_playlists(
         .withColumn("bucket", F.expr("pmod(xxhash64(pid, track_uri), n_buckets)"))
         .drop("track_uri", "n_playlists")
     )
+    found, bars = side_by_side(
+        playlists.sparkSession, lambda: _best(_by_shared_buckets(held, k), k), lambda: _true_bars(held, k, probes)
+    )
+    vectors, rounds = _vectors(held), 0
+    while _measured_recall(found, bars) < recall:
+        vectors, rounds = materialize(vectors), rounds + 1
+        both = found.union(_by_content(vectors, k, bucket_size, rounds))
+        found = _best(both.groupBy("pid", "other_pid").agg(F.max("similarity").alias("similarity")), k)
+    return found
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    return materialize(top_k(pairs, ["pid"], [F.desc("similarity"), "other_pid"], k).drop("pos"))
+
+
+def _true_bars(held: DataFrame, k: int, probes: int) -> DataFrame:
+    """``(pid, wanted, bar)``: how many neighbours each probe has, up to ``k``, and the similarity of the last."""
+    chosen = held.select("pid").distinct().orderBy(F.xxhash64("pid")).limit(probes)
+    asking = sized_join(held, chosen, "pid", "semi").selectExpr("pid", "track", "times * factor AS weight")
+    met = skew_join(held.selectExpr("pid AS other_pid", "track", "times"), asking, "track").where("pid != other_pid")
+    nearest = _best(met.groupBy("pid", "other_pid").agg(F.expr("sum(times * weight) AS similarity")), k)
+    return materialize(nearest.groupBy("pid").agg(F.count("*").alias("wanted"), F.min("similarity").alias("bar")))
+
+
+def _measured_recall(found: DataFrame, bars: DataFrame) -> float:
+    right = sized_join(found, bars, "pid").where(F.col("similarity") >= F.col("bar") * (1 - _ROUNDING)).count()
+    wanted = bars.agg(F.sum("wanted")).first()[0]
+    return right / wanted if wanted else 1
+
+
+def _vectors(held: DataFrame) -> DataFrame:
+    """Per playlist its ``tracks`` and ``values``, whose inner product is the similarity, and both as ``held``."""
+    return (
+        held.groupBy("pid")
+        .agg(F.expr("collect_list(struct(track, factor, times * sqrt(factor) AS value)) AS h"))
+        .selectExpr("pid", "h.track AS tracks", "h.value AS values", "h AS held")
+    )
+
+
+def _by_content(vectors: DataFrame, k: int, bucket_size: int, seed: int) -> DataFrame:
+    """Each playlist's best partners among the holders next to it, for a fresh draw of its tracks."""
+
+    def drawn(salt: int | str, count: int) -> str:
+        # Exponential races that all playlists run alike; a rarer track tends to win.
+        time = f"-ln((pmod(xxhash64(t.track, {salt}), {2**52}) + 1) / {2**52}) / t.factor"
+        return f"slice(sort_array(transform(held, t -> struct({time} AS time, t.track))).track, 1, {count})"
+
+    entries = vectors.withColumn("track", F.expr(f"explode({drawn(seed, _BUCKETS_PER_ROUND)})"))
+    others = F.expr(f"array_remove({drawn(f'track, {seed}', _MIN_HASHES + 1)}, track)")
+    company = F.transform(others, lambda other: F.xxhash64(other, "track", F.lit(seed)))
+    placed = entries.withColumns({"company": company, "lot": F.xxhash64("pid", "track", F.lit(seed))}).drop("held")
+    order = ["track", "company", "lot"]
+    in_order = placed.repartitionByRange(task_count(vectors.sparkSession), *order).sortWithinPartitions(order)
+    schema = "pid bigint, other_pid bigint, similarity double"
+    return in_order.mapInArrow(lambda batches: nearest_in_runs(batches, bucket_size, k), schema)
+
+
+def _by_shared_buckets(held: DataFrame, k: int) -> DataFrame:
+    """The best partners by what the buckets show, twice as many as wanted, with their true similarity."""
     common = held.where("n_buckets > 1")
     champions = materialize(top_k(common.where("times > 1"), ["track"], [F.desc("times"), "pid"], k + 1))
-
     holders = Cooccurrence(_buckets(held, champions))
-    found = holders.named(holders.closest(max(k, shortlist), lambda overlap, *_: overlap))
+    found = holders.named(holders.closest(2 * k))
     pairs = found.selectExpr("item AS pid", "other_item AS other_pid", "overlap AS similarity")
     marked = sized_join(common, columns_of(champions, "pid", "track", "true AS is_champion"), ["pid", "track"], "left")
-    return top_k(_add_missed_tracks(pairs, marked), ["pid"], [F.desc("similarity"), "other_pid"], k).drop("pos")
+    return _add_missed_tracks(pairs, marked)
 
 
 def _buckets(held: DataFrame, champions: DataFrame) -> DataFrame:

@@ -1,19 +1,24 @@
 """The approximate jobs. Their budgets are lowered where the sample is too small to exhaust the usual ones."""
 
+import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 
 from segue.functions.kernels import frequent_values
 from segue.jobs import estimates
+from segue.operators.corpus import Corpus
+from segue.operators.neighbor_sampling import sampled_lists
 from segue.operators.playlist_search import nearest_playlists
 from segue.operators.popularity import popular_pool
+from segue.operators.rarity import rarity_factors
 from segue.operators.sketches import estimated_occurrence_counts, estimated_playlist_counts, holder_sketches
 from segue.sources.tables import read_table
 from tests import accuracy
-from tests.support import playlist, read_records, sample_dir, tracks_of, write_data_dir
+from tests.support import frame, playlist, read_records, sample_dir, tracks_of, write_data_dir
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -57,9 +62,29 @@ def test_neighborhood_top(spark, data_dir):
     accuracy.check_neighborhood_capture(estimates.approx_neighborhood_top(spark, data_dir).toArrow(), data_dir)
 
 
-def test_neighborhood_top_where_seeds_are_sampled(spark):
+def test_neighborhood_top_with_many_hits(spark):
     result = estimates.approx_neighborhood_top(spark, sample_dir("sf0.1")).toArrow()
-    assert accuracy.check_neighborhood_capture(result, sample_dir("sf0.1")).top_500.min() < 0.9999
+    accuracy.check_neighborhood_capture(result, sample_dir("sf0.1"))
+
+
+@pytest.mark.parametrize("with_devotee", [False, True])
+def test_neighborhood_top_where_a_hit_has_only_faint_companions(spark, tmp_path, with_devotee):
+    chance = random.Random(1)
+    corpus = [playlist(pid, ["hit", *map(str, chance.sample(range(20_000), 10))]) for pid in range(20_000)]
+    corpus += [playlist(-1, ["hit"] * 300 + [f"own{number}" for number in range(30)])] * with_devotee
+    data_dir = write_data_dir(tmp_path, playlists=corpus, query_playlists=[playlist(1, "hit")])
+    accuracy.check_neighborhood_capture(estimates.approx_neighborhood_top(spark, data_dir).toArrow(), data_dir)
+
+
+def test_a_sample_is_enough_where_a_hit_has_clear_companions(spark):
+    corpus = [playlist(pid, ["hit", *(f"one in {n}" for n in (2, 3, 5, 40) if pid % n == 0)]) for pid in range(30_000)]
+    playlists = frame(spark, "playlists", [*corpus, playlist(-1, ["hit"] + ["repeated"] * 8000)])
+    queries = frame(spark, "query_playlists", [playlist(1, "hit")])
+    found = rows(sampled_lists(Corpus(playlists, 10_000), queries, rarity_factors(playlists, 30_000), k=4))
+    assert [track for _, _, track, _ in found] == ["one in 2", "one in 3", "repeated", "one in 5"]
+    weights = [weight for *_, weight in found]
+    assert weights == pytest.approx([15_000, 10_000, 8000, 6000], rel=0.15)
+    assert weights != pytest.approx([15_000, 10_000, 8000, 6000], rel=1e-4)
 
 
 def test_neighborhood_top_from_a_single_hit_that_says_nothing_about_taste(spark, tmp_path):
@@ -79,6 +104,22 @@ def test_similar_playlists_where_hits_are_bucketed(strained):
     assert accuracy.similar_playlist_recall(result, sample_dir("sf0.01")) >= 0.9
 
 
+def test_similar_playlists_without_any_rare_track(spark, tmp_path):
+    chance = random.Random(2)
+    holds = np.zeros((6000, 150))
+    for row in holds:
+        row[chance.sample(range(150), 20)] = 1
+    corpus = [playlist(pid, map(str, np.flatnonzero(row))) for pid, row in enumerate(holds)]
+    found = estimates.approx_similar_playlists(spark, write_data_dir(tmp_path, playlists=corpus)).toPandas()
+
+    exact = holds * 1e6 / holds.sum(axis=0) @ holds.T
+    np.fill_diagonal(exact, 0)
+    np.testing.assert_allclose(found.similarity, exact[found.pid, found.other_pid], rtol=1e-9)
+    bars = np.partition(exact, -10, axis=1)[:, -10]
+    assert not found.duplicated(["pid", "other_pid"]).any() and found.groupby("pid").size().max() == 10
+    assert (found.similarity >= bars[found.pid] * (1 - 1e-9)).sum() >= 0.9 * 60_000
+
+
 def test_playlists_that_repeat_a_hit_are_found_from_every_bucket(spark, tmp_path):
     corpus = [playlist(pid, "hit other") for pid in range(200)] + [playlist(-n, ["hit"] * n) for n in range(3, 15)]
     data_dir = write_data_dir(tmp_path, playlists=corpus)
