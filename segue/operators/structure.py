@@ -1,14 +1,18 @@
 """The structure of the corpus as a graph: components, the dense core and taste communities."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import cycle
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions import lists
 from segue.operators.entries import memberships
-from segue.operators.joins import Resident, skew_join
+from segue.operators.joins import Resident, sized_join, skew_join
+from segue.operators.numbering import numbered_memberships, numbered_tracks
 from segue.operators.partitioning import spread
 from segue.operators.similarity import closest_by_cosine, shared_playlists
-from segue.workspace import LoopState, columns_of, materialize, size_of
+from segue.sources.tables import store_table
+from segue.workspace import LoopState, columns_of, fresh_folder, materialize, size_of
 
 _PASSES_BY_ID = 3
 
@@ -67,20 +71,37 @@ def playlist_components(playlists: DataFrame) -> DataFrame:
 def dense_core(playlists: DataFrame, min_tracks: int = 5, min_playlists: int = 5) -> DataFrame:
     """The largest set of pairs ``(pid, track_uri)`` in which every playlist and every track has enough of them.
 
-    Weak tracks, and then the playlists that they leave short, are peeled off until none is left.
+    Weak tracks, and then the playlists that they leave short, are peeled off until none is left. The pairs are stored
+    once, with the degrees of both ends. A step follows only the nodes that fell in the step before, and writes only
+    what their neighbours lose.
     """
-
-    def weak_tracks(pairs: DataFrame) -> DataFrame:
-        counts = pairs.groupBy("track_uri").count()
-        return materialize(counts.where(F.col("count") < min_playlists).select("track_uri"))
-
-    core = LoopState("core")
-    pairs = memberships(playlists.where(F.size(lists.track_set()) >= min_tracks))
-    while size_of(weak := weak_tracks(pairs)).rows:
-        strong = skew_join(pairs, weak, "track_uri", "anti")
-        sized = strong.withColumn("n_tracks", F.count("*").over(Window.partitionBy("pid")))
-        pairs, _ = core.renew(sized.where(F.col("n_tracks") >= min_tracks).select("pid", "track_uri"))
-    return pairs
+    spark, long_enough = playlists.sparkSession, playlists.where(F.size(lists.track_set()) >= min_tracks)
+    tracks = numbered_tracks(long_enough)
+    edges = numbered_memberships(long_enough, tracks)
+    spare = {"pid": F.col("n_tracks") - min_tracks, "track": F.col("n_playlists") - min_playlists}
+    folder = fresh_folder(spark, "losses")
+
+    def losses(side: str, step: int | str = "*") -> DataFrame:
+        return spark.read.schema(f"{side} bigint, lost bigint, falls boolean").parquet(f"{folder}/{side}/{step}")
+
+    fallen = materialize(tracks.where(spare["track"] < 0).select("track"))
+    with Resident(edges, "track") as from_tracks, Resident(edges, "pid") as from_playlists:
+        for step, (side, arcs) in enumerate(cycle([("pid", from_tracks), ("track", from_playlists)])):
+            if step >= len(spare) and not size_of(fallen).rows:
+                break
+            lost = arcs.join(fallen, "semi").groupBy(side, spare[side].alias("spare")).agg(F.count("*").alias("lost"))
+            if step >= len(spare):
+                lost = materialize(lost)
+                before = sized_join(losses(side), lost, side, "semi").groupBy(side).agg(F.sum("lost").alias("before"))
+                lost = lost.join(before, side, "left").withColumn("spare", F.expr("spare - coalesce(before, 0)"))
+            judged = lost.selectExpr(side, "lost", "spare BETWEEN 0 AND lost - 1 AS falls")
+            store_table(judged, f"{folder}/{side}/{step}")
+            fallen = materialize(losses(side, step).where("falls").select(side))
+
+    core = edges.where(spare["track"] >= 0)
+    for side in spare:
+        core = skew_join(core, losses(side).where("falls").select(side), side, "anti")
+    return skew_join(core, columns_of(tracks, "track", "track_uri"), "track", costly=True).select("pid", "track_uri")
 
 
 def track_communities(playlists: DataFrame, iterations: int = 10) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from segue.operators import structure
 from segue.operators.structure import dense_core, playlist_components
 from segue.operators.walks import random_walk
 from tests import odd_rows
@@ -68,6 +69,15 @@ def test_removals_cascade_along_a_chain_but_spare_a_ring(spark):
     assert rows(dense_core(frame(spark, "playlists", ring))) == []
 
 
+def test_peeling_writes_only_what_is_lost(spark, monkeypatch):
+    written, store = [], structure.store_table
+    monkeypatch.setattr(structure, "store_table", lambda *arguments: written.append(store(*arguments).count()))
+    block = [playlist(pid, "a b c d") for pid in range(100)]
+    tail = [playlist(-1, "a x"), playlist(-2, "x y")]
+    assert rows(dense_core(frame(spark, "playlists", block + tail), 2, 2)) == brute_force_core(block, 2)
+    assert max(written) <= 2
+
+
 @pytest.mark.parametrize("source", ["odd", "sample"])
 def test_random_walk_matches_the_matrix_form(spark, strained, odd_dir, source):
     session, data_dir = (strained, odd_dir) if source == "odd" else (spark, sample_dir("sf0.001"))
