@@ -5,34 +5,53 @@ may span many lines. Unknown fields are ignored. A damaged file is set aside who
 files whose names start with ``_`` or ``.`` are not read, which suits uploads in progress.
 """
 
-from urllib.parse import unquote
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segue.functions.text import is_blank
 from segue.operators.ranking import greatest_row
+from segue.sources import folders
 from segue.sources.tables import ENTRIES, store_table
 from segue.workspace import materialize
 
 PLAYLIST = f"pid: bigint, name: string, num_samples: bigint, tracks: {ENTRIES}"
 
-# Spark's parser stops after the first value of a text. Inside this envelope it has to read on to the end,
-# so that anything after the document counts as damage.
-_OPENING, _CLOSING = '{"documents": [', '], "closed": true}'
-_ENVELOPE = f"documents array<struct<playlists: array<struct<{PLAYLIST}>>>>, closed boolean, damage string"
+# Spark's parser stops after the first value of a text. Between two seals it has to read on to the end, so that
+# anything after the document counts as damage. The seals hold the body's digest, which a body cannot forge.
+_ENVELOPE = '{"documents": [{"seal": "%1$s"}, %2$s, {"seal": "%1$s"}]}'
+_DOCUMENTS = f"documents array<struct<seal: string, playlists: array<struct<{PLAYLIST}>>>>, damage string"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
+class Listing:
+    """The files in a folder or matching a pattern, listed once.
+
+    Attributes:
+        files: ``(file_name, length, modified_at)`` of the files that have any bytes; it does not read them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._scan = spark.read.format("binaryFile").load(folder)
+        self.files = self._scan.select(_file_name(), "length", F.col("modificationTime").alias("modified_at"))
+
+    def zero_byte_files(self) -> DataFrame:
+        """``(file_name, body)`` for the files that a scan skips, and so a stream never shows."""
+        listed = folders.listed_paths(self._scan).select(_file_name("substring_index(path, '/', -1)"))
+        return listed.join(self.files, "file_name", "anti").withColumn("body", F.lit(""))
+
+    def bodies(self, compressed: bool = False) -> DataFrame:
+        """``(file_name, body)`` for every file. Unpacking ``compressed`` ones takes a listing of its own."""
+        if compressed:
+            read = _named_bodies(self._spark.read.text(self._folder, wholetext=True))
+        else:
+            read = self._scan.select(_file_name(), F.col("content").cast("string").alias("body"))
+        return read.unionByName(self.zero_byte_files())
+
+
+def read_files(spark: SparkSession, folder: str, compressed: bool = False) -> DataFrame:
     """``(file_name, body)`` for every file in a folder or matching a pattern."""
-    files = spark.read.text(folder, wholetext=True)
-    # A scan skips files of zero bytes. They are found by name, from the listing that Spark has made anyway.
-    names = pa.array([unquote(path.rpartition("/")[2]) for path in files.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"file_name": names}))
-    empty = listed.join(list_files(spark, folder), "file_name", "anti").withColumn("body", F.lit(""))
-    return _named_bodies(files).unionByName(empty)
+    return Listing(spark, folder).bodies(compressed)
 
 
 def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -40,26 +59,22 @@ def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return _named_bodies(spark.readStream.options(**options).text(folder, wholetext=True))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, length, modified_at)`` of the non-empty files, without reading them."""
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(_file_name(), "length", F.col("modificationTime").alias("modified_at"))
-
-
 def parse_files(files: DataFrame) -> DataFrame:
     """``(file_name, status, playlists)``; the array is null unless ``status`` is ``ok``.
 
     The other statuses are ``empty``, ``malformed`` and ``no_playlists``.
     """
-    envelope = F.from_json(F.concat(F.lit(_OPENING), "body", F.lit(_CLOSING)), _ENVELOPE, _STRICT)
-    status = """CASE WHEN is_empty THEN 'empty'
-                     WHEN damage IS NOT NULL OR closed IS NULL OR size(documents) != 1 THEN 'malformed'
-                     WHEN documents[0].playlists IS NULL THEN 'no_playlists'
-                     ELSE 'ok' END"""
+    envelope = F.from_json(F.format_string(_ENVELOPE, "seal", "body"), _DOCUMENTS, _STRICT)
+    is_sealed = "size(documents) = 3 AND get(documents, 0).seal = seal AND get(documents, 2).seal = seal"
+    status = f"""CASE WHEN is_empty THEN 'empty'
+                      WHEN damage IS NOT NULL OR ({is_sealed}) IS NOT TRUE THEN 'malformed'
+                      WHEN documents[1].playlists IS NULL THEN 'no_playlists'
+                      ELSE 'ok' END"""
     return (
-        files.select("file_name", is_blank(F.col("body")).alias("is_empty"), F.inline(F.array(envelope)))
+        files.withColumn("seal", F.sha2("body", 256))
+        .select("file_name", "seal", is_blank(F.col("body")).alias("is_empty"), F.inline(F.array(envelope)))
         .withColumn("status", F.expr(status))
-        .selectExpr("file_name", "status", "if(status = 'ok', documents[0].playlists, NULL) AS playlists")
+        .selectExpr("file_name", "status", "if(status = 'ok', documents[1].playlists, NULL) AS playlists")
     )
 
 
@@ -124,6 +139,6 @@ def _named_bodies(files: DataFrame) -> DataFrame:
     return files.select(_file_name(), F.col("value").alias("body"))
 
 
-def _file_name() -> Column:
-    # The metadata column is percent-encoded, but a plus sign in it is no space.
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
+def _file_name(encoded: str = "_metadata.file_name") -> Column:
+    # Spark gives names percent-encoded, but a plus sign in them is no space.
+    return F.expr(f"url_decode(replace({encoded}, '+', '%2B')) AS file_name")

@@ -1,6 +1,6 @@
 """The few file-system calls that the DataFrame API lacks, for any Hadoop-compatible storage."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DONE_MARKER = "_SUCCESS"
 
@@ -17,6 +17,14 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(found.getPath().getParent().getName() for found in storage.globStatus(markers) or ())
 
 
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for ``scan``, empty ones too. The list stays in the JVM."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    paths = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    names = spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(names.toDF(), spark).toDF("path")
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     storage, location = _locate(spark, path)
     return storage.isDirectory(location)

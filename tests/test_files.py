@@ -1,5 +1,6 @@
 """From folders of JSON files to the exported text."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -21,6 +22,8 @@ DAMAGED = [
     GOOD[:-1], GOOD[:-2], GOOD[:30], GOOD + "}", GOOD + " x", GOOD + GOOD, f"{GOOD},{GOOD}", GOOD + "]}",
     GOOD.replace('"', "'"), '{"playlists": [{"pid": 1},]}', '{"n": NaN, "playlists": []}',
     '{"playlists": [{"pid": 01}]}', '{"note": "a\nb", "playlists": []}',
+    '{"playlists": [{"pid": 1}]}], "x": [1', '{"playlists": [{"pid": 1}]}], "closed": true} junk',
+    GOOD + ', {"seal": ""}]} junk', '{}], "documents": [{}, ' + GOOD,
 ]
 
 
@@ -69,6 +72,18 @@ def test_ingest_lists_every_playlist_with_an_id(spark, folders, odd_dir):
     assert (set(found), len(found)) == (expected, len(expected))
 
 
+def test_ingest_counts_every_entry_and_lists_the_tracks(spark, tmp_path):
+    records = [playlist(1, ["b", None, entry(None, "album"), "a", "b"]), playlist(2, None), playlist(3, [])]
+    folder = write_files(tmp_path, [("a.json", json.dumps({"seal": {"own": 1}, "playlists": records}))])
+    listed = ingest_folders(spark, folder, folder).where("role = 'corpus'")
+    assert rows(listed, "pid", "n_entries", "track_list") == [(1, 5, "b,a,b"), (2, 0, ""), (3, 0, "")]
+
+
+def test_compressed_files_can_be_read(spark, tmp_path):
+    (tmp_path / "a.json.gz").write_bytes(gzip.compress(GOOD.encode()))
+    assert rows(deliveries.read_files(spark, str(tmp_path), compressed=True)) == [("a.json.gz", GOOD)]
+
+
 def test_the_export_is_in_numeric_order_across_part_files(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
