@@ -44,6 +44,6 @@ def submit_folders(
 
 def follow_folder(spark: SparkSession, corpus_folder: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the files that have newly arrived in a folder into a corpus table, and list that table."""
-    stream = SliceIngest(spark, f"{output_folder(spark, output_dir)}/slice_ingest")
+    stream = SliceIngest(spark, f"{output_folder(spark, output_dir)}/slice_ingest", corpus_folder)
     corpus = stream.catch_up(deliveries.stream_files(spark, corpus_folder))
     return corpus.select("pid", "file_name", "name", *lists.summary())

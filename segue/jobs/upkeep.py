@@ -39,7 +39,8 @@ def refresh_rarity_factors(spark: SparkSession, data_dir: str, output_dir: str |
 def refresh_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Renew the stored lists from the revised corpus, and tell what holders of the old ones must change.
 
-    Returns ``(pid, track_uri, old_pos, new_pos, change)``, where a change is added, removed or moved.
+    Returns ``(pid, track_uri, old_pos, new_pos, change)``, where a change is added, removed or moved. Until
+    the corpus changes again, a further run returns the same rows.
     """
     folder = output_folder(spark, output_dir)
     queries = read_table(spark, data_dir, "query_playlists")
@@ -54,7 +55,7 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, output_dir: str
         return Recommender(materialize(bare(corpus.playlists(), "name"))).recommend(queries)
 
     _, new_lists = side_by_side(spark, store_old_lists, prepare_new_lists)
-    return stored.renew(new_lists)
+    return stored.renew(new_lists, corpus.table.latest.version)
 
 
 def _stored_corpus(spark: SparkSession, data_dir: str, folder: str) -> StoredCorpus:

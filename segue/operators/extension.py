@@ -14,7 +14,7 @@ from segue.functions.weights import MILLION, rarity_in_millionths
 from segue.operators.entries import bare, memberships, occurrences
 from segue.operators.joins import sized_join, skew_join
 from segue.operators.partitioning import spread
-from segue.operators.ranking import top_k
+from segue.operators.ranking import best_tracks, top_k
 from segue.operators.similarity import closest_by_cosine, shared_playlists
 from segue.settings import NUMERATOR
 from segue.workspace import columns_of, materialize, materialize_with
@@ -50,29 +50,39 @@ class TrackOffers:
         """
         members = memberships(spread(bare(self._playlists), "pid", grows_to=self._n_offers))
         offering = skew_join(members, self._table, "track_uri")
-        return self._best(spread(offering, "pid", grows_to=self._n_offers), ["pid"], k)
-
-    def for_sets(self, members: DataFrame, keys: Sequence[str], k: int, barred: DataFrame) -> DataFrame:
-        """The same for sets of any size, given as distinct rows ``(*keys, track_uri)``.
-
-        ``barred`` has ``track_uri`` and some of the keys, and names further tracks that must not be offered.
-        """
-        barred_ids = skew_join(barred, columns_of(self._table, "track_uri", "id"), "track_uri").drop("track_uri")
-        offering = skew_join(spread(members), self._table, "track_uri", costly=True)
-        return self._best(offering, keys, k, barred_ids)
-
-    def _best(self, offering: DataFrame, keys: Sequence[str], k: int, barred: DataFrame | None = None) -> DataFrame:
         totals = (
-            offering.select(*keys, "factor", F.inline("offers"))
-            .groupBy(*keys, "id")
+            spread(offering, "pid", grows_to=self._n_offers)
+            .select("pid", "factor", F.inline("offers"))
+            .groupBy("pid", "id")
             .agg(F.expr("sum(factor * n) AS weight"), F.expr("bool_or(n IS NULL) AS is_vetoed"))
             .where("NOT is_vetoed")
         )
-        if barred is not None:
-            totals = sized_join(totals, barred, barred.columns, "anti")
-        ranked = top_k(totals, keys, [F.desc("weight"), "id"], k)
+        ranked = top_k(totals, ["pid"], [F.desc("weight"), "id"], k)
         named = skew_join(ranked, columns_of(self._table, "track_uri", "id"), "id", costly=True)
-        return named.selectExpr(*keys, "pos", "track_uri", f"weight / {MILLION} AS weight")
+        return named.selectExpr("pid", "pos", "track_uri", f"weight / {MILLION} AS weight")
+
+    def by_uri(self) -> DataFrame:
+        """``(track_uri, other_uri, millionths)``: the offers in a form that can be stored and looked up."""
+        offers = self._table.selectExpr("track_uri", "factor", "inline(offers)").where("n IS NOT NULL")
+        named = skew_join(offers, columns_of(self._table, "track_uri AS other_uri", "id"), "id")
+        return named.selectExpr("track_uri", "other_uri", "factor * n AS millionths")
+
+
+def best_offers(members: DataFrame, keys: Sequence[str], offers: DataFrame, k: int, barred: DataFrame) -> DataFrame:
+    """``(*keys, pos, track_uri, weight)``: the ``k`` best new tracks for sets of distinct rows ``(*keys, track_uri)``.
+
+    ``offers`` come from :meth:`TrackOffers.by_uri`. ``barred`` has ``track_uri`` and some of the keys, and names
+    further tracks that must not be offered.
+    """
+    offered = skew_join(members, offers, "track_uri").selectExpr(*keys, "other_uri AS track_uri", "millionths")
+    totals = (
+        offered.unionByName(members, allowMissingColumns=True)
+        .groupBy(*keys, "track_uri")
+        .agg(F.expr("sum(millionths) AS weight"), F.expr("bool_or(millionths IS NULL) AS is_member"))
+        .where("NOT is_member")
+    )
+    ranked = best_tracks(sized_join(totals, barred, barred.columns, "anti"), k, keys=keys)
+    return ranked.selectExpr(*keys, "pos", "track_uri", f"weight / {MILLION} AS weight")
 
 
 def extend_playlists(playlists: DataFrame, k: int = 10) -> DataFrame:

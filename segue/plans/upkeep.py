@@ -10,8 +10,9 @@ from segue.operators.entries import memberships
 from segue.operators.ranking import greatest_row
 from segue.operators.rarity import rarity_factors
 from segue.settings import NUMERATOR
+from segue.sources.tables import store_table
 from segue.sources.versioned import VersionedTable
-from segue.workspace import columns_of, materialize
+from segue.workspace import columns_of, materialize, size_of
 
 _VERSION_COLUMNS = ("pid", "revision_id", "modified_at", "deleted", "name", "tracks")
 
@@ -41,9 +42,10 @@ class StoredCorpus:
             self.table.replace(unrevised.select(*_VERSION_COLUMNS))
 
     def merge(self, revisions: DataFrame) -> None:
-        """Upsert the revisions that win. Their order does not matter, nor does merging them again."""
+        """Upsert the revisions that win. Their order does not matter, and without a winner there is no new version."""
         winners = newer_rows(self.table, revisions.select(*_VERSION_COLUMNS), ["modified_at", "revision_id"])
-        self.table.upsert(winners, tag=f"merge-{self.table.latest.version + 1}")
+        if size_of(winners := materialize(winners)).rows:
+            self.table.upsert(winners, tag=f"merge-{self.table.latest.version + 1}")
 
     def playlists(self, version: int | None = None) -> DataFrame:
         """The playlists that are not deleted."""
@@ -96,21 +98,33 @@ class StoredFactors:
 
 
 class StoredLists:
-    """Ranked rows ``(pid, pos, track_uri, ...)`` as consumers last got them."""
+    """Ranked rows ``(pid, pos, track_uri, ...)`` as consumers last got them, and the changes that led to them.
+
+    Each version is tagged with the corpus version that it reflects. Its changes are stored before it, in
+    ``changes/VERSION``, so a job that stops at any point can hand them over when it is run again.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path, ["pid", "pos"])
+        self._spark = spark
+        self._path = path
 
-    def start(self, build: Callable[[], DataFrame]) -> None:
+    def start(self, build: Callable[[], DataFrame], corpus_version: int = 0) -> None:
         """Store the lists that ``build`` returns, unless the table exists."""
-        if self.table.latest is None:
-            self.table.replace(build())
-
-    def renew(self, lists: DataFrame) -> DataFrame:
-        """Replace the stored lists, and return the :func:`list_changes` that lead to the new ones."""
-        old = self.table.read()
-        self.table.replace(lists, "renewal")
-        return list_changes(old, self.table.read())
+        self.table.start_from(build, str(corpus_version))
+
+    def renew(self, lists: DataFrame, corpus_version: int) -> DataFrame:
+        """Store ``lists`` unless their corpus version is reflected already; return the latest :func:`list_changes`."""
+        if self.table.latest.tag != str(corpus_version):
+            lists = materialize(lists)
+            store_table(list_changes(self.table.read(), lists), self._changes_to(self.table.latest.version + 1))
+            self.table.replace(lists, str(corpus_version))
+        if self.table.latest.version == 0:
+            return list_changes(lists.limit(0), lists.limit(0))
+        return self._spark.read.parquet(self._changes_to(self.table.latest.version))
+
+    def _changes_to(self, version: int) -> str:
+        return f"{self._path}/changes/{version}"
 
 
 def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -3,15 +3,21 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from segue.operators.joins import sized_join, skew_join
+from segue.operators.joins import sized_join, skew_join, union_all
+from segue.operators.partitioning import task_count
 from segue.operators.ranking import greatest_row
 from segue.sources import folders
 from segue.sources.tables import store_table
-from segue.workspace import materialize
+from segue.workspace import materialize_with
+
+_VERSIONS_PER_SHELF = 100
+
+# Every count of buckets divides this one, so one pass over the keys tells their buckets in all folders.
+_MAX_BUCKETS = 1 << 14
 
 
 class Commit(NamedTuple):
@@ -19,6 +25,7 @@ class Commit(NamedTuple):
 
     version: int
     kind: str
+    buckets: int
     tag: str
 
 
@@ -28,6 +35,9 @@ class VersionedTable:
     An upsert writes only the changed rows. A folder counts once its write has finished, so a stopped write is
     invisible. Nothing is ever deleted, so earlier versions stay readable. There must be one writer at a time.
 
+    Snapshots and digests are partitioned by a hash bucket of the first key column, about one per shuffle partition,
+    and sorted by key. A :meth:`lookup` reads only the buckets of its keys.
+
     Every write has a ``tag`` that names its cause, such as a stream's batch. Repeating an upsert whose tag is
     already there does nothing, which makes a replay after a stop harmless.
 
@@ -45,6 +55,7 @@ class VersionedTable:
         self._max_pending = max_pending
         self._rewrite_share = rewrite_share
         self._schema: StructType | None = None
+        self._known: list[Commit] = []
 
     @property
     def latest(self) -> Commit | None:
@@ -55,21 +66,28 @@ class VersionedTable:
         """Start the table without rows, unless it exists."""
         if self.latest is None:
             fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
-            self.replace(self._spark.range(0).select(*nulls))
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+            self._store_schema(self._spark.range(0).select(*nulls))
+            store_table(self._spark.range(0).select(*nulls), self._folder(Commit(0, "snapshot", 0, "initial")))
+
+    def start_from(self, build: Callable[[], DataFrame], tag: str = "initial") -> None:
+        """Start the table with the rows that ``build`` returns, unless it exists."""
+        if self.latest is None:
+            self.replace(build(), tag)
 
     def replace(self, rows: DataFrame, tag: str = "initial") -> None:
-        """Make ``rows`` the next version, creating the table if need be."""
+        """Make ``rows`` the next version, creating the table if need be; its columns never change."""
         latest = self.latest
-        store_table(rows, self._folder(Commit(latest.version + 1 if latest else 0, "snapshot", tag)))
-        self._schema = rows.schema
+        if latest is None:
+            self._store_schema(rows)
+        self._store_in_buckets(rows, latest.version + 1 if latest else 0, "snapshot", tag)
 
     def upsert(self, rows: DataFrame, tag: str, removed: DataFrame | None = None) -> None:
         """Drop the keys in ``removed``, then insert or overwrite ``rows``, whose keys must be distinct."""
-        if any(commit.tag == tag for commit in self._commits()):
-            return
         snapshot, pending = self._parts()
-        commit = Commit(max([snapshot, *pending]).version + 1, "changes", tag)
+        if any(commit.tag == tag for commit in self._known):
+            return
+        commit = Commit(max([snapshot, *pending]).version + 1, "changes", 0, tag)
         changes = rows.withColumn("_present", F.lit(True))
         if removed is not None:
             gone = removed.select(*self._key, F.lit(False).alias("_present"))
@@ -83,10 +101,10 @@ class VersionedTable:
         return self._rows(version, lambda rows: rows)
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows that match ``keys``, which has some or all of the key columns. Others are dropped at the scan."""
-        keys = materialize(keys)
+        """The rows that match ``keys``, which has the first key column and perhaps further ones."""
+        keys, found = materialize_with(keys, buckets=F.collect_set(self._bucket(_MAX_BUCKETS)))
         join = sized_join if set(keys.columns) == set(self._key) else skew_join
-        return self._rows(version, lambda rows: join(rows, keys, keys.columns, "semi"))
+        return self._rows(version, lambda rows: join(rows, keys, keys.columns, "semi"), found["buckets"])
 
     def keys_changed_since(self, version: int) -> DataFrame:
         """The distinct keys whose rows may differ between ``version`` and the latest."""
@@ -98,29 +116,57 @@ class VersionedTable:
         touched = self.read(version).union(self.read()) if was_replaced else self._load(upserts)
         return touched.select(*self._key).distinct()
 
-    def _rows(self, version: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _rows(
+        self, version: int | None, narrow: Callable[[DataFrame], DataFrame], buckets: list[int] | None = None
+    ) -> DataFrame:
         snapshot, pending = self._parts(version)
-        rows = narrow(self._load([snapshot]))
+        rows = narrow(self._load([snapshot], buckets))
         if pending:
-            changes = narrow(self._load(pending))
+            changes = narrow(self._load(pending, buckets))
             rows = rows.join(changes, self._key, "anti").unionByName(self._newest(changes).where("_present"))
         return rows.select(*self._schema.fieldNames())
 
     def _compact(self, snapshot: Commit, pending: list[Commit]) -> None:
         whole, *changed = (folders.total_bytes(self._spark, self._folder(commit)) for commit in [snapshot, *pending])
         if sum(changed) >= self._rewrite_share * whole:
-            store_table(self.read(), self._folder(pending[-1]._replace(kind="snapshot")))
+            self._store_in_buckets(self.read(), pending[-1].version, "snapshot", pending[-1].tag)
         else:
-            store_table(self._newest(self._load(pending)), self._folder(pending[-1]._replace(kind="digest")))
+            self._store_in_buckets(self._newest(self._load(pending)), pending[-1].version, "digest", pending[-1].tag)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return greatest_row(changes, self._key, ["_version", "_present"])
 
-    def _load(self, commits: list[Commit]) -> DataFrame:
+    def _store_in_buckets(self, rows: DataFrame, version: int, kind: str, tag: str) -> None:
+        buckets = min(1 << (task_count(self._spark) - 1).bit_length(), _MAX_BUCKETS)
+        # Rebalancing splits a bucket that a hot key has filled over several tasks.
+        laid_out = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+        folder = self._folder(Commit(version, kind, buckets, tag))
+        store_table(laid_out.sortWithinPartitions("bucket", *self._key), folder, partition_by=["bucket"])
+
+    def _bucket(self, buckets: int) -> Column:
+        first = self._fields()[self._key[0]]
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), F.lit(buckets)).cast("int")
+
+    def _store_schema(self, rows: DataFrame) -> None:
+        # A partitioned write without rows leaves no file that could tell the columns.
+        self._schema = store_table(rows.limit(0), f"{self._path}/columns").schema
+
+    def _fields(self) -> StructType:
         if self._schema is None:
-            self._schema = self._spark.read.parquet(self._folder(self._parts()[0])).schema
-        marked = StructType(list(self._schema)).add("_present", "boolean").add("_version", "integer")
-        return self._spark.read.schema(marked).parquet(*map(self._folder, commits))
+            self._schema = self._spark.read.parquet(f"{self._path}/columns").schema
+        return self._schema
+
+    def _load(self, commits: list[Commit], buckets: list[int] | None = None) -> DataFrame:
+        marked = StructType(list(self._fields())).add("_present", "boolean").add("_version", "integer")
+        plain = [self._folder(commit) for commit in commits if not commit.buckets]
+        parts = [self._spark.read.schema(marked).parquet(*plain)] if plain else []
+        for commit in (commit for commit in commits if commit.buckets):
+            rows = self._spark.read.schema(f"{marked.toDDL()}, bucket int").parquet(self._folder(commit))
+            if buckets is not None:
+                wanted = sorted({bucket % commit.buckets for bucket in buckets})
+                rows = rows.where(f"bucket IN ({', '.join(map(str, wanted)) or 'NULL'})")
+            parts.append(rows.drop("bucket"))
+        return union_all(parts)
 
     def _parts(self, version: int | None = None) -> tuple[Commit, list[Commit]]:
         """What a version is read from: the newest snapshot, and the newest digest and the changes after it."""
@@ -137,8 +183,16 @@ class VersionedTable:
         return snapshot, pending
 
     def _commits(self) -> list[Commit]:
-        names = (name.split(".", 2) for name in folders.finished_children(self._spark, self._path))
-        return sorted(Commit(int(version), kind, tag) for version, kind, tag in names)
+        """All finished writes. They lie on numbered *shelves*, and a shelf that was seen full is not listed again."""
+        shelf = self._known[-1].version // _VERSIONS_PER_SHELF if self._known else 0
+        commits = [commit for commit in self._known if commit.version < shelf * _VERSIONS_PER_SHELF]
+        while names := folders.finished_children(self._spark, f"{self._path}/{shelf}"):
+            parts = (name.split(".", 3) for name in names)
+            commits += sorted(Commit(int(version), kind, int(buckets), tag) for version, kind, buckets, tag in parts)
+            shelf += 1
+        self._known = commits
+        return commits
 
     def _folder(self, commit: Commit) -> str:
-        return f"{self._path}/{commit.version:010d}.{commit.kind}.{commit.tag}"
+        shelf = commit.version // _VERSIONS_PER_SHELF
+        return f"{self._path}/{shelf}/{commit.version:010d}.{commit.kind}.{commit.buckets}.{commit.tag}"

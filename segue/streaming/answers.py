@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from segue.operators.ranking import gather_lists
+from segue.plans.index import CorpusIndex
 from segue.plans.recommender import Recommender
 from segue.sources.versioned import VersionedTable
 from segue.streaming.base import TableStream
@@ -12,12 +13,12 @@ from segue.workspace import columns_of, materialize, size_of
 class QueryAnswers(TableStream):
     """Appends ``(pid, n_tracks, track_list)`` for every query, once: a pid that comes again is not answered anew.
 
-    The recommender's factors and vocabulary are computed for the first batch and serve all later ones.
+    The recommender's corpus is indexed in the stream's folder at the first start, and each batch looks up its part.
     """
 
     def __init__(self, spark: SparkSession, folder: str, recommender: Recommender):
         super().__init__(spark, folder)
-        self._recommender = recommender
+        self._index = CorpusIndex(spark, f"{folder}/index", recommender)
         self._answers = VersionedTable(spark, f"{folder}/answers", ["pid"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ class QueryAnswers(TableStream):
         queries = materialize(batch.join(answered, "pid", "anti").dropDuplicates(["pid"]))
         if size_of(queries).rows == 0:
             return
-        lists = gather_lists(self._recommender.recommend(queries))
+        lists = gather_lists(self._index.recommend(queries))
         answers = queries.select("pid").join(lists, "pid", "left").fillna({"n_tracks": 0, "track_list": ""})
         self._answers.upsert(answers, tag)
 

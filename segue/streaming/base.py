@@ -1,5 +1,6 @@
 """What all streams share: one folder for tables and progress, and exactly-once effects."""
 
+import warnings
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -42,8 +43,15 @@ class TableStream(ABC):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
-        """Process all that ``source`` holds by now, stop, and return :meth:`result`."""
-        self.start(source, availableNow=True).awaitTermination()
+        """Process all that ``source`` holds by now, stop, and return :meth:`result`.
+
+        Rows that came too late for a ``horizon`` are reported in a warning.
+        """
+        query = self.start(source, availableNow=True)
+        query.awaitTermination()
+        states = (state for progress in query.recentProgress for state in progress.stateOperators)
+        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+            warnings.warn(f"{dropped} rows came later than the horizon and were dropped", stacklevel=2)
         return self.result()
 
     @abstractmethod
@@ -63,7 +71,8 @@ def first_deliveries(adds: DataFrame, horizon: str | None) -> DataFrame:
     """Drop repeated deliveries from a stream of added tracks.
 
     Without ``horizon`` every id is remembered and no row is ever too late. If the source is known to be at
-    most some interval, say ``"7 days"``, out of ``received_at`` order, naming it lets old ids expire.
+    most some interval, say ``"7 days"``, out of ``received_at`` order, naming it lets old ids expire. A row
+    that is later still is dropped, and counted as ``numRowsDroppedByWatermark`` in the progress of the query.
     """
     if horizon is None:
         return adds.dropDuplicates(["add_id"])

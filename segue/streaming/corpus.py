@@ -1,33 +1,45 @@
 """Streams that keep the corpus current: from arriving JSON files, and from a change log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segue.plans.upkeep import StoredCorpus, newer_rows
 from segue.sources import deliveries
 from segue.sources.tables import store_table
 from segue.sources.versioned import VersionedTable
 from segue.streaming.base import TableStream
+from segue.workspace import materialize, size_of
 
 
 class SliceIngest(TableStream):
-    """Keeps the last copy of every playlist from a stream of files ``(file_name, body)``.
+    """Keeps the last copy of every playlist from the :func:`deliveries.stream_files` of ``inbox``.
 
     Last means by file name and then by place in the file, whichever arrives first. Unreadable files and
-    playlists without id go to ``set_aside`` in the stream's folder.
+    playlists without id go to ``set_aside`` in the stream's folder. Spark starts a batch for a file of zero bytes
+    but shows no row for it, so each batch looks for those in the listing of ``inbox``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, inbox: str):
         super().__init__(spark, folder)
+        self._inbox = inbox
         self._playlists = VersionedTable(spark, f"{folder}/playlists", ["pid"])
+        self._zero_byte_files = VersionedTable(spark, f"{folder}/zero_byte_files", ["file_name"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         unpacked = deliveries.unpack(source)
         self._playlists.create_if_missing(deliveries.accepted(unpacked).schema)
+        self._zero_byte_files.create_if_missing("file_name string, batch string")
         return unpacked
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        store_table(deliveries.set_aside(batch), f"{self.folder}/set_aside/batch={tag}")
+        hollow = deliveries.Listing(self.spark, self._inbox).zero_byte_files()
+        noted_before = self._zero_byte_files.read().where(F.col("batch") != tag)
+        hollow = materialize(hollow.join(noted_before, "file_name", "anti"))
+        rejected = deliveries.set_aside(batch).unionByName(deliveries.unpack(hollow))
+        store_table(rejected, f"{self.folder}/set_aside/batch={tag}")
         self._playlists.upsert(newer_rows(self._playlists, deliveries.accepted(batch), ["file_name", "idx"]), tag)
+        if size_of(hollow).rows:
+            self._zero_byte_files.upsert(hollow.select("file_name", F.lit(tag).alias("batch")), tag)
 
     def result(self) -> DataFrame:
         return self._playlists.read()

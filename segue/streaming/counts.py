@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from segue.functions.time import utc_day
 from segue.operators import rarity
 from segue.operators.entries import memberships
-from segue.operators.joins import sized_join, skew_join
+from segue.operators.joins import skew_join
 from segue.operators.ranking import best_tracks, top_k
 from segue.settings import NUMERATOR, POOL_SIZE
 from segue.sources.versioned import VersionedTable
@@ -20,8 +20,8 @@ from segue.workspace import columns_of, materialize
 class LiveFactors(TableStream):
     """Keeps ``(track_uri, n_occurrences, n_playlists, factor)`` current, starting from ``playlists``.
 
-    A second table remembers the pairs of playlist and track that the feed has brought, so that only the
-    first add of a track to a playlist raises ``n_playlists``. A batch writes only the tracks that it names.
+    A second table remembers which playlist holds which track, so that only the first add of a track to a
+    playlist raises ``n_playlists``. A batch looks up and writes only the playlists and tracks that it names.
     """
 
     def __init__(
@@ -37,20 +37,17 @@ class LiveFactors(TableStream):
         self._numerator = numerator
         self._horizon = horizon
         self._factors = VersionedTable(spark, f"{folder}/factors", ["track_uri"])
-        self._pairs = VersionedTable(spark, f"{folder}/added_pairs", ["pid", "track_uri"])
+        self._pairs = VersionedTable(spark, f"{folder}/pairs", ["pid", "track_uri"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        self._pairs.create_if_missing("pid bigint, track_uri string")
-        if self._factors.latest is None:
-            self._factors.replace(rarity.with_factor(rarity.track_counts(self._playlists), self._numerator))
+        self._pairs.start_from(lambda: memberships(self._playlists))
+        self._factors.start_from(lambda: rarity.with_factor(rarity.track_counts(self._playlists), self._numerator))
         return first_deliveries(source.where("track_uri IS NOT NULL"), self._horizon).select("pid", "track_uri")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         added = materialize(batch.groupBy("pid", "track_uri").count())
         pairs = columns_of(added, "pid", "track_uri")
-        touched = sized_join(self._playlists, columns_of(added, "pid"), "pid", "semi")
-        known = memberships(touched).unionByName(self._pairs.lookup(pairs))
-        new_pairs = materialize(pairs.join(known, ["pid", "track_uri"], "anti"))
+        new_pairs = materialize(pairs.join(self._pairs.lookup(pairs), ["pid", "track_uri"], "anti"))
 
         stored = self._factors.lookup(added.select("track_uri").distinct())
         counts = (
@@ -135,12 +132,12 @@ class ArtistAffinity(TableStream):
         horizon: str | None = None,
     ):
         super().__init__(spark, folder)
-        self._factors = rarity.rarity_factors(playlists, numerator).select("track_uri", "factor")
+        self._factors = VersionedTable(spark, f"{folder}/factors", ["track_uri"])
+        self._factors.start_from(lambda: rarity.rarity_factors(playlists, numerator).select("track_uri", "factor"))
         self._horizon = horizon
         self._tallies = VersionedTable(spark, f"{folder}/tallies", self._KEY)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        self._factors = materialize(self._factors)
         self._tallies.create_if_missing(
             "pid bigint, artist_uri string, n bigint, factor_sum double, earliest array<timestamp_ltz>"
         )
@@ -148,7 +145,8 @@ class ArtistAffinity(TableStream):
         return first_deliveries(complete, self._horizon).select("add_id", *self._KEY, "track_uri", "added_at")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        new = skew_join(batch, self._factors, "track_uri").selectExpr(
+        factors = self._factors.lookup(batch.select("track_uri").distinct())
+        new = skew_join(batch, factors, "track_uri").selectExpr(
             *self._KEY, "1L AS n", "factor AS factor_sum", "array(added_at) AS earliest"
         )
         both = materialize(new.unionByName(self._tallies.lookup(batch.select(*self._KEY).distinct())))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segue.operators.entries import memberships
-from segue.operators.extension import TrackOffers
+from segue.operators.extension import TrackOffers, best_offers
 from segue.operators.joins import sized_join, skew_join
 from segue.sources.versioned import VersionedTable
 from segue.streaming.base import TableStream
@@ -19,7 +19,8 @@ class SessionSuggestions(TableStream):
 
     A pause of more than ``gap_minutes`` ends a session. No add is too late: one can still move a session's
     start or join two sessions into one. The adds are therefore kept in a table, and each batch works out
-    anew the sessions that it touches and withdraws what was suggested for them before.
+    anew the sessions that it touches and withdraws what was suggested for them before. What it needs
+    of the corpus is stored at the first start, and looked up.
     """
 
     def __init__(self, spark: SparkSession, folder: str, playlists: DataFrame, k: int = 5, gap_minutes: int = 30):
@@ -27,12 +28,15 @@ class SessionSuggestions(TableStream):
         self._playlists = playlists
         self._k = k
         self._gap_micros = gap_minutes * 60 * 10**6
-        self._offers = TrackOffers(playlists)
+        self._offers = VersionedTable(spark, f"{folder}/offers", ["track_uri", "other_uri"])
+        self._held = VersionedTable(spark, f"{folder}/held", ["pid", "track_uri"])
         self._adds = VersionedTable(spark, f"{folder}/adds", [*_SLOT, "added_at", "track_uri"])
         self._suggestions = VersionedTable(spark, f"{folder}/suggestions", [*_SESSION, "pos"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         adds = source.select("pid", self._slot("added_at").alias("slot"), "added_at", "track_uri").dropna()
+        self._offers.start_from(lambda: TrackOffers(self._playlists).by_uri())
+        self._held.start_from(lambda: memberships(self._playlists))
         self._adds.create_if_missing(adds.schema)
         self._suggestions.create_if_missing(
             "pid bigint, session_start timestamp_ltz, pos int, track_uri string, weight double"
@@ -45,9 +49,9 @@ class SessionSuggestions(TableStream):
         slots = self._touched_sessions(self._adds.lookup(pids), batch)
 
         adds = self._adds.lookup(columns_of(slots, *_SLOT))
-        members = skew_join(adds, slots, _SLOT, costly=True).select(*_SESSION, "track_uri").distinct()
-        held = memberships(sized_join(self._playlists, pids, "pid", "semi"))
-        ranked = self._offers.for_sets(members, _SESSION, self._k, barred=held)
+        members = materialize(skew_join(adds, slots, _SLOT, costly=True).select(*_SESSION, "track_uri").distinct())
+        offers = self._offers.lookup(members.select("track_uri").distinct())
+        ranked = best_offers(members, _SESSION, offers, self._k, barred=self._held.lookup(pids))
 
         earlier = self._suggestions.lookup(pids).withColumn("slot", self._slot("session_start"))
         withdrawn = sized_join(earlier, columns_of(slots, *_SLOT), _SLOT, "semi")

@@ -5,10 +5,12 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from segue import workspace
+from segue.sources import folders, versioned
 from segue.sources.versioned import VersionedTable
 from tests.support import frame, rows
 
@@ -89,3 +91,26 @@ def test_changes_are_folded_and_the_table_is_rewritten_only_for_many(spark, tabl
 def test_after_a_replacement_every_key_may_have_changed(spark, table):
     table.replace(frame(spark, PAIRS, [(5, "e")]), "reload")
     assert rows(table.keys_changed_since(0)) == [(1,), (2,), (5,)]
+
+
+def test_a_lookup_of_one_key_reads_a_small_share_of_the_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    VersionedTable(session, str(tmp_path), ["key"]).replace(session.range(2000).selectExpr("id AS key", "'v' AS value"))
+    files = list(tmp_path.glob("0/*/bucket=*/*.parquet"))
+    unneeded = [file for file in files if 7 not in pq.read_table(file)["key"].to_pylist()]
+    for file in unneeded:
+        file.write_text("deliberately destroyed for the test")
+    assert (len(files), len(unneeded)) == (32, 31)
+    assert rows(VersionedTable(spark, str(tmp_path), ["key"]).lookup(frame(spark, "key int", [(7,)]))) == [(7, "v")]
+
+
+def test_full_shelves_are_not_listed_again(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "_VERSIONS_PER_SHELF", 2)
+    for number in range(4):
+        table.upsert(frame(spark, PAIRS, [(1, str(number))]), f"batch-{number}")
+    assert table.latest.version == 4
+    listed, children = [], folders.finished_children
+    monkeypatch.setattr(folders, "finished_children", lambda *where: listed.append(where[1][-1]) or children(*where))
+    assert rows(table.read()) == [(1, "3"), (2, "b")]
+    assert listed == ["2", "3"]

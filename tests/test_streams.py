@@ -8,8 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from segue import Recommender, Settings
 from segue.jobs import streams
+from segue.jobs.common import corpus_and_queries
 from segue.jobs.files import follow_folder
+from segue.plans.index import CorpusIndex
+from segue.settings import ALL_DIVISORS
 from segue.sources.tables import read_table, stream_table
 from segue.sources.versioned import VersionedTable
 from segue.streaming.corpus import SliceIngest
@@ -91,8 +95,13 @@ def test_slices_may_arrive_in_reverse(spark, odd_dir, tmp_path, monkeypatch):
     columns = ["pid", "file_name", "name"]
     corpus = follow_folder(spark, inbox, str(tmp_path))
     assert_same_table(corpus.select(*columns), last_delivered(odd_dir)["playlists"].select(columns))
-    unreadable = SliceIngest(spark, f"{tmp_path}/slice_ingest").set_aside().where("status != 'no_pid'")
-    assert rows(unreadable, "status") == [("empty",), ("malformed",), ("no_playlists",)]
+    unreadable = SliceIngest(spark, f"{tmp_path}/slice_ingest", inbox).set_aside().where("status != 'no_pid'")
+    assert rows(unreadable, "status") == [("empty",)] * 3 + [("malformed",), ("no_playlists",)]
+
+    write_files(tmp_path / "in", [("zero bytes+.json", "")])
+    follow_folder(spark, inbox, str(tmp_path))
+    hollow = SliceIngest(spark, f"{tmp_path}/slice_ingest", inbox).set_aside().where("status = 'empty'")
+    assert rows(hollow, "file_name")[3:] == [("zero bytes+.json",)]
 
 
 def test_a_late_add_joins_two_sessions_of_a_running_stream(spark, tmp_path):
@@ -137,3 +146,26 @@ def test_a_horizon_expires_state_and_keeps_the_result(spark, tmp_path):
         query.awaitTermination()
         assert_same_table(stream.result(), defined(name, whole))
         assert all(state.numRowsTotal <= 3 * len(later) for state in query.lastProgress.stateOperators)
+
+
+def test_rows_beyond_the_horizon_are_reported(spark, tmp_path):
+    def add(number, days):
+        at = odd_rows.START + timedelta(days=days)
+        return {"add_id": number, "pid": 9, "track_uri": "a", "added_at": at, "received_at": at}
+
+    feed, stream = Feed(tmp_path / "data", "track_adds"), TrendingTracks(spark, f"{tmp_path}/out", horizon="1 day")
+    feed.deliver([add(1, 30)])
+    stream.catch_up(stream_table(spark, feed.data_dir, "track_adds"))
+    feed.deliver([add(2, 0)])
+    with pytest.warns(UserWarning, match="1 rows came later"):
+        stream.catch_up(stream_table(spark, feed.data_dir, "track_adds"))
+
+
+def test_an_index_answers_with_all_signals_and_without_the_corpus(spark, odd_dir, no_corpus_dir, tmp_path):
+    def index(data_dir):
+        recommender = Recommender(read_table(spark, data_dir, "playlists"), Settings(divisors=ALL_DIVISORS))
+        return CorpusIndex(spark, str(tmp_path), recommender)
+
+    index(odd_dir)
+    _, queries = corpus_and_queries(spark, odd_dir)
+    assert_same_table(index(no_corpus_dir).recommend(queries), defined("recommend_all_signals", odd_dir))

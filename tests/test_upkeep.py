@@ -4,7 +4,7 @@ import pytest
 from segue.jobs import upkeep
 from segue.plans.upkeep import StoredCorpus, StoredFactors, StoredLists
 from segue.sources.tables import read_table
-from tests.support import assert_same_table, defined, rows
+from tests.support import assert_same_table, defined, frame, rows
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +50,23 @@ def test_the_changes_turn_the_old_lists_into_the_new(spark, odd_dir, tmp_path, r
     changes = rows(upkeep.refresh_recommendations(spark, odd_dir, str(tmp_path)))
     assert (set(changes), len(changes)) == (expected, len(expected))
     assert_same_table(StoredLists(spark, f"{tmp_path}/recommendations").table.read(), new_lists)
+
+
+def test_a_refresh_that_stops_after_its_commit_still_hands_over_its_changes(spark, tmp_path, monkeypatch):
+    def lists(*tracks):
+        return frame(spark, "pid bigint, pos int, track_uri string", [(1, *row) for row in enumerate(tracks, start=1)])
+
+    def commit_and_stop(*arguments):
+        commit(*arguments)
+        raise InterruptedError
+
+    stored = StoredLists(spark, str(tmp_path))
+    stored.start(lambda: lists("a", "b"))
+    assert rows(stored.renew(lists("a", "b"), corpus_version=0)) == []
+    commit = stored.table.replace
+    monkeypatch.setattr(stored.table, "replace", commit_and_stop)
+    with pytest.raises(InterruptedError):
+        stored.renew(lists("b", "c"), corpus_version=1)
+    assert rows(StoredLists(spark, str(tmp_path)).renew(lists("b", "c"), corpus_version=1)) == [
+        (1, "a", 1, None, "removed"), (1, "b", 2, 1, "moved"), (1, "c", None, 2, "added"),
+    ]
