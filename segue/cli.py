@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one over a folder of tables, or go from JSON folders to the export."""
+"""The command line: list the jobs, run one, go from JSON folders to the export, or blend stored scores."""
 
 import argparse
 import importlib
@@ -7,7 +7,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 
 from segue import jobs
-from segue.plans.staged import run_stages
+from segue.plans.staged import export_scores, run_stages
 from segue.session import build_session
 from segue.settings import DEFAULT_DIVISORS, Settings
 from segue.sources.submission import DEFAULT_HEADER
@@ -65,6 +65,14 @@ def _parser() -> argparse.ArgumentParser:
         help="set a signal's divisor, switching it on if need be",
     )
     submit.set_defaults(action=_submit)
+
+    blend = commands.add_parser("blend", help="export the blend of score tables that are already stored")
+    blend.add_argument("--table", nargs=2, action="append", required=True, metavar=("PATH", "DIVISOR"))
+    blend.add_argument("--queries", required=True, help="Parquet table of the queries, whose tracks are left out")
+    blend.add_argument("--output", required=True, help="folder for the text; earlier content is replaced")
+    blend.add_argument("--header", default=DEFAULT_HEADER, help="first line of the text")
+    blend.add_argument("--list-length", type=int, default=defaults.list_length, help="tracks per query")
+    blend.set_defaults(action=_blend)
     return parser
 
 
@@ -84,6 +92,12 @@ def _run(arguments: argparse.Namespace) -> None:
         result.show()
 
 
+def _blend(arguments: argparse.Namespace) -> None:
+    queries = build_session().read.parquet(arguments.queries)
+    tables = [(path, float(divisor)) for path, divisor in arguments.table]
+    export_scores(tables, queries, arguments.output, arguments.header, arguments.list_length)
+
+
 def _submit(arguments: argparse.Namespace) -> None:
     try:
         settings = Settings(

@@ -1,21 +1,30 @@
 """Jobs that end in ranked lists."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segue.concurrency import side_by_side
 from segue.jobs.common import corpus_and_queries, output_folder
 from segue.operators import neighborhood, ranking
 from segue.operators.baskets import suggest_items
 from segue.operators.corpus import Corpus
+from segue.operators.joins import union_all
 from segue.operators.rarity import rarity_factors
 from segue.operators.scores import exclude_seeds, tally, valid_votes
 from segue.plans.recommender import Recommender
-from segue.plans.staged import export_scores
+from segue.plans.staged import Stages, export_scores, stored_scores
 from segue.settings import ALL_DIVISORS, LIST_LENGTH, Settings
 from segue.sources.submission import DEFAULT_HEADER, read_submission
-from segue.sources.tables import read_table, store_table
+from segue.sources.tables import read_table
+
+# The divisor of each outside feed, in two blends.
+FEED_BLENDS = {
+    "standard": {"radio": 1, "editorial": 4, "acoustic": 500},
+    "retuned": {"radio": 3, "editorial": 3, "acoustic": 7},
+}
 
 
 def recommend_tracks(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
@@ -68,10 +77,8 @@ def nearest_neighbor_recommendations(spark: SparkSession, data_dir: str, n_neigh
     Returns ``(pid, pos, track_uri, weight)``; a query without neighbours has no rows.
     """
     playlists, queries = corpus_and_queries(spark, data_dir)
-    seeds = neighborhood.weighted_seeds(queries, rarity_factors(playlists, exact=True))
-    corpus = Corpus(playlists)
-    nearest = neighborhood.nearest(neighborhood.neighbors(corpus, seeds), n_neighbors)
-    return neighborhood.lists_from_neighbors(corpus, queries, nearest)
+    factors = rarity_factors(playlists, exact=True)
+    return neighborhood.lists_from_nearest(Corpus(playlists), queries, factors, n_neighbors)
 
 
 def recommend_basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,20 +96,42 @@ def recommend_basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def submission_from_stored_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, header: str = DEFAULT_HEADER
 ) -> DataFrame:
-    """Store the three score tables and export their blend from the stored copies.
+    """Export the blend of the three score tables in ``output_dir``; only those not stored there yet are computed.
 
     Returns ``(line_no, line)``: the header, then one line per query by ascending pid.
     """
     folder = output_folder(spark, output_dir)
     playlists, queries = corpus_and_queries(spark, data_dir)
-    recommender = Recommender(playlists)
+    tables = stored_scores(Stages(spark, folder), Recommender(playlists), queries)
+    export_scores(tables, queries, f"{folder}/submission", header)
+    return read_submission(spark, f"{folder}/submission")
 
-    def store(signal: str) -> tuple[str, DataFrame]:
-        return signal, store_table(tally(recommender.votes(signal, queries)), f"{folder}/{signal}_scores")
 
-    stored = dict(side_by_side(spark, *(partial(store, signal) for signal in recommender.settings.divisors)))
-    export_scores(stored, queries, f"{folder}/submission", header)
-    return read_submission(spark, f"{folder}/submission")
+def reblend_score_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    header: str = DEFAULT_HEADER,
+    blends: Mapping[str, Mapping[str, float]] = FEED_BLENDS,
+) -> DataFrame:
+    """Store each feed of ``extra_scores`` once, and export a text for every set of divisors, without the corpus.
+
+    Returns ``(blend, line_no, line)``. A pid that names no query is exported too.
+    """
+    folder = output_folder(spark, output_dir)
+    sent, queries = read_table(spark, data_dir, "extra_scores"), read_table(spark, data_dir, "query_playlists")
+    stages = Stages(spark, f"{folder}/feeds")
+
+    def store(feed: str) -> tuple[str, DataFrame]:
+        return feed, stages.get(feed, lambda: valid_votes(sent.where(sent.feed == feed)))
+
+    def export(name: str) -> DataFrame:
+        path = f"{folder}/blends/{name}"
+        export_scores([(stored[feed], divisor) for feed, divisor in blends[name].items()], queries, path, header)
+        return read_submission(spark, path).select(F.lit(name).alias("blend"), "*")
+
+    stored = dict(side_by_side(spark, *(partial(store, feed) for feed in set().union(*blends.values()))))
+    return union_all(side_by_side(spark, *(partial(export, name) for name in blends)))
 
 
 def exclude_seed_scores(spark: SparkSession, data_dir: str) -> DataFrame:

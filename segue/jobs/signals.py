@@ -1,15 +1,27 @@
-"""The signals one by one, and the tables that they are built from."""
+"""The signals one by one, and the tables that they are built from.
+
+The jobs that need rarity factors read the table at ``factors_path``, by default that in ``output_dir``, and leave it
+as it is. They store factors only if ``output_dir`` has none yet; :func:`track_rarity_factors` renews them.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segue.concurrency import side_by_side
+from segue.functions.weights import exact_rarity
 from segue.jobs.common import by_role, corpus_and_queries, output_folder
 from segue.operators import attributes, neighborhood, popularity, rarity
 from segue.operators.corpus import Corpus
-from segue.operators.entries import entries
+from segue.operators.entries import entries, occurrences
+from segue.operators.joins import union_all
 from segue.operators.scores import tally
 from segue.plans.recommender import score_table
-from segue.settings import ALL_DIVISORS, Settings
+from segue.plans.staged import Stages
+from segue.plans.upkeep import StoredCorpus
+from segue.settings import ALL_DIVISORS, NUMERATOR, Settings
 from segue.sources.tables import read_table, store_table
+from segue.workspace import materialize
 
 
 def playlist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,18 +48,18 @@ def neighbor_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     playlists, queries = corpus_and_queries(spark, data_dir)
     seeds = neighborhood.weighted_seeds(queries, rarity.rarity_factors(playlists))
-    return neighborhood.neighbors(Corpus(playlists), seeds)
+    return neighborhood.neighbors(occurrences(playlists), seeds)
 
 
-def neighborhood_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def neighborhood_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, factors_path: str | None = None
+) -> DataFrame:
     """Score tracks by the playlists that share a query's seeds, and store the scores uncut.
 
     Returns ``(pid, track_uri, weight)``, seeds included. Repeats multiply in the query, the match and the vote.
+    The stored table also has the ``exact_weight`` that lists are blended from.
     """
-    folder = output_folder(spark, output_dir)
-    playlists, queries = corpus_and_queries(spark, data_dir)
-    votes = neighborhood.neighborhood_votes(Corpus(playlists), queries, track_rarity_factors(spark, data_dir, folder))
-    return store_table(tally(votes), f"{folder}/neighborhood_scores")
+    return _scoring_job("neighborhood", spark, data_dir, output_dir, factors_path)
 
 
 def popular_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,20 +97,45 @@ def attribute_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributes.catalog(read_table(spark, data_dir, "playlists"))
 
 
-def album_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def album_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, factors_path: str | None = None
+) -> DataFrame:
     """Score the tracks of each album that a query holds at least twice, and store the scores.
 
     Returns ``(pid, track_uri, weight)``, seeds included; an album gives each track the factors of its seeds.
     """
-    return _attribute_scores(spark, data_dir, output_folder(spark, output_dir), "album")
+    return _scoring_job("album", spark, data_dir, output_dir, factors_path)
 
 
-def artist_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def artist_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, factors_path: str | None = None
+) -> DataFrame:
     """Score the tracks of each artist that a query holds at least twice, and store the scores.
 
     Returns ``(pid, track_uri, weight)``, seeds included; an artist gives each track the factors of their seeds.
     """
-    return _attribute_scores(spark, data_dir, output_folder(spark, output_dir), "artist")
+    return _scoring_job("artist", spark, data_dir, output_dir, factors_path)
+
+
+def score_with_stored_factors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, factors_path: str | None = None
+) -> DataFrame:
+    """Score by neighbourhood, album and artist over the revised corpus, with the factors stored before its revision.
+
+    Returns ``(signal_name, pid, track_uri, weight)``. A seed counts if it has a stored factor, whatever became of it.
+    """
+    folder = output_folder(spark, output_dir)
+    playlists, queries = corpus_and_queries(spark, data_dir)
+    factors = materialize(_stored_factors(playlists, folder, factors_path))
+    corpus = StoredCorpus(spark, f"{folder}/corpus")
+    corpus.start_from(playlists)
+    corpus.merge(read_table(spark, data_dir, "playlist_revisions"))
+    revised = corpus.playlists()
+
+    def score(signal: str) -> DataFrame:
+        return _store_scores(signal, revised, queries, factors, folder).selectExpr(f"'{signal}' AS signal_name", "*")
+
+    return union_all(side_by_side(spark, *(partial(score, signal) for signal in ("neighborhood", *attributes.KINDS))))
 
 
 def blend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +154,25 @@ def blend_all_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_table(*corpus_and_queries(spark, data_dir), Settings(divisors=ALL_DIVISORS))
 
 
-def _attribute_scores(spark: SparkSession, data_dir: str, folder: str, kind: str) -> DataFrame:
-    factors = track_rarity_factors(spark, data_dir, folder)
-    votes = attributes.attribute_votes(*corpus_and_queries(spark, data_dir), factors, kind)
-    return store_table(tally(votes), f"{folder}/{kind}_scores")
+def _scoring_job(
+    signal: str, spark: SparkSession, data_dir: str, output_dir: str | None, factors_path: str | None
+) -> DataFrame:
+    folder = output_folder(spark, output_dir)
+    playlists, queries = corpus_and_queries(spark, data_dir)
+    return _store_scores(signal, playlists, queries, _stored_factors(playlists, folder, factors_path), folder)
+
+
+def _stored_factors(playlists: DataFrame, folder: str, factors_path: str | None) -> DataFrame:
+    spark = playlists.sparkSession
+    if factors_path is not None:
+        return spark.read.parquet(factors_path)
+    return Stages(spark, folder).get("rarity_factors", lambda: rarity.rarity_factors(playlists))
+
+
+def _store_scores(signal: str, playlists: DataFrame, queries: DataFrame, factors: DataFrame, folder: str) -> DataFrame:
+    if signal == "neighborhood":
+        both_forms = factors.withColumn("exact_factor", exact_rarity("n_playlists", NUMERATOR))
+        votes = neighborhood.neighborhood_votes(Corpus(playlists), queries, both_forms)
+    else:
+        votes = attributes.attribute_votes(playlists, queries, factors, (signal,))[signal]
+    return store_table(tally(votes), f"{folder}/{signal}_scores").drop("exact_weight")

@@ -1,15 +1,16 @@
 """The staged run from folders of JSON files to the exported text, which can resume after a stop."""
 
 import hashlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from segue.concurrency import side_by_side
-from segue.operators.scores import Blend, tally
+from segue.operators.joins import union_all
+from segue.operators.scores import Blend, exact_votes, tally
 from segue.plans.recommender import Recommender, corpus_factors, rank_signals
-from segue.settings import Settings
+from segue.settings import LIST_LENGTH, Settings
 from segue.sources import deliveries, folders
 from segue.sources.submission import DEFAULT_HEADER, write_submission
 from segue.sources.tables import store_table
@@ -48,48 +49,56 @@ def run_stages(
     are no part of that name: trying others repeats nothing but the export.
     """
     settings = settings or Settings()
-    stages = Stages(spark, f"{work_folder}/{_fingerprint(spark, corpus_folder, query_folder, settings)}")
+    sources = {"corpus": corpus_folder, "queries": query_folder}
+    listings = {role: deliveries.Listing(spark, folder) for role, folder in sources.items()}
+    stages = Stages(spark, f"{work_folder}/{_fingerprint(sources, listings, settings)}")
 
-    def load(role: str, folder: str) -> DataFrame:
+    def load(role: str) -> DataFrame:
         def deliver() -> DataFrame:
-            return deliveries.unpack(deliveries.read_files(spark, folder))
+            return deliveries.unpack(listings[role].bodies())
 
         def choose_copies() -> DataFrame:
             return deliveries.last_copies(deliveries.accepted(stages.get(f"{role}_delivered", deliver)))
 
         return stages.get(role, choose_copies)
 
-    loads = partial(load, "corpus", corpus_folder), partial(load, "queries", query_folder)
-    playlists, queries = side_by_side(spark, *loads)
+    playlists, queries = side_by_side(spark, *(partial(load, role) for role in sources))
     factors = stages.get("factors", lambda: corpus_factors(playlists, settings))
     recommender = Recommender(playlists, settings, factors=factors)
+    export_scores(stored_scores(stages, recommender, queries), queries, output_path, header, settings.list_length)
+    return stages.folder
 
-    def score(signal: str) -> tuple[str, DataFrame]:
-        return signal, stages.get(f"{signal}_scores", lambda: tally(recommender.votes(signal, queries)))
 
-    scores = dict(side_by_side(spark, *(partial(score, signal) for signal in settings.divisors)))
-    export_scores(scores, queries, output_path, header, settings)
-    return stages.folder
+def stored_scores(stages: Stages, recommender: Recommender, queries: DataFrame) -> list[tuple[DataFrame, float]]:
+    """The stored score table of each of the recommender's signals, with its divisor; only absent ones are built."""
+
+    def score(signal: str, divisor: float) -> tuple[DataFrame, float]:
+        return stages.get(f"{signal}_scores", lambda: tally(recommender.votes(signal, queries))), divisor
+
+    steps = (partial(score, *signal) for signal in recommender.settings.divisors.items())
+    return side_by_side(queries.sparkSession, *steps)
 
 
 def export_scores(
-    scores: Mapping[str, DataFrame],
+    tables: Sequence[tuple[DataFrame | str, float]],
     queries: DataFrame,
     output_path: str,
     header: str = DEFAULT_HEADER,
-    settings: Settings | None = None,
+    list_length: int = LIST_LENGTH,
 ) -> None:
-    """Blend one score table per signal, without touching the corpus, and export the best unseen tracks."""
-    settings = settings or Settings()
-    ranked = rank_signals(scores, Blend(settings.divisors), queries, settings.list_length)
-    write_submission(ranked, output_path, header)
+    """Blend any number of score tables, or paths of stored ones, each with its divisor, and export the lists.
+
+    This needs no corpus and leaves the tables as they are. ``queries`` only says which tracks a pid already holds.
+    """
+    read = queries.sparkSession.read
+    frames = [read.parquet(table) if isinstance(table, str) else table for table, _ in tables]
+    signals = {f"table_{number}": exact_votes(frame) for number, frame in enumerate(frames)}
+    blend = Blend({name: divisor for name, (_, divisor) in zip(signals, tables)})
+    write_submission(rank_signals(signals, blend, queries, list_length), output_path, header)
 
 
-def _fingerprint(spark: SparkSession, corpus_folder: str, query_folder: str, settings: Settings) -> str:
-    corpus_files, query_files = (
-        deliveries.list_files(spark, folder).selectExpr(f"xxhash64({side}, *) AS digest")
-        for side, folder in enumerate((corpus_folder, query_folder))
-    )
-    listing = corpus_files.union(query_files).selectExpr("count(*)", "bit_xor(digest)").first()
+def _fingerprint(sources: Mapping[str, str], listings: Mapping[str, deliveries.Listing], settings: Settings) -> str:
+    digests = union_all(listing.files.selectExpr(f"xxhash64('{role}', *) AS d") for role, listing in listings.items())
+    files = digests.selectExpr("count(*)", "bit_xor(d)").first()
     shaping = (settings.numerator, settings.pool_size, settings.list_length, settings.clean_titles)
-    return hashlib.sha256(repr((corpus_folder, query_folder, *listing, *shaping)).encode()).hexdigest()[:16]
+    return hashlib.sha256(repr((*sources.values(), *files, *shaping)).encode()).hexdigest()[:16]
