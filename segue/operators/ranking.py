@@ -60,11 +60,11 @@ def top_with_ties(scores: DataFrame, k: int) -> DataFrame:
     return skew_join(scores, ranks, ["pid", "weight"]).select(*scores.columns, "rank")
 
 
-def gather_lists(ranked: DataFrame) -> DataFrame:
-    """One row ``(pid, n_tracks, track_list)`` per query, from rows that :func:`best_tracks` has cut."""
+def gather_lists(ranked: DataFrame, *totals: Column) -> DataFrame:
+    """One row ``(pid, n_tracks, track_list, *totals)`` per query, from rows that :func:`best_tracks` has cut."""
     in_order = F.sort_array(F.collect_list(F.struct("pos", "track_uri")))["track_uri"]
     return ranked.groupBy("pid").agg(
-        F.count("*").cast("int").alias("n_tracks"), F.array_join(in_order, LIST_SEPARATOR).alias("track_list")
+        F.count("*").cast("int").alias("n_tracks"), F.array_join(in_order, LIST_SEPARATOR).alias("track_list"), *totals
     )
 
 

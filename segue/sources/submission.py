@@ -10,6 +10,8 @@ from segue.operators.ranking import LIST_SEPARATOR, gather_lists, number_runs
 
 DEFAULT_HEADER = "team_info,main,example,team@example.com"
 
+_WHITESPACE = " \t\n\v\f\r"
+
 
 def write_submission(ranked: DataFrame, path: str, header: str = DEFAULT_HEADER) -> None:
     """Export ranked rows ``(pid, pos, track_uri)`` in place of earlier output."""
@@ -26,7 +28,22 @@ def read_submission(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("number + 1 AS line_no", "value AS line")
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """``(line_no, line, pid, track_uris)`` for lines ``(line_no, line)``, which any system may have written.
+
+    Fields lie between commas, without the white space around them, and empty tracks are skipped. ``pid`` is null
+    unless the first field is a 64-bit integer in ASCII digits, perhaps after a minus sign.
+    """
+    fields = F.transform(F.split(F.coalesce("line", F.lit("")), ","), lambda field: F.btrim(field, F.lit(_WHITESPACE)))
+    first = F.col("fields")[0]
+    return lines.select("line_no", "line", F.explode(F.array(fields)).alias("fields")).select(
+        "line_no",
+        "line",
+        F.when(first.rlike(r"^-?[0-9]+\z"), first.try_cast("long")).alias("pid"),
+        F.expr("array_remove(slice(fields, 2, size(fields)), '') AS track_uris"),
+    )
+
+
 def parse_submission(lines: DataFrame) -> DataFrame:
-    """The lists in the result of :func:`read_submission`, as ``(pid, track_uris)``; an unreadable pid is null."""
-    fields = lines.where("line_no > 1").select(F.split("line", LIST_SEPARATOR).alias("fields"))
-    return fields.selectExpr("try_cast(fields[0] AS bigint) AS pid", "slice(fields, 2, size(fields)) AS track_uris")
+    """The lists ``(pid, track_uris)`` of :func:`parse_lines`; a first line without a pid is the header."""
+    return parse_lines(lines).where("line_no > 1 OR pid IS NOT NULL").select("pid", "track_uris")

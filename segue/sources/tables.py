@@ -12,6 +12,8 @@ ENTRIES = "array<struct<track_uri: string, album_uri: string, artist_uri: string
 SCHEMAS = {
     "playlists": f"pid bigint, name string, modified_at timestamp_ltz, tracks {ENTRIES}",
     "query_playlists": f"pid bigint, name string, num_samples bigint, tracks {ENTRIES}",
+    "bulk_queries": f"pid bigint, name string, num_samples bigint, tracks {ENTRIES}",
+    "submission_lines": "line_no bigint, line string",
     "holdout_tracks": "pid bigint, track_uri string",
     "slice_files": "file_name string, body string",
     "query_files": "file_name string, body string",
