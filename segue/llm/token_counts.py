@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from segue.llm.arrays import as_binary, as_lists, from_binary, row_sums
-from segue.llm.frames import text_slices, text_udf, whole_text
+from segue.llm.frames import limit_batches, text_slices, text_udf, whole_text
 from segue.llm.spans import Spans
 from segue.operators.partitioning import task_count
 
@@ -39,6 +39,7 @@ def frequent_pre_tokens(docs: DataFrame, size: int = 1 << 16) -> list[bytes]:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _merge_tallies((summary.values for batch in batches for summary in batch["summary"]), size)
 
+    limit_batches()
     summaries = docs.select(whole_text().alias("text")).mapInArrow(summarize, _SUMMARY)
     width = task_count(docs.sparkSession)
     while width:

@@ -9,6 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from segue.llm import jobs
+from segue.llm.__main__ import main
 from segue.llm.byte_bpe import ByteBpe
 from segue.llm.token_counts import count_tokens, frequent_pre_tokens
 from tests.llm.plain import by_id, documents, rank_encoder, sample_texts, with_odd_texts
@@ -76,3 +77,9 @@ def test_the_round_trip_job_digests_ids_and_bytes(spark):
 
     found = by_id(jobs.token_round_trip(spark, sample_dir("sf0.001")), "n_tokens", "ids_sha256", "decoded_sha256")
     assert found == {doc_id: digests(text) for doc_id, text in sample_texts().items()}
+
+
+def test_the_command_line_runs_a_job(spark, tmp_path):
+    main(["token_counts", "--data", sample_dir("sf0.001"), "--output", f"{tmp_path}/counts"])
+    expected = {doc_id: len(text.encode()) for doc_id, text in sample_texts().items()}
+    assert by_id(spark.read.parquet(f"{tmp_path}/counts"), "n_bytes") == expected
