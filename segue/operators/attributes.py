@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.operators.joins import skew_join
+from segue.operators.sieve import look_up
 from segue.workspace import materialize
 
 KINDS = ("album", "artist")
@@ -43,7 +44,7 @@ def affinities(queries: DataFrame, factors: DataFrame, kinds: tuple[str, ...] =
     """
     seeds = credits(queries, kinds).groupBy("pid", "kind", "uri", "track_uri").agg(F.count("*").alias("times"))
     return (
-        skew_join(seeds, factors, "track_uri")
+        look_up(seeds, factors, "track_uri")
         .groupBy("pid", "kind", "uri")
         .agg(F.sum("times").alias("n"), F.expr("sum(times * factor) AS factor_sum"))
         .where(F.col("n") >= MIN_SEEDS)

@@ -51,7 +51,7 @@ class Corpus:
     def __init__(self, playlists: DataFrame, piece_length: int = PIECE_LENGTH, longest: int | None = None):
         self.playlists = playlists
         self._piece_length = piece_length
-        self._longest = longest
+        self._known_longest = longest
         lists = playlists.selectExpr("pid", "tracks.track_uri AS track_uris")
         self._lists = lists.where("pid IS NOT NULL AND size(track_uris) > 0")
         self._last_piece = f"(size(track_uris) - 1) div {piece_length}"
@@ -59,7 +59,14 @@ class Corpus:
     def holding(self, tracks: DataFrame) -> "Corpus":
         """The playlists that hold a ``track_uri`` of ``tracks``, and few others, chosen at the scan."""
         holders = sift(self.playlists, F.col("tracks.track_uri"), tracks, "track_uri")
-        return Corpus(holders, self._piece_length, self._longest)
+        return Corpus(holders, self._piece_length, self.longest)
+
+    @computed_once
+    def longest(self) -> int:
+        """No playlist has more entries than this."""
+        if self._known_longest is not None:
+            return self._known_longest
+        return self._lists.agg(F.max(F.size("track_uris"))).first()[0] or 0
 
     @computed_once
     def long_playlists(self) -> DataFrame:
@@ -85,8 +92,7 @@ class Corpus:
         return unnest(self.with_tracks(playlist_rows))
 
     def _is_cut(self) -> bool:
-        may_be = self._longest is None or self._longest > self._piece_length
-        return may_be and size_of(self.long_playlists).rows > 0
+        return self.longest > self._piece_length and size_of(self.long_playlists).rows > 0
 
     def _laid_out(self) -> DataFrame:
         if not self._is_cut():

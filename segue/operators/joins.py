@@ -119,6 +119,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(measured: DataFrame) -> bool:
+    """Whether a materialized frame is within :func:`broadcast_limit`."""
     return size_of(measured).bytes <= max(broadcast_limit(measured.sparkSession), 0)
 
 

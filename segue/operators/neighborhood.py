@@ -13,6 +13,7 @@ from segue.operators.entries import occurrences
 from segue.operators.joins import skew_join
 from segue.operators.ranking import best_tracks, top_k
 from segue.operators.scores import tally_unseen, weight_columns
+from segue.operators.sieve import look_up
 from segue.settings import LIST_LENGTH
 from segue.workspace import columns_of, materialize, materialize_with
 
@@ -24,7 +25,7 @@ def weighted_seeds(queries: DataFrame, factors: DataFrame) -> DataFrame:
     """``(query_pid, track_uri, n_playlists, weight)`` per known seed: its occurrences times its factor."""
     seeds = occurrences(queries).groupBy("pid", "track_uri").agg(F.count("*").alias("times"))
     forms = [name.removesuffix("factor") for name in factors.columns if name.endswith("factor")]
-    return skew_join(seeds, factors, "track_uri").selectExpr(
+    return look_up(seeds, factors, "track_uri").selectExpr(
         "pid AS query_pid", "track_uri", "n_playlists", *(f"times * {form}factor AS {form}weight" for form in forms)
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segue.operators.joins import fits_broadcast, skew_join
 from segue.workspace import materialize, size_of
 
 _MIN_WORDS, _MAX_WORDS = 1 << 8, 1 << 20
@@ -32,3 +33,11 @@ def sift(rows: DataFrame, values: Column, keys: DataFrame, key: str) -> DataFram
     words = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
     sieve = words.selectExpr("sort_array(collect_list(struct(word, bits))).bits").scalar()
     return rows.withColumn("_sieve", sieve).where(F.exists(values, may_be_key)).drop("_sieve")
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, with a far larger ``table``, of which only the part asked for is moved."""
+    table = materialize(table)
+    if not fits_broadcast(table):
+        table = sift(table, F.array(key), rows.select(key).distinct(), key)
+    return skew_join(rows, table, key)

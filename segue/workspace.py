@@ -3,6 +3,8 @@
 Everything here is written beneath ``spark.checkpoint.dir``, which all machines of the cluster share.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -29,14 +31,18 @@ _sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder beneath ``spark.checkpoint.dir``.
 
-    Only a session that runs on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session that runs on a single machine may leave the setting out; it gets a temporary folder, which
+    is removed when Python exits.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="segue-"))
+        if folder is None:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="segue-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -18,7 +18,7 @@ from segue.operators.rarity import rarity_factors
 from segue.operators.sketches import estimated_occurrence_counts, estimated_playlist_counts, holder_sketches
 from segue.sources.tables import read_table
 from tests import accuracy
-from tests.support import frame, playlist, read_records, sample_dir, tracks_of, write_data_dir
+from tests.support import frame, playlist, read_records, rows, sample_dir, tracks_of, write_data_dir
 
 
 @pytest.fixture(params=["sample", "odd"])
