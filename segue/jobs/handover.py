@@ -8,7 +8,7 @@ from segue.operators.quality import audit_lists
 from segue.operators.ranking import gather_lists
 from segue.plans import handover
 from segue.plans.recommender import Recommender
-from segue.sources.submission import DEFAULT_HEADER, parse_submission, write_submission
+from segue.sources.submission import DEFAULT_HEADER, parse_lines, write_submission
 from segue.sources.tables import read_table, store_table
 from segue.workspace import materialize
 
@@ -19,7 +19,8 @@ def audit_submission_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the columns of ``audit_submission``; lines without a readable pid are counted under a null one.
     """
     playlists, queries, lines = _inputs(spark, data_dir)
-    return audit_lists(parse_submission(lines), queries, playlists)
+    without_header = parse_lines(lines).where("line_no > 1 OR pid IS NOT NULL")
+    return audit_lists(without_header, queries, playlists)
 
 
 def repair_submission(

@@ -45,5 +45,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_submission(lines: DataFrame) -> DataFrame:
-    """The lists ``(pid, track_uris)`` of :func:`parse_lines`; a first line without a pid is the header."""
-    return parse_lines(lines).where("line_no > 1 OR pid IS NOT NULL").select("pid", "track_uris")
+    """The lists in the result of :func:`read_submission`, as ``(pid, track_uris)``; an unreadable pid is null.
+
+    Unlike :func:`parse_lines` this forgives nothing, so it also gives back URIs that are empty or have white space.
+    """
+    fields = lines.where("line_no > 1").select(F.split("line", LIST_SEPARATOR).alias("fields"))
+    return fields.selectExpr("try_cast(fields[0] AS bigint) AS pid", "slice(fields, 2, size(fields)) AS track_uris")
