@@ -36,7 +36,7 @@ def canonical_url(url: Column) -> Column:
     It leaves out the scheme, credentials, default ports, ``www.`` or ``m.``, doubled and trailing slashes,
     tracking parameters and the fragment, and sorts the other parameters.
     """
-    host = F.regexp_replace(host_of(url), r"(?s)^(?:.*@)?(?:(?:www|m)\.)?|\.?(?::(?:80|443))?\z", "")
+    host = F.regexp_replace(host_of(url), r"(?s)^(?:.*@)?(?:(?:www|m)\.(?=.+\..))?|\.?(?::(?:80|443))?\z", "")
     path = F.regexp_replace(path_of(url), r"/(?=/|\z)", "")
     parameters = F.filter(F.split(_part(url, 3), "&"), lambda parameter: ~parameter.rlike(_TRACKING))
     query = F.regexp_replace(F.array_join(F.sort_array(parameters), "&"), r"(?s)^(?=.)", "?")
