@@ -30,7 +30,7 @@ _MEASURES = (
 def learn_boilerplate(
     docs: DataFrame, labels: DataFrame, sample_lines: int = 100_000, min_families: int = 5
 ) -> LineModel:
-    """Fit the line model to at most ``sample_lines`` lines of the documents that ``labels`` ``(doc_id, quality)`` rates.
+    """Fit the line model to at most ``sample_lines`` lines of the documents rated in ``labels (doc_id, quality)``.
 
     Lines are counted over all of ``docs``. One is common if it makes up under a quarter of the words of documents of
     ``min_families`` families, where near copies mostly are one family. Null ratings are ignored and the worst of
@@ -104,7 +104,8 @@ def apply_quality_rules(
 
     measured = with_fields(docs, text_udf(measure, _MEASURES)(whole_text()))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("content_share") >= min_content_share)})
+    is_content = F.col("content_share") >= min_content_share
+    return measured.withColumns({"base_failed": failed, "kept": ~failed & is_content})
 
 
 def _describe_lines(words: Spans, hashes: np.ndarray) -> tuple[Spans, Passages, np.ndarray]:

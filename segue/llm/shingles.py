@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from segue.llm.arrays import GOLDEN, mix, offsets_of, owners, row_sums, run_offsets
+from segue.llm.arrays import GOLDEN, mix, owners, row_sums, run_offsets
 from segue.llm.spans import split_words
 
 _EMPTY = np.iinfo(np.uint64).max

@@ -46,7 +46,7 @@ def canonical_url(url: Column) -> Column:
 def judge_urls(
     pages: DataFrame, rules: Mapping[str, str], blocklist: DataFrame, bloom_blocks: int = MAX_BLOCKS
 ) -> DataFrame:
-    """``pages`` with the ``host``, ``path`` and ``canonical_url`` of their ``url``, ``listed``, ``rule`` and ``verdict``.
+    """``pages`` with ``host``, ``path``, ``canonical_url``, ``listed``, ``rule`` and ``verdict`` for their ``url``.
 
     ``rules`` maps such as ``example.org/es/`` to ``allow`` or ``block``. A rule fits its host and all subdomains
     where the path starts with its own. The longest that fits decides, on a tie that with the longer host. Without
