@@ -20,7 +20,7 @@ from segue.workspace import fresh_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that learned from ``docs`` and the good ones in ``labels``; without any, nothing."""
+    """Learn from ``docs`` and those that ``labels`` calls good, and drop what is rejected; without any, nothing."""
     return drop_low_quality(docs, learn_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
