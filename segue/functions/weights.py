@@ -19,13 +19,13 @@ def rarity(n_playlists: str, numerator: int) -> Column:
     return F.try_divide(F.lit(float(numerator)), n_playlists)
 
 
-def rarity_in_millionths(n_playlists: str, numerator: int) -> Column:
+def rarity_in_millionths(n_playlists: str, numerator: int | str) -> Column:
     """:func:`rarity` cut down to whole millionths: the fastest exact form, for sums known to fit 64 bits."""
-    return F.expr(f"{numerator * MILLION}L div `{n_playlists}`")
+    return F.expr(f"bigint({numerator}) * {MILLION} div `{n_playlists}`")
 
 
-def exact_rarity(n_playlists: str, numerator: int) -> Column:
-    """:func:`rarity` cut down to six decimals."""
+def exact_rarity(n_playlists: str, numerator: int | str) -> Column:
+    """:func:`rarity` cut down to six decimals; the numerator may be given in SQL."""
     return (rarity_in_millionths(n_playlists, numerator) * F.expr("0.000001BD")).cast("decimal(19, 6)")
 
 

@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from segue.concurrency import side_by_side
-from segue.functions.weights import exact_rarity
 from segue.jobs.common import by_role, corpus_and_queries, output_folder
 from segue.operators import attributes, neighborhood, popularity, rarity
 from segue.operators.corpus import Corpus
@@ -19,7 +18,7 @@ from segue.operators.scores import tally
 from segue.plans.recommender import score_table
 from segue.plans.staged import Stages
 from segue.plans.upkeep import StoredCorpus
-from segue.settings import ALL_DIVISORS, NUMERATOR, Settings
+from segue.settings import ALL_DIVISORS, Settings
 from segue.sources.tables import read_table, store_table
 from segue.workspace import materialize
 
@@ -171,8 +170,7 @@ def _stored_factors(playlists: DataFrame, folder: str, factors_path: str | None)
 
 def _store_scores(signal: str, playlists: DataFrame, queries: DataFrame, factors: DataFrame, folder: str) -> DataFrame:
     if signal == "neighborhood":
-        both_forms = factors.withColumn("exact_factor", exact_rarity("n_playlists", NUMERATOR))
-        votes = neighborhood.neighborhood_votes(Corpus(playlists), queries, both_forms)
+        votes = neighborhood.neighborhood_votes(Corpus(playlists), queries, rarity.in_both_forms(factors))
     else:
         votes = attributes.attribute_votes(playlists, queries, factors, (signal,))[signal]
     return store_table(tally(votes), f"{folder}/{signal}_scores").drop("exact_weight")

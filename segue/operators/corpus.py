@@ -1,6 +1,6 @@
 """The corpus laid out for fan-out: handing something from a playlist on to each of its tracks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.concurrency import computed_once
@@ -77,15 +77,18 @@ class Corpus:
         """One row ``(pid, track_uri)`` per occurrence of a track."""
         return unnest(self._laid_out().drop("piece"))
 
-    def with_tracks(self, playlist_rows: DataFrame) -> DataFrame:
-        """Give each row its playlist's ``track_uris`` in place of ``pid``; a cut playlist gives a row per piece."""
+    def with_tracks(self, playlist_rows: DataFrame, **measures: Column) -> DataFrame:
+        """Give each row its playlist's ``track_uris`` in place of ``pid``; a cut playlist gives a row per piece.
+
+        ``measures`` of ``track_uris`` come along, and are computed once per list.
+        """
         keys = ["pid"]
         if self._is_cut():
             keys.append("piece")
             marked = sized_join(playlist_rows, self.long_playlists, "pid", "left")
             every_piece = F.expr("explode(sequence(0, coalesce(last_piece, 0)))")
             playlist_rows = marked.withColumn("piece", every_piece).drop("last_piece")
-        return playlist_rows.join(self._laid_out().hint("merge"), keys).drop(*keys)
+        return playlist_rows.join(self._laid_out().withColumns(measures).hint("merge"), keys).drop(*keys)
 
     def pass_to_tracks(self, playlist_rows: DataFrame) -> DataFrame:
         """Repeat each row for every track occurrence in its playlist, with ``track_uri`` in place of ``pid``."""

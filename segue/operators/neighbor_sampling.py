@@ -36,7 +36,7 @@ def sampled_lists(
     settled = []
     while not settled or size_of(unsettled).rows:
         asking = skew_join(seeds, unsettled.selectExpr("pid AS query_pid"), "query_pid", "semi") if settled else seeds
-        lists = materialize(best_unseen(_sample(neighbor_votes(corpus, asking), unsettled), queries, k))
+        lists = materialize(best_unseen(_sampled_votes(corpus, asking, unsettled), queries, k))
         last_listed = lists.where(F.col("pos") == k).select("pid", (F.col("weight") / units_needed).alias("allowed"))
         judged = unsettled.join(last_listed, "pid", "left").fillna(0, "allowed")
         too_coarse = judged.where("unit > greatest(allowed, lightest)")
@@ -45,10 +45,11 @@ def sampled_lists(
     return union_all(settled)
 
 
-def _sample(votes: DataFrame, units: DataFrame) -> DataFrame:
+def _sampled_votes(corpus: Corpus, seeds: DataFrame, units: DataFrame) -> DataFrame:
     """All queries draw by the same hash of the voter, so every run picks the same, and a smaller unit picks more."""
     most_repeats = F.size("track_uris") - F.size(F.array_distinct("track_uris")) + 1
-    chance = F.least(F.lit(1.0), F.try_divide(F.col("weight") * most_repeats, "unit"))
+    votes = neighbor_votes(corpus, seeds, most_repeats=most_repeats)
+    chance = F.expr("least(1d, try_divide(weight * most_repeats, unit))")
     drawn = skew_join(votes, units, "pid").withColumn("chance", chance)
     drawn = drawn.where(F.pmod(F.xxhash64("voter"), _HASH_RANGE) / _HASH_RANGE < F.col("chance"))
     return drawn.selectExpr("pid", "track_uris", "weight / chance AS weight")

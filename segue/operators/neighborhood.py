@@ -4,7 +4,7 @@ Weights have the type of the rarity factors that go in, so exact factors give ex
 both forms, as ``factor`` and ``exact_factor``, give votes with ``weight`` and ``exact_weight``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.weights import heaviest_first
@@ -57,13 +57,14 @@ def companions(corpus: Corpus, tracks: DataFrame, among: DataFrame | None = None
     return meetings.groupBy("seed_uri", "track_uri").agg(F.sum("times").alias("strength"))
 
 
-def neighbor_votes(corpus: Corpus, seeds: DataFrame) -> DataFrame:
+def neighbor_votes(corpus: Corpus, seeds: DataFrame, **measures: Column) -> DataFrame:
     """Votes ``(pid, track_uris, weight)`` with their ``voter``: a neighbour gives its similarity to each entry."""
     seeds, weights = materialize(seeds), weight_columns(seeds)
     corpus = corpus.holding(seeds)
     matches = skew_join(corpus.occurrences(), seeds, "track_uri").groupBy("query_pid", "pid")
     similar = matches.agg(*(F.sum(name).alias(name) for name in weights)).withColumn("voter", F.col("pid"))
-    return corpus.with_tracks(similar).selectExpr("query_pid AS pid", "track_uris", *weights, "voter")
+    votes = corpus.with_tracks(similar, **measures)
+    return votes.selectExpr("query_pid AS pid", "track_uris", *weights, "voter", *measures)
 
 
 def neighborhood_votes(corpus: Corpus, queries: DataFrame, factors: DataFrame, hit_pairs: int = 100_000) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from segue.functions.weights import exact_rarity, rarity
 from segue.operators.entries import memberships
@@ -30,6 +31,13 @@ def with_factor(counts: DataFrame, numerator: int = NUMERATOR, exact: bool = Fal
     return counts.withColumn("factor", (exact_rarity if exact else rarity)("n_playlists", numerator))
 
 
+def in_both_forms(factors: DataFrame) -> DataFrame:
+    """Stored factors of either form, and of any numerator, with ``factor`` as a double and ``exact_factor``."""
+    if isinstance(factors.schema["factor"].dataType, DecimalType):
+        return factors.withColumns({"factor": F.col("factor").cast("double"), "exact_factor": F.col("factor")})
+    return factors.withColumn("exact_factor", exact_rarity("n_playlists", "round(factor * n_playlists)"))
+
+
 def rarity_factors(playlists: DataFrame, numerator: int = NUMERATOR, exact: bool = False) -> DataFrame:
     """``(track_uri, n_playlists, factor)`` for every track of the corpus."""
     return with_factor(playlist_counts(playlists), numerator, exact)

@@ -1,5 +1,7 @@
 """Working with the text that another system exported: repairing it, and comparing it with fresh lists."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ def compare_lists(given: DataFrame, fresh: DataFrame, queries: DataFrame, k: int
         .groupBy("pid", "track_uri")
         .agg(F.max("given").alias("given"), F.max("fresh").alias("fresh"), F.max("pos").alias("later"))
     )
-    harmonic = f"aggregate(sequence(1, {k}), array(0d), (sums, d) -> array_append(sums, element_at(sums, -1) + 1 / d))"
+    harmonic = ", ".join(f"{total}d" for total in accumulate((1 / depth for depth in range(1, k + 1)), initial=0))
     is_shared = "given IS NOT NULL AND fresh IS NOT NULL"
     compared = places.groupBy("pid").agg(
         F.expr("int(count(given)) AS n_given"),
@@ -68,7 +70,7 @@ def compare_lists(given: DataFrame, fresh: DataFrame, queries: DataFrame, k: int
         F.max("later").alias("length"),
     )
     total = "aggregate(shared, 0d, (total, later) -> total + (harmonic[length] - harmonic[later - 1]))"
-    measured = compared.selectExpr("*", f"explode(array({harmonic})) AS harmonic").selectExpr(
+    measured = compared.selectExpr("*", f"array({harmonic}) AS harmonic").selectExpr(
         "pid",
         "n_given",
         "n_fresh",

@@ -17,8 +17,8 @@ from segue.workspace import materialize
 PLAYLIST = f"pid: bigint, name: string, num_samples: bigint, tracks: {ENTRIES}"
 
 # Spark's parser stops after the first value of a text. Between two seals it has to read on to the end, so that
-# anything after the document counts as damage. The seals hold the body's digest, which a body cannot forge.
-_ENVELOPE = '{"documents": [{"seal": "%1$s"}, %2$s, {"seal": "%1$s"}]}'
+# anything after the document counts as damage. The seals hold the body's hash, so a body cannot bring its own.
+_ENVELOPE = """concat('{"documents": [{"seal": "', seal, '"}, ', body, ', {"seal": "', seal, '"}]}')"""
 _DOCUMENTS = f"documents array<struct<seal: string, playlists: array<struct<{PLAYLIST}>>>>, damage string"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
@@ -64,14 +64,14 @@ def parse_files(files: DataFrame) -> DataFrame:
 
     The other statuses are ``empty``, ``malformed`` and ``no_playlists``.
     """
-    envelope = F.from_json(F.format_string(_ENVELOPE, "seal", "body"), _DOCUMENTS, _STRICT)
+    envelope = F.from_json(F.expr(_ENVELOPE), _DOCUMENTS, _STRICT)
     is_sealed = "size(documents) = 3 AND get(documents, 0).seal = seal AND get(documents, 2).seal = seal"
     status = f"""CASE WHEN is_empty THEN 'empty'
                       WHEN damage IS NOT NULL OR ({is_sealed}) IS NOT TRUE THEN 'malformed'
                       WHEN documents[1].playlists IS NULL THEN 'no_playlists'
                       ELSE 'ok' END"""
     return (
-        files.withColumn("seal", F.sha2("body", 256))
+        files.withColumn("seal", F.hex(F.xxhash64("body")))
         .select("file_name", "seal", is_blank(F.col("body")).alias("is_empty"), F.inline(F.array(envelope)))
         .withColumn("status", F.expr(status))
         .selectExpr("file_name", "status", "if(status = 'ok', documents[1].playlists, NULL) AS playlists")
