@@ -76,7 +76,8 @@ class TitleModel:
         )
         # A track that no feature names has only its prior, so no others than these can reach a list.
         popular = self.priors.orderBy(F.desc("prior"), "track_uri").limit(k + (most["held"] or 0))
-        reserve = popular.agg(F.collect_list("track_uri")).scalar()
+        in_order = popular.selectExpr("sort_array(collect_list(struct(-prior, track_uri))).track_uri").scalar()
+        reserve = F.slice(in_order, 1, k + F.size(lists.track_set()))
         votes = {
             "weight": skew_join(self.weights, features.join(titled, "pid", "semi"), "feature"),
             "reserve": titled.select("pid", reserve.alias("track_uris"), F.lit(0).alias("weight")),

@@ -3,7 +3,8 @@
 Every query has a *unit*. A neighbour that can give one track a unit or more always votes. A lighter one votes with a
 chance in proportion to what it can give, repeats included, and stands in for those left out. An estimate of ``n``
 units then has a relative standard error below ``1 / sqrt(n)``. A query whose last listed track has too few units
-for the wanted error is sampled again with a smaller unit, if need be until all its neighbours vote.
+for the wanted error is sampled again with a smaller unit, if need be until all its neighbours vote. They do so
+at once if no seed has more playlists than a first sample would take.
 """
 
 from pyspark.sql import DataFrame
@@ -28,9 +29,10 @@ def sampled_lists(
     units_needed = error**-2
     first_sample = k * units_needed / _ENTRIES_PER_PLAYLIST
     seeds = materialize(weighted_seeds(queries, factors))
+    weight_of_hits = F.expr(f"sum(if(n_playlists > {first_sample}, weight * n_playlists, 0))")
     unsettled = materialize(
         seeds.groupBy(F.col("query_pid").alias("pid")).agg(
-            (F.expr("sum(weight * n_playlists)") / first_sample).alias("unit"), F.min("weight").alias("lightest")
+            (weight_of_hits / first_sample).alias("unit"), F.min("weight").alias("lightest")
         )
     )
     settled = []
