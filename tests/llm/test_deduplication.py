@@ -88,6 +88,16 @@ def test_leaks_are_found_through_substitutions_case_and_punctuation(strained):
     assert 100 < sum(map(bool, expected.values())) < 300
 
 
+@pytest.mark.parametrize("may_broadcast", [True, False])
+def test_rows_with_null_or_shared_ids_are_told_apart_by_their_texts(spark, strained, may_broadcast):
+    session, item = spark if may_broadcast else strained, " ".join(invented_words(1, 13))
+    docs = documents(session, [(None, "x\n" * 4 + item), (None, "a\nb\nc"), (1, "a\nb\nc\nd"), (1, item)])
+    found = find_leaks(remove_repeated_lines(docs), frame(session, "item_id bigint, text string", [(None, item)]))
+    assert set(rows(found, "doc_id", "text", "contaminated")) == {
+        (None, f"x\n{item}", True), (None, "a\nb\nc", False), (1, "d", False), (1, item, True),
+    }
+
+
 def test_settings_that_would_lose_matches_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         Overlap(substitutions=3)
