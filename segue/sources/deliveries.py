@@ -22,6 +22,8 @@ _ENVELOPE = """concat('{"documents": [{"seal": "', seal, '"}, ', body, ', {"seal
 _DOCUMENTS = f"documents array<struct<seal: string, playlists: array<struct<{PLAYLIST}>>>>, damage string"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)\z"
+
 
 class Listing:
     """The files in a folder or matching a pattern, listed once.
@@ -33,25 +35,25 @@ class Listing:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
         self._scan = spark.read.format("binaryFile").load(folder)
+        self._names = folders.listed_paths(self._scan).select(_file_name("substring_index(path, '/', -1)"))
         self.files = self._scan.select(_file_name(), "length", F.col("modificationTime").alias("modified_at"))
 
     def zero_byte_files(self) -> DataFrame:
         """``(file_name, body)`` for the files that a scan skips, and so a stream never shows."""
-        listed = folders.listed_paths(self._scan).select(_file_name("substring_index(path, '/', -1)"))
-        return listed.join(self.files, "file_name", "anti").withColumn("body", F.lit(""))
+        return self._names.join(self.files, "file_name", "anti").withColumn("body", F.lit(""))
 
-    def bodies(self, compressed: bool = False) -> DataFrame:
-        """``(file_name, body)`` for every file. Unpacking ``compressed`` ones takes a listing of its own."""
-        if compressed:
-            read = _named_bodies(self._spark.read.text(self._folder, wholetext=True))
-        else:
+    def bodies(self) -> DataFrame:
+        """``(file_name, body)`` for every file. Only the text source unpacks compressed ones, and it lists anew."""
+        if self._names.where(F.col("file_name").rlike(_COMPRESSED)).isEmpty():
             read = self._scan.select(_file_name(), F.col("content").cast("string").alias("body"))
+        else:
+            read = _named_bodies(self._spark.read.text(self._folder, wholetext=True))
         return read.unionByName(self.zero_byte_files())
 
 
-def read_files(spark: SparkSession, folder: str, compressed: bool = False) -> DataFrame:
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, body)`` for every file in a folder or matching a pattern."""
-    return Listing(spark, folder).bodies(compressed)
+    return Listing(spark, folder).bodies()
 
 
 def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:

@@ -2,18 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-_DONE_MARKER = "_SUCCESS"
+DONE_MARKER = "_SUCCESS"
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` ran to its end."""
-    storage, marker = _locate(spark, f"{folder}/{_DONE_MARKER}")
+    storage, marker = _locate(spark, f"{folder}/{DONE_MARKER}")
     return storage.exists(marker)
 
 
 def finished_children(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the folders in ``folder`` whose write ran to its end."""
-    storage, markers = _locate(spark, f"{folder}/*/{_DONE_MARKER}")
+    storage, markers = _locate(spark, f"{folder}/*/{DONE_MARKER}")
     return sorted(found.getPath().getParent().getName() for found in storage.globStatus(markers) or ())
 
 

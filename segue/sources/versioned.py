@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from segue.operators.joins import sized_join, skew_join, union_all
+from segue.operators.joins import sized_join, skew_join
 from segue.operators.partitioning import task_count
 from segue.operators.ranking import greatest_row
 from segue.sources import folders
@@ -64,11 +64,9 @@ class VersionedTable:
 
     def create_if_missing(self, schema: StructType | str) -> None:
         """Start the table without rows, unless it exists."""
-        if self.latest is None:
-            fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-            self._store_schema(self._spark.range(0).select(*nulls))
-            store_table(self._spark.range(0).select(*nulls), self._folder(Commit(0, "snapshot", 0, "initial")))
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+        self.start_from(lambda: self._spark.range(0).select(*nulls))
 
     def start_from(self, build: Callable[[], DataFrame], tag: str = "initial") -> None:
         """Start the table with the rows that ``build`` returns, unless it exists."""
@@ -79,7 +77,8 @@ class VersionedTable:
         """Make ``rows`` the next version, creating the table if need be; its columns never change."""
         latest = self.latest
         if latest is None:
-            self._store_schema(rows)
+            # A partitioned write without rows leaves no file that could tell the columns.
+            self._schema = store_table(rows.limit(0), f"{self._path}/columns").schema
         self._store_in_buckets(rows, latest.version + 1 if latest else 0, "snapshot", tag)
 
     def upsert(self, rows: DataFrame, tag: str, removed: DataFrame | None = None) -> None:
@@ -147,10 +146,6 @@ class VersionedTable:
         first = self._fields()[self._key[0]]
         return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), F.lit(buckets)).cast("int")
 
-    def _store_schema(self, rows: DataFrame) -> None:
-        # A partitioned write without rows leaves no file that could tell the columns.
-        self._schema = store_table(rows.limit(0), f"{self._path}/columns").schema
-
     def _fields(self) -> StructType:
         if self._schema is None:
             self._schema = self._spark.read.parquet(f"{self._path}/columns").schema
@@ -158,15 +153,16 @@ class VersionedTable:
 
     def _load(self, commits: list[Commit], buckets: list[int] | None = None) -> DataFrame:
         marked = StructType(list(self._fields())).add("_present", "boolean").add("_version", "integer")
-        plain = [self._folder(commit) for commit in commits if not commit.buckets]
-        parts = [self._spark.read.schema(marked).parquet(*plain)] if plain else []
-        for commit in (commit for commit in commits if commit.buckets):
-            rows = self._spark.read.schema(f"{marked.toDDL()}, bucket int").parquet(self._folder(commit))
-            if buckets is not None:
-                wanted = sorted({bucket % commit.buckets for bucket in buckets})
-                rows = rows.where(f"bucket IN ({', '.join(map(str, wanted)) or 'NULL'})")
-            parts.append(rows.drop("bucket"))
-        return union_all(parts)
+
+        def files(commit: Commit) -> str:
+            if not commit.buckets:
+                return self._folder(commit)
+            wanted = ["*"] if buckets is None else sorted({bucket % commit.buckets for bucket in buckets})
+            # Other buckets are not even listed. The marker is never read, but lets the pattern match in any case.
+            names = [folders.DONE_MARKER, *(f"bucket={bucket}" for bucket in wanted)]
+            return f"{self._folder(commit)}/{{{','.join(names)}}}"
+
+        return self._spark.read.schema(marked).parquet(*map(files, commits))
 
     def _parts(self, version: int | None = None) -> tuple[Commit, list[Commit]]:
         """What a version is read from: the newest snapshot, and the newest digest and the changes after it."""

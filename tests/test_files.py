@@ -81,7 +81,7 @@ def test_ingest_counts_every_entry_and_lists_the_tracks(spark, tmp_path):
 
 def test_compressed_files_can_be_read(spark, tmp_path):
     (tmp_path / "a.json.gz").write_bytes(gzip.compress(GOOD.encode()))
-    assert rows(deliveries.read_files(spark, str(tmp_path), compressed=True)) == [("a.json.gz", GOOD)]
+    assert rows(deliveries.read_files(spark, str(tmp_path))) == [("a.json.gz", GOOD)]
 
 
 def test_the_export_is_in_numeric_order_across_part_files(spark, tmp_path):
