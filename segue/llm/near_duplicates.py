@@ -24,6 +24,7 @@ from segue.llm.bloom import BloomFilter
 from segue.llm.frames import text_udf, whole_text
 from segue.llm.shingles import band_keys, fast_sketches, first_linked, shingle_sets
 from segue.operators.joins import sized_join, skew_join
+from segue.operators.sieve import sift
 from segue.operators.structure import connected_roots
 from segue.workspace import materialize, materialize_with
 
@@ -118,8 +119,9 @@ def _verified_links(docs: DataFrame, cells: DataFrame, resemblance: Resemblance)
     cells = materialize(cells)
     crowds = cells.groupBy("leader").agg(_blocks_needed(resemblance).alias("blocks")).where("blocks > 1")
     cells, found = materialize_with(skew_join(cells, crowds, "leader", "left"), crowded=F.count("blocks"))
-    is_member = BloomFilter(cells.select(F.xxhash64("doc_id").alias("id"))).might_contain(F.xxhash64("doc_id"))
-    sets = materialize(docs.where(is_member).select("doc_id", text_udf(kernel, "array<bigint>")("text").alias("set")))
+    ids = materialize(cells.select("doc_id").distinct())
+    texts = sized_join(sift(docs, F.array("doc_id"), ids, "doc_id"), ids, "doc_id", "semi")
+    sets = materialize(texts.select("doc_id", text_udf(kernel, "array<bigint>")("text").alias("set")))
 
     links = _forests(sized_join(sets, cells.where("blocks IS NULL"), "doc_id").groupBy("leader"), resemblance)
     if found["crowded"]:
