@@ -5,10 +5,8 @@ model, and decoding reverses the table. Both directions are maps; nothing is shu
 """
 
 import base64
-import json
 import os
 from collections.abc import Sequence
-from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -27,7 +25,7 @@ _COLUMNS = {
     "offsets": "array<struct<start: int, end: int>>",
     "decoded_bytes": "binary",
 }
-_SLICE_BYTES = 5 << 20
+_SLICE_BYTES = 2_200_000
 _CHUNKS_PER_CALL = 1024
 _IDS_PER_CALL = 1 << 20
 
@@ -58,8 +56,10 @@ class ByteBpe:
         merges = [(left, right) for left, right in halves if left in ranks and right in ranks]
         tokenizer = Tokenizer(models.BPE(ranks, merges, ignore_merges=True))
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
-        self._definition = spark.sparkContext.broadcast(tokenizer.to_str())
-        self._spellings = spark.sparkContext.broadcast(json.dumps(tokens))
+        to_byte = {ord(character): byte for byte, character in enumerate(table)}
+        pieces = [*(token.translate(to_byte).encode("latin-1") for token in tokens), "\ufffd".encode()]
+        # A worker unpacks a broadcast once and keeps it, so all its tasks use one tokenizer.
+        self._shared = spark.sparkContext.broadcast((tokenizer, pa.array(pieces, pa.binary())))
 
     def encode(self, docs: DataFrame, columns: Sequence[str] = ("ids",)) -> DataFrame:
         """``docs`` with the chosen ``columns`` for their whole texts; a null or empty text has no tokens.
@@ -97,18 +97,16 @@ class ByteBpe:
         decoded = rows.withColumn("decoded_bytes", token_bytes("ids"))
         return decoded.withColumn("decoded", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
-    @cached_property
+    @property
     def _tokenizer(self) -> Tokenizer:
         # Spark gives each task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return Tokenizer.from_str(self._definition.value)
+        return self._shared.value[0]
 
-    @cached_property
+    @property
     def _pieces(self) -> pa.Array:
         """The bytes of each id, and last those that stand for an unknown one."""
-        to_byte = {ord(character): byte for byte, character in enumerate(byte_characters())}
-        pieces = [token.translate(to_byte).encode("latin-1") for token in json.loads(self._spellings.value)]
-        return pa.array([*pieces, "�".encode()], pa.binary())
+        return self._shared.value[1]
 
     def _byte_bounds(self, ids: np.ndarray) -> np.ndarray:
         return offsets_of(np.diff(from_binary(self._pieces)[1])[ids])
