@@ -7,17 +7,22 @@
 3. Each shard sums its counts and joins them to the n-grams that ask for them.
 4. The answers return to their batch, which backs off word by word and sums per document.
 
-Batches and shards grow in number, not in size, and no n-gram is pruned. Keys are hashes long enough that fewer than one
-n-gram in a million shares its count with another, up to 10^13 words.
+Batches and shards grow in number, not in size. Beyond a few thousand of them, step 2 takes several *hops*: a *relay*
+adds up one range of hashes for a bounded number of senders and cuts it into finer ranges, and the answers go back the
+same way. So rows stay packed, and an n-gram that every batch holds never gathers them all in one task.
+
+No n-gram is pruned. Keys are hashes long enough that fewer than one n-gram in a million shares its count with another,
+up to 10^13 words.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from segue.llm.arrays import owners, places, row_sums, run_offsets
@@ -26,19 +31,27 @@ from segue.llm.spans import split_words, windows
 from segue.llm.varints import pack, pack_sorted, unpack, unpack_sorted
 
 BATCH_BYTES = 8 << 20
+MAX_FAN = 4096
 
-_BLOCKS = "n int, shard bigint, batch bigint, keys binary, counts binary"
-_ANSWERS = "n int, shard bigint, batch bigint, counts binary"
+# The sender of a block is a batch at the first hop, and a relay at later ones.
+_BLOCKS = "n int, shard bigint, sender bigint, keys binary, counts binary"
+_ANSWERS = "n int, shard bigint, sender bigint, counts binary"
+_MEETING = ("n", "shard", "relay")
 _SCORES = "doc_id bigint, n_words bigint, n_backoffs bigint, n_unknown bigint, log10_score double"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """What it takes to look n-grams up in a count table."""
+    """What it takes to look n-grams up in a count table; each of the ``hops`` cuts a range of hashes ``fan`` ways."""
 
     order: int
     n_words: int
-    n_shards: int
+    fan: int
+    hops: int
+
+    @property
+    def n_shards(self) -> int:
+        return self.fan**self.hops
 
     @property
     def key_bits(self) -> int:
@@ -53,7 +66,7 @@ class NgramModel:
     layout: Layout
 
 
-def count_ngrams(docs: DataFrame, order: int = 3, batch_bytes: int = BATCH_BYTES) -> NgramModel:
+def count_ngrams(docs: DataFrame, order: int = 3, batch_bytes: int = BATCH_BYTES, max_fan: int = MAX_FAN) -> NgramModel:
     """Count all n-grams of up to ``order`` words, with A to Z lower-cased, in all rows of ``docs``."""
 
     def summed(blocks: pa.Table) -> pa.Table:
@@ -62,8 +75,8 @@ def count_ngrams(docs: DataFrame, order: int = 3, batch_bytes: int = BATCH_BYTES
         packed = {"keys": pack_sorted(keys, whole), "counts": pack(totals, whole)}
         return pa.table({"n": blocks["n"][:1], "shard": blocks["shard"][:1], **packed})
 
-    batches, layout = _deal(docs, order, batch_bytes)
-    shards = _explode(batches, layout).groupBy("n", "shard")
+    batches, layout = _deal(docs, order, batch_bytes, max_fan)
+    shards = _route(batches, layout)[-1].groupBy("n", "shard")
     return NgramModel(shards.applyInArrow(summed, "n int, shard bigint, keys binary, counts binary"), layout)
 
 
@@ -73,6 +86,7 @@ def score_documents(
     order: int = 3,
     backoff: float = 0.4,
     batch_bytes: int = BATCH_BYTES,
+    max_fan: int = MAX_FAN,
 ) -> DataFrame:
     """``(doc_id, n_words, n_backoffs, n_unknown, log10_score, perplexity)`` for every row; other columns are ignored.
 
@@ -82,52 +96,78 @@ def score_documents(
     Without a ``model``, each row is scored by the counts of all *other* rows up to ``order``, since it would know
     its own n-grams by heart. Copies and repeated rows therefore vouch for each other. A null or wordless text has
     score 0 and a null perplexity.
+
+    A task holds the n-grams of about ``batch_bytes`` of text from at most ``max_fan`` senders, which affects no result.
+    A model of less text than ``docs`` is repeated, so that each copy of a shard serves a bounded share of them.
     """
-    batches, layout = _deal(docs, order, batch_bytes)
+    batches, own_layout = _deal(docs, order, batch_bytes, max_fan)
     leave_out = model is None
-    if leave_out:
-        blocks = _explode(batches, layout)
-    else:
-        layout = model.layout
-        blocks = _explode(batches, layout).drop("counts").unionByName(model.table, allowMissingColumns=True)
+    layout = own_layout if leave_out else model.layout
+    *relayed, arrived = _route(batches, layout)
+    if not leave_out:
+        last_copy = F.lit((own_layout.n_shards - 1) // layout.n_shards).cast("long")
+        copies = model.table.withColumn("relay", F.explode(F.sequence(F.lit(0), last_copy)))
+        arrived = arrived.drop("counts").unionByName(copies, allowMissingColumns=True)
+
+    answers = arrived.groupBy(*_MEETING).applyInArrow(_join_shard, _ANSWERS)
+    for blocks in reversed(relayed):
+        asked_by = ("n", f"shard div {layout.fan} AS shard", "sender AS relay")
+        parts = answers.selectExpr(*asked_by, "shard AS part", "counts").groupBy(*_MEETING)
+        answers = blocks.groupBy(*_MEETING).cogroup(parts).applyInArrow(_hand_back, _ANSWERS)
 
     def scored(batch: pa.Table, answers: pa.Table) -> pa.Table:
         return _score_batch(batch, answers, layout, backoff, leave_out)
 
-    answers = blocks.groupBy("n", "shard").applyInArrow(_join_shard, _ANSWERS)
-    scores = batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(scored, _SCORES)
+    scores = batches.cogroup(answers.groupBy("sender")).applyInArrow(scored, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
-def _deal(docs: DataFrame, order: int, batch_bytes: int) -> tuple[DataFrame, Layout]:
-    """The documents with their ``batch``, and the layout that suits their counts."""
-    if order < 1:
-        raise ValueError("order must be positive")
+def _deal(docs: DataFrame, order: int, batch_bytes: int, max_fan: int) -> tuple[GroupedData, Layout]:
+    """The documents by ``batch``, and the layout that suits their counts; it has at least one shard per batch."""
+    if order < 1 or max_fan < 2:
+        raise ValueError("order must be positive, and max_fan at least 2")
     docs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     word_count = text_udf(lambda texts: pa.array(np.diff(split_words(texts).offsets)), "bigint")
     n_bytes, n_words = docs.agg(F.sum(F.octet_length("text") + ROW_BYTES), F.sum(word_count("text"))).first()
     n_batches = math.ceil((n_bytes or 1) / batch_bytes)
+    hops = next(hops for hops in count(1) if max_fan**hops >= n_batches)
+    fan = next(fan for fan in count(1) if fan**hops >= n_batches)
     batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_batches))
-    return docs.withColumn("batch", batch), Layout(order, n_words or 0, n_batches)
+    return docs.withColumn("batch", batch).groupBy("batch"), Layout(order, n_words or 0, fan, hops)
 
 
-def _explode(batches: DataFrame, layout: Layout) -> DataFrame:
-    """Per batch, order and shard: the distinct n-grams in ascending order, and how often the batch holds each."""
+def _route(batches: GroupedData, layout: Layout) -> list[DataFrame]:
+    """The blocks of each hop, with the ``relay`` that takes them; those of the last have reached their shard."""
 
-    def blocks(batch: pa.Table) -> pa.Table:
+    def explode(batch: pa.Table) -> pa.Table:
         hashes, offsets = _word_hashes(batch)
         found = []
         for n in range(1, layout.order + 1):
             keys, counts = np.unique(_ngrams(hashes, offsets, n, layout)[1], return_counts=True)
-            shards = (keys >> np.uint64(layout.key_bits - 32)) * np.uint64(layout.n_shards) >> np.uint64(32)
-            cuts = run_offsets(shards)
-            shards = shards[cuts[:-1]].view(np.int64)
-            labels = {"n": np.full(len(shards), n, np.int32), "shard": shards}
-            labels["batch"] = np.full(len(shards), batch["batch"][0].as_py())
-            found.append(pa.table({**labels, "keys": pack_sorted(keys, cuts), "counts": pack(counts, cuts)}))
+            found.append(_cut(keys, counts, n, batch["batch"][0].as_py(), layout, 1))
         return pa.concat_tables(found)
 
-    return batches.groupBy("batch").applyInArrow(blocks, _BLOCKS)
+    def forward(blocks: DataFrame, hop: int) -> DataFrame:
+        def merge(met: pa.Table) -> pa.Table:
+            keys, totals, _, _ = _sum_shard(met)
+            return _cut(keys, totals, met["n"][0].as_py(), met["relay"][0].as_py(), layout, hop)
+
+        return blocks.groupBy(*_MEETING).applyInArrow(merge, _BLOCKS)
+
+    relay = F.expr(f"sender div {layout.fan}")
+    route = [batches.applyInArrow(explode, _BLOCKS).withColumn("relay", relay)]
+    for hop in range(2, layout.hops + 1):
+        route.append(forward(route[-1], hop).withColumn("relay", relay))
+    return route
+
+
+def _cut(keys: np.ndarray, counts: np.ndarray, n: int, sender: int, layout: Layout, hop: int) -> pa.Table:
+    """Ascending distinct n-grams and their counts, as one block for each range of hashes that ``hop`` tells apart."""
+    shards = (keys >> np.uint64(layout.key_bits - 32)) * np.uint64(layout.fan**hop) >> np.uint64(32)
+    cuts = run_offsets(shards)
+    shards = shards[cuts[:-1]].view(np.int64)
+    labels = {"n": np.full(len(shards), n, np.int32), "shard": shards, "sender": np.full(len(shards), sender)}
+    return pa.table({**labels, "keys": pack_sorted(keys, cuts), "counts": pack(counts, cuts)})
 
 
 def _sum_shard(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -141,10 +181,17 @@ def _sum_shard(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 
 def _join_shard(blocks: pa.Table) -> pa.Table:
-    """For each block of a batch, the total counts of its keys in their order; the keys need not travel back."""
+    """For each sender's block, the total counts of its keys in their order; the keys need not travel back."""
     _, totals, index, offsets = _sum_shard(blocks)
-    answers = blocks.select(["n", "shard", "batch"]).append_column("counts", pack(totals[index], offsets))
-    return answers.filter(answers["batch"].is_valid())
+    answers = blocks.select(["n", "shard", "sender"]).append_column("counts", pack(totals[index], offsets))
+    return answers.filter(answers["sender"].is_valid())
+
+
+def _hand_back(blocks: pa.Table, parts: pa.Table) -> pa.Table:
+    """Share the answers that a relay got among the blocks that it had added up."""
+    _, _, index, offsets = _sum_shard(blocks)
+    totals, _ = unpack(parts.sort_by("part")["counts"].combine_chunks())
+    return blocks.select(["n", "shard", "sender"]).append_column("counts", pack(totals[index], offsets))
 
 
 def _score_batch(batch: pa.Table, answers: pa.Table, layout: Layout, backoff: float, leave_out: bool) -> pa.Table:

@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
-from segue.llm import jobs
+from segue.llm import jobs, language_model
 from segue.llm.language_model import NgramModel, count_ngrams, score_documents
 from segue.llm.quality_classifier import classify_quality, fit_quality_model
 from segue.llm.quality_rules import apply_quality_rules, learn_boilerplate
@@ -35,6 +35,19 @@ def test_language_model_scores_agree_with_their_sql_and_shuffle_texts_once(spark
     assert "ReusedExchange" in final_plan(scores)
 
 
+@pytest.fixture
+def at_most_five_blocks(monkeypatch):
+    """Fails any task that gathers more blocks than four senders and a stored model give it."""
+    add_up = language_model._sum_shard
+
+    def guarded(blocks):
+        if blocks.num_rows > 5:
+            raise MemoryError(f"{blocks.num_rows} blocks in one task")
+        return add_up(blocks)
+
+    monkeypatch.setattr(language_model, "_sum_shard", guarded)
+
+
 @pytest.mark.parametrize("order", [1, 4])
 def test_scores_do_not_depend_on_batches_and_shards(spark, order):
     texts = with_odd_texts(sample_texts() | {-number: "the of the of the" for number in range(1, 100)})
@@ -42,12 +55,21 @@ def test_scores_do_not_depend_on_batches_and_shards(spark, order):
     assert_scores(scores, plain.backoff_scores(texts, order))
 
 
-def test_a_stored_model_scores_other_texts(spark, tmp_path):
+def test_relays_keep_a_word_that_every_batch_holds_from_filling_one_task(spark, at_most_five_blocks):
+    texts = with_odd_texts({doc_id: f"hot words {text}" for doc_id, text in sample_texts().items()})
+    docs, sizes = documents(spark, texts), {"batch_bytes": 8_000, "max_fan": 4}
+    assert count_ngrams(docs, **sizes).layout.hops >= 3
+    assert_scores(score_documents(docs, **sizes), plain.backoff_scores(texts, 3))
+
+
+@pytest.mark.parametrize(("model_bytes", "scoring_bytes"), [(10_000, 10**7), (10**7, 20_000), (10_000, 5_000)])
+def test_a_stored_model_scores_other_texts(spark, tmp_path, at_most_five_blocks, model_bytes, scoring_bytes):
     training = {doc_id: text for doc_id, text in sample_texts().items() if doc_id < 100}
     texts = with_odd_texts({doc_id: text for doc_id, text in sample_texts().items() if doc_id >= 90})
-    model = count_ngrams(documents(spark, training), batch_bytes=50_000)
+    model = count_ngrams(documents(spark, training), batch_bytes=model_bytes, max_fan=4)
     stored = NgramModel(store_table(model.table, str(tmp_path)), model.layout)
-    assert_scores(score_documents(documents(spark, texts), stored), plain.backoff_scores(texts, 3, training))
+    scores = score_documents(documents(spark, texts), stored, batch_bytes=scoring_bytes)
+    assert_scores(scores, plain.backoff_scores(texts, 3, training))
 
 
 def test_the_classifier_is_right_on_held_out_labels(spark, ratings):
