@@ -4,8 +4,9 @@
 2. Representatives that agree in a band share a *bucket*. Every bucket is led by its most typical member, and
    the buckets of one leader form a *cell*, so a set is shipped once or twice and not once per band or partner.
 3. A cell that fits a block is verified on full sets in one task, which returns a spanning forest, not pairs.
-4. A larger cell is first compared with its leader, in linear time. Only members that miss the leader are looked at
-   further, in tiles of two blocks, and only against those whom the triangle inequality allows.
+4. A larger cell is a *crowd*. In linear time it loses the members that can have no link, and settles those that are
+   linked to its leader or to a few *pivots* close to it. Only the rest are looked at further, in tiles of two blocks,
+   and only against those whom the triangle inequality allows.
 5. The forests are joined into connected components.
 
 No bucket is capped. The only loss is that of banding: with the defaults, a pair at exactly the threshold shares no
@@ -24,11 +25,13 @@ from segue.llm.bloom import BloomFilter
 from segue.llm.frames import text_udf, whole_text
 from segue.llm.shingles import band_keys, fast_sketches, first_linked, shingle_sets
 from segue.operators.joins import sized_join, skew_join
+from segue.operators.ranking import top_k
 from segue.operators.sieve import sift
 from segue.operators.structure import connected_roots
-from segue.workspace import materialize, materialize_with
+from segue.workspace import columns_of, materialize, materialize_with, size_of
 
 _SETS_PER_BLOCK = 1000
+_PIVOTS = 100
 
 
 @dataclass(frozen=True)
@@ -125,7 +128,8 @@ def _verified_links(docs: DataFrame, cells: DataFrame, resemblance: Resemblance)
 
     links = _forests(sized_join(sets, cells.where("blocks IS NULL"), "doc_id").groupBy("leader"), resemblance)
     if found["crowded"]:
-        members = sized_join(sets, cells.where("blocks IS NOT NULL").drop("blocks"), "doc_id")
+        members = sized_join(sets, cells.where("blocks IS NOT NULL").select("leader", "doc_id"), "doc_id")
+        members = members.selectExpr("*", "bigint(size(set)) AS n_shingles", "xxhash64(leader, doc_id, set) AS member")
         links = links.union(_crowd_links(materialize(members), resemblance))
     return links
 
@@ -134,33 +138,79 @@ def _crowd_links(members: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The edges of cells that exceed a block.
 
     Members lie in *rings* around the leader, each as wide as the distance of a link. Ring 0 is linked to the
-    leader, and links can only run within a ring or to the next.
+    leader, and links can only run within a ring or to the next. Members that are known to be connected to the leader
+    are *settled*, and are never compared with each other.
     """
     leaders = members.where("doc_id = leader").groupBy("leader").agg(F.max("set").alias("center"))
     common = F.size(F.array_intersect("set", "center")).cast("long")
-    measured = skew_join(members, leaders, "leader").withColumn("common", common)
+    measured = skew_join(_without_loners(members, resemblance), leaders, "leader").withColumn("common", common)
     measured = measured.withColumn("either", F.size("set") + F.size("center") - F.col("common"))
     ring = F.expr(f"int(greatest(100 * (either - common) - 1, 0) div ({100 - resemblance.percent} * either))")
-    ringed = materialize(measured.select("leader", "doc_id", "n_shingles", "set", ring.alias("ring")))
-
-    hopeful = materialize(sized_join(ringed, _loners(ringed, resemblance), "doc_id", "anti"))
-    rings = hopeful.groupBy("leader", "ring").agg(_blocks_needed(resemblance).alias("blocks"))
-    layout = rings.groupBy("leader").agg(F.expr("map_from_entries(collect_list(struct(ring, blocks))) AS blocks"))
-    placed = skew_join(hopeful, layout, "leader").withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks[ring])"))
-    partners = placed.select("*", F.explode("blocks").alias("other_ring", "other_blocks"))
-    partners = partners.where("abs(other_ring - ring) <= 1 AND other_ring + ring > 0")
+    ringed, found = materialize_with(
+        measured.select(*members.columns, "private", ring.alias("ring")), outside=F.expr("count_if(ring > 0)")
+    )
+    links = ringed.where("ring = 0").select("doc_id", "leader")
+    if not found["outside"]:
+        return links
+
+    reached = materialize(_reached_by_pivots(ringed, resemblance))
+    links = links.union(reached.select("doc_id", "leader"))
+    if size_of(reached).rows == found["outside"]:
+        return links
+
+    marked = sized_join(ringed, columns_of(reached, "member", "true AS reached"), "member", "left")
+    zone = F.expr("struct(ring, ring = 0 OR reached IS NOT NULL AS settled)")
+    partners = _in_blocks(marked, zone, resemblance).select("*", F.explode("blocks").alias("other", "other_blocks"))
+    partners = partners.where("abs(other.ring - ring) <= 1 AND NOT (other.settled AND zone.settled)")
     partners = partners.withColumn("other_block", F.expr("explode(sequence(0L, other_blocks - 1))"))
-    tile = F.expr("sort_array(array(array(ring, block), array(other_ring, other_block)))")
+    tile = F.expr("sort_array(array(struct(zone, block), struct(other AS zone, other_block AS block)))")
     tiles = partners.select("leader", tile.alias("tile"), "doc_id", "set").groupBy("leader", "tile")
-    return _forests(tiles, resemblance).union(ringed.where("ring = 0").select("doc_id", "leader"))
+    return links.union(_forests(tiles, resemblance))
+
+
+def _without_loners(members: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The members that may have a link, each with its number of ``private`` shingles, which no other member has.
 
+    Those of both ends count against a link, and a partner has at least the fewest in the cell. This rules out pages
+    that share only a template.
+    """
+    holders = members.select("leader", "member", F.explode("set").alias("shingle"))
+    ends = holders.groupBy(F.xxhash64("leader", "shingle")).agg(
+        F.min("member").alias("member"), F.max("member").alias("last")
+    )
+    private = ends.where("member = last").groupBy("member").agg(F.count("*").alias("private"))
+    counted = sized_join(members, private, "member", "left").fillna({"private": 0})
+    fewest = counted.groupBy("leader").agg(F.min("private").alias("fewest"))
+    may_link = f"100 * (n_shingles - private) >= {resemblance.percent} * (n_shingles + fewest)"
+    return skew_join(counted, fewest, "leader").where(may_link)
+
+
+def _reached_by_pivots(ringed: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The members of ring 1 that links within their block join to a pivot.
+
+    The pivots are the members of ring 0 with the fewest private shingles, at most a block of them.
+    """
 
-def _loners(members: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The members with too many shingles of their own to have a link, such as pages that share only a template."""
-    holders = members.select("doc_id", "n_shingles", F.explode("set").alias("shingle")).groupBy("shingle")
-    ends = holders.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.max("n_shingles").alias("n"))
-    private = ends.where("doc_id = last").groupBy("doc_id", "n").count()
-    return private.where(f"100 * (n - count) < {resemblance.percent} * n").select("doc_id")
+    def reach(group: pa.Table) -> pa.Table:
+        roots = first_linked(*from_lists(group["set"].combine_chunks()), resemblance.percent)
+        is_pivot = group["ring"].to_numpy() == 0
+        return group.select(["leader", "doc_id", "member"]).filter(np.isin(roots, roots[is_pivot]) & ~is_pivot)
+
+    placed = _in_blocks(ringed.where("ring <= 1"), F.col("ring"), resemblance)
+    pivots = top_k(placed.where("ring = 0 AND map_contains_key(blocks, 1)"), ["leader"], ["private", "member"], _PIVOTS)
+    pivots = pivots.where(f"(pos - 1) * n_shingles < {resemblance.block_shingles}")
+    pivots = pivots.withColumn("block", F.expr("explode(sequence(0L, blocks[1] - 1))"))
+    columns = ["leader", "block", "doc_id", "member", "ring", "set"]
+    trials = placed.where("ring = 1").select(columns).union(pivots.select(columns)).groupBy("leader", "block")
+    return trials.applyInArrow(reach, "leader bigint, doc_id bigint, member bigint")
+
+
+def _in_blocks(members: DataFrame, zone: Column, resemblance: Resemblance) -> DataFrame:
+    """Deal each ``zone`` of a cell into blocks: a member gets its ``block``, and the number of ``blocks`` by zone."""
+    members = members.withColumn("zone", zone)
+    zones = members.groupBy("leader", "zone").agg(_blocks_needed(resemblance).alias("blocks"))
+    layout = zones.groupBy("leader").agg(F.expr("map_from_entries(collect_list(struct(zone, blocks))) AS blocks"))
+    return skew_join(members, layout, "leader").withColumn("block", F.expr("pmod(member, blocks[zone])"))
 
 
 def _blocks_needed(resemblance: Resemblance) -> Column:

@@ -2,12 +2,15 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from segue.llm import jobs
+from segue.llm import jobs, near_duplicates
 from segue.llm.decontamination import Overlap, find_leaks
 from segue.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from segue.llm.near_duplicates import Resemblance, duplicate_groups
+from segue.llm.shingles import shingle_sets
 from tests.llm import plain
 from tests.llm.plain import by_id, documents, invented_words, with_odd_texts
 from tests.support import assert_same_table, frame, rows, sample_dir
@@ -37,6 +40,22 @@ def test_no_link_is_lost_in_cells_that_exceed_a_block(strained):
     assert by_id(found, "n_shingles", "component_id", "kept") == plain.duplicate_groups(texts, 5)
 
 
+def test_a_crowd_of_templated_pages_is_settled_without_tiles(spark, monkeypatch):
+    template = invented_words(1, 100)
+    texts = {seed: " ".join(template + invented_words(seed, 5 + seed % 30)) for seed in range(2, 302)}
+    shingles, offsets = shingle_sets(pa.array(texts.values()), 5)
+    sets = np.split(shingles.view(np.int64), offsets[1:-1])
+    # The leader has ten words of its own, so many members miss it and are linked only to shorter ones.
+    records = [(5, doc_id, doc_id, len(held), held) for doc_id, held in zip(texts, sets)]
+    members = frame(spark, "leader bigint, doc_id bigint, member bigint, n_shingles bigint, set array<bigint>", records)
+    monkeypatch.setattr(near_duplicates, "_forests", lambda *_: pytest.fail("blocks were compared pairwise"))
+
+    links = near_duplicates._crowd_links(members, Resemblance(block_shingles=1200))
+    groups = plain.duplicate_groups(texts, 5)
+    assert rows(links) == [(doc_id, 5) for doc_id in texts if groups[doc_id][1] == groups[5][1]]
+    assert links.count() == 150
+
+
 def test_repeated_runs_by_hand(spark):
     passage = " ".join(invented_words(1, 50))
     texts = {
