@@ -13,6 +13,7 @@ No bucket is capped. The only loss is that of banding: with the defaults, a pair
 band about once in two million. Shingles are compared by 64-bit hashes.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from segue.llm.arrays import as_lists, as_struct, from_lists, matrix_rows, mix, row_sums
 from segue.llm.bloom import BloomFilter
-from segue.llm.frames import text_udf, whole_text
+from segue.llm.frames import document_key, text_udf, unused_name, whole_text
 from segue.llm.shingles import band_keys, fast_sketches, first_linked, shingle_sets
 from segue.operators.joins import sized_join, skew_join
 from segue.operators.ranking import top_k
@@ -32,6 +33,7 @@ from segue.workspace import columns_of, materialize, materialize_with, size_of
 
 _SETS_PER_BLOCK = 1000
 _PIVOTS = 100
+_MAX_SKETCH = 4096
 
 
 @dataclass(frozen=True)
@@ -39,19 +41,28 @@ class Resemblance:
     """When documents are near duplicates, and how they are searched for.
 
     Two documents are linked if their sets of ``shingle_words``-word shingles, with A to Z lower-cased, have a Jaccard
-    similarity of ``percent`` or more. A lower threshold needs more ``bands`` or fewer ``band_rows``. A task holds at
-    most two blocks of about ``block_shingles``, which affects no result.
+    similarity of ``percent`` or more. There are as many bands of ``band_rows`` as keep the chance of missing a link
+    within ``miss_rate``; a low threshold is cheaper with fewer rows. A task holds at most two blocks of about
+    ``block_shingles``, which affects no result.
     """
 
     shingle_words: int = 5
     percent: int = 80
-    bands: int = 48
+    miss_rate: float = 5e-7
     band_rows: int = 6
     block_shingles: int = 500_000
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.bands, self.band_rows, self.block_shingles) < 1 or not 0 < self.percent < 100:
-            raise ValueError("sizes must be positive, and percent between 1 and 99")
+        if min(self.shingle_words, self.band_rows, self.block_shingles) < 1:
+            raise ValueError("sizes must be positive")
+        if not (0 < self.percent < 100 and 0 < self.miss_rate < 1):
+            raise ValueError("percent must lie between 0 and 100, and miss_rate between 0 and 1")
+        if self.bands * self.band_rows > _MAX_SKETCH:
+            raise ValueError(f"this threshold would take {self.bands} bands; choose fewer band_rows")
+
+    @property
+    def bands(self) -> int:
+        return math.ceil(math.log(self.miss_rate) / math.log1p(-((self.percent / 100) ** self.band_rows)))
 
 
 def duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
@@ -61,8 +72,31 @@ def duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblance())
     without an id takes no part: it is kept, with a null component. Rows that share an id are one node of the
     graph, so repeated rows get the same result. Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    sketched = materialize(docs.select("doc_id", _sketch(resemblance).alias("sketch")).select("doc_id", "sketch.*"))
+    return _groups(docs, resemblance).drop("key")
+
+
+def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
+    """The rows that :func:`duplicate_groups` keeps, with their columns as they came.
+
+    Of rows equal in id and text only one stays; where their other columns differ, a hash of those chooses it.
+    """
+    key = unused_name(docs, "key")
+    verdicts = _groups(docs, resemblance).groupBy(F.col("key").alias(key), "kept").count()
+    surplus, found = materialize_with(verdicts.where("NOT kept OR count > 1"), repeated=F.count_if("kept"))
+    keyed = docs.withColumn(key, document_key())
+    left = sized_join(keyed, surplus, key, "anti").drop(key)
+    if not found["repeated"]:
+        return left
+    repeats = sized_join(keyed, surplus.where("kept"), key, "semi").select(F.struct("*").alias("row"))
+    chosen = repeats.groupBy(F.col("row")[key]).agg(F.expr("min_by(row, xxhash64(string(row))) AS row"))
+    return left.union(chosen.select("row.*").drop(key))
+
+
+def _groups(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """:func:`duplicate_groups` with the ``key`` of each row."""
+    docs = docs.select(document_key().alias("key"), F.col("doc_id").cast("long"), whole_text().alias("text"))
+    sketched = materialize(docs.select("key", _sketch(resemblance).alias("sketch")).select("key", "sketch.*"))
+    sketched = sketched.withColumn("doc_id", F.col("key.id"))
     takes_part = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = materialize(
         sketched.where(takes_part)
@@ -74,17 +108,10 @@ def duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblance())
     named = sized_join(classes, least.selectExpr("node AS doc_id", "least"), "doc_id", "left")
     names = named.selectExpr("digest", "coalesce(least, doc_id) AS component_id")
 
-    rows = sketched.select("doc_id", "n_shingles", F.when(takes_part, F.col("digest")).alias("digest"))
+    rows = sketched.select("key", "doc_id", "n_shingles", F.when(takes_part, F.col("digest")).alias("digest"))
     component = F.coalesce("component_id", "doc_id")
-    return skew_join(rows, names, "digest", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """The rows of ``docs`` whose id :func:`duplicate_groups` keeps, with all their columns."""
-    verdicts = duplicate_groups(docs, resemblance).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    return sized_join(docs, verdicts.where("NOT kept").select("doc_id"), "doc_id", "anti")
+    verdict = [component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")]
+    return skew_join(rows, names, "digest", "left").select("key", "doc_id", "n_shingles", *verdict)
 
 
 def _sketch(resemblance: Resemblance) -> Column:

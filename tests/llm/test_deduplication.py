@@ -9,7 +9,7 @@ import pytest
 from segue.llm import jobs, near_duplicates
 from segue.llm.decontamination import Overlap, find_leaks
 from segue.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
-from segue.llm.near_duplicates import Resemblance, duplicate_groups
+from segue.llm.near_duplicates import Resemblance, drop_near_duplicates, duplicate_groups
 from segue.llm.shingles import shingle_sets
 from tests.llm import plain
 from tests.llm.plain import by_id, documents, invented_words, with_odd_texts
@@ -56,6 +56,16 @@ def test_a_crowd_of_templated_pages_is_settled_without_tiles(spark, monkeypatch)
     assert links.count() == 150
 
 
+def test_one_row_of_each_group_stays_at_a_low_threshold(spark):
+    originals = [invented_words(seed, 104) for seed in range(40)]
+    # Each shortened copy shares exactly half of its original's shingles.
+    halves = [("half", 100 + number, " ".join(words[:54])) for number, words in enumerate(originals)]
+    wanted = [("whole", number, " ".join(words)) for number, words in enumerate(originals)] + [("own", 50, "own text")]
+    repeats = [wanted[0], wanted[0], ("copy under a kept id", 50, wanted[1][2])]
+    docs = frame(spark, "kept string, doc_id bigint, text string", wanted + halves + repeats)
+    assert rows(drop_near_duplicates(docs, Resemblance(percent=50, band_rows=3))) == sorted(wanted)
+
+
 def test_repeated_runs_by_hand(spark):
     passage = " ".join(invented_words(1, 50))
     texts = {
@@ -122,3 +132,6 @@ def test_settings_that_would_lose_matches_are_refused():
         Overlap(substitutions=3)
     with pytest.raises(ValueError):
         Resemblance(percent=0)
+    with pytest.raises(ValueError, match="fewer band_rows"):
+        Resemblance(percent=30)
+    assert (Resemblance().bands, Resemblance(percent=70).bands) == (48, 116)
