@@ -22,12 +22,13 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from segue.llm.arrays import owners, places, row_sums, run_offsets
 from segue.llm.frames import ROW_BYTES, text_udf, whole_text
 from segue.llm.spans import split_words, windows
+from segue.llm.storable import Storable
 from segue.llm.varints import pack, pack_sorted, unpack, unpack_sorted
 
 BATCH_BYTES = 8 << 20
@@ -41,7 +42,7 @@ _SCORES = "doc_id bigint, n_words bigint, n_backoffs bigint, n_unknown bigint, l
 
 
 @dataclass(frozen=True)
-class Layout:
+class Layout(Storable):
     """What it takes to look n-grams up in a count table; each of the ``hops`` cuts a range of hashes ``fan`` ways."""
 
     order: int
@@ -60,11 +61,20 @@ class Layout:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A count table ``(n, shard, keys, counts)``, which can be stored as Parquet, and its layout."""
+    """A count table ``(n, shard, keys, counts)`` and its layout."""
 
     table: DataFrame
     layout: Layout
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder. The layout goes last, so a model that was cut short cannot be loaded."""
+        self.table.write.parquet(f"{path}/counts")
+        self.layout.save(self.table.sparkSession, f"{path}/layout")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NgramModel":
+        return cls(spark.read.parquet(f"{path}/counts"), Layout.load(spark, f"{path}/layout"))
+
 
 def count_ngrams(docs: DataFrame, order: int = 3, batch_bytes: int = BATCH_BYTES, max_fan: int = MAX_FAN) -> NgramModel:
     """Count all n-grams of up to ``order`` words, with A to Z lower-cased, in all rows of ``docs``."""

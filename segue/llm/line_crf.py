@@ -7,12 +7,13 @@ import numpy as np
 
 from segue.llm.arrays import places
 from segue.llm.fitting import descend, sigmoid, standardizer, with_bias
+from segue.llm.storable import Storable
 
 _STEPS, _RATE = 200, 0.2
 
 
 @dataclass(frozen=True)
-class LineModel:
+class LineModel(Storable):
     """A labelling scores ``weights`` (the bias last) times the features of each boilerplate line, plus
     ``transitions[a][b]`` for each line labelled ``b`` after one labelled ``a``; 0 is content and 1 boilerplate.
     """

@@ -19,6 +19,7 @@ from segue.llm.arrays import from_lists, matrix_rows
 from segue.llm.fitting import descend, sigmoid, standardizer, with_bias
 from segue.llm.frames import document_key, hash_sample, text_udf, whole_text
 from segue.llm.spans import split_words
+from segue.llm.storable import Storable
 from segue.llm.text_statistics import Passages
 from segue.operators.joins import sized_join
 from segue.workspace import materialize_with
@@ -30,7 +31,7 @@ _STEPS, _RATE = 500, 0.1
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class QualityModel(Storable):
     """Weights of the text features, the bias last, and the estimated share of good documents."""
 
     weights: tuple[float, ...]

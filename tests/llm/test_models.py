@@ -5,12 +5,14 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from segue.llm import jobs, language_model
 from segue.llm.language_model import NgramModel, count_ngrams, score_documents
-from segue.llm.quality_classifier import classify_quality, fit_quality_model
+from segue.llm.line_crf import LineModel
+from segue.llm.quality_classifier import QualityModel, classify_quality, fit_quality_model
 from segue.llm.quality_rules import apply_quality_rules, learn_boilerplate
-from segue.sources.tables import read_table, store_table
+from segue.sources.tables import read_table
 from tests.llm import plain
 from tests.llm.plain import by_id, documents, sample_texts, with_odd_texts
 from tests.support import assert_same_table, final_plan, frame, read_records, sample_dir
@@ -66,12 +68,19 @@ def test_relays_keep_a_word_that_every_batch_holds_from_filling_one_task(spark,
 def test_a_stored_model_scores_other_texts(spark, tmp_path, at_most_five_blocks, model_bytes, scoring_bytes):
     training = {doc_id: text for doc_id, text in sample_texts().items() if doc_id < 100}
     texts = with_odd_texts({doc_id: text for doc_id, text in sample_texts().items() if doc_id >= 90})
-    model = count_ngrams(documents(spark, training), batch_bytes=model_bytes, max_fan=4)
-    stored = NgramModel(store_table(model.table, str(tmp_path)), model.layout)
-    scores = score_documents(documents(spark, texts), stored, batch_bytes=scoring_bytes)
+    count_ngrams(documents(spark, training), batch_bytes=model_bytes, max_fan=4).save(str(tmp_path))
+    scores = score_documents(documents(spark, texts), NgramModel.load(spark, str(tmp_path)), batch_bytes=scoring_bytes)
     assert_scores(scores, plain.backoff_scores(texts, 3, training))
 
 
+@pytest.mark.parametrize("model", [QualityModel((0.1, -1 / 3), 0.8), LineModel((1e-9,), ((0.5, -1.0), (0.0, 2.0)))])
+def test_a_saved_model_comes_back_exactly_and_is_never_replaced(spark, tmp_path, model):
+    model.save(spark, f"{tmp_path}/model")
+    assert type(model).load(spark, f"{tmp_path}/model") == model
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(spark, f"{tmp_path}/model")
+
+
 def test_the_classifier_is_right_on_held_out_labels(spark, ratings):
     found = by_id(jobs.quality_scores(spark, sample_dir("sf0.01")), "held_out", "score", "predicted")
     for doc_id, (held_out, score, predicted) in found.items():
