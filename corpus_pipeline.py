@@ -1,8 +1,8 @@
 """From raw documents to token ids: quality filter, line dedup, near-dedup, decontamination and encoding.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables. All but the last return the
-columns that they were given. Null texts count as empty, rows equal in id and text share their fate, and an empty
-corpus gives an empty result; the operators in ``segue.llm`` say more.
+columns that they were given. Null texts count as empty, and an empty corpus gives an empty result. Rows equal in id and
+text share their fate until near-dedup leaves one of them. The operators in ``segue.llm`` say more.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates; wordless texts belong to no group."""
+    """Keep one row, with the least id, of each group of near duplicates; wordless texts belong to no group."""
     return drop_near_duplicates(docs)
 
 
