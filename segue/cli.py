@@ -50,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     submit.add_argument("--corpus", required=True, help="folder or pattern of the corpus files")
     submit.add_argument("--queries", required=True, help="folder or pattern of the query files")
     submit.add_argument("--store", required=True, help="folder for the stages; a stopped run resumes from it")
-    submit.add_argument("--output", required=True, help="folder for the text; earlier content is replaced")
+    submit.add_argument("--output", required=True, help="folder for the text: new, empty, or an earlier export")
     submit.add_argument("--header", default=DEFAULT_HEADER, help="first line of the text")
     submit.add_argument("--numerator", type=int, default=defaults.numerator, help="of the rarity factors")
     submit.add_argument("--pool-size", type=int, default=defaults.pool_size, help="tracks in the popularity pool")
@@ -69,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     blend = commands.add_parser("blend", help="export the blend of score tables that are already stored")
     blend.add_argument("--table", nargs=2, action="append", required=True, metavar=("PATH", "DIVISOR"))
     blend.add_argument("--queries", required=True, help="Parquet table of the queries, whose tracks are left out")
-    blend.add_argument("--output", required=True, help="folder for the text; earlier content is replaced")
+    blend.add_argument("--output", required=True, help="folder for the text: new, empty, or an earlier export")
     blend.add_argument("--header", default=DEFAULT_HEADER, help="first line of the text")
     blend.add_argument("--list-length", type=int, default=defaults.list_length, help="tracks per query")
     blend.set_defaults(action=_blend)

@@ -1,5 +1,7 @@
 """The few file-system calls that the DataFrame API lacks, for any Hadoop-compatible storage."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 DONE_MARKER = "_SUCCESS"
@@ -30,6 +32,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return storage.isDirectory(location)
 
 
+def require_replaceable(spark: SparkSession, path: str, extension: str) -> None:
+    """Refuse a ``path`` that holds anything but what a Spark write of ``extension`` files leaves behind."""
+    storage, location = _locate(spark, path)
+    if not storage.exists(location):
+        return
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    written = f"part-*.{extension}*,*=*,{DONE_MARKER},_temporary,.spark-staging-*,.*.crc"
+    _, pattern = _locate(spark, f"{literal}/{{{written}}}")
+    if len(storage.globStatus(pattern) or ()) < len(storage.listStatus(location)):
+        raise FileExistsError(f"{path} holds more than earlier output of this kind, so it is not replaced")
+
+
 def total_bytes(spark: SparkSession, folder: str) -> int:
     storage, location = _locate(spark, folder)
     return storage.getContentSummary(location).getLength()

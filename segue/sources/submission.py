@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segue.operators.ranking import LIST_SEPARATOR, gather_lists, number_runs
+from segue.sources import folders
 
 DEFAULT_HEADER = "team_info,main,example,team@example.com"
 
@@ -14,7 +15,8 @@ _WHITESPACE = " \t\n\v\f\r"
 
 
 def write_submission(ranked: DataFrame, path: str, header: str = DEFAULT_HEADER) -> None:
-    """Export ranked rows ``(pid, pos, track_uri)`` in place of earlier output."""
+    """Export ranked rows ``(pid, pos, track_uri)`` in place of an earlier export; any other content is refused."""
+    folders.require_replaceable(ranked.sparkSession, path, "txt")
     lines = gather_lists(ranked).select("pid", F.concat_ws(LIST_SEPARATOR, "pid", "track_list").alias("line"))
     first = ranked.sparkSession.range(1, numPartitions=1).select(F.lit(header).alias("line"))
     text = lines.unionByName(first, allowMissingColumns=True).orderBy(F.asc_nulls_first("pid"))

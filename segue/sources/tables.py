@@ -48,6 +48,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
 
 
 def store_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``frame`` as a Parquet table in place of earlier output, and return the stored copy."""
+    """Write ``frame`` as a Parquet table in place of earlier output, and return the stored copy.
+
+    A ``path`` that holds anything else is refused.
+    """
+    folders.require_replaceable(frame.sparkSession, path, "parquet")
     frame.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -12,6 +12,7 @@ from segue.operators.quality import audit_lists
 from segue.plans import staged
 from segue.sources import deliveries
 from segue.sources.submission import parse_submission, read_submission, write_submission
+from segue.sources.tables import store_table
 from tests import odd_rows
 from tests.support import assert_same_table, defined, entry, frame, last_delivered, playlist, rows, write_files
 
@@ -98,6 +99,19 @@ def test_the_export_is_in_numeric_order_across_part_files(spark, tmp_path):
     assert rows(read_submission(session, str(tmp_path))) == list(enumerate(lines, start=1))
 
 
+def test_output_replaces_only_earlier_output_of_its_kind(spark, tmp_path):
+    ranked = frame(spark, "pid bigint, pos int, track_uri string", [(1, 1, "a")])
+    (tmp_path / "notes.txt").write_text("mine")
+    for _ in range(2):
+        table = store_table(ranked, f"{tmp_path}/table")
+    for path in (tmp_path, tmp_path / "notes.txt", tmp_path / "table"):
+        with pytest.raises(FileExistsError):
+            write_submission(ranked, str(path))
+    with pytest.raises(FileExistsError):
+        store_table(ranked, str(tmp_path))
+    assert (rows(table), (tmp_path / "notes.txt").read_text()) == ([(1, 1, "a")], "mine")
+
+
 def test_the_audit_finds_every_kind_of_wrong_list(spark, tmp_path):
     # A deliberately faulty export, made up for the test.
     text = "header\n1, b, c\n2, a, b\n3, b, b\n4, b, zz\n5, b\n5, c\n7, b, c\nnonsense\n"
