@@ -1,6 +1,7 @@
 """Upserts on plain Parquet that leave the table readable whenever a job stops."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,6 +57,17 @@ class VersionedTable:
         self._rewrite_share = rewrite_share
         self._schema: StructType | None = None
         self._known: list[Commit] = []
+        self._is_held = False
+
+    @contextmanager
+    def held(self) -> Iterator[None]:
+        """List the versions once for a whole block, in which nobody else may write."""
+        self._commits()
+        self._is_held = True
+        try:
+            yield
+        finally:
+            self._is_held = False
 
     @property
     def latest(self) -> Commit | None:
@@ -91,7 +103,7 @@ class VersionedTable:
         if removed is not None:
             gone = removed.select(*self._key, F.lit(False).alias("_present"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        store_table(changes.withColumn("_version", F.lit(commit.version)), self._folder(commit))
+        self._store(changes.withColumn("_version", F.lit(commit.version)), commit)
         if len(pending) + 1 >= self._max_pending:
             self._compact(snapshot, [*pending, commit])
 
@@ -139,8 +151,11 @@ class VersionedTable:
         buckets = min(1 << (task_count(self._spark) - 1).bit_length(), _MAX_BUCKETS)
         # Rebalancing splits a bucket that a hot key has filled over several tasks.
         laid_out = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
-        folder = self._folder(Commit(version, kind, buckets, tag))
-        store_table(laid_out.sortWithinPartitions("bucket", *self._key), folder, partition_by=["bucket"])
+        self._store(laid_out.sortWithinPartitions("bucket", *self._key), Commit(version, kind, buckets, tag))
+
+    def _store(self, rows: DataFrame, commit: Commit) -> None:
+        store_table(rows, self._folder(commit), partition_by=["bucket"] if commit.buckets else [])
+        self._known = [*self._known, commit]
 
     def _bucket(self, buckets: int) -> Column:
         first = self._fields()[self._key[0]]
@@ -180,6 +195,8 @@ class VersionedTable:
 
     def _commits(self) -> list[Commit]:
         """All finished writes. They lie on numbered *shelves*, and a shelf that was seen full is not listed again."""
+        if self._is_held:
+            return self._known
         shelf = self._known[-1].version // _VERSIONS_PER_SHELF if self._known else 0
         commits = [commit for commit in self._known if commit.version < shelf * _VERSIONS_PER_SHELF]
         while names := folders.finished_children(self._spark, f"{self._path}/{shelf}"):

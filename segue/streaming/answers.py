@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from segue.operators.ranking import gather_lists
 from segue.plans.index import CorpusIndex
 from segue.plans.recommender import Recommender
-from segue.sources.versioned import VersionedTable
 from segue.streaming.base import TableStream
 from segue.workspace import columns_of, materialize, size_of
 
@@ -19,7 +18,7 @@ class QueryAnswers(TableStream):
     def __init__(self, spark: SparkSession, folder: str, recommender: Recommender):
         super().__init__(spark, folder)
         self._index = CorpusIndex(spark, f"{folder}/index", recommender)
-        self._answers = VersionedTable(spark, f"{folder}/answers", ["pid"])
+        self._answers = self.open_table("answers", ["pid"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         self._answers.create_if_missing("pid bigint, n_tracks int, track_list string")

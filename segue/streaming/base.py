@@ -2,14 +2,15 @@
 
 import warnings
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from segue.operators.partitioning import task_count
+from segue.sources.versioned import VersionedTable
 from segue.workspace import materialize
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,7 +22,7 @@ class TableStream(ABC):
 
     The tables and the query's checkpoint live in ``folder``, and a new object on the same folder resumes
     where the last one stopped. Spark then replays the unfinished batch under the same tag, which
-    :class:`segue.sources.versioned.VersionedTable` applies at most once.
+    :class:`VersionedTable` applies at most once.
     """
 
     output_mode = "append"
@@ -29,6 +30,12 @@ class TableStream(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.tables: list[VersionedTable] = []
+
+    def open_table(self, name: str, key: Sequence[str]) -> VersionedTable:
+        """One of the stream's :attr:`tables`, whose versions are listed once per batch."""
+        self.tables.append(VersionedTable(self.spark, f"{self.folder}/{name}", key))
+        return self.tables[-1]
 
     def start(self, source: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Follow ``source``; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
@@ -36,8 +43,7 @@ class TableStream(ABC):
             self.prepare(source)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            # Reading a batch exactly once also commits the state behind it, even if the upsert is skipped.
-            .foreachBatch(lambda batch, batch_id: self.apply(materialize(batch), f"batch-{batch_id}"))
+            .foreachBatch(self._take)
         )
         with _stream_defaults(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -66,6 +72,13 @@ class TableStream(ABC):
     def result(self) -> DataFrame:
         """The current content of the main table."""
 
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        with ExitStack() as holds:
+            for table in self.tables:
+                holds.enter_context(table.held())
+            # Reading a batch exactly once also commits the state behind it, even if the upsert is skipped.
+            self.apply(materialize(batch), f"batch-{batch_id}")
+
 
 def first_deliveries(adds: DataFrame, horizon: str | None) -> DataFrame:
     """Drop repeated deliveries from a stream of added tracks.

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from segue.plans.upkeep import StoredCorpus, newer_rows
 from segue.sources import deliveries
 from segue.sources.tables import store_table
-from segue.sources.versioned import VersionedTable
 from segue.streaming.base import TableStream
 from segue.workspace import materialize, size_of
 
@@ -22,8 +21,8 @@ class SliceIngest(TableStream):
     def __init__(self, spark: SparkSession, folder: str, inbox: str):
         super().__init__(spark, folder)
         self._inbox = inbox
-        self._playlists = VersionedTable(spark, f"{folder}/playlists", ["pid"])
-        self._zero_byte_files = VersionedTable(spark, f"{folder}/zero_byte_files", ["file_name"])
+        self._playlists = self.open_table("playlists", ["pid"])
+        self._zero_byte_files = self.open_table("zero_byte_files", ["file_name"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         unpacked = deliveries.unpack(source)
@@ -57,6 +56,7 @@ class RevisionUpserts(TableStream):
     def __init__(self, spark: SparkSession, folder: str, playlists: DataFrame):
         super().__init__(spark, folder)
         self.corpus = StoredCorpus(spark, f"{folder}/corpus")
+        self.tables.append(self.corpus.table)
         self._playlists = playlists
 
     def prepare(self, source: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from segue.operators.entries import memberships
 from segue.operators.joins import skew_join
 from segue.operators.ranking import best_tracks, top_k
 from segue.settings import NUMERATOR, POOL_SIZE
-from segue.sources.versioned import VersionedTable
 from segue.streaming.base import TableStream, first_deliveries
 from segue.workspace import columns_of, materialize
 
@@ -36,8 +35,8 @@ class LiveFactors(TableStream):
         self._playlists = playlists
         self._numerator = numerator
         self._horizon = horizon
-        self._factors = VersionedTable(spark, f"{folder}/factors", ["track_uri"])
-        self._pairs = VersionedTable(spark, f"{folder}/pairs", ["pid", "track_uri"])
+        self._factors = self.open_table("factors", ["track_uri"])
+        self._pairs = self.open_table("pairs", ["pid", "track_uri"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         self._pairs.start_from(lambda: memberships(self._playlists))
@@ -88,7 +87,7 @@ class TrendingTracks(TableStream):
         self._window = f"{window_days} days"
         self._max_delay_hours = max_delay_hours
         self._horizon = horizon
-        self._pools = VersionedTable(spark, f"{folder}/pools", ["window_start", "pos"])
+        self._pools = self.open_table("pools", ["window_start", "pos"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         self._pools.create_if_missing("window_start date, pos int, track_uri string, n bigint")
@@ -132,10 +131,10 @@ class ArtistAffinity(TableStream):
         horizon: str | None = None,
     ):
         super().__init__(spark, folder)
-        self._factors = VersionedTable(spark, f"{folder}/factors", ["track_uri"])
+        self._factors = self.open_table("factors", ["track_uri"])
         self._factors.start_from(lambda: rarity.rarity_factors(playlists, numerator).select("track_uri", "factor"))
         self._horizon = horizon
-        self._tallies = VersionedTable(spark, f"{folder}/tallies", self._KEY)
+        self._tallies = self.open_table("tallies", self._KEY)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         self._tallies.create_if_missing(

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from segue.operators.entries import memberships
 from segue.operators.extension import TrackOffers, best_offers
 from segue.operators.joins import sized_join, skew_join
-from segue.sources.versioned import VersionedTable
 from segue.streaming.base import TableStream
 from segue.workspace import columns_of, materialize
 
@@ -28,10 +27,10 @@ class SessionSuggestions(TableStream):
         self._playlists = playlists
         self._k = k
         self._gap_micros = gap_minutes * 60 * 10**6
-        self._offers = VersionedTable(spark, f"{folder}/offers", ["track_uri", "other_uri"])
-        self._held = VersionedTable(spark, f"{folder}/held", ["pid", "track_uri"])
-        self._adds = VersionedTable(spark, f"{folder}/adds", [*_SLOT, "added_at", "track_uri"])
-        self._suggestions = VersionedTable(spark, f"{folder}/suggestions", [*_SESSION, "pos"])
+        self._offers = self.open_table("offers", ["track_uri", "other_uri"])
+        self._held = self.open_table("held", ["pid", "track_uri"])
+        self._adds = self.open_table("adds", [*_SLOT, "added_at", "track_uri"])
+        self._suggestions = self.open_table("suggestions", [*_SESSION, "pos"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         adds = source.select("pid", self._slot("added_at").alias("slot"), "added_at", "track_uri").dropna()

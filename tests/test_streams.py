@@ -1,6 +1,7 @@
 """Streams reach the batch answer whatever the order of arrival, and wherever they are stopped."""
 
 import random
+import threading
 from datetime import timedelta
 from pathlib import Path
 
@@ -14,9 +15,10 @@ from segue.jobs.common import corpus_and_queries
 from segue.jobs.files import follow_folder
 from segue.plans.index import CorpusIndex
 from segue.settings import ALL_DIVISORS
+from segue.sources import folders
 from segue.sources.tables import read_table, stream_table
 from segue.sources.versioned import VersionedTable
-from segue.streaming.corpus import SliceIngest
+from segue.streaming.corpus import RevisionUpserts, SliceIngest
 from segue.streaming.counts import LiveFactors, TrendingTracks
 from segue.streaming.sessions import SessionSuggestions
 from tests import odd_rows
@@ -126,6 +128,21 @@ def test_a_late_add_joins_two_sessions_of_a_running_stream(spark, tmp_path):
         query.stop()
 
 
+def test_a_batch_lists_the_versions_of_a_table_once(spark, odd_dir, tmp_path, monkeypatch):
+    stream = RevisionUpserts(spark, str(tmp_path), read_table(spark, odd_dir, "playlists"))
+    listed, children = [], folders.finished_children
+
+    def noting_batches(session, folder):
+        if threading.current_thread() is not threading.main_thread():
+            listed.append(folder)
+        return children(session, folder)
+
+    monkeypatch.setattr(folders, "finished_children", noting_batches)
+    stream.catch_up(stream_table(spark, odd_dir, "playlist_revisions"))
+    assert stream.corpus.table.latest.version == 1
+    assert listed.count(f"{tmp_path}/corpus/0") == 1
+
+
 def test_a_horizon_expires_state_and_keeps_the_result(spark, tmp_path):
     tables = odd_rows.tables()
     later = [
