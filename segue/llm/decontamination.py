@@ -4,22 +4,30 @@ A *spaced seed* (Ma, Tromp and Li, 2002) hashes the words under the ones of a ma
 The masks here are lossless: wherever the allowed substitutions fall in a window, one of them avoids them all. Seeds
 of the documents that pass a Bloom filter of the benchmark's are joined to those, and the words around each hit are
 compared. So only hits are shuffled, and the benchmark may be of any size.
+
+A *stock* seed, such as the opening of a question, stands in many items among different words. Pairing its hits with
+all of them would be quadratic, so both sides hash the windows around it again, under one mask for each way to place
+the substitutions. Such a *variant* agrees only for a leak, and meets at most one row of the benchmark.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segue.llm.arrays import from_lists, matrix_rows, owners, surroundings
+from segue.llm.arrays import GOLDEN, from_lists, matrix_rows, mix, owners, surroundings
 from segue.llm.bloom import BloomFilter
 from segue.llm.frames import DOCUMENT_KEY, document_key, expand_texts, unused_name, with_findings
 from segue.llm.spans import split_bare_words, windows
 from segue.operators.joins import sized_join, skew_join
-from segue.workspace import materialize
+from segue.workspace import materialize, size_of
+
+_VARIANTS_PER_CALL = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -27,12 +35,14 @@ class Overlap:
     """A leak is ``words`` consecutive words of an item with at most ``substitutions`` of them replaced.
 
     Case and punctuation are ignored. An item with fewer words leaks only whole and unchanged, and one with fewer
-    than the shortest of the ``masks`` is too short to tell and never leaks.
+    than the shortest of the ``masks`` is too short to tell and never leaks. A seed is stock if the items set it in
+    more than ``stock_contexts`` different surroundings, which affects no result.
     """
 
     words: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111111", "111010111", "111010000111")
+    stock_contexts: int = 16
 
     def __post_init__(self) -> None:
         placements = [
@@ -49,6 +59,13 @@ class Overlap:
         """The positions, from a seed's first word, of all windows that can hold it."""
         return np.arange(min(map(len, self.masks)) - self.words, self.words)
 
+    def variant_masks(self) -> tuple[np.ndarray, np.ndarray]:
+        """A column of ones and zeros for each way in which a window can leak, and the words that then do."""
+        short = [(length, ()) for length in range(min(map(len, self.masks)), self.words)]
+        ways = short + [(self.words, replaced) for replaced in combinations(range(self.words), self.substitutions)]
+        ones = [[i < length and i not in replaced for length, replaced in ways] for i in range(self.words)]
+        return np.array(ones, np.uint64), np.array([length for length, _ in ways])
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """``docs`` with what they share with the items ``(item_id, text)`` of ``benchmark``.
@@ -86,12 +103,31 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
     # Items that share a passage, such as an instruction, answer for it together.
     item_seeds = _seeds(benchmark, F.col("item_id").cast("long"), "bigint", overlap).groupBy("seed", "context")
     item_seeds = materialize(item_seeds.agg(F.min("key")).toDF("seed", "item_context", "item_id"))
-    hits = _seeds(docs, document_key(), DOCUMENT_KEY, overlap, BloomFilter(item_seeds.select("seed")))
-    pairs = skew_join(hits, item_seeds, "seed", costly=True).drop("seed")
+    contexts = item_seeds.groupBy("seed").count()
+    stock = materialize(contexts.where(F.col("count") > overlap.stock_contexts).select("seed"))
+    if not size_of(stock).rows:
+        return _leaks_by_comparison(docs, item_seeds, overlap)
+    rare, common = (materialize(skew_join(item_seeds, stock, "seed", how)) for how in ("anti", "semi"))
+    return _leaks_by_comparison(docs, rare, overlap).unionByName(_leaks_by_variants(docs, common, overlap))
+
+
+def _leaks_by_comparison(docs: DataFrame, item_seeds: DataFrame, overlap: Overlap) -> DataFrame:
+    pairs = skew_join(_hits(docs, item_seeds, overlap), item_seeds, "seed", costly=True).drop("seed")
     schema = f"key {DOCUMENT_KEY}, item_id bigint, start int, end int"
     return pairs.mapInArrow(lambda batches: (_verify(batch, overlap) for batch in batches), schema)
 
 
+def _leaks_by_variants(docs: DataFrame, item_seeds: DataFrame, overlap: Overlap) -> DataFrame:
+    of_items = item_seeds.selectExpr("item_id AS key", "0 AS position", "item_context AS context")
+    known = materialize(_variants(of_items, "bigint", overlap).groupBy("variant").agg(F.min("key").alias("item_id")))
+    found = _variants(_hits(docs, item_seeds, overlap), DOCUMENT_KEY, overlap, BloomFilter(known.select("variant")))
+    return skew_join(found, known, "variant", costly=True).drop("variant")
+
+
+def _hits(docs: DataFrame, item_seeds: DataFrame, overlap: Overlap) -> DataFrame:
+    return _seeds(docs, document_key(), DOCUMENT_KEY, overlap, BloomFilter(item_seeds.select("seed")))
+
+
 def _seeds(
     texts: DataFrame, key: Column, key_type: str, overlap: Overlap, wanted: BloomFilter | None = None
 ) -> DataFrame:
@@ -112,12 +148,42 @@ def _seeds(
     return expand_texts(texts, key, kernel, f"key {key_type}, position int, seed bigint, context array<bigint>")
 
 
+def _variants(seeds: DataFrame, key_type: str, overlap: Overlap, wanted: BloomFilter | None = None) -> DataFrame:
+    """``(key, variant, start, end)`` for the windows around the seeds of items, or the ``wanted`` ones of documents.
+
+    An item leaks by full windows or as a whole, but a document can hold a short item anywhere.
+    """
+    masks, lengths = overlap.variant_masks()
+    place_keys = np.arange(overlap.words, dtype=np.uint64) * GOLDEN
+    step = max(_VARIANTS_PER_CALL // masks.size, 1)
+
+    def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
+        context = from_lists(batch["context"])[0].reshape(-1, len(overlap.reach)).view(np.uint64)
+        around = sliding_window_view(context, overlap.words, axis=1)
+        variants = mix(mix(around + place_keys) @ masks + lengths.view(np.uint64))
+        fits = lengths <= np.logical_and.accumulate(around != 0, axis=2).sum(axis=2, keepdims=True)
+        if wanted is None:
+            fits &= lengths == np.minimum(np.count_nonzero(context, axis=1), overlap.words)[:, None, None]
+            chosen = np.flatnonzero(fits)
+        else:
+            chosen = np.flatnonzero(fits)[wanted.probe(variants[fits])]
+        row, shift, way = np.unravel_index(chosen, fits.shape)
+        start = batch["position"].to_numpy()[row] + overlap.reach[shift]
+        span = {"start": start.astype(np.int32), "end": (start + lengths[way]).astype(np.int32)}
+        return pa.record_batch({"key": batch["key"].take(row), "variant": variants.take(chosen).view(np.int64), **span})
+
+    def in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (kernel(batch.slice(first, step)) for batch in batches for first in range(0, len(batch), step))
+
+    return seeds.mapInArrow(in_steps, f"key {key_type}, variant bigint, start int, end int")
+
+
 def _verify(pairs: pa.RecordBatch, overlap: Overlap) -> pa.RecordBatch:
     """The hits around which a window agrees well enough, with the range of words that such windows cover."""
     ours, theirs = (from_lists(pairs[side])[0].reshape(-1, len(overlap.reach)) for side in ("context", "item_context"))
     in_item = theirs != 0
     cost = np.where(in_item & (ours != 0), ours != theirs, overlap.substitutions + 1)
-    costs = np.lib.stride_tricks.sliding_window_view(cost, overlap.words, axis=1).sum(axis=2)
+    costs = sliding_window_view(cost, overlap.words, axis=1).sum(axis=2)
     covered = np.zeros_like(in_item)
     for shift, agrees in enumerate((costs <= overlap.substitutions).T):
         covered[agrees, shift : shift + overlap.words] = True

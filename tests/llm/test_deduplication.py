@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from segue.llm import jobs, near_duplicates
+from segue.llm import decontamination, jobs, near_duplicates
 from segue.llm.decontamination import Overlap, find_leaks
 from segue.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from segue.llm.near_duplicates import Resemblance, drop_near_duplicates, duplicate_groups
@@ -93,7 +93,8 @@ def test_every_later_run_is_found(strained, min_lines, min_words):
     assert by_id(found, "removed_lines") == plain.removed_lines(texts, min_lines, min_words)
 
 
-def test_leaks_are_found_through_substitutions_case_and_punctuation(strained):
+@pytest.mark.parametrize("overlap", [Overlap(), Overlap(stock_contexts=0)], ids=["by_comparison", "by_variants"])
+def test_leaks_are_found_through_substitutions_case_and_punctuation(strained, overlap):
     item, filler = invented_words(1, 30), " ".join(invented_words(2, 20))
     short, tiny = invented_words(3, 9), invented_words(4, 4)
     items = plain.sample_texts(table="benchmark") | {
@@ -107,7 +108,8 @@ def test_leaks_are_found_through_substitutions_case_and_punctuation(strained):
     }
     texts = with_odd_texts(plain.sample_texts() | planted)
 
-    result = find_leaks(documents(strained, texts), frame(strained, "item_id bigint, text string", items.items()))
+    benchmark = frame(strained, "item_id bigint, text string", items.items())
+    result = find_leaks(documents(strained, texts), benchmark, overlap)
     found = by_id(result, "leaked_spans", "contaminated", "n_leaked_words", "first_item")
     expected = plain.leaked_words(texts, items)
     assert {i: {word for span in row[0] for word in range(*span)} for i, row in found.items()} == expected
@@ -117,6 +119,28 @@ def test_leaks_are_found_through_substitutions_case_and_punctuation(strained):
     assert 100 < sum(map(bool, expected.values())) < 300
 
 
+def test_a_phrase_of_many_items_and_documents_is_not_paired_out(spark, monkeypatch):
+    phrase = invented_words(1, 9)
+    worded = {seed: invented_words(seed, 3) + phrase + invented_words(seed + 1000, 8) for seed in range(100, 300)}
+    items = {seed: " ".join(words) for seed, words in worded.items()} | {7: " ".join([*phrase, "so", "short"])}
+    texts = {seed: " ".join(invented_words(seed, 9) + phrase + invented_words(-seed, 9)) for seed in range(2000, 2200)}
+    texts |= {seed: " ".join(mutated(worded[seed], seed % 4, seed + 5000)) for seed in range(100, 130)}
+    texts |= {1: f"it is {items[7]} here", 2: " ".join(worded[200][:11])}
+    compared, verify = spark.sparkContext.accumulator(0), decontamination._verify
+
+    def counting(pairs, overlap):
+        compared.add(len(pairs))
+        return verify(pairs, overlap)
+
+    monkeypatch.setattr(decontamination, "_verify", counting)
+    result = find_leaks(documents(spark, texts), frame(spark, "item_id bigint, text string", items.items()))
+    found = by_id(result, "leaked_spans", "first_item")
+    leaked = {i: {word for span in row[0] for word in range(*span)} for i, row in found.items()}
+    assert leaked == plain.leaked_words(texts, items)
+    assert [found[doc_id][1] for doc_id in (1, 2, 100, 2000)] == [7, None, 100, None]
+    assert 0 < compared.value < 10 * len(texts)
+
+
 @pytest.mark.parametrize("may_broadcast", [True, False])
 def test_rows_with_null_or_shared_ids_are_told_apart_by_their_texts(spark, strained, may_broadcast):
     session, item = spark if may_broadcast else strained, " ".join(invented_words(1, 13))
