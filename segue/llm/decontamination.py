@@ -105,29 +105,28 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
     item_seeds = materialize(item_seeds.agg(F.min("key")).toDF("seed", "item_context", "item_id"))
     contexts = item_seeds.groupBy("seed").count()
     stock = materialize(contexts.where(F.col("count") > overlap.stock_contexts).select("seed"))
+    hits = _seeds(docs, document_key(), DOCUMENT_KEY, overlap, BloomFilter(item_seeds.select("seed")))
     if not size_of(stock).rows:
-        return _leaks_by_comparison(docs, item_seeds, overlap)
-    rare, common = (materialize(skew_join(item_seeds, stock, "seed", how)) for how in ("anti", "semi"))
-    return _leaks_by_comparison(docs, rare, overlap).unionByName(_leaks_by_variants(docs, common, overlap))
+        return _leaks_by_comparison(hits, item_seeds, overlap)
+    hits = materialize(hits)
+    of_rare = _leaks_by_comparison(hits, skew_join(item_seeds, stock, "seed", "anti"), overlap)
+    stock_hits, stock_seeds = (skew_join(side, stock, "seed", "semi") for side in (hits, item_seeds))
+    return of_rare.unionByName(_leaks_by_variants(stock_hits, stock_seeds, overlap))
 
 
-def _leaks_by_comparison(docs: DataFrame, item_seeds: DataFrame, overlap: Overlap) -> DataFrame:
-    pairs = skew_join(_hits(docs, item_seeds, overlap), item_seeds, "seed", costly=True).drop("seed")
+def _leaks_by_comparison(hits: DataFrame, item_seeds: DataFrame, overlap: Overlap) -> DataFrame:
+    pairs = skew_join(hits, item_seeds, "seed", costly=True).drop("seed")
     schema = f"key {DOCUMENT_KEY}, item_id bigint, start int, end int"
     return pairs.mapInArrow(lambda batches: (_verify(batch, overlap) for batch in batches), schema)
 
 
-def _leaks_by_variants(docs: DataFrame, item_seeds: DataFrame, overlap: Overlap) -> DataFrame:
+def _leaks_by_variants(hits: DataFrame, item_seeds: DataFrame, overlap: Overlap) -> DataFrame:
     of_items = item_seeds.selectExpr("item_id AS key", "0 AS position", "item_context AS context")
     known = materialize(_variants(of_items, "bigint", overlap).groupBy("variant").agg(F.min("key").alias("item_id")))
-    found = _variants(_hits(docs, item_seeds, overlap), DOCUMENT_KEY, overlap, BloomFilter(known.select("variant")))
+    found = _variants(hits, DOCUMENT_KEY, overlap, BloomFilter(known.select("variant")))
     return skew_join(found, known, "variant", costly=True).drop("variant")
 
 
-def _hits(docs: DataFrame, item_seeds: DataFrame, overlap: Overlap) -> DataFrame:
-    return _seeds(docs, document_key(), DOCUMENT_KEY, overlap, BloomFilter(item_seeds.select("seed")))
-
-
 def _seeds(
     texts: DataFrame, key: Column, key_type: str, overlap: Overlap, wanted: BloomFilter | None = None
 ) -> DataFrame:
