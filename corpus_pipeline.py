@@ -5,6 +5,8 @@ columns that they were given. Null texts count as empty, and an empty corpus giv
 text share their fate until near-dedup leaves one of them. The operators in ``segue.llm`` say more.
 """
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from segue.llm.jobs import learn_quality, vocabulary_file
 from segue.llm.line_dedup import drop_repeated_lines
 from segue.llm.near_duplicates import drop_near_duplicates
 from segue.llm.quality_classifier import drop_low_quality
+from segue.sources.folders import finished_children
 from segue.sources.tables import read_table, store_table
 from segue.workspace import fresh_folder
 
@@ -56,9 +59,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written to the shared folder and read again."""
-    docs, folder = read_table(spark, sf_dir, "documents"), fresh_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each one's result is written to ``output_dir`` and read again.
+
+    That is by default a new part of the shared folder. Given again for the same tables, it lets a stopped run go on
+    after its last finished stage. Each attempt at a stage gets a folder named by its time, so nothing is replaced,
+    and a result counts only if it is newer than its input.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), output_dir or fresh_folder(spark, "corpus")
+    attempt = ""
     for name, stage in STAGES:
-        docs = store_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        finished = [child for child in finished_children(spark, f"{folder}/{name}") if child > attempt]
+        attempt = finished[-1] if finished else str(time.time_ns())
+        path = f"{folder}/{name}/{attempt}"
+        docs = spark.read.parquet(path) if finished else store_table(stage(spark, docs, sf_dir), path)
     return docs

@@ -12,9 +12,7 @@ from tests.support import read_records, sample_dir
 def stored(spark, tmp_path_factory):
     """The rows of each stage by id."""
     folder = tmp_path_factory.mktemp("pipeline")
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(corpus_pipeline, "fresh_folder", lambda *_: str(folder))
-        corpus_pipeline.run(spark, sample_dir("sf0.01"))
+    corpus_pipeline.run(spark, sample_dir("sf0.01"), str(folder))
     tables = {name: pq.read_table(folder / name).to_pylist() for name, _ in corpus_pipeline.STAGES}
     return {name: {row["doc_id"]: row for row in table} for name, table in tables.items()}
 
@@ -53,3 +51,23 @@ def test_contaminated_documents_go(stored):
 def test_all_that_is_left_is_encoded(stored):
     expected = {i: (plain.rank_encoder().encode_ordinary(t), True) for i, t in texts(stored["decontamination"]).items()}
     assert {doc_id: (row["ids"], row["round_trips"]) for doc_id, row in stored["byte_bpe"].items()} == expected
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def run(**conditions):
+        def stage(name):
+            return name, lambda _, docs, __: started.append(name) or docs.where(conditions[name])
+
+        started = []
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in conditions])
+        return started, corpus_pipeline.run(spark, sample_dir("sf0.001"), str(tmp_path)).count()
+
+    def multiples(of):
+        return sum(row["doc_id"] % of == 0 for row in read_records(sample_dir("sf0.001"), "documents"))
+
+    with pytest.raises(Exception, match="stopped halfway"):
+        run(halves="doc_id % 2 = 0", thirds="if(doc_id % 3 = 0, raise_error('stopped halfway'), true)")
+    rest = {"halves": "doc_id % 2 = 0", "thirds": "doc_id % 3 = 0"}
+    assert run(**rest) == (["thirds"], multiples(6))
+    assert run(**rest) == ([], multiples(6))
+    assert run(fifths="doc_id % 5 = 0", **rest) == (["fifths", "halves", "thirds"], multiples(30))
