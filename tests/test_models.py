@@ -62,6 +62,20 @@ def test_the_inner_product_search_is_exact_and_skips_the_tail(spark):
     assert (found.pid == 1).sum() < 25
 
 
+def test_no_shelf_of_a_rack_is_skipped(spark):
+    # The shorter a vector, the better it points, so the best products lie deep among almost equal lengths.
+    angles, lengths = np.linspace(0.5, 0, 200), np.linspace(1.1, 1, 200)
+    tracks = np.vstack([np.column_stack([np.cos(angles), np.sin(angles)]) * lengths[:, None], np.zeros((10, 2))])
+    found = top_inner_products(
+        frame(spark, "pid bigint, vector array<double>, keep bigint", [(1, [1.0, 0.0], 5), (-1, [-1.0, 0.0], 5)]),
+        frame(spark, "track_uri string, vector array<double>", zip(map(str, range(210)), tracks.tolist())),
+        width=2,
+        shelf_size=5,
+    ).toPandas()
+    for sign in (1, -1):
+        np.testing.assert_allclose(found[found.pid == sign].score.nlargest(5), np.sort(sign * tracks[:, 0])[::-1][:5])
+
+
 def test_blend_weights_minimise_their_objective(spark, sample):
     assert accuracy.excess_log_loss(learning.learn_blend_weights(spark, sample).toArrow(), sample) < 1e-4
 
