@@ -63,6 +63,12 @@ def test_base_rules_agree_with_a_full_scan(spark):
     assert by_id(find_secrets(documents(spark, texts), BASE_RULES), "secrets") == expected
 
 
+def test_an_assignment_spans_its_name_too_but_only_its_value_is_measured(spark):
+    texts = {1: 'é Token = "abcdef"', 2: "password=abcde", 3: f"secret:{'0a' * 12}"}
+    found = by_id(find_secrets(documents(spark, texts), BASE_RULES), "secrets")
+    assert found == {1: [("assign", 2, 17)], 2: [], 3: [("assign", 0, 31), ("hex", 7, 31)]}
+
+
 def test_each_documented_format_is_found(spark):
     filler = "TEST" * 9
     secrets = {
