@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import re
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
@@ -132,3 +133,9 @@ def final_plan(result: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
+
+
+def shuffled_rows(result: DataFrame) -> list[float]:
+    """The rows of each shuffle in the :func:`final_plan`, to three digits."""
+    ran = final_plan(result).partition("== Initial Plan ==")[0]
+    return [float(count) for count in re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", ran)]

@@ -10,7 +10,7 @@ from segue.operators import structure
 from segue.operators.structure import dense_core, playlist_components
 from segue.operators.walks import random_walk
 from tests import odd_rows
-from tests.support import frame, playlist, read_records, rows, sample_dir, tracks_of
+from tests.support import frame, playlist, read_records, rows, sample_dir, shuffled_rows, tracks_of
 
 
 def track_sets(records):
@@ -97,3 +97,19 @@ def test_random_walk_matches_the_matrix_form(spark, strained, odd_dir, source):
         assert len({row[2] for row in listed}) == len(listed)
         np.testing.assert_allclose([row[3] for row in listed], sorted(scores.values(), reverse=True)[:500], rtol=1e-10)
         np.testing.assert_allclose([row[3] for row in listed], [scores[row[2]] for row in listed], rtol=1e-10)
+
+
+def test_a_walk_moves_the_masses_of_playlists_and_never_those_of_tracks(spark):
+    corpus = [playlist(pid, ["hit", *(f"t{pid}-{i}" for i in range(500))]) for pid in range(20)]
+    playlists, queries = frame(spark, "playlists", corpus), frame(spark, "query_playlists", [playlist(1, "hit")])
+    short, long = (shuffled_rows(random_walk(playlists, queries, k=5, steps=steps)) for steps in (1, 3))
+    assert len(long) > len(short)
+    assert max(long) < 500
+
+
+@pytest.mark.parametrize("block_tracks", [3, 1000])
+def test_blocks_of_any_size_leave_seeds_out_and_give_ties_to_the_smaller_uri(spark, block_tracks):
+    playlists = frame(spark, "playlists", [playlist(1, list("ponmlkjihgfedcba"))])
+    queries = frame(spark, "query_playlists", [playlist(7, "a c e i")])
+    found = random_walk(playlists, queries, k=3, block_tracks=block_tracks)
+    assert rows(found) == [(7, 1, "b", 1 / 32), (7, 2, "d", 1 / 32), (7, 3, "f", 1 / 32)]
