@@ -4,22 +4,28 @@ Weights have the type of the rarity factors that go in, so exact factors give ex
 both forms, as ``factor`` and ``exact_factor``, give votes with ``weight`` and ``exact_weight``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.weights import heaviest_first
 from segue.operators.corpus import Corpus
-from segue.operators.entries import occurrences
+from segue.operators.entries import occurrences, unnest
 from segue.operators.joins import skew_join
 from segue.operators.ranking import best_tracks, top_k
-from segue.operators.scores import tally_unseen, weight_columns
+from segue.operators.scores import by_track, tally, tally_unseen, weight_columns
 from segue.operators.sieve import look_up
 from segue.settings import LIST_LENGTH
-from segue.workspace import columns_of, materialize, materialize_with
+from segue.workspace import columns_of, materialize, materialize_with, size_of
+
+MAX_HITS = 10_000
 
-_HIT_QUERIES = 4
 _SMALL_JOB_IN_HITS = 20
 
+# A guess at the scores that a pair of query and playlist adds. It only sets the number of tasks.
+_SCORES_PER_PAIR = 5
+
 
 def weighted_seeds(queries: DataFrame, factors: DataFrame) -> DataFrame:
     """``(query_pid, track_uri, n_playlists, weight)`` per known seed: its occurrences times its factor."""
@@ -57,34 +63,53 @@ def companions(corpus: Corpus, tracks: DataFrame, among: DataFrame | None = None
     return meetings.groupBy("seed_uri", "track_uri").agg(F.sum("times").alias("strength"))
 
 
-def neighbor_votes(corpus: Corpus, seeds: DataFrame, **measures: Column) -> DataFrame:
+def neighbor_votes(corpus: Corpus, seeds: DataFrame, grows_to: int = 0, **measures: Column) -> DataFrame:
     """Votes ``(pid, track_uris, weight)`` with their ``voter``: a neighbour gives its similarity to each entry."""
     seeds, weights = materialize(seeds), weight_columns(seeds)
-    corpus = corpus.holding(seeds)
+    corpus = corpus.holding(seeds, grows_to)
     matches = skew_join(corpus.occurrences(), seeds, "track_uri").groupBy("query_pid", "pid")
     similar = matches.agg(*(F.sum(name).alias(name) for name in weights)).withColumn("voter", F.col("pid"))
     votes = corpus.with_tracks(similar, **measures)
     return votes.selectExpr("query_pid AS pid", "track_uris", *weights, "voter", *measures)
 
 
-def neighborhood_votes(corpus: Corpus, queries: DataFrame, factors: DataFrame, hit_pairs: int = 100_000) -> DataFrame:
+def neighborhood_votes(
+    corpus: Corpus, queries: DataFrame, factors: DataFrame, hit_pairs: int = 100_000, max_hits: int = MAX_HITS
+) -> DataFrame:
     """The votes of all neighbours of all queries.
 
-    A *hit* is a seed of several queries that would by itself make ``hit_pairs`` pairs of query and playlist.
-    Unless the whole job is small, a hit's :func:`companions` are summed once instead, and handed to its queries.
-    The sums are the same.
+    A job that makes many times ``hit_pairs`` pairs of query and playlist has too many votes to shuffle. Its *hits* are
+    the ``max_hits`` seeds that make most pairs. Each entry travels to its track once, with the hits of its playlist;
+    there they are counted and handed to their queries, so that these votes arise where they are summed. Tracks in
+    ``hit_pairs`` playlists or more are summed before they travel. The sums are the same either way.
     """
+    factors = materialize(factors)
     seeds, total = materialize_with(weighted_seeds(queries, factors), pairs=F.sum("n_playlists"))
-    if (total["pairs"] or 0) < _SMALL_JOB_IN_HITS * hit_pairs:
+    n_pairs = total["pairs"] or 0
+    if n_pairs < _SMALL_JOB_IN_HITS * hit_pairs:
         return neighbor_votes(corpus, seeds).drop("voter")
 
-    weights = weight_columns(seeds)
-    is_hit = (F.sum("n_playlists") >= hit_pairs) & (F.count("*") >= _HIT_QUERIES)
-    hits = materialize(seeds.groupBy("track_uri").agg(is_hit.alias("is_hit")).where("is_hit"))
-    holders = columns_of(seeds, "query_pid AS pid", "track_uri AS seed_uri", *weights)
-    by_hits = skew_join(companions(corpus, hits), holders, "seed_uri", costly=True)
-    by_others = neighbor_votes(corpus, skew_join(seeds, hits, "track_uri", "anti")).drop("voter")
-    return by_others.union(by_hits.selectExpr("pid", "array(track_uri)", *(f"{name} * strength" for name in weights)))
+    n_scores, hits = n_pairs * _SCORES_PER_PAIR, _numbered_hits(seeds, max_hits)
+    crowded = materialize(factors.where(F.col("n_playlists") >= hit_pairs).select("track_uri"))
+
+    def gather(rows: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if size_of(crowded).rows:
+            condensed = condense(skew_join(rows, crowded, "track_uri", "semi"))
+            rows = skew_join(rows, crowded, "track_uri", "anti").unionByName(condensed)
+        return by_track(rows, n_scores)
+
+    def condense_meetings(meetings: DataFrame) -> DataFrame:
+        return _strengths(meetings).selectExpr("track_uri", "array(hit) AS hits", "strength")
+
+    weights, numbers = weight_columns(seeds), F.broadcast(hits.withColumnRenamed("track_uri", "seed_uri"))
+    holders = skew_join(seeds, hits, "track_uri").selectExpr("query_pid AS pid", "track_uri AS seed_uri", *weights)
+    strengths = _strengths(gather(_meetings(corpus.holding(hits, n_pairs), numbers), condense_meetings))
+    by_hits = skew_join(strengths.join(numbers, "hit").drop("hit"), holders, "seed_uri", costly=True)
+    votes = by_hits.selectExpr("pid", "track_uri", *(f"{name} * strength AS {name}" for name in weights))
+    if size_of(hits).rows == max_hits:
+        by_others = neighbor_votes(corpus, skew_join(seeds, hits, "track_uri", "anti"), n_scores).drop("voter")
+        votes = votes.unionByName(gather(unnest(by_others), tally))
+    return by_track(votes, n_scores)
 
 
 def lists_from_nearest(
@@ -103,3 +128,23 @@ def best_unseen(votes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``(pid, pos, track_uri, weight)``: the ``k`` tracks with most votes that each query does not hold."""
     scores = tally_unseen({"weight": votes}, queries)
     return best_tracks(scores, k).selectExpr("pid", "pos", "track_uri", "double(weight) AS weight")
+
+
+def _numbered_hits(seeds: DataFrame, count: int) -> DataFrame:
+    """``(hit, track_uri)``: numbers from 0 for the seeds that make most pairs of query and playlist."""
+    loads = seeds.groupBy("track_uri").agg(F.sum("n_playlists").alias("pairs"))
+    heaviest = loads.orderBy(F.desc("pairs"), "track_uri").limit(count)
+    return materialize(heaviest.selectExpr("posexplode(sort_array(collect_list(track_uri))) AS (hit, track_uri)"))
+
+
+def _meetings(corpus: Corpus, numbers: DataFrame) -> DataFrame:
+    """``(track_uri, hits, strength)`` for each entry: the numbers of the hits in its playlist, repeats kept."""
+    held = corpus.occurrences().withColumnRenamed("track_uri", "seed_uri").join(numbers, "seed_uri")
+    lists = held.groupBy("pid").agg(F.sort_array(F.collect_list("hit")).alias("hits"))
+    return corpus.pass_to_tracks(lists).selectExpr("track_uri", "hits", "1L AS strength")
+
+
+def _strengths(meetings: DataFrame) -> DataFrame:
+    """The :func:`companions` of numbered hits, as ``(track_uri, hit, strength)``."""
+    single = meetings.selectExpr("track_uri", "explode(hits) AS hit", "strength")
+    return single.groupBy("track_uri", "hit").agg(F.sum("strength").alias("strength"))

@@ -11,8 +11,8 @@ from segue.jobs.common import corpus_and_queries
 from segue.operators import neighborhood
 from segue.operators.corpus import Corpus
 from segue.operators.rarity import rarity_factors
-from segue.operators.scores import Blend, tally
-from tests.support import assert_same_table, defined, entry, final_plan, frame, playlist, rows
+from segue.operators.scores import Blend, tally, tally_unseen
+from tests.support import assert_same_table, defined, entry, final_plan, frame, playlist, rows, shuffled_rows
 
 CREDITS = {
     "t1": ("al1", "ar1"), "t2": ("al1", "ar1"), "t3": ("al1", "ar1"), "t4": ("al2", "ar1"),
@@ -122,6 +122,22 @@ def test_summing_hits_apart_changes_no_score(strained, odd_dir):
     assert_same_table(tally(votes), defined("neighborhood_scores", odd_dir))
 
 
+@pytest.mark.parametrize("max_hits", [2, 100])
+def test_a_large_job_sums_its_votes_where_they_arise(spark, max_hits):
+    corpus = [playlist(pid, ["hit", "hit", f"s{pid % 3}", *(f"t{pid + i}" for i in range(5))]) for pid in range(60)]
+    asking = [playlist(pid, ["hit", "s0", "s0", f"t{pid % 2}"]) for pid in range(30)]
+    playlists, queries = frame(spark, "playlists", corpus), frame(spark, "query_playlists", asking)
+    inputs = Corpus(playlists), queries, rarity_factors(playlists, exact=True)
+    outside = frame(spark, "pid bigint, track_uri string, weight int", [(1, "t9", 4), (1, "t9", 1), (2, "new", 3)])
+    small, large = (
+        tally_unseen({"neighborhood": neighborhood.neighborhood_votes(*inputs, *limits), "outside": outside}, queries)
+        for limits in [(), (50, max_hits)]
+    )
+    expected = rows(small)
+    assert rows(large) == expected
+    assert max(shuffled_rows(large)) < len(expected) / 4
+
+
 def test_divisors_need_not_be_simple_numbers_but_a_blend_is_never_rounded(spark, queries):
     settings = replace(SETTINGS, divisors={"neighborhood": 0.7310585786, "title": 3.1415926535})
     recommender = Recommender(table(spark, CORPUS), settings)
