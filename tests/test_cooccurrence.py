@@ -8,7 +8,7 @@ import pytest
 
 from segue.operators.baskets import suggest_items
 from segue.operators.cooccurrence import Cooccurrence
-from tests.support import frame, rows
+from tests.support import frame, rows, shuffled_rows
 
 
 @pytest.mark.parametrize("block_work", [60, 10**6])
@@ -27,6 +27,33 @@ def test_closest_partners_with_a_hit_copies_and_a_long_group(spark, block_work):
     assert rows(closest, "item", "pos", "other_item", "overlap") == expected
 
 
+def test_partners_that_a_hit_meets_only_once_are_never_shuffled(spark):
+    # Ten hits meet 400 items once each, and those meet each other in twos.
+    groups = [[*range(10), *range(start, start + 40)] for start in range(10, 410, 40)]
+    groups += [[item, item + 1] for item in range(10, 410, 2)]
+    items = Cooccurrence(frame(spark, "items array<int>, weight int", [(group, 1) for group in groups]), 2, 600)
+    assert items.pairs().count() == 10 * 9 + 400
+    assert max(shuffled_rows(items.pairs())) <= sum(map(len, groups))
+
+
+@pytest.mark.parametrize("block_work", [20, 10**6])
+def test_repeats_multiply_and_guests_meet_nobody(strained, block_work):
+    chance = random.Random(3)
+    groups = [
+        (chance.sample(range(15), 4), chance.choices([1, 2, 70_000], k=4), chance.choices([False, True], k=4), n / 4)
+        for n in range(1, 16)
+    ]
+    expected = Counter()
+    for *members, weight in groups:
+        for (item, times, is_guest), (other, other_times, _) in itertools.permutations(zip(*members), 2):
+            expected[item, other] += 0 if is_guest else weight * times * other_times
+
+    schema = "items array<int>, times array<int>, is_guest array<boolean>, weight double"
+    items = Cooccurrence(frame(strained, schema, groups), 0, block_work)
+    found = rows(items.named(items.closest(15)), "item", "other_item", "overlap")
+    assert found == sorted((*pair, overlap) for pair, overlap in expected.items() if overlap)
+
+
 def brute_force_suggestions(baskets: list[list[int]], k: int) -> list[tuple]:
     holders = Counter(item for basket in baskets for item in set(basket))
     expected = []

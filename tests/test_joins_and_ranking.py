@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segue.functions.weights import EXACT
-from segue.operators.joins import Resident, broadcast_limit, sized_join, skew_join
+from segue.operators.joins import Resident, broadcast_limit, keyed_join, sized_join, skew_join
 from segue.operators.ranking import best_tracks, number_rows, top_k, top_with_ties
 from tests.support import final_plan, frame, rows
 
@@ -79,3 +79,12 @@ def test_rows_are_numbered_across_partitions(spark):
     values = random.Random(1).sample(range(10_000), 500)
     numbered = number_rows(frame(session, "value int", [(value,) for value in values]), ["value"], "n")
     assert rows(numbered, "n", "value") == list(enumerate(sorted(values)))
+
+
+@pytest.mark.parametrize("is_skewed", [False, True])
+def test_a_keyed_join_sorts_nothing(strained, is_skewed):
+    table = strained.range(0, 3000, 2).selectExpr("id AS key", "-id AS value")
+    shares = frame(strained, "key bigint, share double", [(0, 1 / 3)]) if is_skewed else None
+    joined = keyed_join(lopsided(strained), table, "key", "left", shares=shares)
+    assert rows(joined) == rows(lopsided(strained).join(table, "key", "left"))
+    assert "Sort" not in final_plan(joined)
