@@ -6,41 +6,53 @@ for the whole corpus, where the neighbourhood signal is meant for a batch of que
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segue.functions import lists
 from segue.functions.weights import MILLION, rarity_in_millionths
-from segue.operators.entries import bare, memberships, occurrences
-from segue.operators.joins import sized_join, skew_join
+from segue.operators.entries import memberships, occurrences
+from segue.operators.joins import keyed_join, skew_join, union_all
 from segue.operators.partitioning import spread
-from segue.operators.ranking import best_tracks, top_k
-from segue.operators.similarity import closest_by_cosine, shared_playlists
+from segue.operators.ranking import top_k
+from segue.operators.similarity import SIMILAR_TRACKS, closest_by_cosine, shared_playlists
 from segue.settings import NUMERATOR
-from segue.workspace import columns_of, materialize, materialize_with
+from segue.workspace import columns_of, materialize, materialize_with, size_of
+
+# The offers to so many members of one owner are summed in one task.
+LANE_MEMBERS = 20_000
 
 
 class TrackOffers:
     """What each corpus track offers: its similar tracks, each for its rarity factor times their shared playlists.
 
     No offer exceeds the numerator, so sums of millions of them fit 64 bits of millionths.
+
+    Attributes:
+        table: ``(track_uri, id, n_playlists, factor, others, counts)``, where ``others`` lists the ids of the similar
+            tracks. Each of those has a row too, and ids rise with the URIs.
     """
 
     def __init__(self, playlists: DataFrame, numerator: int = NUMERATOR):
         tracks = shared_playlists(playlists, lists.track_set())
         # An offer without a count is a veto, and every track vetoes itself.
+        offer, veto = (
+            f"struct({other} AS id, {tracks.weight_type}({count}) AS n)"
+            for other, count in [("other_id", "overlap"), ("id", "NULL")]
+        )
         offers = (
             closest_by_cosine(tracks)
-            .selectExpr("id", "bigint(support) AS n_playlists", "struct(other_id AS id, bigint(overlap) AS n) AS offer")
-            .groupBy("id", "n_playlists")
-            .agg(F.expr("array_append(collect_list(offer), struct(id, bigint(NULL) AS n)) AS offers"))
+            .groupBy("id", F.expr("bigint(support) AS n_playlists"))
+            .agg(F.expr(f"array_append(collect_list({offer}), {veto}) AS offers"))
+            .withColumn("factor", rarity_in_millionths("n_playlists", numerator))
         )
-        named = offers.join(tracks.catalog.selectExpr("id", "item AS track_uri"), "id")
-        self._table, totals = materialize_with(
-            named.withColumn("factor", rarity_in_millionths("n_playlists", numerator)),
-            offers=F.expr("sum(n_playlists * size(offers))"),
+        named = keyed_join(offers, columns_of(tracks.catalog, "id", "item AS track_uri"), "id")
+        self.table, totals = materialize_with(
+            named.selectExpr("track_uri", "id", "n_playlists", "factor", "offers.id AS others", "offers.n AS counts"),
+            offers=F.expr("sum(n_playlists * size(others))"),
+            members=F.sum("n_playlists"),
         )
-        self._n_offers = totals["offers"] or 0
+        self._n_offers, self._n_members = totals["offers"] or 0, totals["members"] or 1
         self._playlists = playlists
 
     def for_corpus(self, k: int) -> DataFrame:
@@ -48,41 +60,60 @@ class TrackOffers:
 
         A playlist fits in a row, so its offers are summed and ranked in one task and never shuffled singly.
         """
-        members = memberships(spread(bare(self._playlists), "pid", grows_to=self._n_offers))
-        offering = skew_join(members, self._table, "track_uri")
+        offers = columns_of(self.table, "track_uri", "factor", "others", "counts")
+        shares = self.table.select("track_uri", F.col("n_playlists") / self._n_members)
+        offering = keyed_join(memberships(self._playlists), offers, "track_uri", shares=shares).drop("track_uri")
         totals = (
             spread(offering, "pid", grows_to=self._n_offers)
-            .select("pid", "factor", F.inline("offers"))
+            .selectExpr("pid", "factor", "inline(arrays_zip(others, counts)) AS (id, n)")
             .groupBy("pid", "id")
             .agg(F.expr("sum(factor * n) AS weight"), F.expr("bool_or(n IS NULL) AS is_vetoed"))
             .where("NOT is_vetoed")
         )
-        ranked = top_k(totals, ["pid"], [F.desc("weight"), "id"], k)
-        named = skew_join(ranked, columns_of(self._table, "track_uri", "id"), "id", costly=True)
-        return named.selectExpr("pid", "pos", "track_uri", f"weight / {MILLION} AS weight")
-
-    def by_uri(self) -> DataFrame:
-        """``(track_uri, other_uri, millionths)``: the offers in a form that can be stored and looked up."""
-        offers = self._table.selectExpr("track_uri", "factor", "inline(offers)").where("n IS NOT NULL")
-        named = skew_join(offers, columns_of(self._table, "track_uri AS other_uri", "id"), "id")
-        return named.selectExpr("track_uri", "other_uri", "factor * n AS millionths")
-
-
-def best_offers(members: DataFrame, keys: Sequence[str], offers: DataFrame, k: int, barred: DataFrame) -> DataFrame:
-    """``(*keys, pos, track_uri, weight)``: the ``k`` best new tracks for sets of distinct rows ``(*keys, track_uri)``.
-
-    ``offers`` come from :meth:`TrackOffers.by_uri`. ``barred`` has ``track_uri`` and some of the keys, and names
-    further tracks that must not be offered.
+        return named_offers(top_k(totals, ["pid"], [F.desc("weight"), "id"], k), ["pid"], self.table)
+
+
+def best_offers(
+    members: DataFrame,
+    keys: Sequence[str],
+    offers: DataFrame,
+    k: int,
+    barred: DataFrame,
+    lane_members: int = LANE_MEMBERS,
+) -> DataFrame:
+    """``(*keys, pos, id, weight)``: the ``k`` best new tracks for sets of distinct rows ``(*keys, track_uri)``.
+
+    ``offers`` are rows of :attr:`TrackOffers.table`. ``barred`` has the ``id`` of further tracks that must not be
+    offered, and some of the keys: those of an *owner*. Offers travel once, packed, to their owner's task, and are
+    summed, barred and cut there. An owner of many members gets several *lanes*, each for a part of the ids.
     """
-    offered = skew_join(members, offers, "track_uri").selectExpr(*keys, "other_uri AS track_uri", "millionths")
+    members, owner = materialize(members), barred.drop("id").columns
+    lanes = members.groupBy(*owner).agg(F.ceil(F.count("*") / lane_members).alias("n_lanes"))
+    busy = materialize(lanes.where("n_lanes > 1"))
+    offering = skew_join(members, columns_of(offers, "track_uri", "factor", "others", "counts"), "track_uri")
+    bars = barred.selectExpr(*owner, "array(id) AS others", "array(int(NULL)) AS counts")
+    in_lanes = (
+        skew_join(union_all([offering.drop("track_uri"), bars]), busy, owner, "left")
+        .fillna({"n_lanes": 1})
+        .withColumn("lane", F.expr("explode(array_distinct(transform(others, id -> id % n_lanes)))"))
+    )
     totals = (
-        offered.unionByName(members, allowMissingColumns=True)
-        .groupBy(*keys, "track_uri")
-        .agg(F.expr("sum(millionths) AS weight"), F.expr("bool_or(millionths IS NULL) AS is_member"))
-        .where("NOT is_member")
+        spread(in_lanes, *owner, "lane", grows_to=size_of(members).rows * SIMILAR_TRACKS)
+        .selectExpr(*keys, "lane", "n_lanes", "factor", "inline(arrays_zip(others, counts)) AS (id, n)")
+        .where("id % n_lanes = lane")
+        .groupBy(*keys, "lane", "id", F.expr("factor IS NULL AS is_bar"))
+        .agg(F.expr("sum(factor * n) AS weight"), F.expr("bool_or(n IS NULL) AS is_vetoed"))
+        .withColumn("is_barred", F.bool_or("is_bar").over(Window.partitionBy(*owner, "lane", "id")))
+        .where("NOT is_vetoed AND NOT is_barred")
+        .select(*keys, "id", "weight")
     )
-    ranked = best_tracks(sized_join(totals, barred, barred.columns, "anti"), k, keys=keys)
-    return ranked.selectExpr(*keys, "pos", "track_uri", f"weight / {MILLION} AS weight")
+    return top_k(totals, keys, [F.desc("weight"), "id"], k).select(*keys, "pos", "id", "weight")
+
+
+def named_offers(ranked: DataFrame, keys: Sequence[str], names: DataFrame) -> DataFrame:
+    """``(*keys, pos, track_uri, weight)`` from ranked ids and millionths; ``names`` has ``id`` and ``track_uri``."""
+    named = skew_join(ranked, columns_of(names, "track_uri", "id"), "id", costly=True)
+    return named.selectExpr(*keys, "pos", "track_uri", f"weight / {MILLION} AS weight")
 
 
 def extend_playlists(playlists: DataFrame, k: int = 10) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segue.operators.entries import memberships
-from segue.operators.extension import TrackOffers, best_offers
+from segue.operators.extension import TrackOffers, best_offers, named_offers
 from segue.operators.joins import sized_join, skew_join
 from segue.streaming.base import TableStream
 from segue.workspace import columns_of, materialize
@@ -27,15 +27,18 @@ class SessionSuggestions(TableStream):
         self._playlists = playlists
         self._k = k
         self._gap_micros = gap_minutes * 60 * 10**6
-        self._offers = self.open_table("offers", ["track_uri", "other_uri"])
-        self._held = self.open_table("held", ["pid", "track_uri"])
+        self._offers = self.open_table("offer_lists", ["track_uri"])
+        self._names = self.open_table("track_names", ["id"])
+        self._held = self.open_table("held_ids", ["pid", "id"])
         self._adds = self.open_table("adds", [*_SLOT, "added_at", "track_uri"])
         self._suggestions = self.open_table("suggestions", [*_SESSION, "pos"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         adds = source.select("pid", self._slot("added_at").alias("slot"), "added_at", "track_uri").dropna()
-        self._offers.start_from(lambda: TrackOffers(self._playlists).by_uri())
-        self._held.start_from(lambda: memberships(self._playlists))
+        self._offers.start_from(lambda: TrackOffers(self._playlists).table)
+        names = self._offers.read().select("id", "track_uri")
+        self._names.start_from(lambda: names)
+        self._held.start_from(lambda: skew_join(memberships(self._playlists), names, "track_uri").select("pid", "id"))
         self._adds.create_if_missing(adds.schema)
         self._suggestions.create_if_missing(
             "pid bigint, session_start timestamp_ltz, pos int, track_uri string, weight double"
@@ -50,7 +53,8 @@ class SessionSuggestions(TableStream):
         adds = self._adds.lookup(columns_of(slots, *_SLOT))
         members = materialize(skew_join(adds, slots, _SLOT, costly=True).select(*_SESSION, "track_uri").distinct())
         offers = self._offers.lookup(members.select("track_uri").distinct())
-        ranked = best_offers(members, _SESSION, offers, self._k, barred=self._held.lookup(pids))
+        best = materialize(best_offers(members, _SESSION, offers, self._k, barred=self._held.lookup(pids)))
+        ranked = named_offers(best, _SESSION, self._names.lookup(best.select("id").distinct()))
 
         earlier = self._suggestions.lookup(pids).withColumn("slot", self._slot("session_start"))
         withdrawn = sized_join(earlier, columns_of(slots, *_SLOT), _SLOT, "semi")

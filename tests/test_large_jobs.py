@@ -6,9 +6,10 @@ import pytest
 
 from segue import Settings
 from segue.operators import neighborhood
+from segue.operators.extension import TrackOffers, best_offers, named_offers
 from segue.plans.recommender import score_table
 from segue.settings import ALL_DIVISORS
-from tests.support import assert_same_table, entry, frame, playlist, shuffled_rows
+from tests.support import assert_same_table, entry, frame, playlist, rows, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -28,3 +29,15 @@ def test_all_signals_are_brought_to_the_votes_of_the_neighbours(hit_batch, monke
     large = score_table(*hit_batch, settings)
     assert max(shuffled_rows(large)) < plain.num_rows / 4
     assert_same_table(large, plain)
+
+
+@pytest.mark.parametrize("lane_members", [1, 100])
+def test_offers_are_barred_by_owner_and_vetoed_by_set_in_any_number_of_lanes(spark, lane_members):
+    corpus = [playlist(pid, tracks) for pid, tracks in enumerate(["a b x y"] * 2 + ["b z"] * 2)]
+    offers = TrackOffers(frame(spark, "playlists", corpus), numerator=4).table
+    keys = ["pid", "visit"]
+    members = frame(spark, "pid int, visit int, track_uri string", [(1, 1, "a"), (1, 1, "b"), (1, 2, "z"), (2, 1, "a")])
+    barred = offers.where("track_uri = 'x'").selectExpr("1 AS pid", "id")
+    found = named_offers(best_offers(members, keys, offers, 2, barred, lane_members), keys, offers)
+    expected = [(1, 1, 1, "y", 6), (1, 1, 2, "z", 2), (1, 2, 1, "b", 4), (2, 1, 1, "b", 4), (2, 1, 2, "x", 4)]
+    assert rows(found) == expected
