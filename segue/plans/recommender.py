@@ -12,10 +12,13 @@ from segue.operators import attributes, neighborhood, popularity, rarity, titles
 from segue.operators.corpus import Census, Corpus
 from segue.operators.joins import skew_join
 from segue.operators.ranking import best_tracks, top_k
-from segue.operators.scores import Blend, exact_votes, tally, tally_signals, tally_unseen
+from segue.operators.scores import Blend, exact_votes, tally, tally_signals, tally_unseen, track_layout
 from segue.settings import Settings
 from segue.workspace import materialize
 
+# One in so many tracks takes part in finding the weight below which a diverse list has no track.
+_BAR_TRACKS = 32
+
 
 class Recommender:
     """Continues query playlists from one corpus.
@@ -149,19 +152,28 @@ class Recommender:
         """``(pid, pos, track_uri, artist_uri, weight)``: lists with at most ``per_artist`` tracks by one artist.
 
         A track counts for its most frequent artist; tracks without any are not limited.
+
+        A full list made from a part of the tracks ends no higher than the true one. A large job makes that list
+        first, and shuffles only the candidates that reach its last weight.
         """
         artists = attributes.main_credits(self.playlists, ("artist",)).select("track_uri", "artist_uri")
-        artists, candidates = side_by_side(
-            queries.sparkSession,
-            partial(materialize, artists),
-            lambda: self.candidates(queries).select("pid", "track_uri", self.blend.points.alias("points")),
+        artists, signals = side_by_side(
+            queries.sparkSession, partial(materialize, artists), partial(self.signals, queries)
         )
-        credited = skew_join(candidates, artists, "track_uri", "left", costly=True).withColumn(
-            "uncredited_track", F.expr("if(artist_uri IS NULL, track_uri, NULL)")
-        )
-        allowed = best_tracks(credited, per_artist, "points", keys=("pid", "artist_uri", "uncredited_track"))
-        ranked = best_tracks(allowed, self.settings.list_length, "points")
-        return ranked.select("pid", "pos", "track_uri", "artist_uri", self.blend.weight.alias("weight"))
+
+        def diverse(rows: DataFrame) -> DataFrame:
+            credited = skew_join(rows, artists, "track_uri", "left", costly=True).withColumn(
+                "uncredited_track", F.expr("if(artist_uri IS NULL, track_uri, NULL)")
+            )
+            allowed = best_tracks(credited, per_artist, "points", keys=("pid", "artist_uri", "uncredited_track"))
+            return best_tracks(allowed, self.settings.list_length, "points")
+
+        candidates = tally_unseen(signals, queries).select("pid", "track_uri", self.blend.points.alias("points"))
+        if track_layout(*signals.values()):
+            trial = diverse(candidates.where(F.pmod(F.xxhash64("track_uri"), _BAR_TRACKS) == 0))
+            bars = trial.where(F.col("pos") == self.settings.list_length).selectExpr("pid", "points AS bar")
+            candidates = skew_join(candidates, bars, "pid", "left").where("bar IS NULL OR points >= bar").drop("bar")
+        return diverse(candidates).select("pid", "pos", "track_uri", "artist_uri", self.blend.weight.alias("weight"))
 
     def _with_titles(self, playlists: DataFrame) -> DataFrame:
         return titles.with_clean_titles(playlists) if self.settings.clean_titles else playlists

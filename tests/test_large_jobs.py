@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from segue import Settings
+from segue import Recommender, Settings
 from segue.operators import neighborhood
 from segue.operators.extension import TrackOffers, best_offers, named_offers
 from segue.plans.recommender import score_table
@@ -31,6 +31,15 @@ def test_all_signals_are_brought_to_the_votes_of_the_neighbours(hit_batch, monke
     assert_same_table(large, plain)
 
 
+def test_diverse_lists_shuffle_only_candidates_that_can_be_listed(hit_batch, monkeypatch):
+    playlists, queries = hit_batch
+    recommender = Recommender(playlists, Settings(list_length=3, divisors={"neighborhood": 1}))
+    plain = rows(recommender.recommend_diverse(queries, per_artist=1))
+    monkeypatch.setattr(neighborhood, "_SMALL_JOB_IN_HITS", 0)
+    assert rows(recommender.recommend_diverse(queries, per_artist=1)) == plain
+    assert max(shuffled_rows(recommender.recommend_diverse(queries))) < 10_000
+
+
 @pytest.mark.parametrize("lane_members", [1, 100])
 def test_offers_are_barred_by_owner_and_vetoed_by_set_in_any_number_of_lanes(spark, lane_members):
     corpus = [playlist(pid, tracks) for pid, tracks in enumerate(["a b x y"] * 2 + ["b z"] * 2)]
