@@ -7,6 +7,7 @@ import pytest
 from segue import Recommender, Settings
 from segue.operators import neighborhood
 from segue.operators.extension import TrackOffers, best_offers, named_offers
+from segue.operators.structure import track_communities
 from segue.plans.recommender import score_table
 from segue.settings import ALL_DIVISORS
 from tests.support import assert_same_table, entry, frame, playlist, rows, shuffled_rows
@@ -50,3 +51,11 @@ def test_offers_are_barred_by_owner_and_vetoed_by_set_in_any_number_of_lanes(spa
     found = named_offers(best_offers(members, keys, offers, 2, barred, lane_members), keys, offers)
     expected = [(1, 1, 1, "y", 6), (1, 1, 2, "z", 2), (1, 2, 1, "b", 4), (2, 1, 1, "b", 4), (2, 1, 2, "x", 4)]
     assert rows(found) == expected
+
+
+def test_salting_the_votes_for_hubs_changes_no_community(spark):
+    chance = random.Random(5)
+    playlists = frame(spark, "playlists", [playlist(pid, chance.sample("abcdefghijklmnop", 3)) for pid in range(50)])
+    salted, plain = (rows(track_communities(playlists, 2, hub_degree)) for hub_degree in (2, 100))
+    assert salted == plain
+    assert 1 < len({community for _, community, _ in plain}) < len(plain)
