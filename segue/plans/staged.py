@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segue.concurrency import side_by_side
 from segue.operators.joins import union_all
-from segue.operators.scores import Blend, exact_votes, tally
+from segue.operators.scores import Blend, by_track, exact_votes, tally
 from segue.plans.recommender import Recommender, corpus_factors, rank_signals
 from segue.settings import LIST_LENGTH, Settings
 from segue.sources import deliveries, folders
@@ -70,13 +70,18 @@ def run_stages(
 
 
 def stored_scores(stages: Stages, recommender: Recommender, queries: DataFrame) -> list[tuple[DataFrame, float]]:
-    """The stored score table of each of the recommender's signals, with its divisor; only absent ones are built."""
+    """The stored score table of each of the recommender's signals, with its divisor; only absent ones are built.
 
-    def score(signal: str, divisor: float) -> tuple[DataFrame, float]:
-        return stages.get(f"{signal}_scores", lambda: tally(recommender.votes(signal, queries))), divisor
+    Nothing in them is left to combine before a shuffle, so they go straight to the tasks that will blend them.
+    """
+
+    def score(signal: str) -> tuple[DataFrame, int]:
+        table = stages.get(f"{signal}_scores", lambda: tally(recommender.votes(signal, queries)))
+        return table, table.count()
 
-    steps = (partial(score, *signal) for signal in recommender.settings.divisors.items())
-    return side_by_side(queries.sparkSession, *steps)
+    divisors = recommender.settings.divisors
+    tables, counts = zip(*side_by_side(queries.sparkSession, *(partial(score, signal) for signal in divisors)))
+    return [(by_track(table, sum(counts)), divisor) for table, divisor in zip(tables, divisors.values())]
 
 
 def export_scores(

@@ -7,8 +7,10 @@ import pytest
 from segue import Recommender, Settings
 from segue.operators import neighborhood
 from segue.operators.extension import TrackOffers, best_offers, named_offers
+from segue.operators.scores import exact_votes, tally_signals
 from segue.operators.structure import track_communities
 from segue.plans.recommender import score_table
+from segue.plans.staged import Stages, stored_scores
 from segue.settings import ALL_DIVISORS
 from tests.support import assert_same_table, entry, frame, playlist, rows, shuffled_rows
 
@@ -41,6 +43,16 @@ def test_diverse_lists_shuffle_only_candidates_that_can_be_listed(hit_batch, mon
     assert max(shuffled_rows(recommender.recommend_diverse(queries))) < 10_000
 
 
+def test_stored_scores_are_shuffled_once_to_be_blended(spark, hit_batch, tmp_path):
+    stages = Stages(spark, str(tmp_path))
+    for signal in Settings().divisors:
+        stages.get(f"{signal}_scores", lambda: frame(spark, "pid bigint, track_uri string, weight int", [(1, "a", 2)]))
+    tables = stored_scores(stages, Recommender(hit_batch[0]), hit_batch[1])
+    blended = tally_signals({f"s{number}": exact_votes(table) for number, (table, _) in enumerate(tables)})
+    assert rows(blended) == [(1, "a", 2, 2, 2)]
+    assert shuffled_rows(blended) == [1, 1, 1]
+
+
 @pytest.mark.parametrize("lane_members", [1, 100])
 def test_offers_are_barred_by_owner_and_vetoed_by_set_in_any_number_of_lanes(spark, lane_members):
     corpus = [playlist(pid, tracks) for pid, tracks in enumerate(["a b x y"] * 2 + ["b z"] * 2)]
