@@ -17,12 +17,12 @@ from segue.concurrency import side_by_side
 from segue.functions.kernels import nearest_in_runs
 from segue.operators.cooccurrence import Cooccurrence
 from segue.operators.entries import bare, occurrences
-from segue.operators.joins import sized_join, skew_join
+from segue.operators.joins import keyed_join, sized_join, skew_join
 from segue.operators.partitioning import spread, task_count
 from segue.operators.ranking import top_k
 from segue.operators.rarity import rarity_factors
 from segue.settings import NUMERATOR
-from segue.workspace import columns_of, materialize
+from segue.workspace import columns_of, materialize, size_of
 
 _BUCKETS_PER_ROUND = 32
 _MIN_HASHES = 4
@@ -133,15 +133,21 @@ def _buckets(held: DataFrame, champions: DataFrame) -> DataFrame:
 
 
 def _add_missed_tracks(pairs: DataFrame, common: DataFrame) -> DataFrame:
-    """Add to each pair's similarity the common tracks that both hold, but in whose buckets they did not meet."""
+    """Add to each pair's similarity the common tracks that both hold, but in whose buckets they did not meet.
+
+    A playlist's tracks travel to its few partners. The other way round, a long one would travel to all that chose it.
+    """
     gathered = common.groupBy("pid").agg(F.expr("collect_list(struct(track, times, factor, bucket, is_champion)) AS h"))
-    own = materialize(gathered.select("pid", "h.track", "h.times", "h.factor", "h.bucket", "h.is_champion"))
-    other = columns_of(own, *(f"{column} AS other_{column}" for column in own.columns))
-    both = sized_join(skew_join(pairs, other, "other_pid", "left", costly=True), own, "pid", "left")
+    lists = materialize(gathered.select("pid", "h.track", "h.times", "h.factor", "h.bucket", "h.is_champion"))
+    own = columns_of(lists, "pid", "track", *(f"CAST({name} AS array<int>) AS {name}" for name in ("times", "bucket")))
+    other = columns_of(lists, *(f"{column} AS other_{column}" for column in lists.columns))
+    pairs = materialize(pairs)
+    shares = pairs.groupBy("other_pid").agg(F.count("*") / max(size_of(pairs).rows, 1))
+    both = keyed_join(keyed_join(pairs, own, "pid", "left"), other, "other_pid", "left", shares=shares)
 
     places = "struct(array_position(track, t) - 1 AS own, array_position(other_track, t) - 1 AS other)"
     shared = f"transform(array_intersect(track, other_track), t -> {places})"
     have_met = "bucket[at.own] = other_bucket[at.other] OR other_is_champion[at.other]"
-    missed = f"if({have_met}, 0, times[at.own] * other_times[at.other] * factor[at.own])"
+    missed = f"if({have_met}, 0, times[at.own] * other_times[at.other] * other_factor[at.other])"
     completed = f"coalesce(aggregate({shared}, similarity, (total, at) -> total + {missed}), similarity)"
     return both.selectExpr("pid", "other_pid", f"{completed} AS similarity")
