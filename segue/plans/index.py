@@ -17,19 +17,22 @@ from segue.workspace import materialize
 class CorpusIndex:
     """A recommender's corpus and counts as keyed tables in ``folder``, which are built unless they exist.
 
-    *Postings* lead from the hash of a track, title term, album or artist to the playlists that have it.
+    *Postings* lead from the hash of a track, title term, album or artist to the playlists that have it. Albums and
+    artists are kept only if their signals are on, so an index serves the signals that it was built for.
     """
 
     def __init__(self, spark: SparkSession, folder: str, recommender: Recommender):
         self._recommender = recommender
+        self._kinds = tuple(kind for kind in attributes.KINDS if kind in recommender.settings.divisors)
         self._playlists = VersionedTable(spark, f"{folder}/playlists", ["pid"])
         self._postings = VersionedTable(spark, f"{folder}/postings", ["clue", "pid"])
         self._factors = VersionedTable(spark, f"{folder}/factors", ["track_uri"])
         self._pool = VersionedTable(spark, f"{folder}/pool", ["track_uri"])
 
         corpus, pool_size = recommender.playlists, recommender.settings.pool_size
+        fields = ", ".join(f"tracks.{field}_uri" for field in ("track", *self._kinds))
         builders = {
-            self._playlists: lambda: corpus.select("pid", "name", "tracks"),
+            self._playlists: lambda: corpus.selectExpr("pid", "name", f"arrays_zip({fields}) AS tracks"),
             self._postings: lambda: self._clues(corpus, titles.title_terms(corpus, recommender.vocabulary)),
             self._factors: lambda: recommender.factors,
             self._pool: lambda: recommender.factors.orderBy(F.desc("n_occurrences"), "track_uri").limit(pool_size),
@@ -42,7 +45,8 @@ class CorpusIndex:
         def reached_playlists() -> DataFrame:
             clues = self._clues(queries, self._recommender.query_terms(queries).toDF("pid", "term"))
             holders = self._postings.lookup(clues.select("clue").distinct())
-            return materialize(self._playlists.lookup(holders.select("pid").distinct()))
+            # A playlist that no query reaches casts no vote, so a few too many change nothing.
+            return materialize(self._playlists.rough_lookup(holders.select("pid").distinct()))
 
         def needed_factors() -> DataFrame:
             of_seeds = self._factors.lookup(memberships(queries).select("track_uri").distinct())
@@ -52,8 +56,7 @@ class CorpusIndex:
         return self._recommender.over(playlists, factors).recommend(queries)
 
     def _clues(self, playlists: DataFrame, terms: DataFrame) -> DataFrame:
-        kinds = tuple(kind for kind in attributes.KINDS if kind in self._recommender.settings.divisors)
         named = {"track_uri": memberships(playlists), "term": terms}
-        if kinds:
-            named["uri"] = attributes.credits(playlists, kinds)
+        if self._kinds:
+            named["uri"] = attributes.credits(playlists, self._kinds)
         return union_all(rows.select(F.xxhash64(name).alias("clue"), "pid") for name, rows in named.items())

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from segue.operators.joins import sized_join, skew_join
 from segue.operators.partitioning import task_count
 from segue.operators.ranking import greatest_row
+from segue.operators.sieve import sift
 from segue.sources import folders
 from segue.sources.tables import store_table
 from segue.workspace import materialize_with
@@ -117,6 +118,13 @@ class VersionedTable:
         join = sized_join if set(keys.columns) == set(self._key) else skew_join
         return self._rows(version, lambda rows: join(rows, keys, keys.columns, "semi"), found["buckets"])
 
+    def rough_lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows whose first key column is in ``keys``, and by chance a few others, chosen at the scan."""
+        keys, found = materialize_with(keys, buckets=F.collect_set(self._bucket(_MAX_BUCKETS)))
+        first = self._key[0]
+        values = F.array(F.col(first).try_cast(keys.schema[first].dataType))
+        return self._rows(None, lambda rows: sift(rows, values, keys, first), found["buckets"])
+
     def keys_changed_since(self, version: int) -> DataFrame:
         """The distinct keys whose rows may differ between ``version`` and the latest."""
         later = [commit for commit in self._commits() if commit.version > version]
