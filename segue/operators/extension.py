@@ -8,12 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from segue.functions import lists
+from segue.functions.kernels import best_totals, lane_parcels
 from segue.functions.weights import MILLION, rarity_in_millionths
 from segue.operators.entries import memberships, occurrences
 from segue.operators.joins import keyed_join, skew_join, union_all
-from segue.operators.partitioning import spread
+from segue.operators.partitioning import by_lane, lane_count, spread
 from segue.operators.ranking import top_k
 from segue.operators.similarity import SIMILAR_TRACKS, closest_by_cosine, shared_playlists
 from segue.settings import NUMERATOR
@@ -22,6 +24,9 @@ from segue.workspace import columns_of, materialize, materialize_with, size_of
 # The offers to so many members of one owner are summed in one task.
 LANE_MEMBERS = 20_000
 
+# Up to so many offers to a whole corpus are not worth compressing.
+PLAIN_OFFERS = 5_000_000
+
 
 class TrackOffers:
     """What each corpus track offers: its similar tracks, each for its rarity factor times their shared playlists.
@@ -36,19 +41,16 @@ class TrackOffers:
     def __init__(self, playlists: DataFrame, numerator: int = NUMERATOR):
         tracks = shared_playlists(playlists, lists.track_set())
         # An offer without a count is a veto, and every track vetoes itself.
-        offer, veto = (
-            f"struct({other} AS id, {tracks.weight_type}({count}) AS n)"
-            for other, count in [("other_id", "overlap"), ("id", "NULL")]
-        )
-        offers = (
-            closest_by_cosine(tracks)
-            .groupBy("id", F.expr("bigint(support) AS n_playlists"))
-            .agg(F.expr(f"array_append(collect_list({offer}), {veto}) AS offers"))
-            .withColumn("factor", rarity_in_millionths("n_playlists", numerator))
+        offers = closest_by_cosine(tracks, as_lists=True).selectExpr(
+            "id",
+            "bigint(support) AS n_playlists",
+            "array_append(other_id, id) AS others",
+            f"array_append(CAST(overlap AS array<{tracks.weight_type}>), {tracks.weight_type}(NULL)) AS counts",
         )
         named = keyed_join(offers, columns_of(tracks.catalog, "id", "item AS track_uri"), "id")
+        factor = rarity_in_millionths("n_playlists", numerator).alias("factor")
         self.table, totals = materialize_with(
-            named.selectExpr("track_uri", "id", "n_playlists", "factor", "offers.id AS others", "offers.n AS counts"),
+            named.select("track_uri", "id", "n_playlists", factor, "others", "counts"),
             offers=F.expr("sum(n_playlists * size(others))"),
             members=F.sum("n_playlists"),
         )
@@ -58,11 +60,17 @@ class TrackOffers:
     def for_corpus(self, k: int) -> DataFrame:
         """``(pid, pos, track_uri, weight)``: the ``k`` best offers for each corpus playlist that it does not hold.
 
-        A playlist fits in a row, so its offers are summed and ranked in one task and never shuffled singly.
+        A playlist fits in a row, so its offers are summed and ranked in one task and never shuffled singly. Those of
+        a large corpus travel there compressed.
         """
         offers = columns_of(self.table, "track_uri", "factor", "others", "counts")
         shares = self.table.select("track_uri", F.col("n_playlists") / self._n_members)
         offering = keyed_join(memberships(self._playlists), offers, "track_uri", shares=shares).drop("track_uri")
+        is_large = self._n_offers > PLAIN_OFFERS and isinstance(offering.schema["pid"].dataType, IntegralType)
+        best = self._best_in_lanes if is_large else self._best_in_rows
+        return named_offers(best(offering, k), ["pid"], self.table)
+
+    def _best_in_rows(self, offering: DataFrame, k: int) -> DataFrame:
         totals = (
             spread(offering, "pid", grows_to=self._n_offers)
             .selectExpr("pid", "factor", "inline(arrays_zip(others, counts)) AS (id, n)")
@@ -70,7 +78,16 @@ class TrackOffers:
             .agg(F.expr("sum(factor * n) AS weight"), F.expr("bool_or(n IS NULL) AS is_vetoed"))
             .where("NOT is_vetoed")
         )
-        return named_offers(top_k(totals, ["pid"], [F.desc("weight"), "id"], k), ["pid"], self.table)
+        return top_k(totals, ["pid"], [F.desc("weight"), "id"], k)
+
+    def _best_in_lanes(self, offering: DataFrame, k: int) -> DataFrame:
+        n_lanes, kinds = lane_count(offering.sparkSession, self._n_offers), dict(self.table.dtypes + offering.dtypes)
+        marked = offering.selectExpr("*", "tinyint(pid IS NOT NULL) AS has_pid", "size(others) AS length")
+        parcel = ", ".join(["lane int", *(f"{name} binary" for name in marked.columns)])
+        in_lanes = marked.withColumn("lane", F.pmod(F.hash("pid"), F.lit(n_lanes)))
+        return by_lane(in_lanes.mapInArrow(lane_parcels, parcel), n_lanes).applyInArrow(
+            lambda lane: best_totals(lane, k), f"pid {kinds['pid']}, pos int, id {kinds['id']}, weight bigint"
+        )
 
 
 def best_offers(
