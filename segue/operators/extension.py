@@ -17,6 +17,7 @@ from segue.operators.entries import memberships, occurrences
 from segue.operators.joins import keyed_join, skew_join, union_all
 from segue.operators.partitioning import by_lane, lane_count, spread
 from segue.operators.ranking import top_k
+from segue.operators.sieve import sift
 from segue.operators.similarity import SIMILAR_TRACKS, closest_by_cosine, shared_playlists
 from segue.settings import NUMERATOR
 from segue.workspace import columns_of, materialize, materialize_with, size_of
@@ -146,13 +147,14 @@ def backtest_last_track(playlists: DataFrame, k: int = 10) -> DataFrame:
     """
     hidden_track = F.when(F.size(F.array_distinct("uris")) > 1, F.try_element_at("uris", F.lit(-1)))
     reduced = materialize(
-        spread(playlists.select("pid", lists.track_uris().alias("uris")), "pid")
+        playlists.select("pid", lists.track_uris().alias("uris"))
         .withColumn("hidden_track", hidden_track)
         .withColumn("track_uri", F.expr("array_except(uris, array(hidden_track))"))
         .selectExpr("pid", "hidden_track", "arrays_zip(track_uri) AS tracks")
     )
     hidden = reduced.where("hidden_track IS NOT NULL").selectExpr("pid", "hidden_track AS track_uri")
-    remaining = occurrences(reduced).selectExpr("track_uri", "true AS known").distinct()
+    survivors = sift(occurrences(reduced), F.array("track_uri"), hidden.select("track_uri"), "track_uri")
+    remaining = survivors.selectExpr("track_uri", "true AS known").distinct()
     return (
         skew_join(hidden, remaining, "track_uri", "left")
         .join(extend_playlists(reduced, k), ["pid", "track_uri"], "left")
