@@ -49,7 +49,7 @@ class StoredCorpus:
 
     def playlists(self, version: int | None = None) -> DataFrame:
         """The playlists that are not deleted."""
-        return self.table.read(version).where("NOT deleted").drop("deleted")
+        return self.table.scan(version).where("NOT deleted").drop("deleted")
 
 
 class StoredFactors:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from segue.operators.joins import sized_join, skew_join
 from segue.operators.partitioning import task_count
 from segue.operators.ranking import greatest_row
-from segue.operators.sieve import sift
+from segue.operators.sieve import sift, without_keys
 from segue.sources import folders
 from segue.sources.tables import store_table
 from segue.workspace import materialize_with
@@ -112,6 +112,10 @@ class VersionedTable:
         """The rows at ``version``, by default the latest."""
         return self._rows(version, lambda rows: rows)
 
+    def scan(self, version: int | None = None) -> DataFrame:
+        """:meth:`read` for wide rows: the changed keys are gathered first, so that no other row is shuffled."""
+        return self._rows(version, lambda rows: rows, sifted=True)
+
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows that match ``keys``, which has the first key column and perhaps further ones."""
         keys, found = materialize_with(keys, buckets=F.collect_set(self._bucket(_MAX_BUCKETS)))
@@ -136,13 +140,18 @@ class VersionedTable:
         return touched.select(*self._key).distinct()
 
     def _rows(
-        self, version: int | None, narrow: Callable[[DataFrame], DataFrame], buckets: list[int] | None = None
+        self,
+        version: int | None,
+        narrow: Callable[[DataFrame], DataFrame],
+        buckets: list[int] | None = None,
+        sifted: bool = False,
     ) -> DataFrame:
         snapshot, pending = self._parts(version)
         rows = narrow(self._load([snapshot], buckets))
         if pending:
             changes = narrow(self._load(pending, buckets))
-            rows = rows.join(changes, self._key, "anti").unionByName(self._newest(changes).where("_present"))
+            kept = without_keys(rows, changes.select(*self._key)) if sifted else rows.join(changes, self._key, "anti")
+            rows = kept.unionByName(self._newest(changes).where("_present"))
         return rows.select(*self._schema.fieldNames())
 
     def _compact(self, snapshot: Commit, pending: list[Commit]) -> None:
