@@ -24,17 +24,19 @@ def popular_pool(counts: DataFrame, pool_size: int = POOL_SIZE) -> DataFrame:
     )
 
 
-def popularity_votes(queries: DataFrame, pool: DataFrame, top_points: int = LIST_LENGTH) -> DataFrame:
+def popularity_votes(
+    queries: DataFrame, pool: DataFrame, top_points: int = LIST_LENGTH, grows_to: float = 0
+) -> DataFrame:
     """Votes ``(pid, track_uri, weight)`` from a :func:`popular_pool`, at most one per query and track.
 
     The pool is ranked per query after its own tracks are removed. Rank 1 earns ``top_points`` and each
     further rank one less, down to 1; equal counts share a rank. The pool, whose size is a setting, reaches
-    the tasks as a single array.
+    the tasks as a single array. The votes lie by ``pid``, as widely as a stage that ``grows_to`` so many rows.
     """
     whole_pool = pool.agg(F.collect_list(F.struct("track_uri", "n"))).scalar()
     rank = F.rank().over(Window.partitionBy("pid").orderBy(F.desc("n")))
     return (
-        spread(queries.select("pid", lists.track_set().alias("held")), "pid")
+        spread(queries.select("pid", lists.track_set().alias("held")), "pid", grows_to=grows_to)
         .select("pid", "held", F.inline(whole_pool))
         .where("NOT array_contains(held, track_uri)")
         .select("pid", "track_uri", (top_points + 1 - rank).alias("weight"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from segue.operators.joins import sized_join, skew_join, union_all
 from segue.operators.ranking import top_k
 from segue.operators.scores import exclude_seeds
+from segue.operators.sieve import sift, without_keys
 from segue.plans.recommender import Recommender
 from segue.sources.submission import parse_lines
 from segue.workspace import columns_of, materialize
@@ -17,12 +18,16 @@ def sort_lines(lines: DataFrame, queries: DataFrame) -> DataFrame:
     """The :func:`parse_lines` of a text with their ``status``, which is ``ok`` for the first line of each query.
 
     The others are ``bad_pid``, as headers and blank lines are too, ``unknown_pid`` and ``repeated_pid``.
+    Lines are long, so they are judged by their numbers and pids alone, and the good ones stay where they are.
     """
-    parsed = materialize(parse_lines(lines))
+    parsed = materialize(parse_lines(lines).withColumn("_row", F.monotonically_increasing_id()))
     firsts = parsed.groupBy("pid").agg(F.min("line_no").alias("first")).join(queries, "pid", "semi")
     status = """CASE WHEN pid IS NULL THEN 'bad_pid' WHEN first IS NULL THEN 'unknown_pid'
                      WHEN line_no > first THEN 'repeated_pid' ELSE 'ok' END AS status"""
-    return skew_join(parsed, firsts, "pid", "left").selectExpr(*parsed.columns, status)
+    judged = skew_join(parsed.select("_row", "line_no", "pid"), firsts, "pid", "left").selectExpr("_row", status)
+    faults = materialize(judged.where("status != 'ok'"))
+    good = without_keys(parsed, columns_of(faults, "_row")).withColumn("status", F.lit("ok"))
+    return good.unionByName(sized_join(sift(parsed, F.array("_row"), faults, "_row"), faults, "_row")).drop("_row")
 
 
 def given_tracks(sorted_lines: DataFrame) -> DataFrame:

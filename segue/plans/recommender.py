@@ -10,9 +10,10 @@ from segue.concurrency import computed_once, side_by_side
 from segue.functions.weights import heaviest_first
 from segue.operators import attributes, neighborhood, popularity, rarity, titles
 from segue.operators.corpus import Census, Corpus
-from segue.operators.joins import skew_join
+from segue.operators.joins import skew_join, union_all
 from segue.operators.ranking import best_tracks, top_k
 from segue.operators.scores import Blend, exact_votes, tally, tally_signals, tally_unseen, track_layout
+from segue.plans import bulk
 from segue.settings import Settings
 from segue.workspace import materialize
 
@@ -74,6 +75,10 @@ class Recommender:
             return materialize(titles.with_term(self.census.tokens, self.lexicon))
         return materialize(titles.build_vocabulary(self.playlists, self.lexicon))
 
+    @computed_once
+    def numbered(self) -> bulk.NumberedCorpus:
+        return bulk.NumberedCorpus(self.playlists, self.factors)
+
     def over(self, playlists: DataFrame, factors: DataFrame) -> "Recommender":
         """The same recommender over a part of its :attr:`playlists`, and a part of its :attr:`factors`."""
         part = Recommender(playlists, self.settings, lexicon=self.lexicon, factors=factors)
@@ -122,7 +127,10 @@ class Recommender:
         """``(pid, pos, track_uri, weight)``: the best unseen tracks of every query.
 
         ``extra`` blends in any number of outside tables ``(pid, track_uri, weight)``, each with its divisor.
+        Thousands of queries with the usual signals are answered by :mod:`segue.plans.bulk`, with the same lists.
         """
+        if not extra and self._stored_factors is None and bulk.suits(self.playlists, queries, self.settings):
+            return self._recommend_in_bulk(queries)
         signals, divisors = self.signals(queries), dict(self.settings.divisors)
         for number, (votes, divisor) in enumerate(extra):
             totals = tally(exact_votes(votes))
@@ -175,6 +183,14 @@ class Recommender:
             candidates = skew_join(candidates, bars, "pid", "left").where("bar IS NULL OR points >= bar").drop("bar")
         return diverse(candidates).select("pid", "pos", "track_uri", "artist_uri", self.blend.weight.alias("weight"))
 
+    def _recommend_in_bulk(self, queries: DataFrame) -> DataFrame:
+        corpus, vocabulary, wanted = side_by_side(
+            queries.sparkSession, lambda: self.numbered, lambda: self.vocabulary, lambda: self.query_terms(queries)
+        )
+        parts = corpus.signals(queries, vocabulary, wanted, self.settings)
+        lists = (rank_signals(signals, self.blend, part, self.settings.list_length) for part, signals in parts)
+        return corpus.named(union_all(lists))
+
     def _with_titles(self, playlists: DataFrame) -> DataFrame:
         return titles.with_clean_titles(playlists) if self.settings.clean_titles else playlists
 
