@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from segue.operators.joins import sized_join, skew_join, union_all
 from segue.operators.ranking import top_k
 from segue.operators.scores import exclude_seeds
-from segue.operators.sieve import sift, without_keys
+from segue.operators.sieve import mark, sift, without_keys
 from segue.plans.recommender import Recommender
 from segue.sources.submission import parse_lines
 from segue.workspace import columns_of, materialize
 
+# So many tracks get a number for a comparison. It only sets how many URIs have to travel.
+_CODED_TRACKS = 50_000
+
 
 def sort_lines(lines: DataFrame, queries: DataFrame) -> DataFrame:
     """The :func:`parse_lines` of a text with their ``status``, which is ``ok`` for the first line of each query.
@@ -20,11 +23,13 @@ def sort_lines(lines: DataFrame, queries: DataFrame) -> DataFrame:
     The others are ``bad_pid``, as headers and blank lines are too, ``unknown_pid`` and ``repeated_pid``.
     Lines are long, so they are judged by their numbers and pids alone, and the good ones stay where they are.
     """
-    parsed = materialize(parse_lines(lines).withColumn("_row", F.monotonically_increasing_id()))
-    firsts = parsed.groupBy("pid").agg(F.min("line_no").alias("first")).join(queries, "pid", "semi")
+    stored = materialize(lines.select("line_no", "line", F.monotonically_increasing_id().alias("_row")))
+    parsed = parse_lines(stored, "_row")
+    pids = materialize(parsed.select("_row", "line_no", "pid"))
+    firsts = pids.groupBy("pid").agg(F.min("line_no").alias("first")).join(queries, "pid", "semi")
     status = """CASE WHEN pid IS NULL THEN 'bad_pid' WHEN first IS NULL THEN 'unknown_pid'
                      WHEN line_no > first THEN 'repeated_pid' ELSE 'ok' END AS status"""
-    judged = skew_join(parsed.select("_row", "line_no", "pid"), firsts, "pid", "left").selectExpr("_row", status)
+    judged = skew_join(pids, firsts, "pid", "left").selectExpr("_row", status)
     faults = materialize(judged.where("status != 'ok'"))
     good = without_keys(parsed, columns_of(faults, "_row")).withColumn("status", F.lit("ok"))
     return good.unionByName(sized_join(sift(parsed, F.array("_row"), faults, "_row"), faults, "_row")).drop("_row")
@@ -57,13 +62,15 @@ def compare_lists(given: DataFrame, fresh: DataFrame, queries: DataFrame, k: int
     ``overlap`` is the mean, over all depths, of the share of tracks that both lists have reached by that depth. A
     shared track adds ``1 / d`` for each depth ``d`` from its later place on, a difference of harmonic numbers.
     """
-    sides = [given.selectExpr("*", "pos AS given"), fresh.selectExpr("pid", "pos", "track_uri", "pos AS fresh")]
     places = (
-        union_all(sides)
-        .where(F.col("pos") <= k)
+        _coded(*(side.where(F.col("pos") <= k) for side in (given, fresh)))
         .repartition("pid")
-        .groupBy("pid", "track_uri")
-        .agg(F.max("given").alias("given"), F.max("fresh").alias("fresh"), F.max("pos").alias("later"))
+        .groupBy("pid", "code", "track_uri")
+        .agg(
+            F.expr("max(pos) FILTER (WHERE is_given) AS given"),
+            F.expr("max(pos) FILTER (WHERE NOT is_given) AS fresh"),
+            F.max("pos").alias("later"),
+        )
     )
     harmonic = ", ".join(f"{total}d" for total in accumulate((1 / depth for depth in range(1, k + 1)), initial=0))
     is_shared = "given IS NOT NULL AND fresh IS NOT NULL"
@@ -85,3 +92,24 @@ def compare_lists(given: DataFrame, fresh: DataFrame, queries: DataFrame, k: int
     )
     nothing = {"n_given": 0, "n_fresh": 0, "n_shared": 0, "overlap": 1.0}
     return queries.select("pid").join(measured, "pid", "left").fillna(nothing)
+
+
+def _coded(given: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Both rankings as ``(pid, pos, is_given, code, track_uri)``, with a short ``code`` in place of most URIs.
+
+    The tracks that are given most often are numbered. A fresh track that is never given matches nothing, and its
+    negative place stands for it. Only the others keep their URI, so the tracks of a query still compare exactly.
+    """
+    counts = materialize(given.groupBy("track_uri").count())
+    common = counts.orderBy(F.desc("count"), "track_uri").limit(_CODED_TRACKS)
+    codes = materialize(common.select("track_uri", F.monotonically_increasing_id().alias("code")))
+    sides = [
+        given.withColumns({"is_given": F.lit(True), "may_match": F.lit(True)}),
+        mark(fresh, counts, "track_uri", "may_match").withColumn("is_given", F.lit(False)),
+    ]
+    return (
+        union_all(sides)
+        .join(F.broadcast(codes), "track_uri", "left")
+        .withColumn("code", F.expr("if(may_match, code, -pos)"))
+        .selectExpr("pid", "pos", "is_given", "code", "if(code IS NULL, track_uri, NULL) AS track_uri")
+    )

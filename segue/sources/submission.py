@@ -30,19 +30,20 @@ def read_submission(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("number + 1 AS line_no", "value AS line")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """``(line_no, line, pid, track_uris)`` for lines ``(line_no, line)``, which any system may have written.
+def parse_lines(lines: DataFrame, *carried: str) -> DataFrame:
+    """``(line_no, line, pid, track_uris, *carried)`` for lines ``(line_no, line)``, which any system may have written.
 
     Fields lie between commas, without the white space around them, and empty tracks are skipped. ``pid`` is null
     unless the first field is a 64-bit integer in ASCII digits, perhaps after a minus sign.
     """
     fields = F.transform(F.split(F.coalesce("line", F.lit("")), ","), lambda field: F.btrim(field, F.lit(_WHITESPACE)))
     first = F.col("fields")[0]
-    return lines.select("line_no", "line", F.explode(F.array(fields)).alias("fields")).select(
+    return lines.select("line_no", "line", *carried, F.explode(F.array(fields)).alias("fields")).select(
         "line_no",
         "line",
         F.when(first.rlike(r"^-?[0-9]+\z"), first.try_cast("long")).alias("pid"),
         F.expr("array_remove(slice(fields, 2, size(fields)), '') AS track_uris"),
+        *carried,
     )
 
 

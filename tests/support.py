@@ -139,3 +139,10 @@ def shuffled_rows(result: DataFrame) -> list[float]:
     """The rows of each shuffle in the :func:`final_plan`, to three digits."""
     ran = final_plan(result).partition("== Initial Plan ==")[0]
     return [float(count) for count in re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", ran)]
+
+
+def shuffled_bytes(result: DataFrame) -> list[float]:
+    """The bytes of each shuffle in the :func:`final_plan`, before compression."""
+    ran = final_plan(result).partition("== Initial Plan ==")[0]
+    sizes = re.findall(r"ShuffleQueryStage.*sizeInBytes=([0-9.]+) ([BKMG])", ran)
+    return [float(number) * 1024 ** "BKMG".index(unit) for number, unit in sizes]

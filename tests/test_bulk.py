@@ -8,7 +8,7 @@ from segue import Recommender, Settings
 from segue.jobs.recommendations import recommend_tracks
 from segue.operators import neighborhood
 from segue.plans import bulk, handover
-from tests.support import assert_same_table, defined, frame, playlist, rows, shuffled_rows
+from tests.support import assert_same_table, defined, frame, playlist, rows, shuffled_bytes, shuffled_rows
 
 
 def test_the_votes_of_many_narrow_queries_are_never_shuffled_singly(spark):
@@ -48,3 +48,31 @@ def test_good_lines_are_not_shuffled_to_be_judged(strained):
     faulty = [(3000, "repeated_pid"), (3001, "unknown_pid"), (3002, "bad_pid")]
     assert rows(judged, "line_no", "status") == [*((number, "ok") for number in range(1, 2001)), *faulty]
     assert max(shuffled_rows(judged)) < 500
+
+
+def test_lists_are_compared_without_shuffling_their_uris(strained):
+    places = strained.range(100 * 50).selectExpr("id div 50 AS pid", "int(id % 50 + 1) AS pos", "id")
+    given = places.selectExpr("pid", "pos", "lpad(pos, 400, 't') AS track_uri")
+    fresh = places.selectExpr("pid", "pos", "lpad(if(pos <= 10, pos, 100 + id), 400, 't') AS track_uri")
+    compared = handover.compare_lists(given, fresh, strained.range(100).toDF("pid"), 50)
+    assert rows(compared, "n_given", "n_fresh", "n_shared", "first_difference") == [(50, 50, 10, 11)] * 100
+    assert max(shuffled_bytes(compared)) < 2 * places.count() * 100
+
+
+@pytest.mark.parametrize("coded_tracks", [0, 2, 100])
+def test_tracks_compare_alike_with_and_without_a_number(spark, monkeypatch, coded_tracks):
+    def ranking(*lists):
+        listed = [(pid, pos, track) for pid, tracks in enumerate(lists) for pos, track in enumerate(tracks, 1)]
+        return frame(spark, "pid bigint, pos int, track_uri string", listed)
+
+    monkeypatch.setattr(handover, "_CODED_TRACKS", coded_tracks)
+    given, fresh = ranking("abc", "abd", "Ab", "", ""), ranking("abc", "adxy", "ac", "xy", "")
+    queries = spark.range(5).toDF("pid")
+    assert rows(handover.compare_lists(given, fresh, queries, 4)) == [
+        (0, 3, 3, 3, None, 1),
+        (1, 3, 4, 2, 2, pytest.approx((1 + 1 / 2 + 2 / 3 + 2 / 4) / 4)),
+        (2, 2, 2, 0, 1, 0),
+        (3, 0, 2, 0, 1, 0),
+        (4, 0, 0, 0, None, 1),
+    ]
+    assert rows(handover.compare_lists(ranking(), fresh, queries, 4))[1] == (1, 0, 4, 0, 1, 0)
